@@ -1,0 +1,53 @@
+"""The troubleshooting agent's raw JSON-RPC replies, as material for a pull-request comment."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shipshelf.functions.arrays import chain, last_element
+from shipshelf.functions.conditions import first_match
+from shipshelf.functions.documents import parse_document
+
+_PARTS = "parts array<struct<kind string, text string>>"
+REPLY_SCHEMA = f"""struct<
+    error string,
+    result struct<status struct<state string, message struct<{_PARTS}>>, artifacts array<struct<{_PARTS}>>>>"""
+
+# Failures of these suites endanger API clients or data.
+HIGH_RISK_SUITES = ("contract", "migration")
+
+
+def risk_level(failed_suite: Column, diagnoses: Column) -> Column:
+    """How much a failure matters, judged by its suite and by the category of its latest diagnosis."""
+    category = last_element(diagnoses.category)
+    levels = {
+        "HIGH": failed_suite.isin(*HIGH_RISK_SUITES),
+        "INFO": category == "infrastructure",
+        "LOW": category == "test-reliability",
+    }
+    return first_match(levels, otherwise="MEDIUM")
+
+
+def analyses(reports: DataFrame) -> DataFrame:
+    """For each report, whether the agent answered, the text of its answer, and the failure's risk level.
+
+    The text comes from the reply's artifacts, or from its status message if those have none.
+    """
+    reply = F.col("reply")
+    phases = {
+        "Missing": F.col("agent_reply").isNull(),
+        "Failed": reply.isNull() | reply.error.isNotNull() | (reply.result.status.state == "failed"),
+    }
+    phase = first_match(phases, otherwise="Succeeded")
+    text = F.coalesce(_text_of(chain(reply.result.artifacts.parts)), _text_of(reply.result.status.message.parts))
+    return reports.withColumn("reply", parse_document(F.col("agent_reply"), REPLY_SCHEMA)).select(
+        F.col("name").alias("report_name"),
+        "preview",
+        phase.alias("phase"),
+        F.when(phase == "Succeeded", text).alias("analysis"),
+        risk_level(F.col("failed_suite"), F.col("diagnoses")).alias("risk_level"),
+    )
+
+
+def _text_of(parts: Column) -> Column:
+    texts = F.filter(parts, lambda part: (part.kind == "text") & part.text.isNotNull()).text
+    return F.when(F.array_size(texts) > 0, F.array_join(texts, "\n"))
