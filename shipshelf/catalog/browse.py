@@ -1,5 +1,6 @@
 """What shoppers see of the catalogue: listings, rankings, search, detail pages and cards."""
 
+import re
 from collections.abc import Collection, Sequence
 from decimal import Decimal
 
@@ -120,8 +121,8 @@ def search(products: DataFrame, categories: DataFrame, searches: Sequence[str],
     queries = [text.strip() for text in searches]
     if isinstance(searches, str) or not queries or not all(queries):
         raise ValueError("searches must be a list of texts that are not blank")
-    patterns = {query: "%" + query.replace("\\", "\\\\") + "%" for query in queries}
-    found = {query: F.col("name").ilike(like) | F.col("category").ilike(like) for query, like in patterns.items()}
+    patterns = {query: _search_pattern(query) for query in queries}
+    found = {query: F.col("name").rlike(like) | F.col("category").rlike(like) for query, like in patterns.items()}
     hits = with_category_name(products, categories, "category").select(
         F.explode(all_matches(found)).alias("query"), "id", "name", "price", "category", "stock"
     )
@@ -130,6 +131,12 @@ def search(products: DataFrame, categories: DataFrame, searches: Sequence[str],
     )
 
 
+def _search_pattern(query: str) -> str:
+    """A search as a regular expression. Each piece takes its first match for good, so no search can backtrack far."""
+    first, *others = (".".join(map(re.escape, piece.split("_"))) for piece in query.split("%"))
+    return "(?ius)" + first + "".join(f"(?>.*?{piece})" for piece in others)
+
+
 def related(products: DataFrame, product_ids: Collection[int] | None = None, limit: int = RELATED_SIZE) -> DataFrame:
     """For every product, or those asked for, the newest other products of its category that are in stock.
 

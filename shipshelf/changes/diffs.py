@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shipshelf.changes.file_types import API_CONTRACT, BACKEND, FRONTEND, MIGRATION, SELECTION_RULES, classify, selection_type
 from shipshelf.functions.arrays import or_empty, sorted_set
 from shipshelf.functions.conditions import first_match, is_true
-from shipshelf.functions.text import UNICODE_SPACE, cut_bytes, mentions, strip
+from shipshelf.functions.text import UNICODE_SPACE, ascii_lower, cut_bytes, mentions, strip
 
 PATCH_BYTES = 65_536
 TRUNCATION_MARK = "\n... (diff truncated)\n"
@@ -31,7 +31,7 @@ def changed_paths(numstat: Column) -> Column:
 
 def path_types(numstat: Column) -> Column:
     """The selection type of each file line, in line order."""
-    return F.transform(changed_paths(F.lower(numstat)), lambda path: classify(path, SELECTION_RULES))
+    return F.transform(changed_paths(ascii_lower(numstat)), lambda path: classify(path, SELECTION_RULES))
 
 
 def changed_files(pushes: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from shipshelf.functions.conditions import any_of, first_match
+from shipshelf.functions.text import ascii_lower
 
 MIGRATION = "database-migration"
 API_CONTRACT = "api-contract"
@@ -59,7 +59,7 @@ def classify(path: Column, rules: Sequence[PathRule]) -> Column:
 
 def selection_type(path: Column) -> Column:
     """The type of ``path`` for test selection; its case doesn't matter."""
-    return classify(F.lower(path), SELECTION_RULES)
+    return classify(ascii_lower(path), SELECTION_RULES)
 
 
 def analysis_type(path: Column) -> Column:

@@ -24,6 +24,7 @@ from shipshelf.functions.arrays import sorted_set
 from shipshelf.functions.conditions import first_match
 from shipshelf.functions.documents import parse_document
 from shipshelf.functions.redaction import redact
+from shipshelf.functions.text import ascii_lower
 from shipshelf.operators.joins import lookup
 from shipshelf.sources.folders import Folder, materialize
 from shipshelf.sources.stored import StoredTable
@@ -133,7 +134,7 @@ def diagnose(reports: DataFrame, model: LanguageModel, engine: str, answers: Fol
     # Models like to wrap their JSON in prose or code fences.
     said = parse_document(F.regexp_substr("answer", F.lit(r"(?s)\{.*\}")), DIAGNOSIS_SCHEMA)
     answered = lookup(asked.drop("prompt"), store.read().where(own), ["prompt_id"]).withColumn("said", said)
-    category, severity = F.lower("said.category"), F.lower("said.severity")
+    category, severity = ascii_lower(F.col("said.category")), ascii_lower(F.col("said.severity"))
     states = {"unanswered": F.col("answer").isNull(), "unreadable": F.col("said").isNull()}
     return (
         answered.withColumn("cited", sorted_set(F.col("said.evidence_refs")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shipshelf.functions.arrays import or_empty
 from shipshelf.functions.conditions import translate
-from shipshelf.functions.text import non_empty
+from shipshelf.functions.text import non_empty, upper
 
 LEVELS = ("C1", "C2", "C3", "C4", "C5")
 ALL_TYPES_LEVEL = "C4"
@@ -25,7 +25,7 @@ def parse_level(level: str | None) -> str:
 
 def stored_level(level: Column) -> Column:
     """A stored level in upper case; none means the highest. It may be no valid level."""
-    return F.coalesce(F.upper(non_empty(level)), F.lit(GRAPH_LEVEL))
+    return F.coalesce(upper(non_empty(level)), F.lit(GRAPH_LEVEL))
 
 
 def is_kept(evidence_type: Column, level: Column) -> Column:

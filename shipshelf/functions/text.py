@@ -1,6 +1,7 @@
 """Trimming, cutting, matching and rendering text."""
 
 import re
+import string
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -18,6 +19,20 @@ def strip(text: Column, characters: str = ASCII_SPACE) -> Column:
     return F.btrim(text, F.lit(characters))
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with its ASCII letters in lower case.
+
+    Spark's own ``lower`` and ``upper`` spend many seconds on building Unicode tables when a JVM first uses them.
+    """
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def upper(text: Column) -> Column:
+    """``text`` in upper case, using the Unicode tables only for text that isn't ASCII."""
+    is_ascii = F.octet_length(text).eqNullSafe(F.length(text))
+    return F.when(is_ascii, F.translate(text, string.ascii_lowercase, string.ascii_uppercase)).otherwise(F.upper(text))
+
+
 def cut(text: Column, length: int) -> Column:
     """The first ``length`` code points of ``text``."""
     return F.substring(text, 1, length)

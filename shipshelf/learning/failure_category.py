@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shipshelf.failures.diagnoses import UNKNOWN
 from shipshelf.functions.arrays import chain, sorted_set
+from shipshelf.functions.text import ascii_lower
 from shipshelf.learning.models import tagged
 
 # Runs of letters that stand alone. Numbers, hashes and identifiers say nothing about other failures.
@@ -19,7 +20,7 @@ def examples(reports: DataFrame) -> DataFrame:
     """One example per report. Its ``terms`` come from the evidence and from where it failed, and from nothing else."""
 
     def terms(item: Column) -> Column:
-        words = F.regexp_extract_all(F.lower(item.message), F.lit(_WORD), 0)
+        words = F.regexp_extract_all(ascii_lower(item.message), F.lit(_WORD), 0)
         return F.when(item.relevance == "high", F.concat(words, tagged("key", words))).otherwise(words)
 
     place = F.concat(tagged("phase", F.array("failed_phase")), tagged("suite", F.array("failed_suite")))
