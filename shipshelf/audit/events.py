@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shipshelf.functions.times import seconds_between, utc_day
 from shipshelf.operators.joins import stack
-from shipshelf.operators.ordered import count_before, last_before, max_before, scan
+from shipshelf.operators.ordered import count_before, last_before, scan
 from shipshelf.operators.ranking import top_per_group
 from shipshelf.results.runs import FAILED, SUCCEEDED, count_with_status
 
@@ -60,12 +60,11 @@ def timeline(distinct_events: DataFrame) -> DataFrame:
         ["preview"],
         EVENT_ORDER,
         earlier=count_before(),
-        previous_at=max_before(F.col("occurred_at")),
-    )
-    gap = seconds_between(F.col("previous_at"), F.col("occurred_at"))
-    return ordered.select(
-        "event_id", "preview", (F.col("earlier") + 1).alias("position"), "occurred_at", gap.alias("gap_seconds"), *details
+        previous_at=last_before(F.col("occurred_at")),
     )
+    position = (F.col("earlier") + 1).alias("position")
+    gap = seconds_between(F.col("previous_at"), F.col("occurred_at")).alias("gap_seconds")
+    return ordered.select("event_id", "preview", position, "occurred_at", gap, *details)
 
 
 def recent(events: DataFrame, limit: int = RECENT_EVENTS) -> DataFrame:
@@ -116,8 +115,13 @@ def executions(events: DataFrame) -> DataFrame:
     """Each start of a suite, with the finish that follows it directly in its cycle, if one does."""
     group = ["preview", "correlation_id", "test_suite"]
     marks = events.where(F.col("type").isin(STARTED, FINISHED)).dropna(subset=group)
-    marks = marks.select(*group, *EVENT_ORDER, "type", "outcome").distinct()
-    linked = scan(marks, group, newest_first(), following=last_before(F.struct("type", "occurred_at", "outcome")))
+    linked = scan(
+        marks.select(*group, *EVENT_ORDER, "type", "outcome"),
+        group,
+        newest_first(),
+        distinct=True,
+        following=last_before(F.struct("type", "occurred_at", "outcome")),
+    )
     finish = F.when(F.col("following.type") == FINISHED, F.col("following"))
     return linked.where(F.col("type") == STARTED).select(
         F.col("event_id").alias("start_event_id"),

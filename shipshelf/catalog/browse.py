@@ -11,7 +11,7 @@ from shipshelf.catalog import display
 from shipshelf.functions.arrays import numbered_elements
 from shipshelf.functions.conditions import all_matches, first_match
 from shipshelf.operators.joins import lookup
-from shipshelf.operators.ordered import count_before, scan, with_position
+from shipshelf.operators.ordered import Scanner, count_before, in_order, with_position
 from shipshelf.operators.ranking import top, top_per_group
 
 PAGE_SIZE = 50
@@ -167,21 +167,22 @@ def details(
 ) -> DataFrame:
     """Every product, or those asked for, with one row per review, newest first; position 0 means no reviews."""
     own_reviews = _only(reviews, "product_id", product_ids).where(F.col("product_id").isNotNull())
-    listed = scan(own_reviews, ["product_id"], _newest_first(), newer=count_before()).withColumnsRenamed(
-        {"id": "review_id", "created_at": "reviewed_at"}
-    )
     pages = product_pages(products, categories, product_ids).withColumnRenamed("id", "product_id")
     page_columns = ["name", "price", "stock", "discount_pct", "category_name"]
-    # Unlike one outer join, an inner join lets Spark split the reviews of a very popular product over tasks.
-    reviewed = listed.join(pages, "product_id").select(
+
+    def list_reviews(rows: DataFrame, scanner: Scanner) -> DataFrame:
+        # Unlike one outer join, an inner join lets Spark split the reviews of a very popular product over tasks.
+        return scanner(rows, newer=count_before()).join(pages.select("product_id", *page_columns), "product_id")
+
+    reviewed = in_order(own_reviews, ["product_id"], _newest_first(), list_reviews).select(
         "product_id",
         (F.col("newer") + 1).alias("position"),
         *page_columns,
-        "review_id",
+        F.col("id").alias("review_id"),
         "author",
         "rating",
         "comment",
-        "reviewed_at",
+        F.col("created_at").alias("reviewed_at"),
     )
     unreviewed = pages.join(own_reviews.select("product_id").distinct(), "product_id", "left_anti").select(
         "product_id", F.lit(0).alias("position"), *page_columns
@@ -203,7 +204,9 @@ def _in_sections(products: DataFrame, categories: DataFrame) -> DataFrame:
     return with_category_name(products, categories).withColumn("section", display.section_label(F.col("category_name")))
 
 
-def cards(products: DataFrame, categories: DataFrame, reviews: DataFrame) -> DataFrame:
+def cards(
+    products: DataFrame, categories: DataFrame, reviews: DataFrame, low_below: int = display.LOW_STOCK
+) -> DataFrame:
     """The card of every product: section, final price, discount badge, stock band and stars."""
     placed = _in_sections(products, categories)
     sizes = placed.groupBy("section").agg(F.count("*").alias("section_size"))
@@ -215,7 +218,7 @@ def cards(products: DataFrame, categories: DataFrame, reviews: DataFrame) -> Dat
         display.discounted_price(F.col("price"), discount).alias("final_price"),
         display.discount_badge(discount).alias("badge_pct"),
         (display.or_no_discount(discount) >= display.HIGH_DISCOUNT).alias("badge_high"),
-        display.stock_band(F.col("stock")).alias("stock_band"),
+        display.stock_band(F.col("stock"), low_below).alias("stock_band"),
         display.rating_stars(F.col("avg_rating")).alias("stars"),
     )
 

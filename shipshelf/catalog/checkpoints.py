@@ -50,9 +50,8 @@ class Checkpoints:
 
     def _open(self, name: str) -> Revisions:
         if not _is_valid(name):
-            raise ValueError(
-                f"a checkpoint name must match {NAME_PATTERN.pattern} and have at most {NAME_LENGTH} characters: {name!r}"
-            )
+            rule = f"match {NAME_PATTERN.pattern} and have at most {NAME_LENGTH} characters"
+            raise ValueError(f"a checkpoint name must {rule}: {name!r}")
         return Revisions(self._folder / name)
 
 

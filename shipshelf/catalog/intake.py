@@ -21,6 +21,7 @@ from shipshelf.catalog.requests import (
     RECEIPT_ORDER,
 )
 from shipshelf.catalog.working_copy import WorkingCopy
+from shipshelf.functions.conditions import translate
 from shipshelf.operators.joins import lookup, stack
 from shipshelf.operators.ordered import with_position
 from shipshelf.sources.folders import materialize
@@ -88,7 +89,7 @@ def replay(catalog: WorkingCopy, requests: DataFrame) -> DataFrame:
     decided = decisions.decide_mixed(unseen, products, catalog.read("shop_orders"))
     decided = _with_new_ids(catalog, decided, CREATE_ORDER, CREATE_REVIEW)
     orders = _new_rows(decided, CREATE_ORDER)
-    reviews = reviews.unionByName(_new_rows(decided, CREATE_REVIEW).to(reviews.schema))
+    reviews = reviews.unionByName(catalog.fitted("reviews", _new_rows(decided, CREATE_REVIEW)))
     remaining = {
         "products": _surviving(_sell(products, orders), "id", decided),
         "reviews": _surviving(reviews, "product_id", decided),
@@ -98,7 +99,7 @@ def replay(catalog: WorkingCopy, requests: DataFrame) -> DataFrame:
 
 def product_states(catalog: WorkingCopy) -> DataFrame:
     """What has become of every original product: whether it is deleted, its stock, and its orders and reviews."""
-    states = catalog.original("products").select("id").join(catalog.read("products").select("id", "stock"), "id", "left")
+    states = catalog.original("products").select("id").join(catalog.read("products"), "id", "left")
     states = states.select(F.col("id").alias("product_id"), F.col("stock").isNull().alias("deleted"), "stock")
     for table, column in (("shop_orders", "order_count"), ("reviews", "review_count")):
         counts = catalog.read(table).groupBy("product_id").agg(F.count("*").alias(column))
@@ -106,6 +107,17 @@ def product_states(catalog: WorkingCopy) -> DataFrame:
     return states
 
 
+def highest_id(catalog: WorkingCopy, table: str) -> int:
+    """The id above which new rows of ``table`` are numbered. That of a deleted row is never issued again."""
+    used = [catalog.original(table).select("id")]
+    if catalog.holds(table):
+        used.append(catalog.read(table).select("id"))
+        own = translate(F.col("route"), TABLE_OF_ROUTE) == table
+        issuing = [ledger for ledger in _ledgers(catalog) if "new_id" in ledger.columns]
+        used += [ledger.where(own).select(F.col("new_id").alias("id")) for ledger in issuing]
+    return stack(used).agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
+
+
 def _ledgers(catalog: WorkingCopy) -> list[DataFrame]:
     return [catalog.read(ledger) for ledger in LEDGERS if catalog.holds(ledger)]
 
@@ -119,20 +131,11 @@ def _unseen(catalog: WorkingCopy, requests: DataFrame, *routes: str) -> DataFram
 
 
 def _with_new_ids(catalog: WorkingCopy, decided: DataFrame, *routes: str) -> DataFrame:
-    """Give the accepted requests ascending ids in ``new_id``. The id of a deleted row is never issued again."""
+    """Give the accepted requests ids in ``new_id`` that ascend in order of receipt."""
     created = F.col("status") == CREATED
+    highest = translate(F.col("route"), {route: highest_id(catalog, TABLE_OF_ROUTE[route]) for route in routes})
     numbered = with_position(decided, [created.desc(), *RECEIPT_ORDER])
-    new_ids = []
-    for route in routes:
-        table, own = TABLE_OF_ROUTE[route], F.col("route") == route
-        used = [catalog.original(table).select("id")]
-        if catalog.holds(table):
-            used.append(catalog.read(table).select("id"))
-            issuing = [ledger for ledger in _ledgers(catalog) if "new_id" in ledger.columns]
-            used += [ledger.where(own).select(F.col("new_id").alias("id")) for ledger in issuing]
-        highest = stack(used).agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
-        new_ids.append(F.when(created & own, highest + F.col("position")))
-    return numbered.withColumn("new_id", F.coalesce(*new_ids)).drop("position")
+    return numbered.withColumn("new_id", F.when(created, highest + F.col("position"))).drop("position")
 
 
 def _new_rows(decided: DataFrame, route: str) -> DataFrame:

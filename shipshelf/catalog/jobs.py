@@ -1,6 +1,6 @@
 """Catalogue jobs. Each reads its tables from the folder ``source``; those that write do so below ``output``."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,11 @@ from shipshelf.catalog import browse, display, intake, migrations, quality
 from shipshelf.catalog.checkpoints import Checkpoints
 from shipshelf.catalog.export import export_json
 from shipshelf.catalog.requests import with_schema_violations
-from shipshelf.catalog.sql_session import SqlSession
+from shipshelf.catalog.sql_session import run_script
 from shipshelf.catalog.working_copy import WorkingCopy
 from shipshelf.operators.concurrent import run_together
 from shipshelf.sources.database import ROWS_PER_TASK, Connection, read_database_table
-from shipshelf.sources.folders import output_folder
+from shipshelf.sources.folders import Folder, output_folder
 from shipshelf.sources.schemas import CATALOG_TABLES
 from shipshelf.sources.stored import write_table
 from shipshelf.sources.tables import read_table, read_tables
@@ -31,6 +31,16 @@ def _copy_and_requests(spark: SparkSession, source: str, output: str | None) ->
     return WorkingCopy(source, output_folder(spark, output)), read_table(spark, source, "write_requests")
 
 
+def _write_source(read: Callable[[str], DataFrame], folder: Folder) -> DataFrame:
+    """Write the four tables side by side, and return their profile as read back."""
+
+    def copy(table: str) -> DataFrame:
+        return write_table(read(table), folder / f"{table}.parquet")
+
+    written = run_together(folder.spark, [partial(copy, table) for table in CATALOG_TABLES])
+    return quality.table_profile(dict(zip(CATALOG_TABLES, written)))
+
+
 def category_product_counts(spark: SparkSession, source: str) -> DataFrame:
     """List all categories by name with their number of products, the empty ones too."""
     return browse.count_by_category(*read_tables(spark, source, "categories", "products"))
@@ -71,9 +81,9 @@ def latest_orders(spark: SparkSession, source: str, limit: int = browse.PAGE_SIZ
     return browse.newest_orders(*read_tables(spark, source, "shop_orders", "products"), limit)
 
 
-def storefront_cards(spark: SparkSession, source: str) -> DataFrame:
+def storefront_cards(spark: SparkSession, source: str, low_below: int = display.LOW_STOCK) -> DataFrame:
     """Prepare each product's card: section, final price, discount badge, stock band and stars."""
-    return browse.cards(*read_tables(spark, source, "products", "categories", "reviews"))
+    return browse.cards(*read_tables(spark, source, "products", "categories", "reviews"), low_below)
 
 
 def stock_alerts(spark: SparkSession, source: str, low_below: int = display.LOW_STOCK) -> DataFrame:
@@ -167,8 +177,17 @@ def catalog_checkpoint(
 
 
 def catalog_sql(spark: SparkSession, source: str, script: str, output: str | None = None) -> DataFrame:
-    """Run SQL statements on copies of the catalogue tables, and return the rows of the last one."""
-    return SqlSession(source, output_folder(spark, output)).run(script)
+    """Run SQL statements that read or write the working copy, and return the rows of the last one."""
+    return run_script(WorkingCopy(source, output_folder(spark, output)), script)
+
+
+def catalog_publish(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Write the working copy as plain tables into the folder ``published``, and profile them.
+
+    That folder can serve as the ``source`` of the other catalogue jobs.
+    """
+    catalog = WorkingCopy(source, output_folder(spark, output))
+    return _write_source(catalog.read, catalog.folder / "published")
 
 
 def catalog_json_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -187,10 +206,5 @@ def catalog_extract(
 
     That folder can serve as the ``source`` of the other catalogue jobs.
     """
-    connection, folder = Connection(url, properties or {}), output_folder(spark, output) / "extract"
-
-    def extract(table: str) -> DataFrame:
-        return write_table(read_database_table(spark, connection, table, rows_per_task), folder / f"{table}.parquet")
-
-    extracted = run_together(spark, [partial(extract, table) for table in CATALOG_TABLES])
-    return quality.table_profile(dict(zip(CATALOG_TABLES, extracted)))
+    read = partial(read_database_table, spark, Connection(url, properties or {}), rows_per_task=rows_per_task)
+    return _write_source(read, output_folder(spark, output) / "extract")

@@ -29,7 +29,9 @@ class Migration:
 def add_column(table: str, column: str) -> Migration:
     """A migration that adds a column, whose default the existing rows get too."""
     return Migration(
-        table, up=lambda rows: rows.withColumn(column, F.lit(COLUMN_DEFAULTS[column])), down=lambda rows: rows.drop(column)
+        table,
+        up=lambda rows: rows.withColumn(column, F.expr(COLUMN_DEFAULTS[column])),
+        down=lambda rows: rows.drop(column),
     )
 
 

@@ -1,11 +1,11 @@
 """Raw calls to the catalogue API: their routes, their bodies, and the schema that the API publishes for them."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipshelf.functions.conditions import first_match
+from shipshelf.functions.conditions import first_match, translate
 from shipshelf.functions.documents import as_decimal, as_text, is_number, is_string, parse_document
 
 CREATE_CATEGORY = "POST /api/categories"
@@ -65,36 +65,45 @@ def body_fields(*routes: str) -> Column:
 
 
 def with_schema_violations(requests: DataFrame) -> DataFrame:
-    """The distinct requests that have a body schema, each with the list of its ``violations`` (field, rule)."""
+    """The distinct requests that have a body schema, each with the list of its ``violations`` (field, rule).
+
+    Each request gets its route's fields as a list, so that the rules are stated once and not once per field.
+    """
     sent = F.col("sent")
-    found = F.when(sent.isNull(), F.array(_violation(WHOLE_BODY, F.lit("type"))))
-    for route, fields in BODY_FIELDS.items():
-        verdicts = [_violation(field.name, _broken_rule(field, sent[field.name])) for field in fields]
-        found = found.when(F.col("route") == route, F.filter(F.array(*verdicts), lambda v: v.rule.isNotNull()))
+    listed = {route: F.array(*[_declared(f, sent[f.name]) for f in fields]) for route, fields in BODY_FIELDS.items()}
+    verdicts = F.transform(F.transform(translate(F.col("route"), listed), _measured), _verdict)
+    no_object = F.array(F.struct(F.lit(WHOLE_BODY).alias("field"), F.lit("type").alias("rule")))
+    found = F.when(sent.isNull(), no_object).otherwise(F.filter(verdicts, lambda verdict: verdict.rule.isNotNull()))
     posted = requests.where(F.col("route").isin(*BODY_FIELDS)).distinct()
     return posted.withColumn("sent", body_fields(*BODY_FIELDS)).withColumn("violations", found).drop("sent")
 
 
-def _violation(field: str, rule: Column) -> Column:
-    return F.struct(F.lit(field).alias("field"), rule.alias("rule"))
-
-
-def _broken_rule(field: Field, value: Column) -> Column:
-    """The first rule of ``field`` that ``value`` breaks; null if there is none."""
-    if field.kind == "string":
-        right_type, size = is_string(value), F.length(as_text(value))
-    else:
-        exact, approximate = as_decimal(value), F.try_variant_get(value, "$", "double")
-        # A number too big for a decimal is whole and beyond every bound, so that only its sign matters.
-        size = F.coalesce(exact, (F.signum(approximate) * 1e19).cast("decimal(38,18)"))
-        right_type = is_number(value) & (size % 1 == 0) if field.kind == "integer" else is_number(value)
-    rules = {"type": ~right_type}
-    if field.low is not None:
-        rules["min"] = size < field.low
-    if field.high is not None:
-        rules["max"] = size > field.high
-    return (
-        F.when(value.isNull(), "required" if field.required else None)
-        .when(F.is_variant_null(value), None if field.nullable else "type")
+def _declared(field: Field, value: Column) -> Column:
+    schema = F.struct(*[F.lit(setting).alias(name) for name, setting in asdict(field).items()])
+    return F.struct(schema.alias("schema"), value.alias("value"))
+
+
+def _measured(field: Column) -> Column:
+    """Add the ``size`` that the field's bounds apply to; it is null if the value has another JSON type."""
+    value = field.value
+    # A number too big for a decimal is whole and beyond every bound, so that only its sign matters.
+    beyond_bounds = (F.signum(F.try_variant_get(value, "$", "double")) * 1e19).cast("decimal(38,18)")
+    length = F.when(is_string(value), F.length(as_text(value)))
+    number = F.when(is_number(value), F.coalesce(as_decimal(value), beyond_bounds))
+    return field.withField("size", F.when(field.schema.kind == "string", length).otherwise(number))
+
+
+def _verdict(field: Column) -> Column:
+    """The name of a measured field and the first rule that it breaks, which is null if there is none."""
+    schema, size = field.schema, field.size
+    rules = {
+        "type": size.isNull() | ((schema.kind == "integer") & (size % 1 != 0)),
+        "min": size < schema.low,
+        "max": size > schema.high,
+    }
+    rule = (
+        F.when(field.value.isNull(), F.when(schema.required, "required"))
+        .when(F.is_variant_null(field.value), F.when(~schema.nullable, "type"))
         .otherwise(first_match(rules))
     )
+    return F.struct(schema["name"].alias("field"), rule.alias("rule"))

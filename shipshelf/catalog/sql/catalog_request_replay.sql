@@ -6,12 +6,14 @@ WITH RECURSIVE requests AS (
     SELECT product_id, route, row_number() OVER (PARTITION BY product_id ORDER BY received_at, request_id) AS turn,
         CASE
             WHEN NOT json_exists(doc, '$.quantity') THEN 1
-            WHEN json_type(doc, '$.quantity') = 'DOUBLE' THEN try_cast(trunc(try_cast(doc ->> 'quantity' AS DOUBLE)) AS BIGINT)
+            WHEN json_type(doc, '$.quantity') = 'DOUBLE'
+                THEN try_cast(trunc(try_cast(doc ->> 'quantity' AS DOUBLE)) AS BIGINT)
             WHEN regexp_full_match(doc ->> 'quantity', '\s*[+-]?[0-9]+\s*') THEN try_cast(doc ->> 'quantity' AS BIGINT)
         END AS quantity,
         CASE
             WHEN NOT json_exists(doc, '$.rating') THEN 0
-            WHEN json_type(doc, '$.rating') = 'DOUBLE' THEN try_cast(trunc(try_cast(doc ->> 'rating' AS DOUBLE)) AS BIGINT)
+            WHEN json_type(doc, '$.rating') = 'DOUBLE'
+                THEN try_cast(trunc(try_cast(doc ->> 'rating' AS DOUBLE)) AS BIGINT)
             WHEN regexp_full_match(doc ->> 'rating', '\s*[+-]?[0-9]+\s*') THEN try_cast(doc ->> 'rating' AS BIGINT)
         END AS rating
     FROM requests

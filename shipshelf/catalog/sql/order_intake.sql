@@ -6,7 +6,8 @@ WITH RECURSIVE requests AS (
     SELECT request_id, received_at, product_id,
         CASE
             WHEN NOT json_exists(doc, '$.quantity') THEN 1
-            WHEN json_type(doc, '$.quantity') = 'DOUBLE' THEN try_cast(trunc(try_cast(doc ->> 'quantity' AS DOUBLE)) AS BIGINT)
+            WHEN json_type(doc, '$.quantity') = 'DOUBLE'
+                THEN try_cast(trunc(try_cast(doc ->> 'quantity' AS DOUBLE)) AS BIGINT)
             WHEN regexp_full_match(doc ->> 'quantity', '\s*[+-]?[0-9]+\s*') THEN try_cast(doc ->> 'quantity' AS BIGINT)
         END AS quantity,
         CASE

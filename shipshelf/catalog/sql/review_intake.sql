@@ -6,7 +6,8 @@ WITH requests AS (
     SELECT *,
         CASE
             WHEN NOT json_exists(doc, '$.rating') THEN 0
-            WHEN json_type(doc, '$.rating') = 'DOUBLE' THEN try_cast(trunc(try_cast(doc ->> 'rating' AS DOUBLE)) AS BIGINT)
+            WHEN json_type(doc, '$.rating') = 'DOUBLE'
+                THEN try_cast(trunc(try_cast(doc ->> 'rating' AS DOUBLE)) AS BIGINT)
             WHEN regexp_full_match(doc ->> 'rating', '\s*[+-]?[0-9]+\s*') THEN try_cast(doc ->> 'rating' AS BIGINT)
         END AS rating,
         CASE

@@ -1,68 +1,98 @@
-"""Ad-hoc SQL, reading and writing, on private copies of the catalogue tables."""
+"""Ad-hoc Spark SQL, reading and writing, on a working copy of the catalogue."""
 
 import re
 import uuid
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shipshelf.operators.concurrent import run_together
-from shipshelf.sources.folders import Folder
+from shipshelf.catalog.intake import highest_id
+from shipshelf.catalog.working_copy import COLUMN_DEFAULTS, WorkingCopy
+from shipshelf.operators.ordered import with_position
+from shipshelf.sources.folders import Folder, materialize, shared_folder
 from shipshelf.sources.schemas import CATALOG_TABLES
-from shipshelf.sources.tables import read_table
-
-# What an INSERT stores in the columns that it leaves out, where that isn't null.
-INSERT_DEFAULTS: Mapping[str, str] = {
-    "stock": "0",
-    "discount_pct": "0",
-    "author": "'anonymous'",
-    "quantity": "1",
-    "status": "'pending'",
-    "created_at": "current_timestamp()",
-}
 
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+_WRITTEN_TABLE = r"\b(?:into|overwrite|table)\s+`?(?=(\w+))"
 
 
 def split_statements(script: str) -> list[str]:
     """Split ``script`` at the semicolons outside quotes and comments."""
     pieces = re.findall(f"(?:{_QUOTED}|{_COMMENT}|[^;])+", script, re.DOTALL)
-    return [piece.strip() for piece in pieces if re.sub(_COMMENT, "", piece, flags=re.DOTALL).strip()]
+    return [piece.strip() for piece in pieces if _without_comments(piece).strip()]
 
 
-class SqlSession:
-    """A database of its own in ``folder``, loaded with the four catalogue tables of ``source`` under their names.
+def run_script(catalog: WorkingCopy, script: str) -> DataFrame:
+    """Run the statements of ``script`` in order, each seeing the writes before it, and return the last one's rows.
 
-    It lives in a separate Spark session with the caller's settings, so the caller's current database and
-    temporary views neither change nor get in the way.
+    The tables that the script only reads are views, so nothing is copied for them. The others are scratch tables,
+    which replace those of the working copy in one commit once every statement has succeeded.
     """
+    statements = split_statements(script)
+    if not statements:
+        raise ValueError("the script has no statement")
+    written = _written_tables(*statements)
+    with _private_session(catalog.folder.spark) as session:
+        for table, rows in WorkingCopy(catalog.source, Folder(session, catalog.folder.path)).tables().items():
+            if table in written:
+                _create_table(table, rows)
+            else:
+                # Spark would let an INSERT into an unfiltered view write to the files behind it.
+                rows.where(F.lit(True)).createTempView(table)
+        for statement in statements:
+            result = session.sql(statement)
+            for table in _written_tables(statement):
+                _issue_missing_ids(session, table, catalog)
+        if written:
+            result = materialize(result)
+            catalog.commit(replace={table: session.table(table) for table in written})
+    return result
 
-    def __init__(self, source: str, folder: Folder):
-        self.spark = folder.spark.newSession()
-        inherited = self.spark.conf.getAll
-        for setting, value in folder.spark.conf.getAll.items():
-            if inherited.get(setting) != value and self.spark.conf.isModifiable(setting):
-                self.spark.conf.set(setting, value)
-        self.database = f"catalog_{uuid.uuid4().hex}"
-        location = (folder / self.database).uri().replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE {self.database} LOCATION '{location}'")
-        self.spark.catalog.setCurrentDatabase(self.database)
-        run_together(self.spark, [partial(self._load, source, table) for table in CATALOG_TABLES])
-
-    def run(self, script: str) -> DataFrame:
-        """Run the statements of ``script`` in order, each seeing the writes before it, and return the last one's rows."""
-        results = [self.spark.sql(statement) for statement in split_statements(script)]
-        if not results:
-            raise ValueError("the script has no statement")
-        return results[-1]
-
-    def _load(self, source: str, table: str) -> None:
-        rows = read_table(self.spark, source, table)
-        columns = [
-            f"{name} {kind} DEFAULT {INSERT_DEFAULTS[name]}" if name in INSERT_DEFAULTS else f"{name} {kind}"
-            for name, kind in rows.dtypes
-        ]
-        self.spark.sql(f"CREATE TABLE {table} ({', '.join(columns)}) USING parquet")
-        rows.write.insertInto(table)
+
+def _without_comments(sql: str) -> str:
+    return re.sub(_COMMENT, " ", sql, flags=re.DOTALL)
+
+
+def _written_tables(*statements: str) -> set[str]:
+    named = {name for sql in statements for name in re.findall(_WRITTEN_TABLE, _without_comments(sql).lower())}
+    return named & set(CATALOG_TABLES)
+
+
+@contextmanager
+def _private_session(spark: SparkSession) -> Iterator[SparkSession]:
+    """A session with the settings of ``spark``, but without its temporary views and with a scratch database."""
+    session, database = spark.newSession(), f"catalog_{uuid.uuid4().hex}"
+    inherited = session.conf.getAll
+    for setting, value in spark.conf.getAll.items():
+        if inherited.get(setting) != value and session.conf.isModifiable(setting):
+            session.conf.set(setting, value)
+    location = (shared_folder(spark) / database).uri().replace("\\", "\\\\").replace("'", "\\'")
+    session.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
+    try:
+        session.catalog.setCurrentDatabase(database)
+        yield session
+    finally:
+        session.sql(f"DROP DATABASE {database} CASCADE")
+
+
+def _create_table(table: str, rows: DataFrame) -> None:
+    columns = ", ".join(
+        f"`{name}` {kind} DEFAULT {COLUMN_DEFAULTS[name]}" if name in COLUMN_DEFAULTS else f"`{name}` {kind}"
+        for name, kind in rows.dtypes
+    )
+    rows.sparkSession.sql(f"CREATE TABLE {table} ({columns}) USING parquet")
+    rows.write.insertInto(table)
+
+
+def _issue_missing_ids(session: SparkSession, table: str, catalog: WorkingCopy) -> None:
+    """Give new ids to the rows that were inserted without one."""
+    rows = session.table(table)
+    unnumbered = rows.where(F.col("id").isNull())
+    if not unnumbered.isEmpty():
+        highest = F.greatest(rows.agg(F.max("id")).scalar(), F.lit(highest_id(catalog, table)))
+        numbered = with_position(unnumbered, rows.columns).withColumn("id", highest + F.col("position"))
+        complete = rows.where(F.col("id").isNotNull()).unionByName(numbered.drop("position"))
+        materialize(complete).write.insertInto(table, overwrite=True)

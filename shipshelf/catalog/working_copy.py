@@ -10,8 +10,16 @@ from shipshelf.sources.revisions import Revisions
 from shipshelf.sources.schemas import CATALOG_TABLES
 from shipshelf.sources.tables import read_table
 
-# What new rows get in the columns that migrations have added.
-COLUMN_DEFAULTS = {"featured": False}
+# What a new row gets in the columns that it leaves out, as SQL, where that isn't null.
+COLUMN_DEFAULTS = {
+    "stock": "0",
+    "discount_pct": "0",
+    "featured": "false",
+    "author": "'anonymous'",
+    "quantity": "1",
+    "status": "'pending'",
+    "created_at": "current_timestamp()",
+}
 
 
 class WorkingCopy:
@@ -47,14 +55,15 @@ class WorkingCopy:
         """Replace some tables and append to others. Rows for a catalogue table are fitted to its columns."""
         replace, append = dict(replace or {}), dict(append or {})
         for table in append.keys() & set(CATALOG_TABLES):
-            stored, rows = self.read(table), append.pop(table)
-            rows = rows.select(*[_value(rows, f.name).cast(f.dataType).alias(f.name) for f in stored.schema])
-            if self.holds(table):
-                append[table] = rows
-            else:
-                replace[table] = stored.unionByName(rows)
+            append[table] = self.fitted(table, append[table])
+            if not self.holds(table):
+                replace[table] = self.original(table).unionByName(append.pop(table))
         self._revisions.commit(replace, append)
 
+    def fitted(self, table: str, rows: DataFrame) -> DataFrame:
+        """New ``rows`` with exactly the columns and types that ``table`` has now."""
+        return rows.select(*[_value(rows, f.name).cast(f.dataType).alias(f.name) for f in self.read(table).schema])
+
 
 def _value(rows: DataFrame, column: str) -> Column:
-    return F.col(column) if column in rows.columns else F.lit(COLUMN_DEFAULTS[column])
+    return F.col(column) if column in rows.columns else F.expr(COLUMN_DEFAULTS.get(column, "null"))

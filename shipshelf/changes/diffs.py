@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipshelf.changes.file_types import API_CONTRACT, BACKEND, FRONTEND, MIGRATION, SELECTION_RULES, classify, selection_type
+from shipshelf.changes import file_types
+from shipshelf.changes.file_types import API_CONTRACT, BACKEND, FRONTEND, MIGRATION, SELECTION_RULES
 from shipshelf.functions.arrays import or_empty, sorted_set
 from shipshelf.functions.conditions import first_match, is_true
-from shipshelf.functions.text import UNICODE_SPACE, ascii_lower, cut_bytes, mentions, strip
+from shipshelf.functions.text import ascii_lower, cut_bytes, mentions
 
 PATCH_BYTES = 65_536
 TRUNCATION_MARK = "\n... (diff truncated)\n"
@@ -22,6 +23,8 @@ IMPACT_FLAGS = {
 _FILE_LINE = r"(?md)^([0-9]+|-)\t([0-9]+|-)\t(.*)$"
 # An added or removed line that declares an HTTP route: its sign and the route.
 _ROUTE_LINE = r"""(?md)^([+-])[ \t]*@app\.route\(['"]([^'"\n]+)['"]"""
+# Any character that is no Unicode white space.
+_ANY_CONTENT = r"(?U)\S"
 
 
 def changed_paths(numstat: Column) -> Column:
@@ -31,21 +34,22 @@ def changed_paths(numstat: Column) -> Column:
 
 def path_types(numstat: Column) -> Column:
     """The selection type of each file line, in line order."""
-    return F.transform(changed_paths(ascii_lower(numstat)), lambda path: classify(path, SELECTION_RULES))
+    return F.transform(changed_paths(ascii_lower(numstat)), lambda path: file_types.classify(path, SELECTION_RULES))
 
 
 def changed_files(pushes: DataFrame) -> DataFrame:
     """One classified row per file line. ``line_no`` counts the stray lines between them too."""
     lines = pushes.select("deployment_id", F.posexplode(F.split("numstat", "\n")).alias("index", "line"))
     added, deleted, path = (F.regexp_extract("line", _FILE_LINE, group) for group in (1, 2, 3))
-    return lines.where(F.col("line").rlike(_FILE_LINE)).select(
+    files = lines.where(F.col("line").rlike(_FILE_LINE)).select(
         "deployment_id",
         (F.col("index") + 1).alias("line_no"),
         path.alias("path"),
         _line_count(added).alias("additions"),
         _line_count(deleted).alias("deletions"),
         ((added == "-") | (deleted == "-")).alias("is_binary"),
-    ).withColumn("type", selection_type(F.col("path")))
+    )
+    return files.withColumn("type", file_types.selection_type(F.col("path")))
 
 
 def change_contexts(pushes: DataFrame, patch_bytes: int = PATCH_BYTES) -> DataFrame:
@@ -73,7 +77,7 @@ def change_contexts(pushes: DataFrame, patch_bytes: int = PATCH_BYTES) -> DataFr
         _total("deletions"),
         F.array_join(sorted_set(F.col("type")), ",").alias("types"),
         *[F.array_contains("type", file_type).alias(flag) for flag, file_type in IMPACT_FLAGS.items()],
-        F.when(strip(diff, UNICODE_SPACE) != "", cut_bytes(diff, patch_bytes, TRUNCATION_MARK)).alias("diff_patch"),
+        F.when(diff.rlike(_ANY_CONTENT), cut_bytes(diff, patch_bytes, TRUNCATION_MARK)).alias("diff_patch"),
     )
 
 
@@ -89,7 +93,27 @@ def route_changes(pushes: DataFrame) -> DataFrame:
         F.count_if(line.startswith("+")).alias("added_lines"), F.count_if(line.startswith("-")).alias("removed_lines")
     )
     change = first_match({"added": F.col("removed_lines") == 0, "removed": F.col("added_lines") == 0}, "edited")
-    return routes.select("deployment_id", "route", "added_lines", "removed_lines", change.alias("change"), "spec_touched")
+    return routes.select(
+        "deployment_id", "route", "added_lines", "removed_lines", change.alias("change"), "spec_touched"
+    )
+
+
+def requirements(pushes: DataFrame) -> DataFrame:
+    """What each push needs before it can be trusted.
+
+    A migration needs fresh test data. A change to the API, be it to its specification or to a route in the code,
+    needs contract tests. Any change that has an impact needs regression tests.
+    """
+    types, touches_route = F.col("types"), F.col("touches_route")
+    signs = {"types": path_types(F.col("numstat")), "touches_route": is_true(F.col("diff_text").rlike(_ROUTE_LINE))}
+    has_impact = F.arrays_overlap(types, F.lit(list(IMPACT_FLAGS.values())))
+    return pushes.withColumns(signs).select(
+        "deployment_id",
+        "preview",
+        F.array_contains(types, MIGRATION).alias("requires_test_data"),
+        (F.array_contains(types, API_CONTRACT) | touches_route).alias("requires_contract_tests"),
+        (has_impact | touches_route).alias("requires_regression_tests"),
+    )
 
 
 def _field_of_each_file(numstat: Column, group: int) -> Column:

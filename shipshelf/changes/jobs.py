@@ -7,6 +7,7 @@ from shipshelf.changes import diffs, pull_requests
 from shipshelf.changes.pull_requests import PUSH_ORDER
 from shipshelf.operators.ranking import last_per_group
 from shipshelf.sources.folders import output_folder
+from shipshelf.sources.raw_files import read_numstat_files
 from shipshelf.sources.stored import append_new, upsert
 from shipshelf.sources.tables import read_table
 
@@ -16,6 +17,11 @@ def changed_file_types(spark: SparkSession, source: str) -> DataFrame:
     return diffs.changed_files(read_table(spark, source, "pr_pushes"))
 
 
+def numstat_file_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Classify the changed files in raw statistics that lie in ``folder``, one ``<deployment_id>.numstat`` per push."""
+    return diffs.changed_files(read_numstat_files(spark, folder))
+
+
 def change_context_build(
     spark: SparkSession, source: str, output: str | None = None, patch_bytes: int = diffs.PATCH_BYTES
 ) -> DataFrame:
@@ -33,6 +39,11 @@ def diff_route_changes(spark: SparkSession, source: str) -> DataFrame:
     return diffs.route_changes(read_table(spark, source, "pr_pushes"))
 
 
+def change_requirements(spark: SparkSession, source: str) -> DataFrame:
+    """Tell from each push's files and routes whether it needs fresh test data, contract tests or regression tests."""
+    return diffs.requirements(read_table(spark, source, "pr_pushes"))
+
+
 def pr_info_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep the current metadata of each pull request in ``pull_requests``, in whatever order pushes are loaded.
 

@@ -42,6 +42,11 @@ def first_push_of_commit(pushes: DataFrame, *columns: str) -> DataFrame:
     return first_per_group(commits, ["commit_sha"], PUSH_ORDER).select("commit_sha", *columns)
 
 
+def head_branch(pr_json: Column) -> Column:
+    """The branch that a pull request's raw metadata names as its source; null if that can't be read."""
+    return parse_document(pr_json, "struct<head struct<ref string>>")["head"].ref
+
+
 def with_metadata(pushes: DataFrame) -> DataFrame:
     """Each push with the pull request's metadata at that time, and whether its ``pr_json`` was ``readable``."""
     return pushes.withColumn("pr", parse_document(F.col("pr_json"), METADATA_SCHEMA)).select(

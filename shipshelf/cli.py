@@ -10,7 +10,18 @@ from pyspark.sql import DataFrame
 
 from shipshelf.session import build_session
 
-SUBJECTS = ("catalog", "changes", "plans", "results", "audit", "previews", "traces", "failures", "learning", "streaming")
+SUBJECTS = (
+    "catalog",
+    "changes",
+    "plans",
+    "results",
+    "audit",
+    "previews",
+    "traces",
+    "failures",
+    "learning",
+    "streaming",
+)
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:

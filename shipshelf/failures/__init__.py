@@ -1 +1 @@
-"""Failure reports: capturing their evidence, diagnosing them, checking the diagnoses, and relating them to each other."""
+"""Failure reports: capturing their evidence, diagnosing them, checking the diagnoses, and linking them up."""

@@ -14,7 +14,6 @@ from shipshelf.operators.joins import lookup, stack
 from shipshelf.operators.ranking import last_per_group, top_per_group
 from shipshelf.results.logs import LINE_KEY, TAIL_LINES
 from shipshelf.results.runs import FAILED
-from shipshelf.sources.folders import materialize
 
 APPLICATION_JOB = "backend"
 REPORT_ENDING = "-failure"
@@ -51,10 +50,9 @@ def collect_evidence(
 
     An item's id is a hash of its redacted content, so it is the same in every report and after every rerun.
     """
-    cycles = materialize(failures.select(*_CYCLE))
 
     def failed(rows: DataFrame) -> DataFrame:
-        return lookup(rows, cycles, _CYCLE, "left_semi")
+        return lookup(rows, failures, _CYCLE, "left_semi")
 
     log_type = first_match({"PodLog": F.col("job") == APPLICATION_JOB}, otherwise="JobLog")
     logged = failed(_items(lines, log_type, "pod", "line", *_CYCLE, *LINE_KEY)).distinct()

@@ -14,7 +14,7 @@ UNKNOWN = "unknown"
 
 
 def single_diagnoses(reports: DataFrame, *keep: Column | str) -> DataFrame:
-    """One row per ``diagnosis``, with its ``position``, the sets of its ``cited`` ids and of its report's ``known`` ids."""
+    """One row per ``diagnosis``, with its ``position``, the ids that it has ``cited`` and those that are ``known``."""
     known = reports.withColumns({"report_name": F.col("name"), "known": sorted_set(F.col("evidence.id"))})
     listed = numbered_elements(known, "diagnoses", "diagnosis", "report_name", "known", *keep)
     return listed.withColumns(
@@ -69,8 +69,8 @@ def accuracy(scored: DataFrame) -> DataFrame:
         F.count_if("full_hit").alias("full_hits"),
         F.count_if(~F.col("grounded")).alias("ungrounded"),
     )
-    count = F.col("diagnoses")
-    return totals.withColumns({"accuracy": F.col("category_hits") / count, "ungrounded_rate": F.col("ungrounded") / count})
+    rates = {"accuracy": "category_hits", "ungrounded_rate": "ungrounded"}
+    return totals.withColumns({rate: F.col(count) / F.col("diagnoses") for rate, count in rates.items()})
 
 
 def pattern_cube(reports: DataFrame) -> DataFrame:

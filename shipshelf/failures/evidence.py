@@ -18,8 +18,8 @@ RELEVANCE_TERMS = {
 
 def bundles_by_level(reports: DataFrame) -> DataFrame:
     """The evidence ids that each report has at each level up to its captured one."""
-    slim = reports.select("name", "level", "evidence.id", "evidence.type").withColumn("evidence", F.arrays_zip("id", "type"))
-    bundles = per_level(slim).select(
+    slim = reports.select("name", "level", "evidence.id", "evidence.type")
+    bundles = per_level(slim.withColumn("evidence", F.arrays_zip("id", "type"))).select(
         F.col("name").alias("report_name"), "level", sorted_set(F.col("evidence.id")).alias("evidence_ids")
     )
     return bundles.withColumns({"item_count": F.size("evidence_ids"), "has_graph": F.col("level") == GRAPH_LEVEL})
@@ -52,7 +52,7 @@ def triage(reports: DataFrame) -> DataFrame:
     def standing(item: Column) -> Column:
         return F.struct(F.array_position(F.lit(list(RELEVANCES)), item.relevance).alias("rank"), item.alias("item"))
 
-    listed = reports.select(F.col("name").alias("report_name"), F.sort_array(F.transform("evidence", rated)).alias("by_id"))
+    listed = reports.withColumns({"report_name": F.col("name"), "by_id": F.sort_array(F.transform("evidence", rated))})
     ranked = F.sort_array(F.transform(F.filter("by_id", opens_id), standing)).item
     return numbered_elements(listed, ranked, "item", "report_name").select(
         "report_name", "item.evidence_id", "item.type", "item.relevance", "item.redacted", "position"

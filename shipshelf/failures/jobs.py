@@ -5,14 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipshelf.failures import capture, diagnoses, evidence, language_model, provenance, replies, rules
+from shipshelf.failures import briefs, capture, comments, diagnoses, evidence, language_model, provenance, rules
 from shipshelf.failures.language_model import CallPolicy, ChatEndpoint, LanguageModel
 from shipshelf.failures.levels import parse_level
 from shipshelf.functions.documents import LOSSLESS_JSON
 from shipshelf.functions.times import utc_day
 from shipshelf.operators.concurrent import run_together
+from shipshelf.plans.policy import plans_of
 from shipshelf.results.logs import LINE_KEY
-from shipshelf.sources.folders import output_folder
+from shipshelf.results.runs import runs_of
+from shipshelf.sources.folders import materialize, output_folder
 from shipshelf.sources.stored import StoredTable, append_new, upsert, write_table
 from shipshelf.sources.tables import read_table, read_tables
 
@@ -23,7 +25,8 @@ def _reports(spark: SparkSession, source: str) -> DataFrame:
 
 def log_redaction(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store all log lines without their secrets in ``redacted_lines``, and list the lines that held one."""
-    lines = capture.redacted_lines(read_table(spark, source, "log_lines")).withColumn("day", utc_day(F.col("logged_at")))
+    lines = capture.redacted_lines(read_table(spark, source, "log_lines"))
+    lines = lines.withColumn("day", utc_day(F.col("logged_at")))
     stored = append_new(lines, output_folder(spark, output) / "redacted_lines", LINE_KEY, partition_by=["day"])
     return stored.where("redacted").select(*LINE_KEY, "preview", F.col("line").alias("redacted_line"))
 
@@ -36,14 +39,15 @@ def failure_report_capture(
     ``captured_reports`` has one row per preview. Its items, which may be more than one row can hold, are in
     ``captured_evidence``, sorted by report and id. Both are replaced by report name.
     """
-    folder = output_folder(spark, output)
-    tables = read_tables(spark, source, "reconcile_events", "log_lines", "test_resources", "preview_updates", "pr_pushes")
-    failures = capture.last_failures(tables[0])
-    items = capture.collect_evidence(failures, *tables, level=level)
+    folder, events = output_folder(spark, output), read_table(spark, source, "reconcile_events")
+    others = read_tables(spark, source, "log_lines", "test_resources", "preview_updates", "pr_pushes")
+    failures = materialize(capture.last_failures(events))
+    items = capture.collect_evidence(failures, events, *others, level=level)
     headings = failures.drop("file_patterns").withColumn("level", F.lit(parse_level(level)))
-    stored = StoredTable(folder / "captured_evidence", items.schema, ["report_name"], sort_by=["report_name", "evidence_id"])
+    report = ["report_name"]
+    stored = StoredTable(folder / "captured_evidence", items.schema, report, sort_by=[*report, "evidence_id"])
     stored.replace_keys(items, outdated=headings)
-    upsert(headings, folder / "captured_reports", ["report_name"])
+    upsert(headings, folder / "captured_reports", report)
     return stored.read()
 
 
@@ -64,11 +68,19 @@ def evidence_triage(
 
 
 def rule_diagnosis(spark: SparkSession, source: str, output: str | None = None, level: str | None = None) -> DataFrame:
-    """Diagnose every report by fixed rules from its evidence at a level, into JSON lines in ``rule_diagnoses``."""
+    """Diagnose every report by fixed rules from its evidence at a level.
+
+    ``rule_diagnoses`` gets one JSON line per report, which also says what to do next.
+    """
     found = rules.diagnose(_reports(spark, source), level)
     folder = output_folder(spark, output) / "rule_diagnoses" / parse_level(level)
     found.write.mode("overwrite").options(**LOSSLESS_JSON).json(folder.path)
-    return spark.read.schema(found.schema).json(folder.path)
+    return spark.read.schema(found.schema).json(folder.path).drop(*rules.ADVICE)
+
+
+def rule_accuracy_by_level(spark: SparkSession, source: str) -> DataFrame:
+    """Score the rules against the confirmed causes at every evidence level, to see which evidence is worth keeping."""
+    return rules.accuracy_by_level(_reports(spark, source))
 
 
 def model_diagnosis(
@@ -85,9 +97,14 @@ def model_diagnosis(
 
 
 def chat_model_diagnosis(
-    spark: SparkSession, source: str, base_url: str, model: str, output: str | None = None, key_variable: str | None = None
+    spark: SparkSession,
+    source: str,
+    base_url: str,
+    model: str,
+    output: str | None = None,
+    key_variable: str | None = None,
 ) -> DataFrame:
-    """Diagnose every report with a language model behind a chat-completions API, which is sent the redacted evidence."""
+    """Diagnose every report with a model behind a chat-completions API, which is sent the redacted evidence."""
     return model_diagnosis(spark, source, ChatEndpoint(base_url, model, key_variable), model, output)
 
 
@@ -97,7 +114,7 @@ def diagnosis_grounding(spark: SparkSession, source: str) -> DataFrame:
 
 
 def diagnosis_scoring(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Compare the accuracy of engines, modes and evidence levels. The single scores go to ``diagnosis_scores`` as CSV."""
+    """Compare the accuracy of engines, modes and evidence levels. Single scores go to ``diagnosis_scores`` as CSV."""
     scored = diagnoses.scores(_reports(spark, source))
     scored.write.csv(
         (output_folder(spark, output) / "diagnosis_scores").path,
@@ -112,7 +129,19 @@ def diagnosis_scoring(spark: SparkSession, source: str, output: str | None = Non
 
 def failure_analysis_comments(spark: SparkSession, source: str) -> DataFrame:
     """Extract the analysis from each raw agent reply, and rate the failure's risk for its pull-request comment."""
-    return replies.analyses(_reports(spark, source))
+    return comments.analyses(_reports(spark, source))
+
+
+def rule_failure_comments(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Explain each preview's latest failure from the rules alone, in the table ``failure_comments``."""
+    table = output_folder(spark, output) / "failure_comments"
+    return upsert(comments.from_rules(_reports(spark, source)), table, ["preview"], version=comments.REPORT_ORDER)
+
+
+def troubleshooting_briefs(spark: SparkSession, source: str, lines: int = briefs.OUTPUT_LINES) -> DataFrame:
+    """Gather for every failed suite of every run its failed tests, pull request, test plan and last output."""
+    resources, pushes, logs = read_tables(spark, source, "test_resources", "pr_pushes", "log_lines")
+    return briefs.failed_suite_briefs(runs_of(resources), plans_of(resources), pushes, logs, lines)
 
 
 def failure_pattern_cube(spark: SparkSession, source: str) -> DataFrame:

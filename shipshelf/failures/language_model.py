@@ -80,8 +80,8 @@ def prompts(reports: DataFrame) -> DataFrame:
     """One redacted prompt per report and valid level, with the ``known`` ids that an answer may cite."""
 
     def line(item: Column) -> Column:
-        fields = {"id": item.id, "type": item["type"], "resource": redact(item.resource), "message": redact(item.message)}
-        return F.to_json(F.struct(*[value.alias(name) for name, value in fields.items()]))
+        texts = [redact(item[field]).alias(field) for field in ("resource", "message")]
+        return F.to_json(F.struct(item.id.alias("id"), item["type"].alias("type"), *texts))
 
     place = F.to_json(F.struct("failed_phase", "failed_suite"))
     prompt = F.concat_ws("\n", F.lit(INSTRUCTIONS), place, sorted_set(F.transform("evidence", line)))

@@ -13,6 +13,7 @@ from shipshelf.functions.arrays import chain, last_element, or_empty, sorted_set
 from shipshelf.functions.conditions import translate
 from shipshelf.operators.components import component_roots
 from shipshelf.operators.joins import lookup
+from shipshelf.previews.updates import namespace_of
 
 # For each kind of node, its PROV class, and the PROV relation that leads from it back to a parent.
 PROV_CLASSES = {
@@ -48,7 +49,8 @@ def edges(reports: DataFrame) -> DataFrame:
         return F.struct(parent.alias("parent"), child.alias("child"))
 
     def citations(cited: Column, index: Column) -> Column:
-        return F.transform(F.array_intersect("known", cited), lambda id_: edge(_evidence_node(id_), _diagnosis_node(index)))
+        basis = F.array_intersect("known", cited)
+        return F.transform(basis, lambda id_: edge(_evidence_node(id_), _diagnosis_node(index)))
 
     trunk = F.col("trunk")
     links = F.concat(
@@ -101,7 +103,8 @@ def incidents(reports: DataFrame) -> DataFrame:
 
 def _with_graph(reports: DataFrame) -> DataFrame:
     """The reports whose level includes a graph, each with the ``trunk`` of nodes from pull request to namespace."""
-    names = {"pr:": "preview", "commit:": "commit_sha", "preview:": "preview", "namespace:preview-": "preview"}
+    preview = F.col("preview")
+    names = {"pr:": preview, "commit:": F.col("commit_sha"), "preview:": preview, "namespace:": namespace_of(preview)}
     trunk = F.array_compact(F.array(*[F.concat(F.lit(prefix), column) for prefix, column in names.items()]))
     graphed = reports.where(stored_level(F.col("level")) == GRAPH_LEVEL)
     return graphed.withColumns({"report_name": F.col("name"), "trunk": trunk})

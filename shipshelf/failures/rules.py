@@ -6,10 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipshelf.failures.levels import at_level, parse_level
+from shipshelf.failures.diagnoses import UNKNOWN
+from shipshelf.failures.levels import INVALID, at_level, parse_level, per_level
 from shipshelf.functions.arrays import sorted_set
 from shipshelf.functions.conditions import all_of, any_of, first_match, translate
 from shipshelf.functions.text import mentions
+from shipshelf.previews.updates import namespace_of
+
+# The parts of a diagnosis that say what to do next.
+ADVICE = ("suggested_fix", "debug_command")
 
 
 @dataclass(frozen=True)
@@ -33,6 +38,8 @@ class Rule:
     component: str
     severity: str
     probable_cause: str
+    suggested_fix: str
+    debug_command: str
 
     def applies(self, evidence: Column) -> Column:
         return all_of(F.exists(evidence, sign.shown_by) for sign in self.signs)
@@ -49,6 +56,8 @@ RULES = (
         component="infrastructure",
         severity="critical",
         probable_cause="The cluster withdrew a node, a pod or its memory.",
+        suggested_fix="Deploy again, and choose a larger resource tier if it recurs.",
+        debug_command="kubectl get events --field-selector type=Warning",
     ),
     Rule(
         "database",
@@ -56,6 +65,8 @@ RULES = (
         component="database",
         severity="critical",
         probable_cause="A statement clashed with the database's schema, constraints or locks.",
+        suggested_fix="Check that the migrations have run and that the queries match them.",
+        debug_command="kubectl logs job/db-migrate",
     ),
     Rule(
         "configuration",
@@ -63,6 +74,8 @@ RULES = (
         component="backend",
         severity="warning",
         probable_cause="A setting that the preview needs is missing.",
+        suggested_fix="Add the setting that the evidence names to the preview's spec.",
+        debug_command="kubectl get configmaps",
     ),
     Rule(
         "observability",
@@ -70,6 +83,8 @@ RULES = (
         component="backend",
         severity="warning",
         probable_cause="A slow call made a request time out.",
+        suggested_fix="Follow the slow trace's critical path to the call that takes the time.",
+        debug_command="kubectl top pods",
     ),
     Rule(
         "application",
@@ -77,6 +92,8 @@ RULES = (
         component="backend",
         severity="critical",
         probable_cause="The application raised an error or gave a wrong result.",
+        suggested_fix="Compare the place of the error with the files that the push has changed.",
+        debug_command="kubectl logs deployment/backend",
     ),
     Rule(
         "test-reliability",
@@ -84,23 +101,54 @@ RULES = (
         component="tests",
         severity="info",
         probable_cause="A test gives different results for the same code.",
+        suggested_fix="Run the suite again, and make the test independent of timing and order.",
+        debug_command="kubectl get jobs",
+    ),
+    Rule(
+        UNKNOWN,
+        [],
+        component=UNKNOWN,
+        severity="info",
+        probable_cause="The evidence matches no rule.",
+        suggested_fix="Read the evidence by hand, the most relevant items first.",
+        debug_command="kubectl describe pods",
     ),
-    Rule("unknown", [], component="unknown", severity="info", probable_cause="The evidence matches no rule."),
 )
 
 
+def with_diagnosis(reports: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Add the ``category`` of the first rule that each report's ``evidence`` meets, and what else the rule says."""
+    evidence, category = F.col("evidence"), F.col("category")
+    said = {
+        field: translate(category, {rule.category: getattr(rule, field) for rule in rules})
+        for field in ("component", "severity", "probable_cause", *ADVICE)
+    }
+    said["debug_command"] = F.concat(said["debug_command"], F.lit(" -n "), namespace_of(F.col("preview")))
+    said["evidence_refs"] = translate(category, {rule.category: rule.citations(evidence) for rule in rules})
+    decided = reports.withColumn("category", first_match({rule.category: rule.applies(evidence) for rule in rules}))
+    return decided.withColumns(said)
+
+
 def diagnose(reports: DataFrame, level: str | None = None, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Diagnose each report from its evidence at ``level`` alone."""
-    evidence, category = F.col("evidence"), F.col("category")
-    decided = reports.select(
-        F.col("name").alias("report_name"), at_level(evidence, F.lit(parse_level(level))).alias("evidence")
-    ).withColumn("category", first_match({rule.category: rule.applies(evidence) for rule in rules}))
-    return decided.select(
-        "report_name",
-        "category",
-        translate(category, {rule.category: rule.citations(evidence) for rule in rules}).alias("evidence_refs"),
-        *[
-            translate(category, {rule.category: getattr(rule, field) for rule in rules}).alias(field)
-            for field in ("component", "severity", "probable_cause")
-        ],
+    limited = reports.withColumn("evidence", at_level(F.col("evidence"), F.lit(parse_level(level))))
+    diagnosed = with_diagnosis(limited, rules).withColumnRenamed("name", "report_name")
+    findings = ["category", "evidence_refs", "component", "severity", "probable_cause"]
+    return diagnosed.select("report_name", *findings, *ADVICE)
+
+
+def accuracy_by_level(reports: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """How often the rules name the confirmed cause at each evidence level; a null category marks a level's total."""
+    cases = per_level(reports.dropna(subset=["true_category"])).where(F.col("level") != INVALID)
+    category = F.col("category")
+    return (
+        with_diagnosis(cases, rules)
+        .withColumns({"hit": category == F.col("true_category"), "undiagnosed": category == UNKNOWN})
+        .groupingSets([["level", "true_category"], ["level"]], "level", "true_category")
+        .agg(
+            F.count("*").alias("reports"),
+            F.count_if("hit").alias("hits"),
+            F.count_if("undiagnosed").alias("undiagnosed"),
+        )
+        .withColumn("accuracy", F.col("hits") / F.col("reports"))
     )

@@ -14,6 +14,12 @@ SECRET_PATTERNS = (
 
 def redact(text: Column) -> Column:
     """``text`` with passwords in URLs and the values behind secret markers replaced. Nothing else changes."""
+    cleaned = text
     for marker, secret in SECRET_PATTERNS:
-        text = F.regexp_replace(text, f"({marker}){secret}", f"$1{PLACEHOLDER}")
-    return text
+        cleaned = F.regexp_replace(cleaned, f"({marker}){secret}", f"$1{PLACEHOLDER}")
+    return F.when(_may_hold_secret(text), cleaned).otherwise(text)
+
+
+def _may_hold_secret(text: Column) -> Column:
+    """A test that every match of ``SECRET_PATTERNS`` passes. Most lines fail it, at a fraction of their cost."""
+    return text.contains("@") | text.contains("=") | text.rlike("(?i)bearer ")

@@ -34,7 +34,9 @@ def examples(runs: DataFrame, updates: DataFrame) -> DataFrame:
     )
     on_tier = or_empty(F.when(F.col("tier").isNotNull(), tagged(F.col("tier"), F.col("suites"))))
     terms = F.concat(F.lit(["setup"]), tagged("suite", F.col("suites")), on_tier)
-    return lookup(finished, tiers, ["correlation_id"]).select("run_name", "created_at", "actual_seconds", terms.alias("terms"))
+    return lookup(finished, tiers, ["correlation_id"]).select(
+        "run_name", "created_at", "actual_seconds", terms.alias("terms")
+    )
 
 
 def pipeline() -> Pipeline:

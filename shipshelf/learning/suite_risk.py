@@ -12,7 +12,7 @@ from shipshelf.changes.pull_requests import first_push_of_commit
 from shipshelf.functions.arrays import or_empty
 from shipshelf.learning.models import tagged
 from shipshelf.operators.joins import lookup
-from shipshelf.operators.ordered import scan, sum_before
+from shipshelf.operators.ordered import scan_in_slices, sum_before
 from shipshelf.results.runs import suite_executions
 
 
@@ -33,7 +33,9 @@ def pipeline() -> Pipeline:
     return Pipeline(
         stages=[
             CountVectorizer(inputCol="terms", outputCol="features", vocabSize=1 << 18, binary=True),
-            LogisticRegression(family="binomial", regParam=2e-4, elasticNetParam=0.8, standardization=False, maxIter=30),
+            LogisticRegression(
+                family="binomial", regParam=2e-4, elasticNetParam=0.8, standardization=False, maxIter=30
+            ),
         ]
     )
 
@@ -53,7 +55,7 @@ def evaluate(predictions: DataFrame) -> DataFrame:
     tallies = predictions.groupBy("risk").agg(
         F.count_if("failed").cast("double").alias("failures"), F.count_if(~F.col("failed")).alias("successes")
     )
-    ranked = scan(tallies, [], ["risk"], successes_below=sum_before(successes))
+    ranked = scan_in_slices(tallies, [], ["risk"], successes_below=sum_before(successes))
     pairs_won = F.sum(failures * (F.col("successes_below") + successes / 2))
     return ranked.agg(
         F.coalesce(F.sum(failures + successes), F.lit(0)).cast("bigint").alias("examples"),

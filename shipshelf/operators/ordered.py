@@ -1,24 +1,33 @@
 """Positions, running totals and neighbours in groups that may be too large for one task.
 
-A window function sends a whole group to one task. Here the rows are range-partitioned by group and order
-instead, which cuts a large group into consecutive slices of even size. Each slice is scanned on its own and then
-corrected by a summary of the slices before it.
+A window function sends a whole group to one task, which suits all but the largest groups. Those are
+range-partitioned instead, which cuts them into consecutive slices of even size. Each slice is scanned on its own and
+then corrected by a summary of the slices before it.
 """
 
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shipshelf.operators.ranking import Order
+from shipshelf.operators.skew import by_group_size
 from shipshelf.sources.folders import materialize
 
+# The columns that ``sorted_slices`` adds. Both ascend with the order of the rows.
+SLICE = "_slice"
+ROW = "_row"
+
 # monotonically_increasing_id() holds the partition in its upper bits and counts the rows in these lower ones.
 _ROW_BITS = 33
 
+# ``scanner(rows, **columns)`` is a ``scan`` whose groups and order are already chosen.
+Scanner = Callable[..., DataFrame]
+
 
 @dataclass(frozen=True)
 class Running:
@@ -29,14 +38,19 @@ class Running:
     """
 
     value: Column
-    over: Callable[[Column], Column]
+    over: Callable[[Column, WindowSpec], Column]
     summarize: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
 
 
 def sum_before(value: Column) -> Running:
     """The sum of ``value`` over the preceding rows; 0 if there is none."""
-    return Running(value, F.sum, F.sum, lambda earlier, own: F.coalesce(earlier + own, earlier, own, F.lit(0)))
+    return Running(
+        value,
+        over=lambda column, window: F.coalesce(F.sum(column).over(window), F.lit(0)),
+        summarize=F.sum,
+        merge=lambda earlier, own: F.coalesce(earlier + own, own),
+    )
 
 
 def count_before(condition: Column | None = None) -> Running:
@@ -44,62 +58,80 @@ def count_before(condition: Column | None = None) -> Running:
     return sum_before(F.lit(1) if condition is None else condition.cast("int"))
 
 
-def max_before(value: Column) -> Running:
-    """The greatest ``value`` of the preceding rows."""
-    return Running(value, F.max, F.max, F.greatest)
-
-
-def min_before(value: Column) -> Running:
-    """The least ``value`` of the preceding rows."""
-    return Running(value, F.min, F.min, F.least)
-
-
 def last_before(value: Column) -> Running:
     """The nearest non-null ``value`` of the preceding rows. Wrap it in a struct to see nulls too."""
     return Running(
         value,
-        over=lambda column: F.last(column, ignorenulls=True),
-        summarize=lambda column: F.max_by(column, F.when(column.isNotNull(), F.col("_row"))),
+        over=lambda column, window: F.last(column, ignorenulls=True).over(window),
+        summarize=lambda column: F.max_by(column, F.when(column.isNotNull(), F.col(ROW))),
         merge=lambda earlier, own: F.coalesce(own, earlier),
     )
 
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Order, **columns: Running) -> DataFrame:
-    """Add the running aggregates ``columns`` to ``rows``, within the groups of ``keys`` and in ``order``."""
-    sliced = _slice(rows, [*keys, *order])
-    own_slice = Window.partitionBy("_slice", *keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = sliced.withColumns({name: spec.over(spec.value).over(own_slice) for name, spec in columns.items()})
+def preceding(keys: Sequence[str], order: Order) -> WindowSpec:
+    """The window of the rows before a row in its group."""
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def scan(rows: DataFrame, keys: Sequence[str], order: Order, distinct: bool = False, **columns: Running) -> DataFrame:
+    """Add the running aggregates ``columns`` to ``rows``, within the groups of ``keys`` and in ``order``.
+
+    With ``distinct``, copies of a row are dropped first, which costs the ordinary groups no shuffle of its own.
+    """
+    return in_order(rows, keys, order, lambda part, scanner: scanner(part.distinct() if distinct else part, **columns))
+
+
+def in_order(
+    rows: DataFrame, keys: Sequence[str], order: Order, work: Callable[[DataFrame, Scanner], DataFrame]
+) -> DataFrame:
+    """Do ``work`` of several steps within the groups of ``keys``. It is given rows and the ``Scanner`` to suit them."""
+    small, large = (partial(method, keys=keys, order=order) for method in (_scan_in_windows, scan_in_slices))
+    return by_group_size(rows, keys, lambda part: work(part, small), lambda part: work(part, large))
+
+
+def scan_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, **columns: Running) -> DataFrame:
+    """``scan`` for groups of any size. Without ``keys``, the whole table is one group."""
+    sliced = sorted_slices(rows, [*keys, *order])
+    scanned = _scan_in_windows(sliced, [SLICE, *keys], [ROW], **columns)
     # Only the first group of a slice can have begun earlier, so there is at most one carried row per partition.
     carried = F.broadcast(_carried_over(sliced, keys, columns))
-    same_slice = [F.col(name).eqNullSafe(F.col(f"_carried.{name}")) for name in ["_slice", *keys]]
+    same_slice = [F.col(name).eqNullSafe(F.col(f"_carried.{name}")) for name in [SLICE, *keys]]
     merged = {name: spec.merge(F.col(f"_carried.{name}"), F.col(name)) for name, spec in columns.items()}
-    return scanned.join(carried, same_slice, "left").withColumns(merged).drop("_slice", "_row", "_carried")
+    return scanned.join(carried, same_slice, "left").withColumns(merged).drop(SLICE, ROW, "_carried")
 
 
 def with_position(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort a whole table and number its rows from 1 in the column ``position``."""
-    sliced = _slice(rows, order)
-    sizes = dict(sliced.groupBy("_slice").count().collect())
+    """Sort a whole table and number its rows from 1 in the column ``position``.
+
+    Only the size of each partition is collected, to find the position at which it starts.
+    """
+    sliced = sorted_slices(rows, order)
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col("_slice")]
-    return sliced.withColumn("position", start + F.col("_row") % (1 << _ROW_BITS)).drop("_slice", "_row")
+    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col(SLICE)]
+    return sliced.withColumn("position", start + F.col(ROW) % (1 << _ROW_BITS)).drop(SLICE, ROW)
 
 
-def _slice(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort ``rows`` into slices. The result is stored, since the cuts are sampled anew on every evaluation."""
+def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort ``rows`` into one slice per partition. They are stored, since every evaluation would cut them anew."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    return materialize(ordered.withColumns({SLICE: F.spark_partition_id(), ROW: F.monotonically_increasing_id()}))
+
+
+def _scan_in_windows(rows: DataFrame, keys: Sequence[str], order: Order, **columns: Running) -> DataFrame:
+    window = preceding(keys, order)
+    return rows.withColumns({name: spec.over(spec.value, window) for name, spec in columns.items()})
 
 
 def _carried_over(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
     """For each slice that continues a group, the aggregates over the group's earlier slices."""
-    summaries = sliced.groupBy("_slice", *keys).agg(
+    summaries = sliced.groupBy(SLICE, *keys).agg(
         *[spec.summarize(spec.value).alias(name) for name, spec in columns.items()]
     )
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    totals = [spec.over(F.col(name)).over(earlier).alias(name) for name, spec in columns.items()]
+    earlier = preceding(keys, [SLICE])
+    totals = [spec.over(F.col(name), earlier).alias(name) for name, spec in columns.items()]
     return (
-        summaries.select("_slice", *keys, *totals, F.count("*").over(earlier).alias("_earlier_slices"))
+        summaries.select(SLICE, *keys, *totals, F.count("*").over(earlier).alias("_earlier_slices"))
         .where(F.col("_earlier_slices") > 0)
-        .select(F.struct("_slice", *keys, *columns).alias("_carried"))
+        .select(F.struct(SLICE, *keys, *columns).alias("_carried"))
     )

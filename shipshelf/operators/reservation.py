@@ -1,81 +1,97 @@
 """Serving requests from a limited stock, first come, first served."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from shipshelf.operators.joins import lookup, stack
-from shipshelf.operators.ordered import scan, sum_before
+from shipshelf.operators.joins import stack
+from shipshelf.operators.ordered import ROW, SLICE, preceding, sorted_slices
+from shipshelf.operators.skew import by_group_size
 from shipshelf.sources.folders import materialize
 
-# The most requests for one item that are ever gathered in one array.
-SHORT_QUEUE = 4096
 
-
-def reserve(requests: DataFrame, key: str, order: Sequence[str], short_queue: int = SHORT_QUEUE) -> DataFrame:
+def reserve(requests: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add ``accepted`` and ``stock_after`` to requests for a positive ``quantity`` of the item ``key``.
 
     Every request carries its item's starting ``stock``; the non-null columns ``order`` tell any two apart. A
     request is accepted if the remaining stock covers it. A refused one takes nothing, so this is no running sum:
     from a stock of 5, requests for 3, 4 and 2 are accepted, refused and accepted.
 
-    Short queues are walked one request at a time. Long ones are worked off in parallel passes, each of which at
-    least halves the item's stock, so that a 32-bit stock takes at most 32 of them.
+    A queue that is too long for one task is cut into slices, which are served side by side once the stock at the
+    start of each is known.
     """
-    columns = [name for name in requests.columns if name != "stock"]
-    decided = []
-    waiting = materialize(requests.withColumn("stock", F.col("stock").cast("bigint")))
-    while not (crowded := waiting.groupBy(key).count().where(F.col("count") > short_queue).select(key)).isEmpty():
-        decided.append(_walk_queues(lookup(waiting, crowded, [key], "left_anti"), key, order))
-        settled, rest = _settle_until_stock_halves(lookup(waiting, crowded, [key], "left_semi"), key, order)
-        decided.append(settled)
-        waiting = materialize(rest)
-    decided.append(_walk_queues(waiting, key, order))
-    return stack(part.select(*columns, "accepted", "stock_after") for part in decided)
-
-
-def _serve(stock: Column, quantity: Column) -> Column:
-    return F.when(quantity <= stock, stock - quantity).otherwise(stock)
-
-
-def _walk_queues(requests: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Decide each item's requests one by one. ``levels`` holds the stock before each request and after the last."""
-    others = [name for name in requests.columns if name not in (key, "stock", *order)]
-    queues = requests.groupBy(key, "stock").agg(F.sort_array(F.collect_list(F.struct(*order, *others))).alias("queue"))
-    levels = F.aggregate(
-        "queue.quantity",
-        F.array("stock").cast("array<bigint>"),
-        lambda so_far, quantity: F.concat(so_far, F.array(_serve(F.element_at(so_far, -1), quantity))),
-    )
-    served = queues.select(key, "queue", F.slice(levels, 1, F.size("queue")).alias("level")).select(
-        key, F.inline(F.arrays_zip("queue", "level"))
-    )
-    quantity, level = F.col("queue.quantity"), F.col("level")
-    return served.select(
-        key, "queue.*", (quantity <= level).alias("accepted"), _serve(level, quantity).alias("stock_after")
+    small, large = (partial(serve, key=key, order=order) for serve in (_serve_queues, _serve_long_queues))
+    return by_group_size(requests, [key], small, large).drop("stock")
+
+
+def _serve_queues(requests: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Serve the requests that each partition has for an item from their ``stock``, holding one batch at a time."""
+
+    def with_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, left = None, 0
+        for batch in batches:
+            levels = []
+            for item, stock, wanted in zip(*(batch[name].to_pylist() for name in (key, "stock", "quantity"))):
+                if item != current:
+                    current, left = item, stock
+                levels.append(left)
+                if wanted <= left:
+                    left -= wanted
+            yield batch.append_column("level", pa.array(levels, pa.int64()))
+
+    quantity, level = F.col("quantity"), F.col("level")
+    accepted = quantity <= level
+    return (
+        requests.sortWithinPartitions(key, *order)
+        .mapInArrow(with_levels, StructType([*requests.schema, StructField("level", LongType())]))
+        .withColumns({"accepted": accepted, "stock_after": F.when(accepted, level - quantity).otherwise(level)})
+        .drop("level")
     )
 
 
-def _settle_until_stock_halves(requests: DataFrame, key: str, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Decide the head of each queue. Return it, and the other requests with the stock that is left for them.
+def _serve_long_queues(requests: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Find the opening stock of every slice, then serve all slices at once.
 
-    Suppose that all requests for at most half the stock are accepted and all larger ones refused. That is a
-    running sum, and it is right up to the first request that contradicts it: a large one that does fit, or a
-    small one that no longer does. After either, less than half the stock is left.
+    Each pass settles an item or halves its stock, so a 32-bit stock takes at most 32 passes, and usually two. The
+    requests are shuffled only once; the passes move one row per item and slice.
     """
-    quantity, stock, turn = F.col("quantity"), F.col("stock"), F.struct(*order)
-    small = quantity <= F.shiftright(stock, 1)
-    level = stock - F.col("taken")
-    supposed = scan(requests, [key], order, taken=sum_before(F.when(small, quantity))).withColumns(
-        {"accepted": quantity <= level, "stock_after": _serve(level, quantity)}
+    sliced = sorted_slices(requests, [key, *order]).drop(ROW)
+    queues = sliced.select(key, SLICE, *order, "quantity")
+    unsettled, openings = sliced.select(key, SLICE, "stock").distinct(), []
+    while not openings or not unsettled.isEmpty():
+        tried = materialize(_try_openings(queues, unsettled, key, order))
+        openings.append(tried.where(F.col("correction").isNull()).select(key, SLICE, "stock"))
+        unsettled = tried.dropna(subset=["correction"]).select(key, SLICE, F.col("correction").alias("stock"))
+    return _serve_queues(_with_slice_facts(sliced.drop("stock"), stack(openings), key), key, order).drop(SLICE)
+
+
+def _try_openings(queues: DataFrame, unsettled: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Guess each unsettled slice's opening ``stock`` from the stock that is left for all of them, and check it.
+
+    The guess is that requests for at most half the stock are accepted and larger ones refused, which is a running
+    sum. It holds up to the first slice that ends differently: there a large request did fit or a small one no
+    longer did, and either leaves less than half the stock. The slices after it get that rest as ``correction``.
+    """
+    quantity, stock, earlier = F.col("quantity"), F.col("stock"), preceding([key], [SLICE])
+    guesses = (
+        _with_slice_facts(queues, unsettled, key)
+        .groupBy(key, SLICE, "stock")
+        .agg(F.sum(F.when(quantity <= F.shiftright(stock, 1), quantity).otherwise(0)).alias("demand"))
+        .withColumn("stock", stock - F.coalesce(F.sum("demand").over(earlier), F.lit(0)))
     )
-    contradictions = (
-        supposed.where(F.col("accepted") != small)
-        .groupBy(key)
-        .agg(F.min(turn).alias("last_turn"), F.min_by("stock_after", turn).alias("stock_left"))
+    surprise = F.when(F.col("closing") != stock - F.col("demand"), F.col("closing"))
+    return (
+        _serve_queues(_with_slice_facts(queues, guesses, key), key, order)
+        .groupBy(*guesses.columns)
+        .agg(F.min("stock_after").alias("closing"))
+        .withColumn("correction", F.first(surprise, ignorenulls=True).over(earlier))
     )
-    judged = lookup(supposed, materialize(contradictions), [key])
-    settled = judged.where(F.col("last_turn").isNull() | (turn <= F.col("last_turn")))
-    rest = judged.where(turn > F.col("last_turn")).withColumn("stock", F.col("stock_left"))
-    return settled, rest.select(requests.columns)
+
+
+def _with_slice_facts(sliced: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Join without moving the slices. ``facts`` has at most one row per partition and one per large item."""
+    return sliced.join(F.broadcast(facts), [key, SLICE])

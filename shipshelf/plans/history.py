@@ -1,13 +1,13 @@
 """What past test outcomes say about the risk of a new change, and about the confidence that its plan deserves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipshelf.audit.events import EVENT_ORDER, FINISHED, finishes_suite, flakiness, newest_first, went_wrong
+from shipshelf.audit.events import EVENT_ORDER, FINISHED, FLAKY_ABOVE, finishes_suite, newest_first, went_wrong
 from shipshelf.changes.diffs import changed_paths
-from shipshelf.functions.arrays import sorted_set
-from shipshelf.operators.joins import join_on_prefix, lookup, stack
-from shipshelf.operators.ordered import count_before, max_before, scan
+from shipshelf.functions.arrays import count_where, sorted_set
+from shipshelf.operators.joins import join_on_prefix, stack
+from shipshelf.operators.ordered import Scanner, count_before, in_order, last_before, scan_in_slices
 from shipshelf.operators.ranking import last_per_group, top_per_group
 from shipshelf.plans.policy import CONFIDENCE_THRESHOLD
 from shipshelf.sources.folders import materialize
@@ -52,8 +52,10 @@ def path_history(pushes: DataFrame, events: DataFrame) -> DataFrame:
 
     Pushes are not joined to events. Both are put on one timeline per pattern, where a push reads running totals.
     """
-    finishes = events.where(F.col("type") == FINISHED).select("file_patterns", *EVENT_ORDER, went_wrong().alias("failed"))
-    outcomes = materialize(_per_pattern(finishes.distinct()).select("pattern", F.col("occurred_at").alias("at"), "failed"))
+    finishes = events.where(F.col("type") == FINISHED).select(
+        "file_patterns", "event_id", F.col("occurred_at").alias("at"), went_wrong().alias("failed")
+    )
+    outcomes = materialize(_per_pattern(finishes.distinct()).drop("event_id"))
     paths = pushes.select(
         "deployment_id", "pushed_at", F.explode(F.array_distinct(changed_paths(F.col("numstat")))).alias("path")
     )
@@ -64,13 +66,13 @@ def path_history(pushes: DataFrame, events: DataFrame) -> DataFrame:
     )
     failed = F.col("failed")
     is_outcome = failed.isNotNull()
-    timeline = scan(
+    timeline = scan_in_slices(
         stack([outcomes, matches]),
         ["pattern"],
         ["at", is_outcome],
         earlier_runs=count_before(is_outcome),
         earlier_failures=count_before(failed),
-        last_failure_at=max_before(F.when(failed, F.col("at"))),
+        last_failure_at=last_before(F.when(failed, F.col("at"))),
     )
     return timeline.where(~is_outcome & (F.col("earlier_runs") > 0)).select(
         "deployment_id", "pattern", "matching_paths", "earlier_runs", "earlier_failures", "last_failure_at"
@@ -82,28 +84,34 @@ def adjust_confidence(
 ) -> DataFrame:
     """Lower each plan's confidence for every suite that was flaky in its preview's last ``history`` events before it.
 
-    Plans and events are put on one timeline per preview and labelled with the number of events before them. A plan
-    then finds its history by those numbers, in an equi-join.
+    Plans and events are put on one timeline per preview, and the events are dealt in turn into ``history`` places.
+    The nearest event in each place then gives a plan its history, without a join.
     """
+    is_event = F.col("event_id").isNotNull()
+    outcome = F.struct(F.when(finishes_suite(), F.col("test_suite")).alias("suite"), went_wrong().alias("failed"))
+    places = {
+        f"place_{place}": last_before(F.when(F.col("earlier_events") % history == place, F.col("outcome")))
+        for place in range(history)
+    }
+
+    def with_history(timeline: DataFrame, scanner: Scanner) -> DataFrame:
+        numbered = scanner(timeline.distinct(), earlier_events=count_before(is_event))
+        own = ["plan_name", "preview", "confidence"]
+        return scanner(numbered, **places).where(~is_event).select(*own, F.array(*places).alias("history"))
+
+    def is_flaky(suite: Column) -> Column:
+        failures = F.filter("history", lambda event: event.suite == suite).failed
+        return count_where(failures, lambda failed: failed) / F.size(failures) > FLAKY_ABOVE
+
     rated = plans.dropna(subset=["confidence"]).select(
         "preview", F.col("created_at").alias("occurred_at"), "plan_name", "confidence"
     )
-    distinct = events.select("preview", *EVENT_ORDER, "type", "test_suite", "outcome").distinct()
-    is_event = F.col("event_id").isNotNull()
-    order = ["occurred_at", F.asc_nulls_first("event_id")]
-    timeline = materialize(scan(stack([distinct, rated]), ["preview"], order, events_before=count_before(is_event)))
-    placed = timeline.where(~is_event).select(*rated.columns, F.col("events_before").alias("moment"))
-    moments = placed.select("preview", "moment").distinct()
-    wanted = moments.withColumn("events_before", F.explode(F.sequence(F.col("moment") - history, F.col("moment") - 1)))
-    seen = wanted.join(timeline.where(is_event), ["preview", "events_before"])
-    flaky = flakiness(seen, moments.columns).groupBy(*moments.columns).agg(F.count_if("flaky").alias("flaky"))
-    flaky_suites = F.coalesce("flaky", F.lit(0))
-    adjusted = F.least(F.greatest(F.col("confidence") - FAILURE_PENALTY * flaky_suites, F.lit(0)), F.lit(100))
-    return lookup(placed, flaky, moments.columns).select(
-        "plan_name",
-        "preview",
-        "confidence",
-        flaky_suites.cast("int").alias("flaky_suites"),
-        adjusted.cast("int").alias("adjusted_confidence"),
-        (adjusted >= threshold).alias("meets_threshold"),
+    timeline = stack([events.select("preview", *EVENT_ORDER, outcome.alias("outcome")), rated])
+    lowered = F.col("confidence").cast("bigint") - FAILURE_PENALTY * F.col("flaky_suites")
+    return (
+        in_order(timeline, ["preview"], ["occurred_at", F.asc_nulls_first("event_id")], with_history)
+        .withColumn("flaky_suites", count_where(sorted_set(F.col("history.suite")), is_flaky))
+        .withColumn("adjusted_confidence", F.least(F.greatest(lowered, F.lit(0)), F.lit(100)).cast("int"))
+        .withColumn("meets_threshold", F.col("adjusted_confidence") >= threshold)
+        .drop("history")
     )

@@ -35,6 +35,14 @@ def skipped_suite_savings(spark: SparkSession, source: str, threshold: int = CON
     return policy.savings(plans_of(resources), runs_of(resources), threshold)
 
 
+def plan_comments(
+    spark: SparkSession, source: str, output: str | None = None, threshold: int = CONFIDENCE_THRESHOLD
+) -> DataFrame:
+    """Explain each preview's latest test plan to the author of its pull request, in the table ``plan_comments``."""
+    comments = policy.explanations(plans_of(read_table(spark, source, "test_resources")), threshold)
+    return upsert(comments, output_folder(spark, output) / "plan_comments", ["preview"], version=policy.PLAN_ORDER)
+
+
 def strategy_resolution(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Decide which suites each deployment runs. ``strategy_decisions`` also records rejections and fallbacks."""
     updates, resources = read_tables(spark, source, "preview_updates", "test_resources")

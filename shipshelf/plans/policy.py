@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shipshelf.changes.pull_requests import PUSH_ORDER
 from shipshelf.functions.arrays import first_where, sorted_set
 from shipshelf.functions.conditions import first_match, is_true, translate
-from shipshelf.functions.text import or_blank
+from shipshelf.functions.text import markdown_row, markdown_table, non_empty, or_blank
 from shipshelf.functions.times import micros_between
 from shipshelf.operators.joins import lookup, stack
 from shipshelf.operators.ranking import last_per_group
@@ -54,6 +54,15 @@ def _chosen() -> Column:
     return F.array_join(F.sort_array(F.array_union(_suites("must_run"), _suites("should_run"))), ",")
 
 
+def skipped_suites() -> Column:
+    """The sorted suites that a plan can skip and doesn't recommend after all."""
+    return F.array_except(_suites("can_skip"), _suites("should_run"))
+
+
+def _skip_reason(suite: Column) -> Column:
+    return or_blank(first_where(F.col("can_skip"), lambda entry: entry.suite == suite).reason)
+
+
 def _objection(has_conflict: Column, threshold: Column) -> Column:
     """Why a plan is rejected; null if nothing speaks against it."""
     confidence = F.coalesce("confidence", F.lit(0))
@@ -106,11 +115,9 @@ def current(plans: DataFrame, pushes: DataFrame) -> DataFrame:
 def savings(plans: DataFrame, runs: DataFrame, threshold: int = CONFIDENCE_THRESHOLD) -> DataFrame:
     """The suites that accepted plans skipped, by preview and reason, valued at each suite's mean running time."""
     accepted = _with_verdict(plans, threshold).where(F.col("verdict") == "Accepted")
-    skipped = F.array_except(_suites("can_skip"), _suites("should_run"))
-    reason = or_blank(first_where(F.col("can_skip"), lambda entry: entry.suite == F.col("suite")).reason)
     skips = (
-        accepted.select("preview", "can_skip", F.explode(skipped).alias("suite"))
-        .groupBy("preview", "suite", reason.alias("reason"))
+        accepted.select("preview", "can_skip", F.explode(skipped_suites()).alias("suite"))
+        .groupBy("preview", "suite", _skip_reason(F.col("suite")).alias("reason"))
         .agg(F.count("*").alias("skips"))
     )
     costs = suite_executions(runs).groupBy("suite").agg(F.avg("executed_seconds").alias("mean_seconds"))
@@ -119,6 +126,26 @@ def savings(plans: DataFrame, runs: DataFrame, threshold: int = CONFIDENCE_THRES
     )
 
 
+def explanations(plans: DataFrame, threshold: int = CONFIDENCE_THRESHOLD) -> DataFrame:
+    """For each preview, a Markdown ``comment_body`` that tells what its latest plan skips and why, or why not."""
+    skips = F.transform(skipped_suites(), lambda suite: markdown_row(suite, _skip_reason(suite)))
+    skip_table = F.when(F.size(skips) > 0, markdown_table(["Skipped suite", "Reason"], skips))
+    consequences = {
+        "Accepted": F.coalesce(skip_table, F.lit("The plan names no suite to skip.")),
+        "Rejected": F.format_string("All suites run, since the plan was rejected: %s.", "reason"),
+        "Pending": "The plan has not been made yet.",
+    }
+    body = F.concat_ws(
+        "\n\n",
+        F.lit("### Test strategy"),
+        F.regexp_replace(non_empty(F.col("rationale")), "(?m)^", "> "),
+        F.concat(F.lit("Confidence: **"), "confidence", F.lit("%**")),
+        translate(F.col("verdict"), consequences),
+    )
+    latest = _with_verdict(last_per_group(plans, ["preview"], PLAN_ORDER), threshold)
+    return latest.select("preview", *PLAN_ORDER, "verdict", body.alias("comment_body"))
+
+
 def resolve_strategies(updates: DataFrame, plans: DataFrame) -> DataFrame:
     """Decide which ``suites`` each deployment runs, on whose authority (``source``), and why if not by its plan.
 

@@ -30,11 +30,14 @@ def required_suites(types: Column) -> Column:
     return F.sort_array(all_matches(needed))
 
 
+def _with_required_suites(pushes: DataFrame) -> DataFrame:
+    typed = pushes.withColumn("types", sorted_set(path_types(F.col("numstat"))))
+    return typed.withColumn("required", required_suites(F.col("types")))
+
+
 def derive_plans(pushes: DataFrame) -> DataFrame:
     """One plan per push. Each suite is either in ``must_run`` or in ``can_skip``, with the reason why."""
     types = F.col("types")
-    typed = pushes.withColumn("types", sorted_set(path_types(F.col("numstat"))))
-    typed = typed.withColumn("required", required_suites(types))
 
     def entry(suite: str) -> Column:
         triggers = SUITE_TRIGGERS[suite]
@@ -47,7 +50,8 @@ def derive_plans(pushes: DataFrame) -> DataFrame:
         )
         return F.struct(F.lit(suite).alias("suite"), reason.alias("reason"))
 
-    return typed.withColumn("entries", F.array(*map(entry, sorted(SUITE_TRIGGERS)))).select(
+    reasoned = _with_required_suites(pushes).withColumn("entries", F.array(*map(entry, sorted(SUITE_TRIGGERS))))
+    return reasoned.select(
         "deployment_id",
         "preview",
         "head_sha",
@@ -61,8 +65,7 @@ def backtest(runs: DataFrame, pushes: DataFrame) -> DataFrame:
 
     Where they would not, ``seconds`` is the time saved and ``failed_runs`` the failures missed.
     """
-    typed = pushes.withColumn("types", F.array_distinct(path_types(F.col("numstat"))))
-    commits = first_push_of_commit(typed, "types").select("commit_sha", required_suites(F.col("types")).alias("required"))
+    commits = first_push_of_commit(_with_required_suites(pushes), "required")
     return (
         lookup(suite_executions(runs, "commit_sha"), commits, ["commit_sha"], "inner")
         .groupBy("suite", F.array_contains("required", F.col("suite")).alias("selected"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shipshelf.functions.conditions import translate
 from shipshelf.functions.times import DAY, slot_start, utc_day
-from shipshelf.operators.ordered import scan, sum_before
+from shipshelf.operators.ordered import scan_in_slices, sum_before
 from shipshelf.previews.admission import SPEC_DEFAULTS, setting
 from shipshelf.previews.updates import UPDATE_ORDER, is_deletion, is_provisioning, last_updates
 
@@ -83,7 +83,7 @@ def daily_peaks(updates: DataFrame) -> DataFrame:
             *[F.sum(F.col("sign") * F.col("hold")[name]).alias(name) for name in sizes],
         )
     )
-    levels = scan(steps, [], ["at"], **{f"{name}_before": sum_before(F.col(name)) for name in sizes})
+    levels = scan_in_slices(steps, [], ["at"], **{f"{name}_before": sum_before(F.col(name)) for name in sizes})
     peaks = [F.max(F.col(f"{name}_before") + F.col(name)).alias(f"peak_{name}") for name in sizes]
     days = levels.groupBy(utc_day(F.col("at")).alias("day")).agg(F.sum("started").alias("started"), *peaks)
     return days.where(F.col("started") > 0)

@@ -5,8 +5,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipshelf.previews import admission, capacity, lifecycle
+from shipshelf.previews import admission, capacity, lifecycle, progress
 from shipshelf.previews.state import Environments
+from shipshelf.results.runs import runs_of
 from shipshelf.sources.folders import materialize, output_folder
 from shipshelf.sources.stored import append_new, write_table
 from shipshelf.sources.tables import read_table, read_tables
@@ -70,6 +71,12 @@ def preview_expiry(spark: SparkSession, source: str) -> DataFrame:
     return lifecycle.expiry(_updates(spark, source))
 
 
+def preview_status_board(spark: SparkSession, source: str) -> DataFrame:
+    """List the live environments with their pull request, phase, address, expiry and the state of their tests."""
+    updates, pushes, resources = read_tables(spark, source, "preview_updates", "pr_pushes", "test_resources")
+    return progress.status_board(updates, pushes, runs_of(resources))
+
+
 def tier_capacity_peaks(spark: SparkSession, source: str) -> DataFrame:
     """Find each day's peak of concurrent environments and of the CPU and memory limits that they hold."""
     return capacity.daily_peaks(_updates(spark, source))
@@ -83,4 +90,4 @@ def tier_usage(spark: SparkSession, source: str) -> DataFrame:
 def push_feedback_times(spark: SparkSession, source: str) -> DataFrame:
     """Measure how long the author of each push waited for its environment, plan, tests and failure report."""
     tables = read_tables(spark, source, "pr_pushes", "preview_updates", "test_resources", "failure_reports")
-    return lifecycle.feedback_times(*tables)
+    return progress.feedback_times(*tables)

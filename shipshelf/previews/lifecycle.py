@@ -1,17 +1,15 @@
-"""The life of each environment: its phases, the notifications about them, its expiry, and the waits it causes."""
+"""The life of each environment: its phases, the notifications about them, and its expiry."""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipshelf.functions.conditions import first_match, is_true, translate
+from shipshelf.functions.conditions import is_true, translate
 from shipshelf.functions.times import micros, micros_between, seconds_between, shifted, whole_units
-from shipshelf.operators.joins import lookup, stack
-from shipshelf.operators.ordered import count_before, last_before, scan
+from shipshelf.operators.ordered import Scanner, count_before, in_order, last_before, scan
 from shipshelf.previews.admission import setting
 from shipshelf.previews.updates import UPDATE_ORDER, feed_time, is_deletion, is_provisioning
-from shipshelf.results.runs import FAILED, count_with_status
 
 PROVISIONING_LIMIT = timedelta(minutes=15)
 
@@ -34,11 +32,15 @@ def ttl_micros(ttl: Column) -> Column:
 
 
 def time_in_phases(updates: DataFrame) -> DataFrame:
-    """How long each deployment spent in each phase, and how often it entered it. An undeleted one is still in its last."""
+    """How long each deployment spent in each phase, and how often it entered it. A live one is still in its last."""
     phase = F.coalesce("phase", F.lit("Pending")).alias("phase")
-    distinct = updates.select("deployment_id", *UPDATE_ORDER, phase, is_deletion().alias("deleted")).distinct()
-    newest_first = [F.desc(column) for column in UPDATE_ORDER]
-    linked = scan(distinct, ["deployment_id"], newest_first, following=last_before(F.struct("observed_at", "phase")))
+    linked = scan(
+        updates.select("deployment_id", *UPDATE_ORDER, phase, is_deletion().alias("deleted")),
+        ["deployment_id"],
+        [F.desc(column) for column in UPDATE_ORDER],
+        distinct=True,
+        following=last_before(F.struct("observed_at", "phase")),
+    )
     open_end = F.when(F.col("deleted"), F.col("observed_at")).otherwise(feed_time(updates))
     return (
         linked.withColumn("until", F.coalesce("following.observed_at", open_end))
@@ -54,12 +56,16 @@ def time_in_phases(updates: DataFrame) -> DataFrame:
 
 def notifications(updates: DataFrame) -> DataFrame:
     """The updates that change what the code host shows for a deployment, which is its phase and its address."""
-    announced = updates.where(F.col("phase").isin(*DEPLOYMENT_STATES))
-    distinct = announced.select("resource_version", "deployment_id", "preview", "observed_at", "phase", "url").distinct()
     shown = F.struct("phase", "url")
-    compared = scan(distinct, ["deployment_id"], UPDATE_ORDER, shown_before=last_before(shown))
-    changes = compared.where(~shown.eqNullSafe(F.col("shown_before"))).drop("shown_before")
-    return scan(changes, ["deployment_id"], UPDATE_ORDER, earlier=count_before()).select(
+
+    def number_changes(rows: DataFrame, scanner: Scanner) -> DataFrame:
+        compared = scanner(rows.distinct(), shown_before=last_before(shown))
+        changes = compared.where(~shown.eqNullSafe(F.col("shown_before"))).drop("shown_before")
+        return scanner(changes, earlier=count_before())
+
+    announced = updates.where(F.col("phase").isin(*DEPLOYMENT_STATES))
+    announced = announced.select("deployment_id", *UPDATE_ORDER, "preview", "phase", "url")
+    return in_order(announced, ["deployment_id"], UPDATE_ORDER, number_changes).select(
         "resource_version",
         "deployment_id",
         "preview",
@@ -71,64 +77,32 @@ def notifications(updates: DataFrame) -> DataFrame:
     )
 
 
-def expiry(updates: DataFrame, provisioning_limit: timedelta = PROVISIONING_LIMIT) -> DataFrame:
-    """For each live environment, when it expires, counted from its first provisioning, and whether it is stuck there."""
-    state = ["change_type", "preview", "phase", setting(F.col("spec"), "ttl").alias("ttl"), "created_at"]
-    deployments = updates.groupBy("deployment_id").agg(
-        F.max(F.struct(*UPDATE_ORDER, *state)).alias("last"),
-        F.min(F.when(is_provisioning(), F.col("observed_at"))).alias("provisioned_at"),
+def live_environments(updates: DataFrame) -> DataFrame:
+    """The last state of each undeleted environment. It ``expires_at`` its time to live after its first provisioning."""
+    settings = [setting(F.col("spec"), name).alias(name) for name in ("ttl", "resource_tier")]
+    state = F.struct(*UPDATE_ORDER, "change_type", "preview", "correlation_id", "phase", "url", "created_at", *settings)
+    provisioned_at = F.min(F.when(is_provisioning(), F.col("observed_at")))
+    return (
+        updates.groupBy("deployment_id")
+        .agg(F.max(state).alias("last"), provisioned_at.alias("provisioned_at"))
+        .select("deployment_id", "last.*", "provisioned_at")
+        .where(~is_deletion())
+        .withColumn("expires_at", F.timestamp_micros(F.unix_micros("provisioned_at") + ttl_micros(F.col("ttl"))))
     )
-    now, lifetime = F.col("now"), ttl_micros(F.col("ttl"))
-    live = deployments.select("deployment_id", "last.*", "provisioned_at", feed_time(updates).alias("now"))
-    expires_at = F.timestamp_micros(F.unix_micros("provisioned_at") + lifetime)
-    return live.where(~is_deletion()).select(
+
+
+def expiry(updates: DataFrame, provisioning_limit: timedelta = PROVISIONING_LIMIT) -> DataFrame:
+    """For each live environment, whether it has expired or how long it has left, and whether it is stuck."""
+    now, expires_at = F.col("now"), F.col("expires_at")
+    live = live_environments(updates).withColumn("now", feed_time(updates))
+    return live.select(
         "deployment_id",
         "preview",
         "phase",
         "ttl",
-        lifetime.isNotNull().alias("ttl_valid"),
-        expires_at.alias("expires_at"),
+        ttl_micros(F.col("ttl")).isNotNull().alias("ttl_valid"),
+        "expires_at",
         is_true(expires_at < now).alias("expired"),
         F.when(expires_at < now, 0).otherwise(seconds_between(now, expires_at)).alias("remaining_seconds"),
         (is_provisioning() & (now > shifted(F.col("created_at"), provisioning_limit))).alias("stuck"),
     )
-
-
-def feedback_times(pushes: DataFrame, updates: DataFrame, resources: DataFrame, reports: DataFrame) -> DataFrame:
-    """How long each push waited for its environment, plan, tests and failure report, and how it ended."""
-    environments = updates.groupBy("deployment_id").agg(
-        F.min(F.struct(*UPDATE_ORDER, "correlation_id")).correlation_id.alias("correlation_id"),
-        F.min(F.when(F.col("phase") == "Running", F.col("observed_at"))).alias("running_at"),
-    )
-    run = F.struct("created_at", "name", "finished_at", count_with_status(F.col("results"), FAILED).alias("failed"))
-    milestones = [
-        resources.select(
-            "correlation_id",
-            F.when(F.col("kind") == "TestPlan", F.col("produced_at")).alias("planned_at"),
-            F.when(F.col("kind") == "TestRun", run).alias("run"),
-        ),
-        reports.select("correlation_id", "detected_at"),
-    ]
-    cycles = (
-        stack(milestones)
-        .groupBy("correlation_id")
-        .agg(F.max("planned_at").alias("planned_at"), F.max("run").alias("run"), F.min("detected_at").alias("reported_at"))
-    )
-    waits = {
-        "running_seconds": "running_at",
-        "plan_seconds": "planned_at",
-        "tested_seconds": "run.finished_at",
-        "report_seconds": "reported_at",
-    }
-    verdicts = {
-        "failed": F.col("reported_at").isNotNull() | (F.col("run.failed") > 0),
-        "untested": F.col("run").isNull(),
-        "unfinished": F.col("run.finished_at").isNull(),
-    }
-    return lookup(pushes.join(environments, "deployment_id", "left"), cycles, ["correlation_id"]).select(
-        "deployment_id",
-        "preview",
-        *[seconds_between(F.col("pushed_at"), F.col(moment)).alias(wait) for wait, moment in waits.items()],
-        F.coalesce("run.failed", F.lit(0)).cast("bigint").alias("failed_tests"),
-        first_match(verdicts, otherwise="passed").alias("verdict"),
-    )

@@ -9,6 +9,11 @@ UPDATE_ORDER = ("observed_at", "resource_version")
 PROVISIONING = "Provisioning"
 
 
+def namespace_of(preview: Column) -> Column:
+    """The cluster namespace in which a preview runs."""
+    return F.concat(F.lit("preview-"), preview)
+
+
 def is_deletion() -> Column:
     """Whether an update reports that the environment is gone."""
     return F.col("change_type") == "DELETED"

@@ -9,7 +9,8 @@ from shipshelf.functions.documents import parse_document
 
 RESULT_SCHEMA = """struct<
     success boolean, inProgress boolean,
-    testCaseResults array<struct<operationName string, testStepResults array<struct<success boolean, message string>>>>>"""
+    testCaseResults array<struct<
+        operationName string, testStepResults array<struct<success boolean, message string>>>>>"""
 
 UNKNOWN_OPERATION = "?"
 DEFAULT_COMPLAINT = "schema violation"

@@ -107,7 +107,7 @@ def results_by_status(spark: SparkSession, source: str, status: str = runs.FAILE
 
 
 def resource_list_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Load exported JSON resource lists into ``test_plans`` and ``test_runs``, and flatten the runs into ``test_results``.
+    """Load exported JSON resource lists into ``test_plans``, ``test_runs`` and the flat ``test_results``.
 
     A resource that was exported several times is kept in its most advanced state.
     """

@@ -10,27 +10,33 @@ from pyspark.sql import functions as F
 from shipshelf.functions.conditions import any_of, first_match
 from shipshelf.functions.text import markdown_row, markdown_table, non_empty, or_blank, strip
 from shipshelf.operators.ranking import last_per_group, top_per_group
+from shipshelf.operators.skew import by_group_size
 from shipshelf.results.runs import FAILED, SKIPPED, SUCCEEDED, SUITES
 
 LINE_KEY = ("pod", "line_no")
 TEST_JOB_ENDING = "-tests"
 TAIL_LINES = 100
+SIGNATURE_SHARE = 0.005
 PASS = "PASS"
 FAIL = "FAIL"
 
-# The formats that the test runners print, for lines stripped of outer white space.
-_CHECK_STATUS = r"\A(PASS|FAIL)(?=[ :])"
+# The formats that the test runners print. White space at either end of a line doesn't count.
+_AFTER_STATUS = r"(?::| \s*+\S)"
 _CHECK_OPENING = r"\A(PASS|FAIL):? *"
 _NAME_ENDS = ": | — "
-_PASSED_AND_FAILED = r"\A(?:Results: )?([0-9]{1,9}) passed, ([0-9]{1,9}) failed\z"
-_PASSED_OF_ALL = r"\A([0-9]{1,9})/([0-9]{1,9}) request\(s\) passed\z"
+_PASSED_AND_FAILED = r"(?:Results: )?([0-9]{1,9}) passed, ([0-9]{1,9}) failed"
+_PASSED_OF_ALL = r"([0-9]{1,9})/([0-9]{1,9}) request\(s\) passed"
+_TOTALS_LINE = rf"\A\s*+(?:{_PASSED_AND_FAILED}|{_PASSED_OF_ALL})\s*+\z"
 _STATUS_MISMATCH = r"expected ([0-9]{3}) got ([0-9]{3})(?![0-9])"
-_ERROR_OPENING = r"\A(FAIL[ :]|ERROR|Traceback)"
+_ERROR_LINE = rf"\A\s*+(?:FAIL{_AFTER_STATUS}|ERROR|Traceback)"
+
+# A block of lines has as many as a long integer has bits.
+_BLOCK_LINES = 64
 
 
 def check_status(line: Column) -> Column:
     """'PASS' or 'FAIL' if ``line`` reports a check; null for other lines and look-alikes such as 'PASSED'."""
-    return F.regexp_substr(strip(line), F.lit(_CHECK_STATUS))
+    return first_match({status: line.rlike(rf"\A\s*+{status}{_AFTER_STATUS}") for status in (PASS, FAIL)})
 
 
 def lines_of_tests(lines: DataFrame) -> DataFrame:
@@ -62,39 +68,28 @@ def checks(lines: DataFrame) -> DataFrame:
 
 def totals_crosscheck(lines: DataFrame) -> DataFrame:
     """Each test pod's counted checks beside the totals that it printed last; a mismatch reveals lost output."""
-    text = strip(F.col("line"))
 
     def number(pattern: str, group: int) -> Column:
-        return F.regexp_extract(text, pattern, group).try_cast("bigint")
+        return F.regexp_extract("totals_line", pattern, group).try_cast("bigint")
 
     passed = F.coalesce(number(_PASSED_AND_FAILED, 1), number(_PASSED_OF_ALL, 1))
     failed = F.coalesce(number(_PASSED_AND_FAILED, 2), number(_PASSED_OF_ALL, 2) - passed)
-    is_totals = text.rlike(f"{_PASSED_AND_FAILED}|{_PASSED_OF_ALL}")
-    totals = F.when(is_totals, F.struct("line_no", passed.alias("passed"), failed.alias("failed")))
-    pods = (
+    reported = {"reported_passed": passed, "reported_failed": failed}
+    read = (
         lines_of_tests(lines)
-        .select(*LINE_KEY, "job", "status", totals.alias("totals"))
-        .distinct()
-        .groupBy("pod", "job")
-        .agg(*check_counts(), F.max("totals").alias("totals"))
+        .withColumn("totals_line", F.when(F.col("line").rlike(_TOTALS_LINE), F.col("line")))
+        .withColumns(reported | {"totals_at": F.when(F.col("totals_line").isNotNull(), F.col("line_no"))})
     )
-    agrees = (F.col("passed") == F.col("totals.passed")) & (F.col("failed") == F.col("totals.failed"))
-    return pods.select(
-        "pod",
-        "job",
-        "passed",
-        "failed",
-        F.col("totals.passed").alias("reported_passed"),
-        F.col("totals.failed").alias("reported_failed"),
-        first_match({"no_totals": F.col("totals").isNull(), "match": agrees}, otherwise="mismatch").alias("verdict"),
+    last_totals = {name: F.max_by(name, "totals_at") for name in reported} | {"totals_at": F.max("totals_at")}
+    verdicts = {
+        "no_totals": F.col("totals_at").isNull(),
+        "match": (F.col("passed") == F.col("reported_passed")) & (F.col("failed") == F.col("reported_failed")),
+    }
+    return _checks_per_pod(read, ["job"], last_totals).select(
+        "pod", "job", "passed", "failed", *reported, first_match(verdicts, otherwise="mismatch").alias("verdict")
     )
 
 
-def check_counts() -> list[Column]:
-    """Aggregates: the ``passed`` and the ``failed`` checks by the column ``status``."""
-    return [F.count_if(F.col("status") == PASS).alias("passed"), F.count_if(F.col("status") == FAIL).alias("failed")]
-
-
 def cycle_results(lines: DataFrame) -> DataFrame:
     """One row per test cycle with each suite's status and counts, an ``overall`` verdict and its ``started_at``.
 
@@ -102,16 +97,11 @@ def cycle_results(lines: DataFrame) -> DataFrame:
     """
     cycle = ["preview", "correlation_id"]
     known_jobs = F.col("job").isin([suite + TEST_JOB_ENDING for suite in SUITES])
-    pods = (
-        lines_of_tests(lines.where(known_jobs & F.col("correlation_id").isNotNull()))
-        .select(*cycle, "suite", *LINE_KEY, "logged_at", "status")
-        .distinct()
-        .groupBy(*cycle, "suite", "pod")
-        .agg(F.min("logged_at").alias("started_at"), *check_counts())
-    )
-    attempt = F.struct("started_at", "pod", "passed", "failed")
+    in_cycles = lines_of_tests(lines.where(known_jobs & F.col("correlation_id").isNotNull()))
+    pods = _checks_per_pod(in_cycles, [*cycle, "suite"], {"logged_at": F.min("logged_at")})
+    attempt = F.struct("logged_at", "pod", "passed", "failed")
     cycles = pods.groupBy(*cycle).agg(
-        F.min("started_at").alias("started_at"),
+        F.min("logged_at").alias("started_at"),
         *[F.max(F.when(F.col("suite") == suite, attempt)).alias(suite) for suite in SUITES],
     )
     cells = []
@@ -156,32 +146,59 @@ def status_mismatches(lines: DataFrame) -> DataFrame:
     )
 
 
+def joined_lines(*order: str) -> Column:
+    """Aggregate: the column ``line`` of a group of bounded size as one text, in ``order``."""
+    lines = F.collect_list(F.struct(*order, or_blank(F.col("line")).alias("line")))
+    return F.array_join(F.sort_array(lines).line, "\n")
+
+
 def tails(lines: DataFrame, limit: int = TAIL_LINES) -> DataFrame:
     """For each pod, the text of its last ``limit`` lines, how many lines it has and how many were lost."""
-    distinct = lines.select(*LINE_KEY, or_blank(F.col("line")).alias("line")).distinct()
-    span = F.max("line_no").cast("bigint") - F.min("line_no") + 1
-    counts = distinct.groupBy("pod").agg(F.count("*").alias("line_count"), (span - F.count("*")).alias("missing_lines"))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    ends = (
-        top_per_group(distinct, ["pod"], [F.desc("line_no")], limit)
-        .groupBy("pod")
-        .agg(F.min("line_no").alias("first_line_no"), F.array_join(in_order.line, "\n").alias("tail"))
-    )
-    return counts.join(ends, "pod")
 
+    def last_lines(rows: DataFrame) -> DataFrame:
+        last = top_per_group(rows.distinct(), ["pod"], [F.desc("line_no")], limit)
+        return last.groupBy("pod").agg(F.min("line_no").alias("first_line_no"), joined_lines("line_no").alias("tail"))
+
+    numbered = lines.withColumns({"lowest": F.col("line_no"), "highest": F.col("line_no").cast("bigint")})
+    extremes = {"lowest": F.min("lowest"), "highest": F.max("highest")}
+    missing = F.col("highest") - F.col("lowest") + 1 - F.col("line_count")
+    counts = _count_per_pod(numbered, [], {"line_count": F.lit(True)}, extremes)
+    ends = by_group_size(lines.select(*LINE_KEY, "line"), ["pod"], small=last_lines, large=last_lines)
+    return counts.select("pod", "line_count", missing.alias("missing_lines")).join(ends, "pod")
 
-def error_signatures(lines: DataFrame, min_share: float = 0.005) -> DataFrame:
+
+def error_signatures(lines: DataFrame, min_share: float = SIGNATURE_SHARE) -> DataFrame:
     """The error messages, their numbers masked, that make up at least ``min_share`` of all error lines.
 
     Copies have to be removed first in any case. Beside that shuffle exact counts cost little, so no sketch is used.
     """
-    text = strip(F.col("line"))
     counts = (
-        lines.where(text.rlike(_ERROR_OPENING))
-        .select(*LINE_KEY, F.regexp_replace(text, "[0-9]+", "#").alias("signature"))
+        lines.where(F.col("line").rlike(_ERROR_LINE))
+        .select(*LINE_KEY, F.regexp_replace(strip(F.col("line")), "[0-9]+", "#").alias("signature"))
         .distinct()
         .groupBy("signature")
         .agg(F.count("*").alias("estimated_lines"))
     )
     shares = counts.withColumn("total_lines", counts.agg(F.sum("estimated_lines")).scalar())
     return shares.where(F.col("estimated_lines") / F.col("total_lines") >= min_share)
+
+
+def _checks_per_pod(lines: DataFrame, keys: list[str], others: dict[str, Column]) -> DataFrame:
+    return _count_per_pod(lines, keys, {"passed": F.col("status") == PASS, "failed": F.col("status") == FAIL}, others)
+
+
+def _count_per_pod(lines: DataFrame, keys: list[str], kinds: dict[str, Column], others: dict[str, Column]) -> DataFrame:
+    """By ``keys`` and pod, count the distinct lines that meet each condition in ``kinds``.
+
+    The lines of a block are noted as the bits of one integer. Copies set the same bit, and a task shuffles one row
+    per block and not one per line. The aggregates ``others`` are applied to the lines and again to their results.
+    """
+    place = F.pmod("line_no", F.lit(_BLOCK_LINES))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    repeated = [aggregate.alias(name) for name, aggregate in others.items()]
+    return (
+        lines.groupBy(*keys, "pod", F.col("line_no") - place)
+        .agg(*[F.bit_or(F.when(is_kind, bit).otherwise(0)).alias(name) for name, is_kind in kinds.items()], *repeated)
+        .groupBy(*keys, "pod")
+        .agg(*[F.sum(F.bit_count(name)).alias(name) for name in kinds], *repeated)
+    )

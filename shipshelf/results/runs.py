@@ -77,8 +77,8 @@ def single_results(runs: DataFrame) -> DataFrame:
     )
 
 
-def outcomes(runs: DataFrame) -> DataFrame:
-    """Each run's phase, its results counted by status, and its slowest test, the last one among equals."""
+def outcomes(runs: DataFrame, *keep: str) -> DataFrame:
+    """Each run's phase, results by status and slowest test (the last among equals), with its columns ``keep``."""
     results = F.col("results")
     counted = runs.withColumns(
         {
@@ -98,6 +98,7 @@ def outcomes(runs: DataFrame) -> DataFrame:
     return counted.select(
         "run_name",
         "preview",
+        *keep,
         first_match(phases, otherwise="PartiallyFailed").alias("phase"),
         "passed",
         "failed",
@@ -115,13 +116,17 @@ def failure_tally(runs: DataFrame) -> DataFrame:
         single_results(runs)
         .where(F.col("status") == FAILED)
         .groupBy("label", "preview")
-        .agg(F.count("*").alias("failures"), F.count_distinct("run_name").alias("runs"), F.max("started_at").alias("at"))
+        .agg(
+            F.count("*").alias("failures"),
+            F.count_distinct("run_name").alias("runs"),
+            F.max("started_at").alias("last_failed_at"),
+        )
     )
     return per_preview.groupBy("label").agg(
         F.sum("failures").alias("failures"),
         F.sum("runs").alias("runs"),
         F.count("*").alias("previews"),
-        F.max("at").alias("last_failed_at"),
+        F.max("last_failed_at").alias("last_failed_at"),
     )
 
 
@@ -141,18 +146,19 @@ def reliability(runs: DataFrame) -> DataFrame:
 
     ``flips`` counts how often its status changed from one execution to the next within a preview.
     """
-    test = ["suite", "name"]
+    test, order, bad = ["suite", "name"], ["started_at", "run_name", "position"], F.col("bad")
     executions = (
         single_results(runs)
         .where(was_executed(F.col("status")))
         .withColumnRenamed("test_name", "name")
         .dropna(subset=test)
-        .select(*test, "preview", "commit_sha", "started_at", "run_name", "position", (F.col("status") == FAILED).alias("bad"))
+        .select(*test, "preview", "commit_sha", *order, (F.col("status") == FAILED).alias("bad"))
     )
-    bad = F.col("bad")
-    history = scan(executions, [*test, "preview"], ["started_at", "run_name", "position"], was_bad=last_before(bad))
+    history = scan(executions, [*test, "preview"], order, was_bad=last_before(bad))
     per_commit = history.groupBy(*test, "commit_sha").agg(
-        F.count_if(~bad).alias("passed"), F.count_if(bad).alias("failed"), F.count_if(bad != F.col("was_bad")).alias("flips")
+        F.count_if(~bad).alias("passed"),
+        F.count_if(bad).alias("failed"),
+        F.count_if(bad != F.col("was_bad")).alias("flips"),
     )
     passed, failed = F.col("passed"), F.col("failed")
     per_test = per_commit.groupBy(*test).agg(
@@ -166,4 +172,5 @@ def reliability(runs: DataFrame) -> DataFrame:
 
 
 def _total_seconds(results: Column) -> Column:
-    return F.aggregate(F.array_compact(results.duration_seconds), F.lit(0).cast("bigint"), lambda total, one: total + one)
+    durations = F.array_compact(results.duration_seconds)
+    return F.aggregate(durations, F.lit(0).cast("bigint"), lambda total, seconds: total + seconds)

@@ -3,12 +3,14 @@
 A table has one writer at a time. Any tool can read it between writes.
 """
 
+import secrets
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shipshelf.operators.joins import lookup, stack
 from shipshelf.operators.ranking import last_per_group
 from shipshelf.sources.folders import Folder, materialize
 
@@ -98,29 +100,31 @@ class StoredTable:
 
         With ``version`` columns, ``rows`` hold each key once, and a stored row with a greater version stays.
         """
-        if version and self._open():
-            rows = materialize(rows)
-            rivals = self.read(self.partitions_of(rows)).join(rows, self.keys, "left_semi")
-            contest = rivals.withColumn("_incoming", F.lit(False)).unionByName(rows.withColumn("_incoming", F.lit(True)))
-            rows = last_per_group(contest, self.keys, [*version, "_incoming"]).where("_incoming").drop("_incoming")
-        self.replace_keys(rows)
+        if not version or not self._open():
+            self.replace_keys(rows)
+            return
+        incoming = (materialize(rows) if self.partition_by else rows).withColumn("_incoming", F.lit(True))
+        self._rewrite(
+            self.partitions_of(incoming),
+            lambda stored: last_per_group(stack([stored, incoming]), self.keys, [*version, "_incoming"]),
+        )
 
     def replace_keys(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
-        """In one step, delete the rows whose keys occur in ``rows`` or in ``outdated``, and add ``rows``.
+        """Delete the rows whose keys occur in ``rows`` or in ``outdated``, and add ``rows``.
 
-        ``outdated`` needs the key columns and the first partition column.
+        ``outdated`` needs the key columns and the first partition column. If none of the keys is stored, as when
+        new records are loaded, no file is rewritten.
         """
-        if not self._open():
-            self._append(rows, self.folder)
-            return
-        rows = materialize(rows.select(self.schema.names))
-        replaced = rows.select(*dict.fromkeys(self.keys + self.partition_by[:1]))
-        if outdated is not None:
-            replaced = materialize(replaced.unionByName(outdated.select(replaced.columns)))
-        self._rewrite(
-            self.partitions_of(replaced),
-            lambda stored: stored.join(replaced.distinct(), self.keys, "left_anti").unionByName(rows),
-        )
+        if self._open():
+            rows = materialize(rows.select(self.schema.names))
+            replaced = rows.select(*dict.fromkeys(self.keys + self.partition_by[:1]))
+            if outdated is not None:
+                replaced = materialize(replaced.unionByName(outdated.select(replaced.columns)))
+            partitions, keys = self.partitions_of(replaced), replaced.select(self.keys).distinct()
+            if not self.read(partitions).join(keys, self.keys, "left_semi").isEmpty():
+                self._rewrite(partitions, lambda stored: lookup(stored, keys, self.keys, "left_anti").unionByName(rows))
+                return
+        self._append(rows, self.folder)
 
     def delete(self, condition: Column) -> None:
         """Take the rows for which ``condition`` is true out of the table's files."""
@@ -164,7 +168,9 @@ class StoredTable:
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _append(self, rows: DataFrame, folder: Folder) -> None:
-        self._writer(self._gathered(rows)).mode("append").parquet(folder.path)
+        # Appends with the same attempt number share a folder, and one would publish what a killed one has left there.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(self._gathered(rows)).mode("append").options(**attempt).parquet(folder.path)
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.folder.path)

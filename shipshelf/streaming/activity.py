@@ -8,53 +8,60 @@ from pyspark.sql import functions as F
 from shipshelf.audit.archive import EVENT_DAYS
 from shipshelf.audit.events import ERROR, EVENT_ORDER, FINISHED, STARTED
 from shipshelf.functions.times import DAY, micros, micros_between, seconds_between, shifted, slot_start, utc_day
-from shipshelf.operators.joins import lookup
+from shipshelf.operators.joins import lookup, stack
 from shipshelf.sources.folders import Folder, materialize
 from shipshelf.sources.stored import StoredTable
-from shipshelf.streaming.runner import LiveView, remember, widened
+from shipshelf.streaming.runner import AggregatingView, LiveView, remember, widened
 
 SESSION_GAP = timedelta(minutes=30)
 SUITE_DEADLINE = timedelta(seconds=300)
 
-_ACTIVITY = "started_at timestamp, ended_at timestamp, events bigint, errors bigint, suites_finished bigint, day date"
+_ACTIVITY = """
+    preview string, started_at timestamp, ended_at timestamp, events bigint, errors bigint, suites_finished bigint,
+    day date"""
 _EXECUTION = ["preview", "correlation_id", "test_suite"]
 
 
-class Sessions(LiveView):
+class Sessions(AggregatingView):
     """Each preview's bursts of activity: runs of events with no gap of more than 30 minutes.
 
-    Events are first counted in half-hour slots, inside which no gap is long enough. Sessions are then chains of
-    slots, of which even the busiest preview has only 48 a day. They are stored by the day on which they end.
+    Spark's session windows would bring all events of a preview to one task, and show a session only once it is
+    closed. So the stream counts events in half-hour slots, inside which no gap is long enough. Sessions are chains
+    of slots, of which even the busiest preview has only 48 a day. They are stored by the day on which they end.
     """
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
-        self._events = StoredTable(
-            folder / "seen_events",
-            "event_id bigint, preview string, type string, occurred_at timestamp, day date",
-            ["event_id"],
-            ["day"],
-        )
-        self._slots = StoredTable(folder / "slots", f"preview string, slot timestamp, {_ACTIVITY}", ["preview", "slot"], ["day"])
-        self._sessions = StoredTable(folder / "sessions", f"preview string, {_ACTIVITY}", ["preview", "ended_at"], ["day"])
+    def __init__(self, folder: Folder, lateness: str | None = None):
+        super().__init__(folder, lateness)
+        self._slots = StoredTable(folder / "slots", f"slot timestamp, {_ACTIVITY}", ["preview", "slot"], ["day"])
+        self._sessions = StoredTable(folder / "sessions", _ACTIVITY, ["preview", "ended_at"], ["day"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.select("event_id", "preview", "type", "occurred_at", utc_day(F.col("occurred_at")).alias("day"))
+        return (
+            self.timed_by(feed.select("preview", "type", *EVENT_ORDER), "occurred_at")
+            .dropDuplicates(list(EVENT_ORDER))
+            .groupBy("preview", F.window("occurred_at", f"{micros(SESSION_GAP)} microseconds"))
+            .agg(
+                F.min("occurred_at").alias("started_at"),
+                F.max("occurred_at").alias("ended_at"),
+                F.count("*").alias("events"),
+                F.count_if(F.col("type") == ERROR).alias("errors"),
+                F.count_if(F.col("type") == FINISHED).alias("suites_finished"),
+            )
+            .withColumns({"slot": F.col("window.start"), "day": utc_day(F.col("window.start"))})
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        events, days = remember(self._events, batch)
+        changed = materialize(batch.select(self._slots.schema.names))
+        days = self._slots.partitions_of(changed)
         if not days:
             return
-        self._slots.upsert(_count_in_slots(self._events.read(days)))
-        arrivals = events.groupBy("preview").agg(F.min("occurred_at").alias("since"))
+        self._slots.upsert(changed)
         reopened = (
-            self._sessions.read()
-            .where(F.col("day") >= min(days) - DAY)
-            .join(arrivals, "preview")
+            lookup(self._sessions.read().where(F.col("day") >= min(days) - DAY), _since(changed), ["preview"], "inner")
             .where(shifted(F.col("ended_at"), SESSION_GAP) >= F.col("since"))
+            .drop("since")
         )
-        starts = arrivals.unionByName(reopened.select("preview", F.col("started_at").alias("since")))
-        starts = materialize(starts.groupBy("preview").agg(F.min("since").alias("since")))
+        starts = materialize(_since(stack([changed, reopened])))
         first_day = starts.agg(utc_day(F.min("since"))).first()[0]
         slots = self._slots.read().where(F.col("day") >= first_day).join(starts, "preview")
         self._sessions.replace_keys(_chain_slots(slots.where(F.col("ended_at") >= F.col("since"))), outdated=reopened)
@@ -63,14 +70,8 @@ class Sessions(LiveView):
         return self._sessions.read().drop("day")
 
 
-def _count_in_slots(events: DataFrame) -> DataFrame:
-    return events.groupBy("preview", slot_start(F.col("occurred_at"), SESSION_GAP).alias("slot"), "day").agg(
-        F.min("occurred_at").alias("started_at"),
-        F.max("occurred_at").alias("ended_at"),
-        F.count("*").alias("events"),
-        F.count_if(F.col("type") == ERROR).alias("errors"),
-        F.count_if(F.col("type") == FINISHED).alias("suites_finished"),
-    )
+def _since(activity: DataFrame) -> DataFrame:
+    return activity.groupBy("preview").agg(F.min("started_at").alias("since"))
 
 
 def _chain_slots(slots: DataFrame) -> DataFrame:

@@ -1,83 +1,67 @@
-"""Counts and rates over windows of event time."""
-
-from datetime import timedelta
+"""Counts and rates over windows of event time, which Spark's own streaming aggregations keep."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipshelf.functions.times import slot_start, utc_day
-from shipshelf.results.logs import LINE_KEY, check_counts, lines_of_tests
+from shipshelf.results.logs import FAIL, LINE_KEY, PASS, lines_of_tests
 from shipshelf.sources.folders import Folder
 from shipshelf.sources.stored import StoredTable
-from shipshelf.streaming.runner import LiveView, remember
+from shipshelf.streaming.runner import AggregatingView
 from shipshelf.traces.tags import has_error, trace_start
 
-COUNT_WINDOW = timedelta(minutes=5)
+COUNT_WINDOW = "5 minutes"
 RATE_WINDOW = "10 minutes"
 RATE_STEP = "1 minute"
 
 
-class SuiteCounts(LiveView):
-    """The passed and failed checks of each suite in five-minute windows, from log lines."""
+class WindowTable(AggregatingView):
+    """Windows that each batch merges into one table. It grows with time but not with traffic, so it stays small."""
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
-        self._checks = StoredTable(
-            folder / "seen_checks",
-            "pod string, line_no int, window_start timestamp, suite string, status string, day date",
-            LINE_KEY,
-            ["day"],
-        )
-        self._counts = StoredTable(
-            folder / "counts",
-            "window_start timestamp, suite string, passed bigint, failed bigint, day date",
-            ["window_start", "suite"],
-            ["day"],
-        )
+    keys: tuple[str, ...]
+    schema: str
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        start = slot_start(F.col("logged_at"), COUNT_WINDOW)
-        checks = lines_of_tests(feed).dropna(subset=["status"])
-        return checks.select(*LINE_KEY, start.alias("window_start"), "suite", "status", utc_day(start).alias("day"))
+    def __init__(self, folder: Folder, lateness: str | None = None):
+        super().__init__(folder, lateness)
+        self._windows = StoredTable(folder / "windows", f"{self.schema}, batch_id bigint", self.keys)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        _, days = remember(self._checks, batch)
-        self._counts.upsert(self._checks.read(days).groupBy("window_start", "suite", "day").agg(*check_counts()))
+        self._windows.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), version=["batch_id"])
 
     def read(self) -> DataFrame:
-        return self._counts.read().drop("day")
+        return self._windows.read().drop("batch_id")
 
 
-class TraceErrorRate(LiveView):
-    """The share of failing traces in ten-minute windows that start every minute.
+class SuiteCounts(WindowTable):
+    """The passed and failed checks of each suite in five-minute windows, from log lines that may come twice."""
 
-    Traces never come twice, so two counters per window are all the state there is, and Spark keeps them.
-    """
+    keys = ("window_start", "suite")
+    schema = "window_start timestamp, suite string, passed bigint, failed bigint"
 
-    output_mode = "update"
-
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
-        self._rates = StoredTable(
-            folder / "rates", "window_start timestamp, traces bigint, failing bigint, error_rate double", ["window_start"]
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        status = F.col("status")
+        checks = lines_of_tests(feed).where(status.isNotNull()).select(*LINE_KEY, "logged_at", "suite", "status")
+        return (
+            self.timed_by(checks, "logged_at")
+            .dropDuplicates([*LINE_KEY, "logged_at"])
+            .groupBy(F.window("logged_at", COUNT_WINDOW), "suite")
+            .agg(F.count_if(status == PASS).alias("passed"), F.count_if(status == FAIL).alias("failed"))
+            .select(F.col("window.start").alias("window_start"), "suite", "passed", "failed")
         )
 
+
+class TraceErrorRate(WindowTable):
+    """The share of failing traces in ten-minute windows that start every minute."""
+
+    keys = ("window_start",)
+    schema = "window_start timestamp, traces bigint, failing bigint, error_rate double"
+
     def prepare(self, feed: DataFrame) -> DataFrame:
         spans = F.col("spans")
+        outcomes = feed.select(F.timestamp_micros(trace_start(spans)).alias("at"), has_error(spans).alias("failed"))
         return (
-            feed.select(F.timestamp_micros(trace_start(spans)).alias("at"), has_error(spans).alias("failed"))
+            self.timed_by(outcomes, "at")
             .groupBy(F.window("at", RATE_WINDOW, RATE_STEP))
             .agg(F.count("*").alias("traces"), F.count_if("failed").alias("failing"))
-            .select(
-                F.col("window.start").alias("window_start"),
-                "traces",
-                "failing",
-                (F.col("failing") / F.col("traces")).alias("error_rate"),
-            )
+            .select(F.col("window.start").alias("window_start"), "traces", "failing")
+            .withColumn("error_rate", F.col("failing") / F.col("traces"))
         )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._rates.upsert(batch)
-
-    def read(self) -> DataFrame:
-        return self._rates.read()

@@ -1,5 +1,6 @@
 """Connecting a stream to a stored view."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from datetime import date
 
@@ -10,7 +11,7 @@ from shipshelf.sources.folders import Folder, materialize
 from shipshelf.sources.stored import StoredTable
 
 
-class LiveView:
+class LiveView(ABC):
     """A result in ``folder`` that is updated batch by batch. The stream's progress is kept beside it."""
 
     output_mode = "append"
@@ -18,26 +19,44 @@ class LiveView:
     def __init__(self, folder: Folder):
         self.folder = folder
 
+    @abstractmethod
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The part of the work that runs on the stream itself."""
-        raise NotImplementedError
 
+    @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch of prepared rows. After a stop at any point, the same batch comes again."""
-        raise NotImplementedError
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last batch."""
-        raise NotImplementedError
 
     def follow(self, feed: DataFrame, every: str | None = None) -> DataFrame:
         """Catch up with ``feed`` and return the result. With an interval such as '1 minute', run until stopped."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = self.prepare(feed).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
-        writer.option("checkpointLocation", (self.folder / "progress").path).trigger(**trigger).start().awaitTermination()
+        writer.trigger(**trigger).start(checkpointLocation=(self.folder / "progress").path).awaitTermination()
         return self.read()
 
 
+class AggregatingView(LiveView):
+    """A view whose stream ends in an aggregation over windows of time. A batch holds the windows that have changed.
+
+    By default no row is too late, so Spark keeps its state for good. With a ``lateness`` such as '3 days', state
+    that is older than that is dropped, and so are the rows that come even later.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, folder: Folder, lateness: str | None = None):
+        super().__init__(folder)
+        self._lateness = lateness
+
+    def timed_by(self, rows: DataFrame, time: str) -> DataFrame:
+        """Make the column ``time`` the one by which lateness is measured."""
+        return rows.withWatermark(time, self._lateness) if self._lateness else rows
+
+
 def remember(seen: StoredTable, batch: DataFrame) -> tuple[DataFrame, set[date]]:
     """Add a batch to the table of the rows seen so far. Return its distinct rows and their days."""
     rows = materialize(batch.distinct())

@@ -37,7 +37,8 @@ class OrderStock(LiveView):
         )
         self._stock = StoredTable(
             folder / "stock",
-            "product_id bigint, accepted bigint, refused bigint, units_sold bigint, remaining_stock int, batch_id bigint",
+            """product_id bigint, accepted bigint, refused bigint, units_sold bigint, remaining_stock int,
+            batch_id bigint""",
             ["product_id"],
         )
 

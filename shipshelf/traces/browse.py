@@ -63,10 +63,11 @@ def service_directory(traces: DataFrame) -> DataFrame:
             tags.service_of(process_id, F.col("processes")).alias("service"), start.alias("start_us")
         ),
     )
-    named = traces.select(spans.alias("spans"), _services().alias("services")).withColumn("service", F.explode("services"))
+    named = traces.select(spans.alias("spans"), _services().alias("services"))
     starts = F.filter("spans", lambda span: span.service == F.col("service")).start_us
     return (
-        named.select("service", starts.alias("starts"))
+        named.withColumn("service", F.explode("services"))
+        .select("service", starts.alias("starts"))
         .groupBy("service")
         .agg(
             F.count("*").alias("traces"),

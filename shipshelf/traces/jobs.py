@@ -46,7 +46,8 @@ def trace_error_search(
 ) -> DataFrame:
     """Fetch each service's newest failing traces, or its newest traces with other tags, from its last activity."""
     wanted = {ERROR_TAG: "true"} if tag_filter is None else tag_filter
-    return browse.search(read_table(spark, source, "traces"), wanted, service, limit, timedelta(seconds=lookback_seconds))
+    lookback = timedelta(seconds=lookback_seconds)
+    return browse.search(read_table(spark, source, "traces"), wanted, service, limit, lookback)
 
 
 def trace_critical_path(spark: SparkSession, source: str) -> DataFrame:
@@ -67,4 +68,5 @@ def slow_span_timeouts(
 ) -> DataFrame:
     """Find the slow spans that coincide with a timeout in their preview's logs, the sign of a latency failure."""
     traces, lines = read_tables(spark, source, "traces", "log_lines")
-    return latency.slow_spans_with_timeouts(traces, lines, timedelta(seconds=slow_seconds), timedelta(seconds=delay_seconds))
+    slow, delay = timedelta(seconds=slow_seconds), timedelta(seconds=delay_seconds)
+    return latency.slow_spans_with_timeouts(traces, lines, slow, delay)

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshelf.functions.arrays import numbered_elements, or_empty
+from shipshelf.functions.conditions import all_of
 from shipshelf.functions.text import mentions
 from shipshelf.functions.times import micros
 from shipshelf.operators.joins import stack
-from shipshelf.operators.ordered import count_before, min_before, scan
+from shipshelf.operators.ordered import count_before, last_before, scan_in_slices
 from shipshelf.results.logs import LINE_KEY
 from shipshelf.traces.browse import UNKNOWN
 from shipshelf.traces.tags import origin
@@ -49,8 +50,9 @@ def critical_paths(traces: DataFrame) -> DataFrame:
     The chain begins at the root that starts first and always steps to the child that ends last. Ties go to the
     least span id, and of spans with the same id the first counts.
     """
-    usable = or_empty(F.filter("spans", lambda s: s.span_id.isNotNull() & s.start_us.isNotNull() & s.duration_us.isNotNull()))
-    fields = ["span_id", "parent_id", "operation", "start_us", "duration_us"]
+    required = ["span_id", "start_us", "duration_us"]
+    fields = [*required, "parent_id", "operation"]
+    usable = or_empty(F.filter("spans", lambda span: all_of(span[field].isNotNull() for field in required)))
     walked = (
         traces.select("trace_id", *[F.col(f"spans.{field}") for field in fields])
         .select("trace_id", F.arrays_zip(*fields).alias("spans"))
@@ -124,12 +126,12 @@ def slow_spans_with_timeouts(
         .distinct()
         .drop(*LINE_KEY)
     )
-    timeline = scan(
+    timeline = scan_in_slices(
         stack([spans.select(*span, F.explode(ends).alias("mark", "at")), timeouts]),
         ["preview"],
         [F.desc("at"), F.desc("mark")],
         later_timeouts=count_before(mark == _TIMEOUT),
-        next_timeout=min_before(F.when(mark == _TIMEOUT, F.col("at"))),
+        next_timeout=last_before(F.when(mark == _TIMEOUT, F.col("at"))),
     )
     return (
         timeline.where(mark != _TIMEOUT)

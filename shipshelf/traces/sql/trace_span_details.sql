@@ -2,7 +2,8 @@ WITH spans AS (
     SELECT trace_id, processes, unnest(spans) AS s, generate_subscripts(spans, 1)::INT AS position FROM traces
 ), valued AS (
     SELECT *, [
-        {key: t.key, value: if(t.value <> '' AND concat(t.type, ':', t.value) NOT IN ('bool:false', 'int64:0'), t.value, NULL)}
+        {key: t.key,
+            value: if(t.value <> '' AND concat(t.type, ':', t.value) NOT IN ('bool:false', 'int64:0'), t.value, NULL)}
         FOR t IN s.tags] AS set_tags
     FROM spans
 )

@@ -9,14 +9,7 @@ from shipshelf.session import build_session
 from shipshelf.sources.folders import Folder
 from shipshelf.sources.schemas import TABLE_SCHEMAS
 from tests.support.rough import RoughTables
-from tests.support.tables import given_tables, settings, write_source
-
-# With these, small tables are processed the way large ones are, and any reliance on the time zone shows.
-SPREAD_OUT = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.session.timeZone": "America/St_Johns",
-}
+from tests.support.tables import SPREAD_OUT, given_tables, settings, write_source
 
 
 def pytest_addoption(parser):

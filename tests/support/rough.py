@@ -15,8 +15,10 @@ SUITES = ["smoke", "migration", "contract", "regression", "e2e", "Smoke", ""]
 PREVIEWS = ["pr-1", "pr-1", "pr-1", "pr-2", "pr-3", "PR-1"]
 CYCLES = ["c1", "c1", "c2", "c3", "c4", ""]
 COMMITS = ["aa", "bb", "cc", "dd", "ee", "ff"]
+PHASES = ["Pending", "Provisioning", "Provisioning", "Running", "AwaitingTestPlan", "Failed"]
 LEVELS = ["C1", "c2", "C3", "C4", "C5", "c5", "C5", "", " C5", "C9"]
 CATEGORIES = ["database", "application", "infrastructure", "test-reliability", "unknown", "Database"]
+EVIDENCE_TYPES = ["PodLog", "JobLog", "KubernetesEvent", "TestResult", "TraceSpan", "TraceSpan", "podlog"]
 EVIDENCE_IDS = [*(f"e{number}" for number in range(12)), "É", "z", ""]
 NAMES = ["Lamp", "lamp", "Café Steel", "CAFÉ", "cafe", "stéel", "st\nel", "100 g", "", " ", "🛒" * 101, "文具", "\uffff"]
 PATHS = [
@@ -32,7 +34,10 @@ LINES = [
     *("ERROR 12 of 345", "Traceback (7)", "request Timed Out", "TIMEOUT", "", "PASS smoke a\nb: c\nd", "FAIL : a"),
     *("db://u:fake:pw@h a://:x@h", "myTOKEN=fake1 Secret= x", "bearer fake2 password=a://u:p@h", "token=[REDACTED]"),
 ]
-MESSAGES = ["Evicted", "no such COLUMN", "X not set", "slow", "Timeout", "slow timeout", "Exception", "retry", "back-off", "ok"]
+MESSAGES = [
+    *("Evicted", "no such COLUMN", "X not set", "slow", "Timeout", "slow timeout", "Exception", "retry"),
+    *("back-off", "ok"),
+]
 NUMBERS = [
     *("0", "1", "1", "2", "2", "3", "4", "5", "6", "-1", "2.9", "0.5", "-0.5", "3.0", "1e0", "100", "101", "999.995"),
     *("33.335", "1000000000000", "9223372036854775807", "9223372036854775808", "1e30", '"2"', '"-1"', '"2.5"'),
@@ -147,12 +152,21 @@ class RoughTables:
             return counts + self.pick(*PATHS)
 
         def entry() -> dict:
-            listed = {"filename": self.maybe(*PATHS), "status": "added", "additions": self.maybe(3), "patch": self.maybe("é" * 301, "")}
+            listed = {
+                "filename": self.maybe(*PATHS),
+                "status": "added",
+                "additions": self.maybe(3),
+                "patch": self.maybe("é" * 301, ""),
+            }
             return {name: value for name, value in listed.items() if self.maybe(True)}
 
+        def comment() -> dict:
+            return {"id": self.maybe(1, 2, 3), "body": self.maybe(heading + "!", " " + heading)}
+
         diff_lines = [
             *('+@app.route("/a")', "-\t @app.route('/a', methods=[])", '-@app.route("/b")', '+# @app.route("/c")'),
-            *('+@app.route("")', '+@app.route("/open', ' @app.route("/d")', 'x\r+@app.route("/e")', "+token=fake3", " \t"),
+            *('+@app.route("")', '+@app.route("/open', ' @app.route("/d")', 'x\r+@app.route("/e")'),
+            *("+token=fake3", " \t"),
         ]
         heading = "## 🔍 PR Diff Analysis"
         pushes = [
@@ -177,7 +191,7 @@ class RoughTables:
                     }
                 ),
                 "file_pages": self.some(lambda: self.document(self.some(entry, 3))),
-                "comments": self.some(lambda: {"id": self.maybe(1, 2, 3), "body": self.maybe(heading + "!", " " + heading)}),
+                "comments": self.some(comment),
             }
             for n in range(60)
         ]
@@ -197,9 +211,20 @@ class RoughTables:
                 "requires_approval": flag(),
                 "migration": self.maybe({"enabled": flag(), "command": self.some(lambda: "up", 2)}),
                 "data_load": self.maybe({"enabled": flag(), "command": self.some(lambda: "", 2)}),
-                "telemetry": self.maybe({"enabled": flag(), "language": self.maybe("go", "Go", ""), "go_target": self.maybe("a", "")}),
-                "code_host": self.maybe({"enabled": flag(), "owner": self.maybe("o"), "repo": self.maybe("r", "r", ""), "token_ref": self.maybe("t")}),
-                "enrichment": self.maybe({"enabled": flag(), "data_enabled": flag(), "tests_enabled": flag(), "data_needed": flag()}),
+                "telemetry": self.maybe(
+                    {"enabled": flag(), "language": self.maybe("go", "Go", ""), "go_target": self.maybe("a", "")}
+                ),
+                "code_host": self.maybe(
+                    {
+                        "enabled": flag(),
+                        "owner": self.maybe("o"),
+                        "repo": self.maybe("r", "r", ""),
+                        "token_ref": self.maybe("t"),
+                    }
+                ),
+                "enrichment": self.maybe(
+                    {"enabled": flag(), "data_enabled": flag(), "tests_enabled": flag(), "data_needed": flag()}
+                ),
                 "strategy": self.maybe(
                     {
                         "mode": self.maybe("Auto", "Auto", "Auto", "Manual", "FullSuite", "auto"),
@@ -221,7 +246,7 @@ class RoughTables:
                     "change_type": self.pick("ADDED", "MODIFIED", "MODIFIED", "MODIFIED", "DELETED"),
                     "observed_at": self.time(),
                     "created_at": self.pick(at(), at(days=31), at(days=40), self.time()),
-                    "phase": self.maybe("Pending", "Provisioning", "Provisioning", "Running", "AwaitingTestPlan", "Failed"),
+                    "phase": self.maybe(*PHASES),
                     "url": self.maybe("a", "a", ""),
                     "spec": spec(),
                 }
@@ -241,8 +266,11 @@ class RoughTables:
                 "duration_seconds": self.maybe(0, 3, 3, 2**31 - 1),
             }
 
+        def step() -> dict:
+            return {"success": self.maybe(True, False, "true", 1), "message": self.maybe("b", "a", "")}
+
         def case() -> dict:
-            steps = self.some(lambda: {"success": self.maybe(True, False, "true", 1), "message": self.maybe("b", "a", "")})
+            steps = self.some(step)
             return {"operationName": self.maybe("GET /a", "GET /b", "?"), "testStepResults": steps}
 
         return [
@@ -259,10 +287,16 @@ class RoughTables:
                 "must_run": self.some(planned, 2),
                 "should_run": self.some(planned, 2),
                 "can_skip": self.some(planned, 3),
+                "rationale": f"plan {n}",
+                "plan_name": f"r{n // 3}" if n % 7 else None,
                 "finished_at": self.maybe(self.time()),
                 "results": self.some(result, 8),
                 "contract_json": self.document(
-                    {"success": self.maybe(True, False, "true"), "inProgress": self.maybe(False, False, False, True, 0), "testCaseResults": self.some(case)}
+                    {
+                        "success": self.maybe(True, False, "true"),
+                        "inProgress": self.maybe(False, False, False, True, 0),
+                        "testCaseResults": self.some(case),
+                    }
                 ),
             }
             for n in range(200)
@@ -297,7 +331,8 @@ class RoughTables:
                 "pod": f"pod-{pod}",
             }
             numbers = [n for n in range(1, 130 if pod % 9 == 0 else self.random.randint(2, 7)) if self.maybe(True)]
-            lines += [origin | {"line_no": n, "logged_at": self.time(), "line": self.maybe(*LINES, f"line {n}")} for n in numbers]
+            for n in numbers:
+                lines.append(origin | {"line_no": n, "logged_at": self.time(), "line": self.maybe(*LINES, f"line {n}")})
         return self.feed(lines)
 
     def traces(self):
@@ -308,6 +343,9 @@ class RoughTables:
                 "value": self.maybe("true", "true", "true", "false", "false", "0", "", "500"),
             }
 
+        def field() -> dict:
+            return {"key": self.maybe("message", "event", "x"), "value": self.maybe("a", "b")}
+
         def span() -> dict:
             return {
                 "span_id": self.maybe(*"abcdeé"),
@@ -317,11 +355,15 @@ class RoughTables:
                 "start_us": self.maybe(int(self.time().timestamp()) * 1_000_000),
                 "duration_us": self.maybe(0, 1500, 4_999_999, 5_000_000, 30_000_000, 270_000_000),
                 "tags": self.some(tag, 2),
-                "logs": self.some(lambda: {"fields": self.some(lambda: {"key": self.maybe("message", "event", "x"), "value": self.maybe("a", "b")}, 2)}, 2),
+                "logs": self.some(lambda: {"fields": self.some(field, 2)}, 2),
             }
 
         def process() -> dict:
-            values = {"preview.name": PREVIEWS, "preview.pr_number": ["7", "-7", "7.0", "x", ""], "preview.branch": ["fix"]}
+            values = {
+                "preview.name": PREVIEWS,
+                "preview.pr_number": ["7", "-7", "7.0", "x", ""],
+                "preview.branch": ["fix"],
+            }
             keys = self.random.choices(list(values), k=3)
             return {
                 "process_id": self.maybe("p1", "p2"),
@@ -329,13 +371,16 @@ class RoughTables:
                 "tags": self.maybe([self.maybe({"key": key, "value": self.maybe(*values[key])}) for key in keys]),
             }
 
-        return [{"trace_id": f"t{n}", "spans": self.some(span, self.pick(1, 7)), "processes": self.some(process)} for n in range(700)]
+        return [
+            {"trace_id": f"t{n}", "spans": self.some(span, self.pick(1, 7)), "processes": self.some(process)}
+            for n in range(700)
+        ]
 
     def failure_reports(self):
         def item() -> dict:
             return {
                 "id": self.maybe(*EVIDENCE_IDS),
-                "type": self.maybe("PodLog", "JobLog", "KubernetesEvent", "TestResult", "TraceSpan", "TraceSpan", "podlog"),
+                "type": self.maybe(*EVIDENCE_TYPES),
                 "source": self.maybe("controller"),
                 "resource": self.maybe("pod/a", "pod/b"),
                 "message": self.maybe(*MESSAGES, *MESSAGES[3:]),
@@ -354,8 +399,14 @@ class RoughTables:
                 "evidence_refs": self.some(lambda: self.pick(*EVIDENCE_IDS), 3),
             }
 
+        def part() -> dict:
+            return {"kind": self.maybe("text", "text", "data"), "text": self.maybe(" a\n", "")}
+
         def parts() -> dict:
-            return {"parts": self.some(lambda: {"kind": self.maybe("text", "text", "data"), "text": self.maybe(" a\n", "")}, 2)}
+            return {"parts": self.some(part, 2)}
+
+        def status() -> dict:
+            return {"state": self.maybe("completed", "completed", "failed"), "message": self.maybe(parts())}
 
         return [
             {
@@ -372,7 +423,7 @@ class RoughTables:
                 "agent_reply": self.document(
                     {
                         "error": self.pick(None, None, None, None, {}, False),
-                        "result": self.maybe({"status": self.maybe({"state": self.maybe("completed", "completed", "failed"), "message": self.maybe(parts())}), "artifacts": self.some(parts, 2)}),
+                        "result": self.maybe({"status": self.maybe(status()), "artifacts": self.some(parts, 2)}),
                     }
                 ),
                 "true_category": self.maybe(*CATEGORIES),

@@ -15,10 +15,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import shipshelf
+from shipshelf.operators.skew import LARGE_GROUP_SETTING
 from shipshelf.sources.schemas import TABLE_SCHEMAS
 
 START = datetime(2026, 3, 1, tzinfo=UTC)
 
+# With these, small tables are processed the way large ones are, and any reliance on the time zone shows.
+SPREAD_OUT = {
+    LARGE_GROUP_SETTING: "12",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
 
 def given_tables(scale: str) -> str:
     """The folder with the supplied tables at a scale such as 'sf0.01'."""
@@ -81,14 +90,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _plain(value):

@@ -6,12 +6,13 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shipshelf.catalog import intake, jobs, migrations
 from shipshelf.catalog.checkpoints import Checkpoints
 from shipshelf.catalog.requests import CREATE_ORDER, CREATE_PRODUCT, CREATE_REVIEW, DELETE_PRODUCT
-from shipshelf.catalog.sql_session import SqlSession, split_statements
+from shipshelf.catalog.sql_session import split_statements
 from shipshelf.catalog.working_copy import WorkingCopy
 from shipshelf.sources.database import Connection, read_database_table
 from shipshelf.sources.schemas import CATALOG_TABLES
@@ -119,7 +120,8 @@ def test_the_id_of_a_deleted_product_is_not_issued_again(spark, shop, folder):
     intake.add_products(catalog, calls(spark, submission))
     intake.delete_products(catalog, calls(spark, (DELETE_PRODUCT, 4, None), first=2))
     intake.add_products(catalog, calls(spark, submission, first=3))
-    assert records(catalog.read("products").where("name = 'new'"), "id", "created_at", "featured") == [(5, at(3), False)]
+    remaining = catalog.read("products").where("name = 'new'")
+    assert records(remaining, "id", "created_at", "featured") == [(5, at(3), False)]
 
 
 @pytest.mark.parametrize("take_in", INTAKES)
@@ -177,7 +179,8 @@ def test_restoring_a_checkpoint_brings_back_every_row(spark, rough_source, folde
             checkpoints.save(name)
     with pytest.raises(LookupError):
         checkpoints.restore("half-written")
-    assert records(jobs.catalog_checkpoint(spark, rough_source, folder.path, restore="seed")) == [("changed",), ("seed",)]
+    names = jobs.catalog_checkpoint(spark, rough_source, folder.path, restore="seed")
+    assert records(names) == [("changed",), ("seed",)]
     for table, rows in WorkingCopy(rough_source, folder).tables().items():
         assert_same_rows(rows, catalog.original(table))
 
@@ -194,19 +197,36 @@ def test_saving_and_restoring_in_one_call_is_refused(shop, folder):
 
 
 def test_sql_statements_see_earlier_writes_and_leave_the_source_alone(spark, shop, folder):
-    session = SqlSession(shop, folder)
-    rows = session.run(
-        """
+    script = """
         ALTER TABLE products ADD COLUMN featured BOOLEAN DEFAULT false;
         INSERT INTO products (id, name, price) VALUES (4, 'a;b', 9.99); -- it's the last one; really
         TRUNCATE TABLE shop_orders;
         SELECT name, stock, featured, created_at IS NULL AS undated, (SELECT count(*) FROM shop_orders) AS orders
         FROM products WHERE id > 2;
-        """
-    )
+    """
+    rows = jobs.catalog_sql(spark, shop, script, folder.path)
     assert records(rows) == [("a;b", 0, False, False, 0), ("p3", 5, False, True, 0)]
     assert read_table(spark, shop, "shop_orders").count() == 1
     assert spark.catalog.currentDatabase() == "default"
+    assert [database.name for database in spark.catalog.listDatabases()] == ["default"]
+
+
+def test_sql_writes_reach_the_working_copy_with_new_ids(spark, shop, folder):
+    jobs.catalog_sql(spark, shop, "INSERT INTO TABLE reviews (product_id, rating) VALUES (1, 4), (1, 5)", folder.path)
+    added = jobs.catalog_sql(spark, shop, "SELECT id, author, rating FROM reviews WHERE id > 3", folder.path)
+    assert records(added) == [(4, "anonymous", 4), (5, "anonymous", 5)]
+    assert [table for table in CATALOG_TABLES if WorkingCopy(shop, folder).holds(table)] == ["reviews"]
+    jobs.catalog_publish(spark, shop, folder.path)
+    assert records(jobs.catalog_stats(spark, (folder / "published").path), "total_reviews") == [(5,)]
+
+
+@pytest.mark.parametrize(
+    "script", ["TRUNCATE TABLE reviews; TABLE nowhere", "INSERT INTO IDENTIFIER('reviews') SELECT * FROM reviews"]
+)
+def test_a_failing_script_changes_nothing(spark, shop, folder, script):
+    with pytest.raises(AnalysisException, match="NOT_FOUND|UNSUPPORTED_INSERT"):
+        jobs.catalog_sql(spark, shop, script, folder.path)
+    assert WorkingCopy(shop, folder).read("reviews").count() == 3
 
 
 def test_statements_are_split_outside_quotes_and_comments():
@@ -228,7 +248,9 @@ def test_json_export_keeps_values_and_order(spark, source, folder):
 
     def parse(text: str) -> dict:
         fields = json.loads(text, parse_float=Decimal)
-        return fields | ({"created_at": datetime.fromisoformat(fields["created_at"])} if fields.get("created_at") else {})
+        if fields.get("created_at"):
+            fields["created_at"] = datetime.fromisoformat(fields["created_at"])
+        return fields
 
     jobs.catalog_json_export(spark, source, folder.path)
     exported = records(jobs.catalog_json_export(spark, source, folder.path), "section", "position", "id", "doc")
@@ -242,7 +264,8 @@ def test_json_export_keeps_values_and_order(spark, source, folder):
 
 def test_violating_rows_and_requests_are_stored(spark, rough_source, folder):
     report = jobs.catalog_constraint_report(spark, rough_source, folder.path)
-    assert spark.read.parquet((folder / "violations").path).distinct().count() == report.groupBy().sum("violations").first()[0]
+    listed = spark.read.parquet((folder / "violations").path)
+    assert listed.distinct().count() == report.groupBy().sum("violations").first()[0]
     violations = jobs.request_contract_violations(spark, rough_source, folder.path)
     violating = spark.read.parquet((folder / "checked_requests" / "conforming=false").path)
     assert records(violating, "request_id") == records(violations.select("request_id").distinct())

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from shipshelf.audit import archive
 from shipshelf.audit import jobs as audit
 from shipshelf.changes import jobs as changes
-from shipshelf.changes.diffs import changed_files
 from shipshelf.changes.pull_requests import ANALYSIS_HEADING
 from shipshelf.failures import jobs as failures
 from shipshelf.plans import jobs as plans
@@ -20,7 +19,7 @@ from shipshelf.previews import jobs as previews
 from shipshelf.previews.state import Environments
 from shipshelf.results import jobs as results
 from shipshelf.results.runs import runs_of, single_results
-from shipshelf.sources.raw_files import read_numstat_files, read_pod_logs
+from shipshelf.sources.raw_files import read_pod_logs
 from shipshelf.sources.tables import read_table
 from shipshelf.traces import jobs as traces
 from tests.support.faults import Stopped, stop_after_write
@@ -33,7 +32,9 @@ ACCUMULATING_JOBS = [
     changes.pr_info_upsert,
     failures.failure_report_capture,
     failures.log_redaction,
+    failures.rule_failure_comments,
     plans.derive_test_plan,
+    plans.plan_comments,
     plans.strategy_resolution,
     previews.preview_state_upsert,
     results.suite_log_ingest,
@@ -88,7 +89,8 @@ def test_change_context_and_plan_keep_files_and_reasons(spark, tmp_path, folder,
     source = write_source(tmp_path, pr_pushes=[push(1, numstat="2\t1\tz.py\nstray\n-\t-\ta.md\n", diff_text="abcdef")])
     context = changes.change_context_build(spark, source, folder.path, patch_bytes=3)
     assert records(context, "diff_patch") == [("abc\n... (diff truncated)\n",)]
-    assert [(f.path, f.type) for f in stored("change_contexts").first().files] == [("z.py", "backend"), ("a.md", "docs")]
+    files = stored("change_contexts").first().files
+    assert [(file.path, file.type) for file in files] == [("z.py", "backend"), ("a.md", "docs")]
     plans.derive_test_plan(spark, source, folder.path)
     plan = stored("derived_plans").first()
     assert dict(plan.must_run) == {"regression": "backend files changed", "smoke": "backend files changed"}
@@ -97,7 +99,7 @@ def test_change_context_and_plan_keep_files_and_reasons(spark, tmp_path, folder,
 
 def test_numstat_files_are_read_by_deployment(spark, tmp_path):
     (tmp_path / "12.numstat").write_text("-\t-\tlogo.png\ngarbage\n3\t1\ta b.py\n")
-    assert records(changed_files(read_numstat_files(spark, str(tmp_path)))) == [
+    assert records(changes.numstat_file_types(spark, str(tmp_path))) == [
         (12, 1, "logo.png", 0, 0, True, "other"),
         (12, 3, "a b.py", 3, 1, False, "backend"),
     ]
@@ -105,8 +107,8 @@ def test_numstat_files_are_read_by_deployment(spark, tmp_path):
 
 def test_every_rejection_and_fallback_has_a_recorded_reason(spark, rough_source, folder, stored):
     plans.strategy_resolution(spark, rough_source, folder.path)
-    explained = stored("strategy_decisions").select("source", F.col("reason").isNotNull().alias("has_reason")).distinct()
-    assert records(explained) == [
+    explained = stored("strategy_decisions").select("source", F.col("reason").isNotNull().alias("has_reason"))
+    assert records(explained.distinct()) == [
         ("Agent", False),
         ("Error", True),
         ("FullSuite", False),
@@ -116,10 +118,30 @@ def test_every_rejection_and_fallback_has_a_recorded_reason(spark, rough_source,
     ]
 
 
+def test_each_previews_latest_plan_is_explained(spark, tmp_path):
+    plan = {"kind": "TestPlan", "created_at": at(5), "produced_at": at(6), "confidence": 80}
+    skips = [{"suite": "e2e", "reason": "a|b"}, None, {"suite": "e2e"}, {"suite": "smoke"}, {"suite": "contract"}]
+    resources = [
+        plan | {"name": "old", "preview": "pr-1", "created_at": at(), "confidence": 1},
+        plan | {"name": "a", "preview": "pr-1", "rationale": "x\ny", "can_skip": skips, "should_run": skips[3:4]},
+        plan | {"name": "b", "preview": "pr-2"},
+        plan | {"name": "c", "preview": "pr-3", "confidence": None},
+        plan | {"name": "d", "preview": "pr-4", "confidence": None, "produced_at": None},
+    ]
+    comments = plans.plan_comments(spark, write_source(tmp_path, test_resources=resources))
+    table = "| Skipped suite | Reason |\n|---|---|\n| contract |  |\n| e2e | a\\|b |"
+    assert [body.split("\n\n")[1:] for _, body in records(comments, "preview", "comment_body")] == [
+        ["> x\n> y", "Confidence: **80%**", table],
+        ["Confidence: **80%**", "The plan names no suite to skip."],
+        ["All suites run, since the plan was rejected: confidence 0% < threshold 70%."],
+        ["The plan has not been made yet."],
+    ]
+
+
 def test_plain_text_logs_give_the_same_checks_once(spark, tmp_path, folder):
     log = tmp_path / "logs" / "pr 1" / "contract-tests" / "pod+1.log"
     log.parent.mkdir(parents=True)
-    log.write_text("up\n\n2026-03-01T00:00:05Z FAIL contract: timeout\nFAIL: a — x: y\r\n  PASS  GET /a", encoding="utf-8")
+    log.write_text("up\n\n2026-03-01T00:00:05Z FAIL contract: timeout\nFAIL: a — x: y\r\n  PASS  GET /a", "utf-8")
     for _ in range(2):
         checks = results.suite_log_file_ingest(spark, str(tmp_path / "logs"), folder.path)
     assert records(checks.drop("logged_at")) == [
@@ -142,7 +164,8 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_log(spark, tmp_path, sp
 def test_the_latest_cycle_writes_the_results_comment(spark, tmp_path, folder, stored):
     for cycle, line in ((2, "FAIL e2e a"), (1, "PASS e2e a")):
         origin = {"preview": "pr-1", "correlation_id": f"c{cycle}", "job": "e2e-tests", "pod": f"pod-{cycle}"}
-        source = write_source(tmp_path / str(cycle), log_lines=[origin | {"line_no": 1, "logged_at": at(cycle), "line": line}])
+        logged = origin | {"line_no": 1, "logged_at": at(cycle), "line": line}
+        source = write_source(tmp_path / str(cycle), log_lines=[logged])
         results.suite_results_table(spark, source, folder.path)
     ((body,),) = records(stored("results_comments"), "comment_body")
     assert body.startswith("## Test results: Failed\n\n| Suite | Status | Passed | Failed |\n|---|---|---|---|\n")
@@ -150,7 +173,8 @@ def test_the_latest_cycle_writes_the_results_comment(spark, tmp_path, folder, st
 
 
 def test_a_repaired_result_document_leaves_the_quarantine(spark, tmp_path, folder, stored):
-    whole = '{"inProgress": false, "testCaseResults": [{"operationName": "GET /a", "testStepResults": [{"message": "bad"}]}]}'
+    case = {"operationName": "GET /a", "testStepResults": [{"message": "bad"}]}
+    whole = json.dumps({"inProgress": False, "testCaseResults": [case]})
     for attempt, (text, quarantined) in enumerate(((whole[:-2], 1), (whole, 0), (whole, 0))):
         run = {"name": "run", "kind": "TestRun", "preview": "pr-1", "contract_json": text}
         results.contract_result_summary(spark, write_source(tmp_path / str(attempt), test_resources=[run]), folder.path)
@@ -210,7 +234,9 @@ def test_no_notification_enters_the_outbox_twice(spark, rough_source, folder, st
 
 def test_admitted_specs_are_stored_with_defaults_apart_from_refused_ones(spark, tmp_path, folder, stored):
     specs = [{"resource_tier": "large"}, {"ttl": "2d", "replicas": 9}]
-    updates = [{"resource_version": n, "deployment_id": n, "observed_at": at(), "spec": spec} for n, spec in enumerate(specs)]
+    updates = [
+        {"resource_version": n, "deployment_id": n, "observed_at": at(), "spec": spec} for n, spec in enumerate(specs)
+    ]
     previews.preview_admission(spark, write_source(tmp_path, preview_updates=updates), folder.path)
     admitted = stored("preview_specs/admitted=true").select("spec.*")
     assert records(admitted, "ttl", "replicas", "requires_approval") == [("48h", 1, True)]

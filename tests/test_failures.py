@@ -26,7 +26,8 @@ def reported(tmp_path) -> str:
         {"id": "log", "type": "PodLog", "message": "Traceback, token=fake1"},
         {"id": "event", "type": "KubernetesEvent", "message": "pod evicted"},
     ]
-    reports = [{"name": name, "preview": name, "detected_at": at(), "level": "c2", "evidence": evidence} for name in "ab"]
+    report = {"detected_at": at(), "level": "c2", "evidence": evidence}
+    reports = [report | {"name": name, "preview": name} for name in "ab"]
     return write_source(tmp_path / "reported", failure_reports=reports)
 
 
@@ -63,9 +64,32 @@ def test_rules_see_only_the_evidence_of_their_level(spark, reported):
         jobs.rule_diagnosis(spark, reported, level="C9")
 
 
+def test_stored_rule_diagnoses_say_what_to_do(spark, reported, folder):
+    jobs.rule_diagnosis(spark, reported, folder.path)
+    stored = spark.read.json((folder / "rule_diagnoses" / "C5").path).where("report_name = 'a'").first()
+    assert stored.suggested_fix
+    assert stored.debug_command.endswith(" -n preview-a")
+
+
+def test_the_comment_on_the_latest_failure_quotes_its_redacted_evidence(spark, tmp_path):
+    cited = {"id": "log", "type": "PodLog", "message": "Traceback\ntoken=fake1"}
+    reports = [
+        {"name": "b", "preview": "pr-1", "detected_at": at(1), "evidence": [{"id": "e", "message": "evicted"}]},
+        {"name": "a", "preview": "pr-1", "detected_at": at(2), "evidence": [cited, None, cited, {"id": "other"}]},
+        {"name": "c", "preview": "pr-2", "detected_at": at(), "failed_suite": "contract"},
+    ]
+    comments = jobs.rule_failure_comments(spark, write_source(tmp_path, failure_reports=reports))
+    first, second = records(comments, "report_name", "category", "risk_level", "comment_body")
+    assert (first[:3], second[:3]) == (("a", "application", "MEDIUM"), ("c", "unknown", "HIGH"))
+    assert "|---|---|\n| PodLog | Traceback token=[REDACTED] |\n\n" in first[3]
+    assert "**Failed suite:** contract" in second[3]
+    assert "|" not in second[3]
+
+
 def test_triage_can_show_only_some_items(spark, rough_source):
     chosen = records(jobs.evidence_triage(spark, rough_source, relevance="high", redacted=True))
-    assert chosen and chosen == records(jobs.evidence_triage(spark, rough_source).where("relevance = 'high' AND redacted"))
+    assert chosen
+    assert chosen == records(jobs.evidence_triage(spark, rough_source).where("relevance = 'high' AND redacted"))
 
 
 def test_scores_are_replaced_on_a_rerun(spark, rough_source, folder):

@@ -22,19 +22,24 @@ def check(spark, expression, cases: dict) -> None:
 
 def test_only_complete_objects_are_documents(spark):
     readable = [' {"a": 1} ', "{}", '{"a": "mistyped"}', '{"a": 1, "a": 2}']
-    unreadable = [None, "", "null", '[{"a": 1}]', '{"a": 1', '{"a": 1} x', '{"a": 1}}', "{'a': 1}", '{"a": NaN}', '{"b": [{]}']
+    unreadable = [None, "", "null", '[{"a": 1}]', '{"a": 1', '{"a": 1} x', '{"a": 1}}', "{'a': 1}"]
+    unreadable += ['{"a": NaN}', '{"b": [{]}']
     cases = dict.fromkeys(readable, True) | dict.fromkeys(unreadable, False)
-    check(spark, lambda text: documents.parse_document(text, "struct<a int, b array<struct<c int>>>").isNotNull(), cases)
+    schema = "struct<a int, b array<struct<c int>>>"
+    check(spark, lambda text: documents.parse_document(text, schema).isNotNull(), cases)
 
 
 def test_integers_tell_absent_from_null_and_drop_fractions(spark):
     values = {"2.9": 2, "-2.9": -2, "1e2": 100, '"7"': 7, '"7.5"': None, "null": None, "true": None, "1e19": None}
-    cases = {f'{{"n": {written}}}': value for written, value in values.items()} | {"{}": 1, "[]": 1, '{"n": 2, "n": 3}': 3}
-    check(spark, lambda text: documents.as_integer(documents.parse_document(text, "struct<n variant>").n, absent=1), cases)
+    cases = {f'{{"n": {written}}}': value for written, value in values.items()}
+    cases |= {"{}": 1, "[]": 1, '{"n": 2, "n": 3}': 3}
+    schema = "struct<n variant>"
+    check(spark, lambda text: documents.as_integer(documents.parse_document(text, schema).n, absent=1), cases)
 
 
 def test_decimals_are_taken_as_written(spark):
-    values = {"1.005": "1.01", "-1.005": "-1.01", '"1.5e1"': "15.00", "999.995": None, '"NaN"': None, '"1e-999999999"': None}
+    values = {"1.005": "1.01", "-1.005": "-1.01", '"1.5e1"': "15.00"}
+    values |= {"999.995": None, '"NaN"': None, '"1e-999999999"': None}
     cases = {written: value and Decimal(value) for written, value in values.items()}
     check(spark, lambda text: documents.as_decimal(F.parse_json(text), "decimal(5,2)"), cases)
 
@@ -47,7 +52,8 @@ def test_iso_times_default_to_utc(spark, spread_out):
 
 
 def test_time_is_cut_towards_the_past_in_utc(spark, spread_out):
-    check(spark, lambda text: times.whole_units(text.cast("bigint")), {"1999999": 1, "-1": -1, "-1000000": -1, None: None})
+    seconds = {"1999999": 1, "-1": -1, "-1000000": -1, None: None}
+    check(spark, lambda text: times.whole_units(text.cast("bigint")), seconds)
     days = {"-1": date(1969, 12, 31), "0": date(1970, 1, 1)}
     check(spark, lambda text: times.utc_day(F.timestamp_micros(text.cast("bigint"))), days)
 
@@ -86,7 +92,13 @@ def test_file_types_for_selection(spark):
 
 
 def test_file_types_for_analysis(spark):
-    cases = {"a.sql": "database-migration", "src/a.ts": "backend", "a.ts": "other", "A.PY": "other", "k8s/a": "infrastructure"}
+    cases = {
+        "a.sql": "database-migration",
+        "src/a.ts": "backend",
+        "a.ts": "other",
+        "A.PY": "other",
+        "k8s/a": "infrastructure",
+    }
     check(spark, analysis_type, cases)
 
 
@@ -98,7 +110,8 @@ def test_prices_are_exact_and_nothing_is_published_as_free(spark):
     price = F.lit(Decimal("10.10"))
     cases = {"5": Decimal("9.60"), "105": Decimal("-0.51"), None: Decimal("10.10")}
     check(spark, lambda text: display.discounted_price(price, text.cast("decimal(5,2)")), cases | {"100": 0})
-    check(spark, lambda text: display.published_price(price, text.cast("decimal(5,2)")), cases | {"100": Decimal("10.10")})
+    published = cases | {"100": Decimal("10.10")}
+    check(spark, lambda text: display.published_price(price, text.cast("decimal(5,2)")), published)
 
 
 def test_stars(spark):

@@ -63,14 +63,18 @@ def test_durations_beat_the_mean(spark, folder, scale):
 @pytest.mark.parametrize("job", JOBS)
 def test_later_outcomes_have_no_effect_on_predictions(spark, rough_rows, rough_source, tmp_path, job):
     def flipped(result: dict | None) -> dict | None:
-        return result and result | {"status": {"Failed": "Succeeded", "Succeeded": "Failed"}.get(result["status"], result["status"])}
+        opposites = {"Failed": "Succeeded", "Succeeded": "Failed"}
+        return result and result | {"status": opposites.get(result["status"], result["status"])}
 
     def altered_run(run: dict) -> dict:
-        return run | {"results": list(map(flipped, run["results"] or [])), "finished_at": run["finished_at"] and at(days=99)}
+        if run["created_at"] < cut:
+            return run
+        results = [flipped(result) for result in run["results"] or []]
+        return run | {"results": results, "finished_at": run["finished_at"] and at(days=99)}
 
     cut = at(days=31)
     altered = rough_rows | {
-        "test_resources": [run if run["created_at"] < cut else altered_run(run) for run in rough_rows["test_resources"]],
+        "test_resources": [altered_run(run) for run in rough_rows["test_resources"]],
         "failure_reports": [
             report | {"diagnoses": None} | ({} if report["detected_at"] < cut else {"true_category": "novel"})
             for report in rough_rows["failure_reports"]

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from shipshelf.operators.components import component_roots
 from shipshelf.operators.concurrent import run_together
 from shipshelf.operators.joins import join_on_prefix, lookup
-from shipshelf.operators.ordered import count_before, last_before, max_before, min_before, scan, sum_before, with_position
+from shipshelf.operators.ordered import count_before, last_before, scan, scan_in_slices, sum_before, with_position
 from shipshelf.operators.reservation import reserve
+from shipshelf.operators.skew import LARGE_GROUP_SETTING, by_group_size
 from tests.support.tables import assert_same_rows, records, settings
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -18,43 +19,50 @@ pytestmark = pytest.mark.usefixtures("spread_out")
 
 @pytest.fixture
 def skewed(spark):
-    chance = random.Random(7)
-    rows = [
-        (chance.choice(["hot"] * 6 + ["a", "z", None]), chance.choice([None, 1, 1, 2]), n, chance.choice([None, -3, 5, n]))
-        for n in range(600)
-    ]
+    pick = random.Random(7).choice
+    keys = ["hot"] * 6 + ["a", "z", None]
+    rows = [(pick(keys), pick([None, 1, 1, 2]), n, pick([None, -3, 5, n])) for n in range(600)]
     return spark.createDataFrame(rows, "key string, time int, id int, value int")
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_scan_equals_a_window(skewed, keys):
+@pytest.mark.parametrize(
+    ("method", "keys", "large_from"),
+    [(scan, ["key"], 1), (scan, ["key"], 200), (scan, ["key"], 10_000), (scan_in_slices, [], 1)],
+)
+def test_scan_equals_a_window(spark, skewed, method, keys, large_from):
     order, value = [F.desc_nulls_first("time"), "id"], F.col("value")
     rare = F.when(value == 5, F.col("id")) * F.when(F.col("id") % 40 == 0, 1)
     before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = scan(
-        skewed,
-        keys,
-        order,
-        seen=count_before(),
-        positive=count_before(value > 0),
-        total=sum_before(value),
-        greatest=max_before(value),
-        least=min_before(value),
-        nearest=last_before(rare),
-    )
+    with settings(spark, {LARGE_GROUP_SETTING: str(large_from)}):
+        scanned = method(
+            skewed,
+            keys,
+            order,
+            seen=count_before(),
+            positive=count_before(value > 0),
+            total=sum_before(value),
+            nearest=last_before(rare),
+        )
     expected = skewed.withColumns(
         {
             "seen": F.count("*").over(before),
             "positive": F.count_if(value > 0).over(before),
             "total": F.coalesce(F.sum(value).over(before), F.lit(0)),
-            "greatest": F.max(value).over(before),
-            "least": F.min(value).over(before),
             "nearest": F.last(rare, ignorenulls=True).over(before),
         }
     )
     assert_same_rows(scanned, expected)
 
 
+def test_every_row_takes_the_way_for_its_groups_size(spark, skewed):
+    def way(name: str):
+        return lambda rows: rows.withColumn("way", F.lit(name))
+
+    with settings(spark, {LARGE_GROUP_SETTING: "200"}):
+        routed = by_group_size(skewed, ["key"], way("small"), way("large"))
+    assert_same_rows(routed, skewed.withColumn("way", F.when(F.col("key") == "hot", "large").otherwise("small")))
+
+
 def test_scan_spreads_one_group_over_tasks(spark):
     one_group = spark.range(100_000).withColumn("key", (F.col("id") < 0).cast("int"))
     scanned = scan(one_group, ["key"], ["id"], earlier=count_before())
@@ -71,7 +79,7 @@ def test_positions_follow_the_order(skewed):
 
 
 def test_lookup_lets_spark_split_a_hot_key_that_meets_an_aggregate(spark):
-    rows = spark.range(0, 60_000, 1, 8).select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"))
+    rows = spark.range(0, 60_000, 1, 8).withColumn("key", F.col("id") % 2 * F.col("id"))
     small_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -94,18 +102,20 @@ def test_prefix_join_equals_comparing_all_pairs(spark):
         spark.createDataFrame([(prefix,) for prefix in prefixes], "prefix string"),
         "prefix",
     )
-    expected = [(text, prefix) for text in texts for prefix in set(prefixes) if text and prefix and text.startswith(prefix)]
+    pairs = [(text, prefix) for text in texts for prefix in set(prefixes) if text and prefix]
+    expected = [(text, prefix) for text, prefix in pairs if text.startswith(prefix)]
     assert records(joined, "text", "prefix") == sorted(expected)
 
 
-@pytest.mark.parametrize("short_queue", [3, 1000])
-def test_reservation_equals_serving_one_by_one(spark, short_queue):
+@pytest.mark.parametrize("large_from", [1, 50, 10_000])
+def test_reservation_equals_serving_one_by_one(spark, large_from):
     chance = random.Random(5)
     queues = {
         "simple": (5, [3, 4, 2]),
         "overdrawn": (-2, [1] * 9),
         "plenty": (2**31 - 1, [7] * 30 + [2**63 - 1] * 3 + [2**30] * 3),
         "just_too_large": (100, [quantity for left in range(100, 60, -1) for quantity in (1, left)]),
+        "halving": (2**20, [quantity for power in range(19, 9, -1) for quantity in [2**power + 1, *[1] * 20]]),
         "busy": (400, [chance.choice([1, 2, 3, 9, 40, 250]) for _ in range(300)]),
     }
     requests, expected = [], []
@@ -118,8 +128,18 @@ def test_reservation_equals_serving_one_by_one(spark, short_queue):
             expected.append((item, turn, accepted, left))
     chance.shuffle(requests)
     rows = spark.createDataFrame(requests, "item string, turn int, quantity bigint, stock int")
-    decided = reserve(rows, "item", ["turn"], short_queue)
-    assert records(decided, "item", "turn", "accepted", "stock_after") == sorted(expected)
+    with settings(spark, {LARGE_GROUP_SETTING: str(large_from), "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        decided = reserve(rows, "item", ["turn"])
+        assert records(decided, "item", "turn", "accepted", "stock_after") == sorted(expected)
+
+
+def test_reservation_spreads_one_queue_over_tasks(spark):
+    queue = spark.range(100_000).withColumns({"item": F.lit(1), "quantity": F.lit(3), "stock": F.lit(200_000)})
+    decided = reserve(queue, "item", ["id"])
+    tasks = decided.where(F.col("accepted") == (F.col("id") < 66_666)).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in records(tasks)]
+    assert sum(sizes) == 100_000
+    assert max(sizes) < 25_000
 
 
 def test_components_equal_a_graph_search(spark):

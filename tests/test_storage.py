@@ -37,6 +37,20 @@ def test_known_keys_are_not_appended(table, rows):
     assert records(table.read()) == [(1, 5, 1), (2, 5, 1), (3, 5, 2), (4, 9, 3)]
 
 
+def test_what_a_killed_append_has_left_is_not_published_by_the_next(folder, rows):
+    table = StoredTable(folder, SCHEMA, ["id"])
+    rows((1, 1, 1)).write.parquet((folder / "_temporary/0/task_202603010000_0001_m_000000").path)
+    table.append_new(rows((1, 1, 1)))
+    assert records(table.read()) == [(1, 1, 1)]
+
+
+def test_new_keys_are_upserted_without_rewriting_a_file(table, rows):
+    files = set(Path(table.folder.path).rglob("*.parquet"))
+    table.upsert(rows((4, 1, 1)))
+    assert files < set(Path(table.folder.path).rglob("*.parquet"))
+    assert records(table.read(), "id") == [(1,), (2,), (3,), (4,)]
+
+
 def test_an_older_version_never_replaces_a_newer_one(table, rows):
     table.upsert(rows((1, 4, 1), (2, 6, 1), (4, 1, 3)), version=["version"])
     assert records(table.read()) == [(1, 5, 1), (2, 6, 1), (3, 5, 2), (4, 1, 3)]

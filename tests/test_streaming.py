@@ -71,11 +71,22 @@ def test_a_late_event_joins_two_sessions_across_midnight(spark, tmp_path, folder
     assert sessions_after(0) == [(at(-12000), 1), (at(-3600), 4)]
 
 
+@pytest.mark.parametrize(("lateness", "counted_days"), [(None, [1, 8, 9, 10]), ("3 days", [8, 9, 10])])
+def test_only_a_given_lateness_makes_a_row_too_late(spark, tmp_path, lateness, counted_days):
+    for day in (9, 10, 8, 1):
+        line = {"job": "e2e-tests", "pod": "pod", "line_no": day, "logged_at": at(days=day), "line": "PASS a"}
+        deliver(tmp_path, "log_lines", [line, line])
+    counts = jobs.stream_suite_counts(spark, str(tmp_path), files_per_batch=1, lateness=lateness)
+    assert records(counts, "window_start", "passed") == [(at(days=day), 1) for day in counted_days]
+
+
 def test_a_silent_deployment_times_out_when_others_move_the_time_on(spark, tmp_path, folder):
     def alerts_after(deployment: int, seconds: int, phase: str) -> list[tuple]:
-        update = {"resource_version": seconds, "deployment_id": deployment, "preview": "pr-1", "change_type": "MODIFIED"}
-        deliver(tmp_path, "preview_updates", [update | {"created_at": at(), "observed_at": at(seconds), "phase": phase}])
-        return records(jobs.stream_provisioning_timeouts(spark, str(tmp_path), folder.path), "deployment_id", "timed_out_at")
+        update = {"deployment_id": deployment, "preview": "pr-1", "change_type": "MODIFIED", "created_at": at()}
+        update |= {"resource_version": seconds, "observed_at": at(seconds), "phase": phase}
+        deliver(tmp_path, "preview_updates", [update])
+        alerts = jobs.stream_provisioning_timeouts(spark, str(tmp_path), folder.path)
+        return records(alerts, "deployment_id", "timed_out_at")
 
     assert alerts_after(1, 5, "Provisioning") == []
     assert alerts_after(2, 900, "Running") == []

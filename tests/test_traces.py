@@ -24,7 +24,10 @@ def test_trace_files_may_be_spelled_as_a_tracing_server_does(spark, tmp_path):
         "operationName": "GET /a",
         "startTime": 5,
         "duration": 1500,
-        "tags": [{"key": "error", "type": "bool", "value": True}, {"key": "http.status_code", "type": "int64", "value": 500}],
+        "tags": [
+            {"key": "error", "type": "bool", "value": True},
+            {"key": "http.status_code", "type": "int64", "value": 500},
+        ],
     }
     trace = {"traceID": "t", "spans": [span], "processes": {"p1": {"serviceName": "api"}}}
     (tmp_path / "traces.json").write_text(json.dumps({"data": [trace]}))
@@ -45,7 +48,8 @@ def test_search_takes_service_limit_lookback_and_tags(spark, tmp_path):
     source = write_source(tmp_path, traces=traces)
 
     def found(**options) -> list[str]:
-        return [name for _, name in records(jobs.trace_error_search(spark, source, "api", **options), "position", "trace_id")]
+        hits = jobs.trace_error_search(spark, source, "api", **options)
+        return [name for _, name in records(hits, "position", "trace_id")]
 
     assert found() == []
     assert found(tag_filter={"code": "500"}, lookback_seconds=2) == ["t3", "t2"]
@@ -54,7 +58,10 @@ def test_search_takes_service_limit_lookback_and_tags(spark, tmp_path):
 
 def test_the_critical_path_has_no_depth_limit(spark):
     depth = 50_000
-    spans = [{"span_id": str(n), "parent_id": str(n - 1), "start_us": n, "duration_us": 2 * (depth - n)} for n in range(depth)]
+    spans = [
+        {"span_id": str(n), "parent_id": str(n - 1), "start_us": n, "duration_us": 2 * (depth - n)}
+        for n in range(depth)
+    ]
     random.Random(1).shuffle(spans)
     path = latency.critical_paths(frame(spark, "traces", [{"trace_id": "deep", "spans": spans}]))
     assert records(path, "depth", "span_id", "own_us") == [(n, str(n), 2) for n in range(depth)]
@@ -75,4 +82,5 @@ def test_percentiles_stay_within_half_a_per_cent_of_their_rank(spark, rough_rows
         ordered = sorted(durations[operation])
         assert (count, longest) == (len(ordered), ordered[-1])
         for share, estimate in zip((0.5, 0.95, 0.99), quantiles):
-            assert estimate in ordered[max(math.floor((share - 0.005) * count) - 1, 0) : math.ceil((share + 0.005) * count)]
+            lowest, highest = math.floor((share - 0.005) * count), math.ceil((share + 0.005) * count)
+            assert estimate in ordered[max(lowest - 1, 0) : highest]
