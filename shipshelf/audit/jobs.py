@@ -83,4 +83,12 @@ def retention_purge(
         partial(archive.REPORTS.add, folder, read_table(spark, source, "failure_reports")),
     ]
     run_together(spark, loads)
-    return archive.purge(folder, {archive.EVENTS: timedelta(event_days), archive.REPORTS: timedelta(report_days)})
+    return archive_purge(spark, folder.path, event_days, report_days)
+
+
+def archive_purge(
+    spark: SparkSession, output: str, event_days: float = archive.EVENT_DAYS, report_days: float = archive.REPORT_DAYS
+) -> DataFrame:
+    """Purge the expired rows from the archives below ``output`` without loading anything, and count them by day."""
+    retention = {archive.EVENTS: timedelta(event_days), archive.REPORTS: timedelta(report_days)}
+    return archive.purge(output_folder(spark, output), retention)

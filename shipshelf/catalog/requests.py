@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshelf.functions.conditions import first_match, translate
-from shipshelf.functions.documents import as_decimal, as_text, is_number, is_string, parse_document
+from shipshelf.functions.documents import as_text, is_number, is_string, parse_document
 
 CREATE_CATEGORY = "POST /api/categories"
 CREATE_PRODUCT = "POST /api/products"
@@ -19,6 +19,8 @@ RECEIPT_ORDER = ("received_at", "request_id")
 
 WHOLE_BODY = "$"
 
+_EXACT_NUMBER = "decimal(38,18)"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -87,9 +89,9 @@ def _measured(field: Column) -> Column:
     """Add the ``size`` that the field's bounds apply to; it is null if the value has another JSON type."""
     value = field.value
     # A number too big for a decimal is whole and beyond every bound, so that only its sign matters.
-    beyond_bounds = (F.signum(F.try_variant_get(value, "$", "double")) * 1e19).cast("decimal(38,18)")
+    beyond_bounds = (F.signum(F.try_variant_get(value, "$", "double")) * 1e19).cast(_EXACT_NUMBER)
     length = F.when(is_string(value), F.length(as_text(value)))
-    number = F.when(is_number(value), F.coalesce(as_decimal(value), beyond_bounds))
+    number = F.when(is_number(value), F.coalesce(F.try_variant_get(value, "$", _EXACT_NUMBER), beyond_bounds))
     return field.withField("size", F.when(field.schema.kind == "string", length).otherwise(number))
 
 

@@ -30,6 +30,9 @@ def run_script(catalog: WorkingCopy, script: str) -> DataFrame:
 
     The tables that the script only reads are views, so nothing is copied for them. The others are scratch tables,
     which replace those of the working copy in one commit once every statement has succeeded.
+
+    Spark can't overwrite a table that it is reading. To change or delete rows, overwrite ``<table>`` from the view
+    ``<table>_before``, which shows it as it was before the script.
     """
     statements = split_statements(script)
     if not statements:
@@ -37,11 +40,13 @@ def run_script(catalog: WorkingCopy, script: str) -> DataFrame:
     written = _written_tables(*statements)
     with _private_session(catalog.folder.spark) as session:
         for table, rows in WorkingCopy(catalog.source, Folder(session, catalog.folder.path)).tables().items():
+            # Spark would let an INSERT into an unfiltered view write to the files behind it.
+            read_only = rows.where(F.lit(True))
+            read_only.createTempView(f"{table}_before")
             if table in written:
                 _create_table(table, rows)
             else:
-                # Spark would let an INSERT into an unfiltered view write to the files behind it.
-                rows.where(F.lit(True)).createTempView(table)
+                read_only.createTempView(table)
         for statement in statements:
             result = session.sql(statement)
             for table in _written_tables(statement):

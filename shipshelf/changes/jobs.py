@@ -53,7 +53,7 @@ def pr_info_upsert(spark: SparkSession, source: str, output: str | None = None)
     answers = pull_requests.with_metadata(read_table(spark, source, "pr_pushes"))
     unreadable = answers.where(~F.col("readable")).select("deployment_id", "pr_number", "pushed_at", "pr_json")
     append_new(unreadable, folder / "pull_request_quarantine", ["deployment_id"])
-    latest = last_per_group(answers.where("readable").drop("readable", "pr_json"), ["pr_number"], PUSH_ORDER)
+    latest = pull_requests.latest_metadata(answers)
     return upsert(latest, folder / "pull_requests", ["pr_number"], version=PUSH_ORDER).drop("pushed_at")
 
 

@@ -8,7 +8,7 @@ from shipshelf.functions.arrays import chain, count_where, first_where, numbered
 from shipshelf.functions.conditions import first_match
 from shipshelf.functions.documents import iso_timestamp, parse_document
 from shipshelf.functions.text import cut, markdown_row, markdown_table, or_blank
-from shipshelf.operators.ranking import first_per_group
+from shipshelf.operators.ranking import first_per_group, last_per_group
 
 BODY_LENGTH = 500
 PATCH_LENGTH = 300
@@ -66,6 +66,12 @@ def with_metadata(pushes: DataFrame) -> DataFrame:
     )
 
 
+def latest_metadata(answers: DataFrame) -> DataFrame:
+    """Each pull request's last readable row of ``with_metadata``. Filtering after ranking parses each answer once."""
+    best = last_per_group(answers.drop("pr_json"), ["pr_number"], ["readable", *PUSH_ORDER])
+    return best.where("readable").drop("readable")
+
+
 def listed_files(pushes: DataFrame, patch_length: int = PATCH_LENGTH) -> DataFrame:
     """One row per entry of each push's file listing, which ends at its first empty page."""
     pages = _with_parsed_pages(pushes, PAGE_SCHEMA)

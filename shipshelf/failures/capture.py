@@ -68,8 +68,8 @@ def collect_evidence(
         _items(patterns, F.lit("ChangedFile"), "pattern", "pattern", "preview"),
     ]
     return (
-        stack(source.select(_report_name(), *_CONTENT, "redacted") for source in sources)
-        .where(F.col("message").isNotNull() & is_kept(F.col("type"), F.lit(parse_level(level))))
+        stack(source.where("has_message").select(_report_name(), *_CONTENT, "redacted") for source in sources)
+        .where(is_kept(F.col("type"), F.lit(parse_level(level))))
         .groupBy("report_name", *_CONTENT)
         .agg(F.bool_or("redacted").alias("redacted"))
         .withColumn("evidence_id", F.concat(F.lit("ev-"), F.sha2(F.to_json(F.array(*_CONTENT)), 256)))
@@ -86,6 +86,7 @@ def _items(rows: DataFrame, evidence_type: Column, resource: str, message: str,
         *keep,
         evidence_type.alias("type"),
         F.col(resource).alias("resource"),
+        F.col(message).isNotNull().alias("has_message"),
         F.col("clean").alias("message"),
         (F.col("clean") != F.col(message)).alias("redacted"),
     )

@@ -61,14 +61,13 @@ def from_rules(reports: DataFrame) -> DataFrame:
     """
     named = reports.withColumnRenamed("name", "report_name")
     latest = with_diagnosis(last_per_group(named, ["preview"], REPORT_ORDER))
-    cited = F.filter("evidence", lambda item: F.array_contains("evidence_refs", item.id))
-    quotes = sorted_set(F.transform(cited, lambda item: markdown_row(item["type"], redact(item.message))))
+    quotes = sorted_set(F.transform("support", lambda item: markdown_row(item["type"], redact(item.message))))
     body = F.concat_ws(
         "\n\n",
         F.format_string("## Failure analysis: %s risk", "risk_level"),
         F.concat(F.lit("**Failed suite:** "), non_empty(F.col("failed_suite"))),
         F.format_string("**Likely cause (%s):** %s", "category", "probable_cause"),
-        F.when(F.size("evidence_refs") > 0, markdown_table(["Evidence", "Message"], quotes)),
+        F.when(F.size("support") > 0, markdown_table(["Evidence", "Message"], quotes)),
         F.format_string("**Next step:** %s\n\n`%s`", "suggested_fix", "debug_command"),
     )
     rated = latest.withColumn("risk_level", risk_level(F.col("failed_suite"), F.col("category")))

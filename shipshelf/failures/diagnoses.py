@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshelf.failures.levels import stored_level
-from shipshelf.functions.arrays import numbered_elements, sorted_set
+from shipshelf.functions.arrays import numbered_elements, only_fields, sorted_set
 from shipshelf.functions.conditions import is_true
 
 GROUNDED = "grounded"
@@ -16,7 +16,8 @@ UNKNOWN = "unknown"
 def single_diagnoses(reports: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per ``diagnosis``, with its ``position``, the ids that it has ``cited`` and those that are ``known``."""
     known = reports.withColumns({"report_name": F.col("name"), "known": sorted_set(F.col("evidence.id"))})
-    listed = numbered_elements(known, "diagnoses", "diagnosis", "report_name", "known", *keep)
+    diagnoses = only_fields("diagnoses", "engine", "mode", "level", "category", "component", "evidence_refs")
+    listed = numbered_elements(known, diagnoses, "diagnosis", "report_name", "known", *keep)
     return listed.withColumns(
         {"mode": F.coalesce("diagnosis.mode", F.lit(GROUNDED)), "cited": sorted_set(F.col("diagnosis.evidence_refs"))}
     )
@@ -75,9 +76,10 @@ def accuracy(scored: DataFrame) -> DataFrame:
 
 def pattern_cube(reports: DataFrame) -> DataFrame:
     """The diagnoses counted by category and component, with all subtotals; null marks a subtotal."""
-    listed = reports.select("name", "preview", "detected_at", F.inline("diagnoses"))
+    diagnoses = only_fields("diagnoses", "category", "component", "severity")
     return (
-        listed.fillna(UNKNOWN, ["category", "component"])
+        reports.select("name", "preview", "detected_at", F.inline(diagnoses))
+        .fillna(UNKNOWN, ["category", "component"])
         .cube("category", "component")
         .agg(
             F.count("*").alias("diagnoses"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshelf.failures.levels import GRAPH_LEVEL, per_level
-from shipshelf.functions.arrays import numbered_elements, sorted_set
+from shipshelf.functions.arrays import numbered_elements, only_fields, sorted_set
 from shipshelf.functions.conditions import first_match
 from shipshelf.functions.text import mentions
 
@@ -18,8 +18,7 @@ RELEVANCE_TERMS = {
 
 def bundles_by_level(reports: DataFrame) -> DataFrame:
     """The evidence ids that each report has at each level up to its captured one."""
-    slim = reports.select("name", "level", "evidence.id", "evidence.type")
-    bundles = per_level(slim.withColumn("evidence", F.arrays_zip("id", "type"))).select(
+    bundles = per_level(reports.withColumn("evidence", only_fields("evidence", "id", "type"))).select(
         F.col("name").alias("report_name"), "level", sorted_set(F.col("evidence.id")).alias("evidence_ids")
     )
     return bundles.withColumns({"item_count": F.size("evidence_ids"), "has_graph": F.col("level") == GRAPH_LEVEL})
@@ -52,7 +51,8 @@ def triage(reports: DataFrame) -> DataFrame:
     def standing(item: Column) -> Column:
         return F.struct(F.array_position(F.lit(list(RELEVANCES)), item.relevance).alias("rank"), item.alias("item"))
 
-    listed = reports.withColumns({"report_name": F.col("name"), "by_id": F.sort_array(F.transform("evidence", rated))})
+    items = only_fields("evidence", "id", "type", "message", "relevance", "redacted")
+    listed = reports.withColumns({"report_name": F.col("name"), "by_id": F.sort_array(F.transform(items, rated))})
     ranked = F.sort_array(F.transform(F.filter("by_id", opens_id), standing)).item
     return numbered_elements(listed, ranked, "item", "report_name").select(
         "report_name", "item.evidence_id", "item.type", "item.relevance", "item.redacted", "position"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshelf.failures import briefs, capture, comments, diagnoses, evidence, language_model, provenance, rules
-from shipshelf.failures.language_model import CallPolicy, ChatEndpoint, LanguageModel
+from shipshelf.failures.language_model import CallPolicy, ChatEndpoint
 from shipshelf.failures.levels import parse_level
 from shipshelf.functions.documents import LOSSLESS_JSON
 from shipshelf.functions.times import utc_day
@@ -23,6 +23,15 @@ def _reports(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "failure_reports")
 
 
+def _capture(spark: SparkSession, source: str, level: str | None) -> tuple[DataFrame, DataFrame]:
+    """The headings and the evidence items of the reports on each preview's last failure."""
+    events = read_table(spark, source, "reconcile_events")
+    others = read_tables(spark, source, "log_lines", "test_resources", "preview_updates", "pr_pushes")
+    failures = materialize(capture.last_failures(events))
+    headings = failures.drop("file_patterns").withColumn("level", F.lit(parse_level(level)))
+    return headings, capture.collect_evidence(failures, events, *others, level=level)
+
+
 def log_redaction(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store all log lines without their secrets in ``redacted_lines``, and list the lines that held one."""
     lines = capture.redacted_lines(read_table(spark, source, "log_lines"))
@@ -39,12 +48,8 @@ def failure_report_capture(
     ``captured_reports`` has one row per preview. Its items, which may be more than one row can hold, are in
     ``captured_evidence``, sorted by report and id. Both are replaced by report name.
     """
-    folder, events = output_folder(spark, output), read_table(spark, source, "reconcile_events")
-    others = read_tables(spark, source, "log_lines", "test_resources", "preview_updates", "pr_pushes")
-    failures = materialize(capture.last_failures(events))
-    items = capture.collect_evidence(failures, events, *others, level=level)
-    headings = failures.drop("file_patterns").withColumn("level", F.lit(parse_level(level)))
-    report = ["report_name"]
+    headings, items = _capture(spark, source, level)
+    folder, report = output_folder(spark, output), ["report_name"]
     stored = StoredTable(folder / "captured_evidence", items.schema, report, sort_by=[*report, "evidence_id"])
     stored.replace_keys(items, outdated=headings)
     upsert(headings, folder / "captured_reports", report)
@@ -78,24 +83,16 @@ def rule_diagnosis(spark: SparkSession, source: str, output: str | None = None,
     return spark.read.schema(found.schema).json(folder.path).drop(*rules.ADVICE)
 
 
+def last_failure_diagnosis(spark: SparkSession, source: str, level: str | None = None) -> DataFrame:
+    """Diagnose each preview's last failure by the same rules, straight from its events, logs, results and changes."""
+    return rules.diagnose_captured(*_capture(spark, source, level))
+
+
 def rule_accuracy_by_level(spark: SparkSession, source: str) -> DataFrame:
     """Score the rules against the confirmed causes at every evidence level, to see which evidence is worth keeping."""
     return rules.accuracy_by_level(_reports(spark, source))
 
 
-def model_diagnosis(
-    spark: SparkSession,
-    source: str,
-    model: LanguageModel,
-    engine: str,
-    output: str | None = None,
-    policy: CallPolicy | None = None,
-) -> DataFrame:
-    """Diagnose every report with a language model, at each evidence level, in grounded and in freeform mode."""
-    answers = output_folder(spark, output) / "model_answers"
-    return language_model.diagnose(_reports(spark, source), model, engine, answers, policy or CallPolicy())
-
-
 def chat_model_diagnosis(
     spark: SparkSession,
     source: str,
@@ -103,9 +100,15 @@ def chat_model_diagnosis(
     model: str,
     output: str | None = None,
     key_variable: str | None = None,
+    tasks: int = CallPolicy.tasks,
 ) -> DataFrame:
-    """Diagnose every report with a model behind a chat-completions API, which is sent the redacted evidence."""
-    return model_diagnosis(spark, source, ChatEndpoint(base_url, model, key_variable), model, output)
+    """Diagnose every report with a language model, at each evidence level, in grounded and in freeform mode.
+
+    The redacted evidence is sent to the chat-completions API at ``base_url``, from at most ``tasks`` tasks at once.
+    The answers are kept in ``model_answers``, so that a rerun only asks what is new.
+    """
+    endpoint, answers = ChatEndpoint(base_url, model, key_variable), output_folder(spark, output) / "model_answers"
+    return language_model.diagnose(_reports(spark, source), endpoint, model, answers, CallPolicy(tasks=tasks))
 
 
 def diagnosis_grounding(spark: SparkSession, source: str) -> DataFrame:

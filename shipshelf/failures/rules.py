@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from shipshelf.failures.diagnoses import UNKNOWN
 from shipshelf.failures.levels import INVALID, at_level, parse_level, per_level
-from shipshelf.functions.arrays import sorted_set
+from shipshelf.functions.arrays import only_fields, sorted_set
 from shipshelf.functions.conditions import all_of, any_of, first_match, translate
 from shipshelf.functions.text import mentions
+from shipshelf.operators.joins import stack
 from shipshelf.previews.updates import namespace_of
 
-# The parts of a diagnosis that say what to do next.
+# The parts of a diagnosis that say what has happened, and those that say what to do next.
+FINDINGS = ("component", "severity", "probable_cause")
 ADVICE = ("suggested_fix", "debug_command")
 
 
@@ -44,8 +46,8 @@ class Rule:
     def applies(self, evidence: Column) -> Column:
         return all_of(F.exists(evidence, sign.shown_by) for sign in self.signs)
 
-    def citations(self, evidence: Column) -> Column:
-        return sorted_set(F.filter(evidence, lambda item: any_of(sign.shown_by(item) for sign in self.signs)).id)
+    def support(self, evidence: Column) -> Column:
+        return F.filter(evidence, lambda item: any_of(sign.shown_by(item) for sign in self.signs))
 
 
 # The first rule that applies wins. The last one needs no sign.
@@ -117,29 +119,55 @@ RULES = (
 
 
 def with_diagnosis(reports: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add the ``category`` of the first rule that each report's ``evidence`` meets, and what else the rule says."""
-    evidence, category = F.col("evidence"), F.col("category")
-    said = {
-        field: translate(category, {rule.category: getattr(rule, field) for rule in rules})
-        for field in ("component", "severity", "probable_cause", *ADVICE)
-    }
-    said["debug_command"] = F.concat(said["debug_command"], F.lit(" -n "), namespace_of(F.col("preview")))
-    said["evidence_refs"] = translate(category, {rule.category: rule.citations(evidence) for rule in rules})
-    decided = reports.withColumn("category", first_match({rule.category: rule.applies(evidence) for rule in rules}))
-    return decided.withColumns(said)
+    """Add what the first rule that a report's ``evidence`` meets has to say, and the items in its ``support``."""
+    evidence = F.col("evidence")
+    support = translate(F.col("category"), {rule.category: rule.support(evidence) for rule in rules})
+    return (
+        reports.withColumn("category", first_match({rule.category: rule.applies(evidence) for rule in rules}))
+        .withColumns(_statements(rules) | {"support": support})
+        .withColumn("evidence_refs", sorted_set(F.col("support.id")))
+    )
 
 
 def diagnose(reports: DataFrame, level: str | None = None, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Diagnose each report from its evidence at ``level`` alone."""
-    limited = reports.withColumn("evidence", at_level(F.col("evidence"), F.lit(parse_level(level))))
+    limited = reports.withColumn("evidence", at_level(_relevant_evidence(), F.lit(parse_level(level))))
     diagnosed = with_diagnosis(limited, rules).withColumnRenamed("name", "report_name")
-    findings = ["category", "evidence_refs", "component", "severity", "probable_cause"]
-    return diagnosed.select("report_name", *findings, *ADVICE)
+    return diagnosed.select("report_name", "category", "evidence_refs", *FINDINGS, *ADVICE)
+
+
+def diagnose_captured(headings: DataFrame, items: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Diagnose reports whose evidence has one row per item, and so may be of any size.
+
+    A report gets the number of items that support its diagnosis, and one of them as an example.
+    """
+    item, category = F.struct("evidence_id", "type", "message"), F.col("category")
+
+    def outcome(rule: Rule) -> Column:
+        supporting = F.when(any_of(sign.shown_by(item) for sign in rule.signs), item)
+        return F.struct(
+            all_of(F.bool_or(sign.shown_by(item)) for sign in rule.signs).alias("applies"),
+            F.count(supporting).alias("supporting_items"),
+            F.min(supporting).alias("example"),
+        ).alias(rule.category)
+
+    outcomes = (
+        stack([headings.select("report_name", "preview"), items])
+        .groupBy("report_name")
+        .agg(F.max("preview").alias("preview"), F.count("evidence_id").alias("items"), *map(outcome, rules))
+    )
+    return (
+        outcomes.withColumn("category", first_match({rule.category: F.col(rule.category).applies for rule in rules}))
+        .withColumn("winner", translate(category, {rule.category: F.col(rule.category) for rule in rules}))
+        .withColumns(_statements(rules))
+        .select("report_name", "category", *FINDINGS, *ADVICE, "items", "winner.supporting_items", "winner.example.*")
+    )
 
 
 def accuracy_by_level(reports: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """How often the rules name the confirmed cause at each evidence level; a null category marks a level's total."""
-    cases = per_level(reports.dropna(subset=["true_category"])).where(F.col("level") != INVALID)
+    confirmed = reports.dropna(subset=["true_category"]).withColumn("evidence", _relevant_evidence())
+    cases = per_level(confirmed).where(F.col("level") != INVALID)
     category = F.col("category")
     return (
         with_diagnosis(cases, rules)
@@ -152,3 +180,16 @@ def accuracy_by_level(reports: DataFrame, rules: Sequence[Rule] = RULES) -> Data
         )
         .withColumn("accuracy", F.col("hits") / F.col("reports"))
     )
+
+
+def _statements(rules: Sequence[Rule]) -> dict[str, Column]:
+    """What the rule for the column ``category`` says about the column ``preview``."""
+    said = {
+        field: translate(F.col("category"), {rule.category: getattr(rule, field) for rule in rules})
+        for field in (*FINDINGS, *ADVICE)
+    }
+    return said | {"debug_command": F.concat(said["debug_command"], F.lit(" -n "), namespace_of(F.col("preview")))}
+
+
+def _relevant_evidence() -> Column:
+    return only_fields("evidence", "id", "type", "message")

@@ -41,6 +41,11 @@ def chain(lists: Column) -> Column:
     return F.flatten(F.array_compact(or_empty(lists)))
 
 
+def only_fields(structs: str, *fields: str) -> Column:
+    """The list column ``structs`` with only some of its fields, so that Spark doesn't read the others."""
+    return F.arrays_zip(*[F.col(structs)[field].alias(field) for field in fields])
+
+
 def numbered_elements(rows: DataFrame, values: Column | str, element: str, *keep: Column | str) -> DataFrame:
     """One row per list element: the columns ``keep``, the ``position`` from 1, and the element itself."""
     exploded = rows.select(*keep, F.posexplode(values).alias("position", element))

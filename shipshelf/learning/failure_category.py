@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshelf.failures.diagnoses import UNKNOWN
-from shipshelf.functions.arrays import chain, sorted_set
+from shipshelf.functions.arrays import chain, only_fields, sorted_set
 from shipshelf.functions.text import ascii_lower
 from shipshelf.learning.models import tagged
 
@@ -23,12 +23,13 @@ def examples(reports: DataFrame) -> DataFrame:
         words = F.regexp_extract_all(ascii_lower(item.message), F.lit(_WORD), 0)
         return F.when(item.relevance == "high", F.concat(words, tagged("key", words))).otherwise(words)
 
+    items = only_fields("evidence", "message", "relevance")
     place = F.concat(tagged("phase", F.array("failed_phase")), tagged("suite", F.array("failed_suite")))
     return reports.select(
         F.col("name").alias("report_name"),
         "detected_at",
         "true_category",
-        sorted_set(F.concat(chain(F.transform("evidence", terms)), place)).alias("terms"),
+        sorted_set(F.concat(chain(F.transform(items, terms)), place)).alias("terms"),
     )
 
 

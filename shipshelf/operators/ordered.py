@@ -108,6 +108,7 @@ def with_position(rows: DataFrame, order: Order) -> DataFrame:
     sliced = sorted_slices(rows, order)
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    # As one JSON text, the list reaches the JVM in one call and not in one for each partition.
     start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col(SLICE)]
     return sliced.withColumn("position", start + F.col(ROW) % (1 << _ROW_BITS)).drop(SLICE, ROW)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshelf.changes.pull_requests import PUSH_ORDER
-from shipshelf.functions.arrays import first_where, sorted_set
+from shipshelf.functions.arrays import first_where, only_fields, sorted_set
 from shipshelf.functions.conditions import first_match, is_true, translate
 from shipshelf.functions.text import markdown_row, markdown_table, non_empty, or_blank
 from shipshelf.functions.times import micros_between
@@ -80,7 +80,8 @@ def _with_verdict(plans: DataFrame, threshold: int) -> DataFrame:
 def validate(plans: DataFrame, threshold: int = CONFIDENCE_THRESHOLD) -> DataFrame:
     """Accept each answered plan unless it contradicts itself or lacks confidence; a rejection runs all suites."""
     selected = translate(F.col("verdict"), {"Accepted": _chosen(), "Rejected": ALL_SUITES, "Pending": ""})
-    return _with_verdict(plans, threshold).select(
+    bare = plans.withColumns({tests: only_fields(tests, "suite") for tests in ("must_run", "should_run", "can_skip")})
+    return _with_verdict(bare, threshold).select(
         "plan_name",
         "preview",
         "verdict",

@@ -62,7 +62,8 @@ def step_totals(results: DataFrame) -> DataFrame:
 def operation_failures(results: DataFrame) -> DataFrame:
     """For each operation in the finished runs, how often it failed and its most frequent complaint."""
     failed = ~F.col("success")
-    steps = single_steps(results).where(F.col("verdict").isin(*FINAL_VERDICTS))
+    # A filter on the verdict would be pushed down with a copy of the parsing for each condition that it rests on.
+    steps = results.select("run_name", F.inline(F.when(F.col("verdict").isin(*FINAL_VERDICTS), F.col("steps"))))
     # Passed steps need neither run nor message, so they collapse to one row per operation before the shuffle.
     tallies = steps.groupBy(
         "operation",

@@ -9,7 +9,7 @@ from shipshelf.plans.policy import plans_of
 from shipshelf.results import contract_tests, logs, runs
 from shipshelf.sources.folders import Folder, materialize, output_folder
 from shipshelf.sources.raw_files import read_pod_logs, read_resource_lists
-from shipshelf.sources.stored import StoredTable, append_new, upsert
+from shipshelf.sources.stored import StoredTable, upsert
 from shipshelf.sources.tables import read_table
 
 
@@ -17,11 +17,14 @@ def _runs(spark: SparkSession, source: str) -> DataFrame:
     return runs.runs_of(read_table(spark, source, "test_resources"))
 
 
-def _store_checks(lines: DataFrame, folder: Folder) -> DataFrame:
+def _store_checks(lines: DataFrame, folder: Folder, times_may_change: bool = False) -> DataFrame:
     checks = logs.checks(lines).withColumn("day", utc_day(F.col("logged_at")))
-    stored = append_new(checks, folder / "checks", logs.LINE_KEY, partition_by=["day", "suite"])
+    table = StoredTable(folder / "checks", checks.schema, logs.LINE_KEY, partition_by=["day", "suite"])
+    if times_may_change:
+        checks = checks.join(table.read(), table.keys, "left_anti")
+    table.append_new(checks)
     # A partition folder can't tell an empty text from null, and no suite is null.
-    return stored.drop("day").fillna("", ["suite"])
+    return table.read().drop("day").fillna("", ["suite"])
 
 
 def suite_log_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -30,8 +33,11 @@ def suite_log_ingest(spark: SparkSession, source: str, output: str | None = None
 
 
 def suite_log_file_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Parse plain text logs, one ``<preview>/<job>/<pod>.log`` per pod, into the same table ``checks``."""
-    return _store_checks(read_pod_logs(spark, folder), output_folder(spark, output))
+    """Parse plain text logs, one ``<preview>/<job>/<pod>.log`` per pod, into the same table ``checks``.
+
+    A line without a time of its own has that of its file, which moves on as the file grows.
+    """
+    return _store_checks(read_pod_logs(spark, folder), output_folder(spark, output), times_may_change=True)
 
 
 def suite_totals_crosscheck(spark: SparkSession, source: str) -> DataFrame:

@@ -36,7 +36,9 @@ _BLOCK_LINES = 64
 
 def check_status(line: Column) -> Column:
     """'PASS' or 'FAIL' if ``line`` reports a check; null for other lines and look-alikes such as 'PASSED'."""
-    return first_match({status: line.rlike(rf"\A\s*+{status}{_AFTER_STATUS}") for status in (PASS, FAIL)})
+    patterns = {status: rf"\A\s*+{status}{_AFTER_STATUS}" for status in (PASS, FAIL)}
+    # The plain search is much cheaper than the pattern, and rules most lines out.
+    return first_match({status: line.contains(status) & line.rlike(pattern) for status, pattern in patterns.items()})
 
 
 def lines_of_tests(lines: DataFrame) -> DataFrame:
@@ -74,10 +76,10 @@ def totals_crosscheck(lines: DataFrame) -> DataFrame:
 
     passed = F.coalesce(number(_PASSED_AND_FAILED, 1), number(_PASSED_OF_ALL, 1))
     failed = F.coalesce(number(_PASSED_AND_FAILED, 2), number(_PASSED_OF_ALL, 2) - passed)
-    reported = {"reported_passed": passed, "reported_failed": failed}
+    line, reported = F.col("line"), {"reported_passed": passed, "reported_failed": failed}
     read = (
         lines_of_tests(lines)
-        .withColumn("totals_line", F.when(F.col("line").rlike(_TOTALS_LINE), F.col("line")))
+        .withColumn("totals_line", F.when(line.contains("passed") & line.rlike(_TOTALS_LINE), line))
         .withColumns(reported | {"totals_at": F.when(F.col("totals_line").isNotNull(), F.col("line_no"))})
     )
     last_totals = {name: F.max_by(name, "totals_at") for name in reported} | {"totals_at": F.max("totals_at")}

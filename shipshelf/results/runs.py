@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipshelf.functions.arrays import count_where, last_element, length, numbered_elements
+from shipshelf.functions.arrays import count_where, last_element, length, numbered_elements, only_fields
 from shipshelf.functions.conditions import first_match
 from shipshelf.functions.text import or_blank
 from shipshelf.operators.ordered import last_before, scan
@@ -47,8 +47,9 @@ def suite_executions(runs: DataFrame, *keep: str) -> DataFrame:
     ``failed`` tells whether one of the suite's tests failed. ``seconds`` is the time of all its results, and
     ``executed_seconds`` that of the tests that ran to their end. A run is one row, so nothing is shuffled.
     """
+    unnamed = runs.select(*keep, only_fields("results", "suite", "status", "duration_seconds").alias("results"))
     executed = F.filter("results", lambda result: was_executed(result.status))
-    suites = runs.select(*keep, "results", F.explode(F.array_distinct(F.array_compact(executed.suite))).alias("suite"))
+    suites = unnamed.withColumn("suite", F.explode(F.array_distinct(F.array_compact(executed.suite))))
     own = suites.select(*keep, "suite", F.filter("results", lambda result: result.suite == F.col("suite")).alias("own"))
     return own.select(
         *keep,
@@ -132,7 +133,7 @@ def failure_tally(runs: DataFrame) -> DataFrame:
 
 def pass_rates(runs: DataFrame) -> DataFrame:
     """The percentage of results that succeeded: per run and suite, per suite, and overall."""
-    results = single_results(runs).withColumn("suite", or_blank(F.col("suite")))
+    results = runs.select("run_name", F.inline(only_fields("results", "suite", "status"))).fillna("", ["suite"])
     totals = results.rollup("suite", "run_name").agg(
         F.count("*").alias("total"), F.count_if(F.col("status") == SUCCEEDED).alias("passed")
     )

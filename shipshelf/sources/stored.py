@@ -49,7 +49,7 @@ class StoredTable:
     """A Parquet folder with a declared schema and non-null ``keys``.
 
     Rows with equal keys must agree in the first partition column, which is a day or has similarly few values.
-    Changes then read and write only the partitions that they touch. ``sort_by`` orders the rows in each file.
+    Changes then read and write only the partitions that they touch. ``sort_by`` orders the rows across all files.
 
     A change that depends on stored rows is first written in full to a staging folder beside the table, and only
     then copied over it. If the copy is interrupted, the next use of the table completes it.
@@ -177,5 +177,5 @@ class StoredTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+            rows = rows.orderBy(*self.partition_by, *self.sort_by)
         return rows.select(self.schema.names).write.partitionBy(*self.partition_by)

@@ -169,12 +169,11 @@ class RecentEvents(LiveView):
         return feed.withColumn("day", utc_day(F.col("occurred_at"))).select(self._events.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        events = materialize(batch.distinct())
-        now = events.unionByName(self._events.read()).agg(F.unix_micros(F.max("occurred_at"))).first()[0]
+        now = batch.unionByName(self._events.read()).agg(F.unix_micros(F.max("occurred_at"))).first()[0]
         if now is not None:
             expired = F.col("occurred_at") < F.timestamp_micros(F.lit(now - micros(self._retention)))
             self._events.delete(expired)
-            self._events.append_new(events.where(~expired))
+            self._events.append_new(batch.where(~expired).distinct())
 
     def read(self) -> DataFrame:
         return (

@@ -1,6 +1,6 @@
 """Jobs on traces. Each reads its tables from the folder ``source``; those that write do so below ``output``."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +26,10 @@ def trace_file_summaries(spark: SparkSession, folder: str, output: str | None =
     return upsert(summaries, output_folder(spark, output) / "trace_summaries", ["trace_id"], version=["span_count"])
 
 
-def trace_span_details(spark: SparkSession, source: str) -> DataFrame:
-    """Flatten traces into one row per span with service, duration, error flag, HTTP status and log messages."""
-    return browse.span_details(read_table(spark, source, "traces"))
+def trace_span_details(spark: SparkSession, source: str, trace_ids: Collection[str] | None = None) -> DataFrame:
+    """Flatten all traces, or some, into one row per span with service, duration, error flag, status and messages."""
+    traces = read_table(spark, source, "traces")
+    return browse.span_details(traces if trace_ids is None else traces.where(traces.trace_id.isin(list(trace_ids))))
 
 
 def trace_service_directory(spark: SparkSession, source: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipshelf.functions.arrays import numbered_elements, or_empty
+from shipshelf.functions.arrays import numbered_elements, only_fields, or_empty
 from shipshelf.functions.conditions import all_of
 from shipshelf.functions.text import mentions
 from shipshelf.functions.times import micros
@@ -30,10 +30,9 @@ _OPENS, _TIMEOUT, _CLOSES = range(3)
 
 def percentiles(traces: DataFrame) -> DataFrame:
     """For each operation, its number of spans, their estimated median and tail durations, and the longest."""
-    spans = traces.select(F.col("spans.operation"), F.col("spans.duration_us"))
     estimates = F.percentile_approx("duration_us", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        spans.select(F.inline(F.arrays_zip("operation", "duration_us")))
+        traces.select(F.inline(only_fields("spans", "operation", "duration_us")))
         .dropna(subset=["duration_us"])
         .groupBy(F.coalesce("operation", F.lit(UNKNOWN)).alias("operation"))
         .agg(
@@ -51,12 +50,10 @@ def critical_paths(traces: DataFrame) -> DataFrame:
     least span id, and of spans with the same id the first counts.
     """
     required = ["span_id", "start_us", "duration_us"]
-    fields = [*required, "parent_id", "operation"]
-    usable = or_empty(F.filter("spans", lambda span: all_of(span[field].isNotNull() for field in required)))
+    spans = only_fields("spans", *required, "parent_id", "operation")
+    usable = or_empty(F.filter(spans, lambda span: all_of(span[field].isNotNull() for field in required)))
     walked = (
-        traces.select("trace_id", *[F.col(f"spans.{field}") for field in fields])
-        .select("trace_id", F.arrays_zip(*fields).alias("spans"))
-        .withColumn("spans", usable)
+        traces.select("trace_id", usable.alias("spans"))
         .withColumn("indexes", _path_indexes(F.col("spans")))
         .select("trace_id", F.transform("indexes", lambda index: F.get("spans", index)).alias("path"))
     )
@@ -106,13 +103,13 @@ def slow_spans_with_timeouts(
     Spans are not joined to lines, of which a busy preview may have very many at once. The two ends of each span
     are put on one timeline with the lines, where the count between them is the difference of a running count.
     """
-    timed = traces.select(
+    timed = traces.where(F.array_max("spans.duration_us") >= micros(slow)).select(
         "trace_id",
         origin(F.col("processes"), "preview").alias("preview"),
-        *[F.col(f"spans.{field}") for field in ("operation", "start_us", "duration_us")],
-    ).where(F.array_max("duration_us") >= micros(slow))
+        only_fields("spans", "operation", "start_us", "duration_us").alias("spans"),
+    )
     spans = (
-        numbered_elements(timed, F.arrays_zip("operation", "start_us", "duration_us"), "span", "trace_id", "preview")
+        numbered_elements(timed, "spans", "span", "trace_id", "preview")
         .select("trace_id", "position", "preview", "span.*")
         .where(F.col("duration_us") >= micros(slow))
         .dropna(subset=["preview", "start_us"])

@@ -211,6 +211,11 @@ def test_sql_statements_see_earlier_writes_and_leave_the_source_alone(spark, sho
     assert [database.name for database in spark.catalog.listDatabases()] == ["default"]
 
 
+def test_sql_can_overwrite_a_table_from_its_earlier_state(spark, shop):
+    script = "INSERT OVERWRITE reviews SELECT * FROM reviews_before WHERE rating > 1; SELECT id FROM reviews"
+    assert records(jobs.catalog_sql(spark, shop, script)) == [(2,), (3,)]
+
+
 def test_sql_writes_reach_the_working_copy_with_new_ids(spark, shop, folder):
     jobs.catalog_sql(spark, shop, "INSERT INTO TABLE reviews (product_id, rating) VALUES (1, 4), (1, 5)", folder.path)
     added = jobs.catalog_sql(spark, shop, "SELECT id, author, rating FROM reviews WHERE id > 3", folder.path)

@@ -4,12 +4,11 @@ All logs, secrets and damaged documents here are made up for the tests.
 """
 
 import json
-from datetime import timedelta
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from shipshelf.audit import archive
 from shipshelf.audit import jobs as audit
 from shipshelf.changes import jobs as changes
 from shipshelf.changes.pull_requests import ANALYSIS_HEADING
@@ -142,7 +141,8 @@ def test_plain_text_logs_give_the_same_checks_once(spark, tmp_path, folder):
     log = tmp_path / "logs" / "pr 1" / "contract-tests" / "pod+1.log"
     log.parent.mkdir(parents=True)
     log.write_text("up\n\n2026-03-01T00:00:05Z FAIL contract: timeout\nFAIL: a — x: y\r\n  PASS  GET /a", "utf-8")
-    for _ in range(2):
+    for modified in (at(), at(), at(days=3)):
+        os.utime(log, (modified.timestamp(), modified.timestamp()))
         checks = results.suite_log_file_ingest(spark, str(tmp_path / "logs"), folder.path)
     assert records(checks.drop("logged_at")) == [
         ("pod+1", 3, "pr 1", "contract", "FAIL", None, "timeout"),
@@ -210,7 +210,7 @@ def test_a_stopped_purge_loses_nothing_and_a_second_one_removes_nothing(spark, r
     outcome = audit.retention_purge(spark, rough_source, folder.path)
     assert_same_rows(outcome, run_sql(library_sql("retention_purge"), rough_source))
     kept = records(outcome.where("kept > 0").withColumn("purged", F.lit(0)))
-    assert records(archive.purge(folder, {archive.EVENTS: timedelta(7), archive.REPORTS: timedelta(30)})) == kept
+    assert records(audit.archive_purge(spark, folder.path)) == kept
 
 
 def test_a_late_update_does_not_revive_a_deleted_environment(spark, folder):

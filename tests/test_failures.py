@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shipshelf.audit.events import failing_previews
-from shipshelf.failures import jobs
-from shipshelf.failures.language_model import CallPolicy, ChatEndpoint, prompts
+from shipshelf.failures import jobs, rules
+from shipshelf.failures.language_model import CallPolicy, ChatEndpoint, diagnose, prompts
 from shipshelf.sources.tables import read_table
-from tests.support.tables import at, records, write_source
+from tests.support.tables import assert_same_rows, at, records, write_source
 
 NO_PAUSES = CallPolicy(tasks=2, attempts=2, pause_seconds=0)
 
@@ -40,14 +40,15 @@ def test_evidence_ids_follow_the_redacted_content_alone(spark, tmp_path, rough_s
     assert len(items) == len({item[0] for item in items}) == len({item[1:] for item in items})
 
 
-def test_no_secret_is_written_and_evidence_is_sorted(spark, rough_source, folder):
+def test_no_secret_is_written_and_evidence_is_sorted(spark, rough_source, folder, spread_out):
     jobs.failure_report_capture(spark, rough_source, folder.path)
     jobs.log_redaction(spark, rough_source, folder.path)
     for file in Path(folder.path).rglob("*.parquet"):
         assert "fake" not in str(pq.read_table(file).to_pylist())
-    for file in Path(folder.path, "captured_evidence").glob("*.parquet"):
-        keys = [(item["report_name"], item["evidence_id"]) for item in pq.read_table(file).to_pylist()]
-        assert keys == sorted(keys)
+    files = sorted(Path(folder.path, "captured_evidence").glob("*.parquet"))
+    keys = [(item["report_name"], item["evidence_id"]) for file in files for item in pq.read_table(file).to_pylist()]
+    assert len(files) > 1
+    assert keys == sorted(keys)
     all_lines = read_table(spark, rough_source, "log_lines").distinct().count()
     assert spark.read.parquet((folder / "redacted_lines").path).count() == all_lines
 
@@ -64,6 +65,33 @@ def test_rules_see_only_the_evidence_of_their_level(spark, reported):
         jobs.rule_diagnosis(spark, reported, level="C9")
 
 
+def test_rules_judge_single_items_as_they_judge_whole_reports(spark, source):
+    reports = read_table(spark, source, "failure_reports").withColumn("report_name", F.col("name"))
+    items = reports.select("report_name", F.inline("evidence")).withColumnRenamed("id", "evidence_id")
+    columns = ["report_name", "category", *rules.FINDINGS, *rules.ADVICE, "supporting_items"]
+    expected = rules.with_diagnosis(reports).withColumn("supporting_items", F.coalesce(F.size("support"), F.lit(0)))
+    assert_same_rows(rules.diagnose_captured(reports, items).select(columns), expected.select(columns))
+
+
+def test_a_last_failure_is_diagnosed_from_its_own_cycle(spark, tmp_path):
+    error = {"type": "Error", "correlation_id": "now", "occurred_at": at()}
+    line = {"preview": "pr-1", "job": "backend", "line_no": 1, "logged_at": at()}
+    source = write_source(
+        tmp_path,
+        reconcile_events=[error | {"event_id": n, "preview": f"pr-{n}"} for n in (1, 2)],
+        log_lines=[
+            line | {"correlation_id": "before", "pod": "a", "line": "evicted"},
+            line | {"correlation_id": "now", "pod": "b", "line": "deadlock, password=fake1"},
+            line | {"correlation_id": "now", "pod": "c", "line": "up"},
+        ],
+    )
+    found = jobs.last_failure_diagnosis(spark, source)
+    assert records(found, "report_name", "category", "items", "supporting_items", "message") == [
+        ("pr-1-failure", "database", 2, 1, "deadlock, password=[REDACTED]"),
+        ("pr-2-failure", "unknown", 0, 0, None),
+    ]
+
+
 def test_stored_rule_diagnoses_say_what_to_do(spark, reported, folder):
     jobs.rule_diagnosis(spark, reported, folder.path)
     stored = spark.read.json((folder / "rule_diagnoses" / "C5").path).where("report_name = 'a'").first()
@@ -130,7 +158,8 @@ def test_invented_citations_are_stripped_or_reported_by_mode(spark, reported, fo
     def model(prompt: str) -> str:
         return 'Here you are:\n```json\n{"category": "Infrastructure", "evidence_refs": ["event", "invented"]}\n```'
 
-    found = jobs.model_diagnosis(spark, reported, model, "fixed", folder.path).where("report_name = 'a'")
+    reports = read_table(spark, reported, "failure_reports")
+    found = diagnose(reports, model, "fixed", folder, NO_PAUSES).where("report_name = 'a'")
     assert records(found, "level", "mode", "category", "kept_refs", "unknown_refs") == [
         ("C1", "freeform", "infrastructure", ["event", "invented"], ["event", "invented"]),
         ("C1", "grounded", "infrastructure", [], ["event", "invented"]),
@@ -151,7 +180,7 @@ def test_each_prompt_is_paid_for_once_and_failed_calls_are_made_up_later(spark,
                 raise TimeoutError("no answer")
             return "I can't tell." if level == "C1" else "{}"
 
-        found = jobs.model_diagnosis(spark, reported, model, "moody", folder.path, NO_PAUSES)
+        found = diagnose(read_table(spark, reported, "failure_reports"), model, "moody", folder, NO_PAUSES)
         return records(found.select("level", "status").distinct())
 
     assert run(reachable_at_c2=False) == [("C1", "unreadable"), ("C2", "unanswered")]

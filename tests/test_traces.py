@@ -36,6 +36,12 @@ def test_trace_files_may_be_spelled_as_a_tracing_server_does(spark, tmp_path):
     assert records(traces.select("spans.parent_id")) == [(["a"],)]
 
 
+def test_single_traces_get_their_part_of_the_span_details(spark, rough_source):
+    whole = jobs.trace_span_details(spark, rough_source)
+    wanted = whole.first().trace_id
+    assert_same_rows(jobs.trace_span_details(spark, rough_source, [wanted, "?"]), whole.where(whole.trace_id == wanted))
+
+
 def test_search_takes_service_limit_lookback_and_tags(spark, tmp_path):
     traces = [
         {
