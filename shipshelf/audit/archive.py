@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshelf.functions.times import micros, utc_day
@@ -15,6 +15,7 @@ from shipshelf.sources.folders import Folder, materialize
 from shipshelf.sources.schemas import TABLE_SCHEMAS
 from shipshelf.sources.stored import StoredTable
 
+# How long audit events and failure reports are kept.
 EVENT_DAYS = 7
 REPORT_DAYS = 30
 
@@ -39,6 +40,12 @@ EVENTS = Archive("reconcile_events", key="event_id", time="occurred_at")
 REPORTS = Archive("failure_reports", key="name", time="detected_at")
 
 
+def has_expired(time: str, now_us: int, retention: timedelta) -> Column:
+    """Whether a row of a table by ``day`` is older than ``retention``. Younger days aren't read to find out."""
+    limit = F.timestamp_micros(F.lit(now_us - micros(retention)))
+    return (F.col("day") <= utc_day(limit)) & (F.col(time) < limit)
+
+
 def purge(folder: Folder, retention: Mapping[Archive, timedelta]) -> DataFrame:
     """Take the rows that have outlived their ``retention`` out of the archives, and count the outcome by day.
 
@@ -58,7 +65,7 @@ def purge(folder: Folder, retention: Mapping[Archive, timedelta]) -> DataFrame:
     now = before.agg(F.max("newest")).first()[0]
     if now is not None:
         deletions = [
-            partial(archive.table(folder).delete, F.col(archive.time) < F.timestamp_micros(F.lit(now - micros(limit))))
+            partial(archive.table(folder).delete, has_expired(archive.time, now, limit))
             for archive, limit in retention.items()
         ]
         run_together(folder.spark, deletions)

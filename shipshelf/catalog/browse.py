@@ -14,6 +14,7 @@ from shipshelf.operators.joins import lookup
 from shipshelf.operators.ordered import Scanner, count_before, in_order, with_position
 from shipshelf.operators.ranking import top, top_per_group
 
+# The lengths of the shop's lists.
 PAGE_SIZE = 50
 TOP_RATED_SIZE = 10
 RELATED_SIZE = 5

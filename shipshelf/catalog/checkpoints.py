@@ -3,13 +3,21 @@
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shipshelf.catalog.working_copy import WorkingCopy
+from shipshelf.operators.joins import stack
 from shipshelf.sources.revisions import Revisions
 from shipshelf.sources.schemas import CATALOG_TABLES
 
+# The rule for checkpoint names.
 NAME_PATTERN = re.compile("[a-z0-9]([-a-z0-9]*[a-z0-9])?")
 NAME_LENGTH = 48
+# The label of the working copy among checkpoints, which none of them can have.
+WORKING = "working copy"
+
+# What is summed to tell two states of a table apart.
+_TOTALLED = {"categories": "0", "products": "stock", "reviews": "rating", "shop_orders": "quantity"}
 
 
 class Checkpoints:
@@ -48,6 +56,20 @@ class Checkpoints:
             self.restore(restore)
         return self.names()
 
+    def totals(self, label: str = WORKING) -> DataFrame:
+        """The ``row_count`` and a ``total`` of each table in each checkpoint and, as ``label``, in the working copy."""
+        states = {name: self.tables(name) for name in self.names()} | {label: self._catalog.tables()}
+        return stack(
+            rows.agg(
+                F.lit(state).alias("state"),
+                F.lit(table).alias("table_name"),
+                F.count("*").alias("row_count"),
+                F.coalesce(F.sum(F.expr(_TOTALLED[table])), F.lit(0)).alias("total"),
+            )
+            for state, tables in states.items()
+            for table, rows in tables.items()
+        )
+
     def _open(self, name: str) -> Revisions:
         if not _is_valid(name):
             rule = f"match {NAME_PATTERN.pattern} and have at most {NAME_LENGTH} characters"

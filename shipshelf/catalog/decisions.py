@@ -23,6 +23,7 @@ from shipshelf.operators.joins import lookup, stack
 from shipshelf.operators.reservation import reserve
 from shipshelf.sources.folders import materialize
 
+# The HTTP statuses with which the API answers.
 CREATED = 201
 DELETED = 204
 INVALID = 400
@@ -30,9 +31,11 @@ NOT_FOUND = 404
 OUT_OF_STOCK = 409
 UNSTORABLE = 500
 
+# The lengths, in code points, to which submitted texts are cut.
 NAME_LENGTH = 100
 AUTHOR_LENGTH = 50
 COMMENT_LENGTH = 500
+
 DEFAULT_AUTHOR = "anonymous"
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shipshelf.functions.conditions import first_match
 from shipshelf.functions.text import non_empty
 
+# Stock counts as low below this many units, and a discount as high from this percentage.
 LOW_STOCK = 5
 HIGH_DISCOUNT = 30
+
 MAX_STARS = 5
 NO_CATEGORY = "Uncategorised"
 

@@ -176,6 +176,11 @@ def catalog_checkpoint(
     return spark.createDataFrame([(name,) for name in names], "name string")
 
 
+def catalog_checkpoint_totals(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Count and total every table in each snapshot and in the working copy, to show how they differ."""
+    return Checkpoints(WorkingCopy(source, output_folder(spark, output))).totals()
+
+
 def catalog_sql(spark: SparkSession, source: str, script: str, output: str | None = None) -> DataFrame:
     """Run SQL statements that read or write the working copy, and return the rows of the last one."""
     return run_script(WorkingCopy(source, output_folder(spark, output)), script)

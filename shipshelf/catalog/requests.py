@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shipshelf.functions.conditions import first_match, translate
 from shipshelf.functions.documents import as_text, is_number, is_string, parse_document
 
+# The routes that change the catalogue.
 CREATE_CATEGORY = "POST /api/categories"
 CREATE_PRODUCT = "POST /api/products"
 CREATE_REVIEW = "POST /api/products/{id}/reviews"

@@ -9,9 +9,11 @@ from shipshelf.functions.arrays import or_empty, sorted_set
 from shipshelf.functions.conditions import first_match, is_true
 from shipshelf.functions.text import ascii_lower, cut_bytes, mentions
 
+# The size to which a patch is cut, and the mark that it then ends with.
 PATCH_BYTES = 65_536
 TRUNCATION_MARK = "\n... (diff truncated)\n"
 
+# The file types that can break a preview, by the name of their flag.
 IMPACT_FLAGS = {
     "has_database_migration": MIGRATION,
     "has_api_contract": API_CONTRACT,

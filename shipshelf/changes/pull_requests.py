@@ -10,6 +10,7 @@ from shipshelf.functions.documents import iso_timestamp, parse_document
 from shipshelf.functions.text import cut, markdown_row, markdown_table, or_blank
 from shipshelf.operators.ranking import first_per_group, last_per_group
 
+# The lengths, in code points, of the excerpts of a description and of a file's patch.
 BODY_LENGTH = 500
 PATCH_LENGTH = 300
 # The heading by which an earlier analysis comment is recognised.

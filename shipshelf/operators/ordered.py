@@ -89,6 +89,19 @@ def in_order(
     return by_group_size(rows, keys, lambda part: work(part, small), lambda part: work(part, large))
 
 
+def changes_of(value: Column, rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The distinct rows that open their group or change the non-null ``value``.
+
+    Each gets its ``position`` among these from 1, and the value as it was ``before``.
+    """
+
+    def number_changes(part: DataFrame, scanner: Scanner) -> DataFrame:
+        changes = scanner(part.distinct(), before=last_before(value)).where(~value.eqNullSafe(F.col("before")))
+        return scanner(changes, position=count_before())
+
+    return in_order(rows, keys, order, number_changes).withColumn("position", F.col("position") + 1)
+
+
 def scan_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, **columns: Running) -> DataFrame:
     """``scan`` for groups of any size. Without ``keys``, the whole table is one group."""
     sliced = sorted_slices(rows, [*keys, *order])

@@ -23,6 +23,12 @@ def plan_validation(spark: SparkSession, source: str, threshold: int = CONFIDENC
     return policy.validate(plans_of(read_table(spark, source, "test_resources")), threshold)
 
 
+def plan_compliance(spark: SparkSession, source: str, threshold: int = CONFIDENCE_THRESHOLD) -> DataFrame:
+    """Check that every finished run executed the suites that its plan selected, to reveal untested changes."""
+    resources = read_table(spark, source, "test_resources")
+    return policy.compliance(plans_of(resources), runs_of(resources), threshold)
+
+
 def current_plans(spark: SparkSession, source: str) -> DataFrame:
     """Find each preview's latest plan, and whether a newer commit or its expiry has made it invalid."""
     resources, pushes = read_tables(spark, source, "test_resources", "pr_pushes")

@@ -11,8 +11,9 @@ from shipshelf.functions.times import micros_between
 from shipshelf.operators.joins import lookup, stack
 from shipshelf.operators.ranking import last_per_group
 from shipshelf.previews.updates import first_updates
-from shipshelf.results.runs import SUITES, suite_executions
+from shipshelf.results.runs import SUITES, executed_suites, suite_executions
 
+# The least confidence, in per cent, with which a plan is accepted.
 CONFIDENCE_THRESHOLD = 70
 # What a deployment's test strategy is where its spec says nothing.
 STRATEGY_DEFAULTS = {"mode": "FullSuite", "threshold": CONFIDENCE_THRESHOLD, "timeout_seconds": 60, "fallback": "Full"}
@@ -46,12 +47,21 @@ def _suites(tests: str) -> Column:
     return sorted_set(F.col(tests).suite)
 
 
+def _suites_only(plans: DataFrame) -> DataFrame:
+    return plans.withColumns({tests: only_fields(tests, "suite") for tests in ("must_run", "should_run", "can_skip")})
+
+
 def _conflicts() -> Column:
     return F.array_intersect(_suites("must_run"), _suites("can_skip"))
 
 
 def _chosen() -> Column:
-    return F.array_join(F.sort_array(F.array_union(_suites("must_run"), _suites("should_run"))), ",")
+    return F.sort_array(F.array_union(_suites("must_run"), _suites("should_run")))
+
+
+def _selected() -> Column:
+    """The suites that run under a plan with a ``verdict``; null while that is pending."""
+    return translate(F.col("verdict"), {"Accepted": _chosen(), "Rejected": F.lit(sorted(SUITES))})
 
 
 def skipped_suites() -> Column:
@@ -79,15 +89,29 @@ def _with_verdict(plans: DataFrame, threshold: int) -> DataFrame:
 
 def validate(plans: DataFrame, threshold: int = CONFIDENCE_THRESHOLD) -> DataFrame:
     """Accept each answered plan unless it contradicts itself or lacks confidence; a rejection runs all suites."""
-    selected = translate(F.col("verdict"), {"Accepted": _chosen(), "Rejected": ALL_SUITES, "Pending": ""})
-    bare = plans.withColumns({tests: only_fields(tests, "suite") for tests in ("must_run", "should_run", "can_skip")})
-    return _with_verdict(bare, threshold).select(
+    return _with_verdict(_suites_only(plans), threshold).select(
         "plan_name",
         "preview",
         "verdict",
         "reason",
         F.array_join(_conflicts(), ",").alias("conflicts"),
-        selected.alias("selected"),
+        or_blank(F.array_join(_selected(), ",")).alias("selected"),
+    )
+
+
+def compliance(plans: DataFrame, runs: DataFrame, threshold: int = CONFIDENCE_THRESHOLD) -> DataFrame:
+    """For each finished run, the suites that its plan selected but are ``missing``, and the ``surplus`` ones."""
+    selections = _with_verdict(_suites_only(plans), threshold).select("plan_name", _selected().alias("selected"))
+    finished = runs.dropna(subset=["finished_at"]).withColumn("executed", executed_suites(F.col("results")))
+    missing, surplus = F.array_except("selected", "executed"), F.array_except("executed", "selected")
+    verdicts = {"no_plan": missing.isNull(), "incomplete": F.size(missing) > 0, "exceeded": F.size(surplus) > 0}
+    return lookup(finished, selections, ["plan_name"]).select(
+        "run_name",
+        "preview",
+        "plan_name",
+        missing.alias("missing"),
+        surplus.alias("surplus"),
+        first_match(verdicts, otherwise="followed").alias("verdict"),
     )
 
 
@@ -165,7 +189,7 @@ def resolve_strategies(updates: DataFrame, plans: DataFrame) -> DataFrame:
         "produced_at",
         "confidence",
         (F.size(_conflicts()) > 0).alias("has_conflict"),
-        _chosen().alias("chosen"),
+        F.array_join(_chosen(), ",").alias("chosen"),
     )
     by_name = digests.withColumns({"mode": F.lit("Manual"), "wanted": F.col("plan_name")})
     by_cycle = last_per_group(digests, ["correlation_id"], PLAN_ORDER).withColumns(

@@ -8,6 +8,7 @@ from shipshelf.functions.conditions import all_matches, any_of, is_true
 from shipshelf.functions.text import or_blank
 from shipshelf.previews.updates import first_updates
 
+# What an environment gets where its spec says nothing.
 SPEC_DEFAULTS = {"resource_tier": "medium", "replicas": 1, "ttl": "48h"}
 TIER_NEEDING_APPROVAL = "large"
 MAX_REPLICAS = 5
@@ -59,7 +60,7 @@ def spec_errors(spec: Column) -> Column:
     )
 
 
-def judge(updates: DataFrame) -> DataFrame:
+def assess(updates: DataFrame) -> DataFrame:
     """Each deployment's ``spec`` as first submitted, with defaults, and its ``errors``, admission and warning."""
     spec = F.col("spec")
     return (

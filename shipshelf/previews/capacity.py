@@ -21,6 +21,7 @@ class Tier(NamedTuple):
     limit_mib: int
 
 
+# The resource tiers that a spec can choose from.
 TIERS = {
     "small": Tier(100, 250, 128, 256),
     "medium": Tier(200, 500, 256, 512),

@@ -22,8 +22,8 @@ def preview_admission(spark: SparkSession, source: str, output: str | None = Non
 
     The full specs are written to ``preview_specs``; the partition ``admitted=false`` is the quarantine.
     """
-    judged = admission.judge(_updates(spark, source))
-    return write_table(judged, output_folder(spark, output) / "preview_specs", partition_by=["admitted"]).select(
+    assessed = admission.assess(_updates(spark, source))
+    return write_table(assessed, output_folder(spark, output) / "preview_specs", partition_by=["admitted"]).select(
         "deployment_id",
         "spec.resource_tier",
         "spec.replicas",
@@ -66,6 +66,11 @@ def deployment_notifications(spark: SparkSession, source: str, output: str | Non
     return due
 
 
+def spec_generations(spark: SparkSession, source: str) -> DataFrame:
+    """List every version of each deployment's spec and what it changed, such as an extended time to live."""
+    return lifecycle.generations(_updates(spark, source))
+
+
 def preview_expiry(spark: SparkSession, source: str) -> DataFrame:
     """Sweep the live environments for those past their time to live or stuck in provisioning."""
     return lifecycle.expiry(_updates(spark, source))

@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipshelf.functions.conditions import is_true, translate
+from shipshelf.functions.conditions import all_matches, is_true, translate
 from shipshelf.functions.times import micros, micros_between, seconds_between, shifted, whole_units
-from shipshelf.operators.ordered import Scanner, count_before, in_order, last_before, scan
+from shipshelf.operators.ordered import changes_of, last_before, scan
 from shipshelf.previews.admission import setting
 from shipshelf.previews.updates import UPDATE_ORDER, feed_time, is_deletion, is_provisioning
 
+# How long after its creation an environment may still be provisioning.
 PROVISIONING_LIMIT = timedelta(minutes=15)
 
 # The state that the code host shows for each phase. Other phases are not announced.
@@ -56,20 +57,13 @@ def time_in_phases(updates: DataFrame) -> DataFrame:
 
 def notifications(updates: DataFrame) -> DataFrame:
     """The updates that change what the code host shows for a deployment, which is its phase and its address."""
-    shown = F.struct("phase", "url")
-
-    def number_changes(rows: DataFrame, scanner: Scanner) -> DataFrame:
-        compared = scanner(rows.distinct(), shown_before=last_before(shown))
-        changes = compared.where(~shown.eqNullSafe(F.col("shown_before"))).drop("shown_before")
-        return scanner(changes, earlier=count_before())
-
     announced = updates.where(F.col("phase").isin(*DEPLOYMENT_STATES))
     announced = announced.select("deployment_id", *UPDATE_ORDER, "preview", "phase", "url")
-    return in_order(announced, ["deployment_id"], UPDATE_ORDER, number_changes).select(
+    return changes_of(F.struct("phase", "url"), announced, ["deployment_id"], UPDATE_ORDER).select(
         "resource_version",
         "deployment_id",
         "preview",
-        (F.col("earlier") + 1).cast("int").alias("position"),
+        F.col("position").cast("int"),
         "observed_at",
         "phase",
         translate(F.col("phase"), DEPLOYMENT_STATES).alias("state"),
@@ -77,6 +71,24 @@ def notifications(updates: DataFrame) -> DataFrame:
     )
 
 
+def generations(updates: DataFrame) -> DataFrame:
+    """The updates that bring a deployment a new spec, which voids its test results, and the settings ``changed``."""
+    spec, before = F.col("spec"), F.col("before")
+    differences = {
+        name: before.isNotNull() & ~spec[name].eqNullSafe(before[name]) for name in updates.select("spec.*").columns
+    }
+    specs = updates.select("deployment_id", *UPDATE_ORDER, "preview", "spec")
+    return changes_of(spec, specs, ["deployment_id"], UPDATE_ORDER).select(
+        "deployment_id",
+        F.col("position").alias("generation"),
+        "preview",
+        "resource_version",
+        "observed_at",
+        setting(spec, "ttl").alias("ttl"),
+        all_matches(differences).alias("changed"),
+    )
+
+
 def live_environments(updates: DataFrame) -> DataFrame:
     """The last state of each undeleted environment. It ``expires_at`` its time to live after its first provisioning."""
     settings = [setting(F.col("spec"), name).alias(name) for name in ("ttl", "resource_tier")]

@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipshelf.functions.arrays import count_where, last_element, length, numbered_elements, only_fields
+from shipshelf.functions.arrays import count_where, last_element, length, numbered_elements, only_fields, sorted_set
 from shipshelf.functions.conditions import first_match
 from shipshelf.functions.text import or_blank
 from shipshelf.operators.ordered import last_before, scan
 
+# The test suites, in the order in which they run.
 SUITES = ("smoke", "migration", "contract", "regression", "e2e")
 
+# The statuses of a result.
 SUCCEEDED = "Succeeded"
 FAILED = "Failed"
 SKIPPED = "Skipped"
@@ -41,6 +43,11 @@ def was_executed(status: Column) -> Column:
     return status.isin(SUCCEEDED, FAILED)
 
 
+def executed_suites(results: Column) -> Column:
+    """The sorted suites in which a test ran to its end."""
+    return sorted_set(F.filter(results, lambda result: was_executed(result.status)).suite)
+
+
 def suite_executions(runs: DataFrame, *keep: str) -> DataFrame:
     """One row per run and ``suite`` that it executed, with the run's columns ``keep``.
 
@@ -48,8 +55,7 @@ def suite_executions(runs: DataFrame, *keep: str) -> DataFrame:
     ``executed_seconds`` that of the tests that ran to their end. A run is one row, so nothing is shuffled.
     """
     unnamed = runs.select(*keep, only_fields("results", "suite", "status", "duration_seconds").alias("results"))
-    executed = F.filter("results", lambda result: was_executed(result.status))
-    suites = unnamed.withColumn("suite", F.explode(F.array_distinct(F.array_compact(executed.suite))))
+    suites = unnamed.withColumn("suite", F.explode(executed_suites(F.col("results"))))
     own = suites.select(*keep, "suite", F.filter("results", lambda result: result.suite == F.col("suite")).alias("own"))
     return own.select(
         *keep,

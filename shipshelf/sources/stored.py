@@ -25,7 +25,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def write_table(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``rows`` the whole content of a table, and return them as read back from it."""
+    """Make ``rows`` the whole content of a table, and return them as read back from it.
+
+    Nothing is shuffled, so the columns ``partition_by`` should have only a few values.
+    """
     table = StoredTable(folder, rows.schema, partition_by=partition_by)
     table.overwrite(rows)
     return table.read()
@@ -84,7 +87,7 @@ class StoredTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows by ``rows``, which must not be derived from this table."""
         self._open()
-        self._overwrite(self._gathered(rows), "static")
+        self._overwrite(rows, "static")
 
     def append_new(self, rows: DataFrame) -> None:
         """Append those ``rows`` whose keys are not stored yet."""
@@ -163,14 +166,13 @@ class StoredTable:
     def _load(self, folder: Folder) -> DataFrame:
         return folder.spark.read.schema(self.schema).parquet(folder.path).select(self.schema.names)
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together to avoid small files; Spark splits the large partitions again."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
     def _append(self, rows: DataFrame, folder: Folder) -> None:
+        if self.partition_by:
+            # Each partition's rows come together to avoid small files; Spark splits the large partitions again.
+            rows = rows.hint("rebalance", *self.partition_by)
         # Appends with the same attempt number share a folder, and one would publish what a killed one has left there.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        self._writer(self._gathered(rows)).mode("append").options(**attempt).parquet(folder.path)
+        self._writer(rows).mode("append").options(**attempt).parquet(folder.path)
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.folder.path)

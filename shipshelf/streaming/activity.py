@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipshelf.audit.archive import EVENT_DAYS
+from shipshelf.audit.archive import EVENT_DAYS, has_expired
 from shipshelf.audit.events import ERROR, EVENT_ORDER, FINISHED, STARTED
 from shipshelf.functions.times import DAY, micros, micros_between, seconds_between, shifted, slot_start, utc_day
 from shipshelf.operators.joins import lookup, stack
@@ -171,7 +171,7 @@ class RecentEvents(LiveView):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         now = batch.unionByName(self._events.read()).agg(F.unix_micros(F.max("occurred_at"))).first()[0]
         if now is not None:
-            expired = F.col("occurred_at") < F.timestamp_micros(F.lit(now - micros(self._retention)))
+            expired = has_expired("occurred_at", now, self._retention)
             self._events.delete(expired)
             self._events.append_new(batch.where(~expired).distinct())
 

@@ -54,7 +54,8 @@ class OrderStock(LiveView):
             .where(~F.col("batch_id").eqNullSafe(this_batch))
             .select("product_id", F.coalesce("remaining_stock", "stock").alias("stock"))
         )
-        waiting = lookup(orders.join(served, "request_id", "left_anti"), available, ["product_id"], "inner")
+        unserved = orders.join(served, "request_id", "left_anti")
+        waiting = materialize(lookup(unserved, available, ["product_id"], "inner"))
         decided = materialize(reserve(waiting, "product_id", RECEIPT_ORDER).withColumn("batch_id", this_batch))
         self._decisions.append_new(decided)
         self._stock.upsert(self._new_totals(decided).withColumn("batch_id", this_batch))

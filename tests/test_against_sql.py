@@ -18,6 +18,7 @@ PARTIAL_STATEMENTS = {
     "analysis_file_counts": ("pr_diff_analysis", ["comment_body"]),
     "captured_evidence": ("failure_report_capture", ["evidence_id"]),
     "exact_daily_failing_previews": ("daily_failing_previews", []),
+    "export_positions": ("catalog_json_export", ["doc"]),
     "rule_categories": ("rule_diagnosis", ["component", "severity", "probable_cause"]),
 }
 JOBS_AT_ONCE = 6

@@ -5,12 +5,13 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shipshelf.catalog import intake, jobs, migrations
-from shipshelf.catalog.checkpoints import Checkpoints
+from shipshelf.catalog.checkpoints import WORKING, Checkpoints
 from shipshelf.catalog.requests import CREATE_ORDER, CREATE_PRODUCT, CREATE_REVIEW, DELETE_PRODUCT
 from shipshelf.catalog.sql_session import split_statements
 from shipshelf.catalog.working_copy import WorkingCopy
@@ -18,7 +19,7 @@ from shipshelf.sources.database import Connection, read_database_table
 from shipshelf.sources.schemas import CATALOG_TABLES
 from shipshelf.sources.tables import read_table
 from tests.support.faults import Stopped, stop_after_write
-from tests.support.tables import assert_same_rows, at, frame, records, run_sql, write_source
+from tests.support.tables import assert_same_rows, at, frame, records, write_source
 
 INTAKES = [
     intake.add_categories,
@@ -185,6 +186,14 @@ def test_restoring_a_checkpoint_brings_back_every_row(spark, rough_source, folde
         assert_same_rows(rows, catalog.original(table))
 
 
+def test_totals_show_how_the_working_copy_differs_from_a_checkpoint(spark, shop, folder):
+    jobs.catalog_checkpoint(spark, shop, folder.path, save="seed")
+    jobs.catalog_sql(spark, shop, "TRUNCATE TABLE reviews", folder.path)
+    totals = jobs.catalog_checkpoint_totals(spark, shop, folder.path)
+    assert totals.count() == 8
+    assert records(totals.where("table_name = 'reviews'")) == [("seed", "reviews", 3, 6), (WORKING, "reviews", 0, 0)]
+
+
 @pytest.mark.parametrize("name", ["", "Upper", "-a", "a-", "a/../b", "a\n", "a" * 49])
 def test_invalid_checkpoint_names_are_refused(shop, folder, name):
     with pytest.raises(ValueError, match="name"):
@@ -239,17 +248,24 @@ def test_statements_are_split_outside_quotes_and_comments():
 
 
 def test_json_export_keeps_values_and_order(spark, source, folder):
+    tables = {table: pq.read_table(f"{source}/{table}.parquet").to_pylist() for table in CATALOG_TABLES}
+    names = {table: {row["id"]: row["name"] for row in tables[table]} for table in ("categories", "products")}
+    for product in tables["products"]:
+        product["discount_pct"] = product["discount_pct"] or 0
+        product["category_name"] = names["categories"].get(product.pop("category_id"))
     expected = {
-        "products": """
-            SELECT p.id, p.name, description, price, stock, coalesce(discount_pct, 0) AS discount_pct, created_at,
-                c.name AS category_name
-            FROM products p LEFT JOIN categories c ON c.id = category_id ORDER BY created_at NULLS LAST, p.id""",
-        "categories": "SELECT * FROM categories ORDER BY name, id",
-        "reviews": """
-            SELECT r.*, name AS product_name FROM reviews r JOIN products p ON p.id = product_id
-            ORDER BY r.created_at NULLS LAST, r.id""",
-        "total_orders": "SELECT count(*) AS total_orders FROM shop_orders",
+        "products": tables["products"],
+        "categories": tables["categories"],
+        "reviews": [
+            row | {"product_name": names["products"][row["product_id"]]}
+            for row in tables["reviews"]
+            if row["product_id"] in names["products"]
+        ],
+        "total_orders": [{"total_orders": len(tables["shop_orders"])}],
     }
+    expected["categories"].sort(key=lambda row: (row["name"], row["id"]))
+    for section in ("products", "reviews"):
+        expected[section].sort(key=lambda row: (row["created_at"] is None, row["created_at"] or at(), row["id"]))
 
     def parse(text: str) -> dict:
         fields = json.loads(text, parse_float=Decimal)
@@ -259,8 +275,7 @@ def test_json_export_keeps_values_and_order(spark, source, folder):
 
     jobs.catalog_json_export(spark, source, folder.path)
     exported = records(jobs.catalog_json_export(spark, source, folder.path), "section", "position", "id", "doc")
-    for section, sql in expected.items():
-        objects = run_sql(sql, source).to_pylist()
+    for section, objects in expected.items():
         returned = [(position, id_, parse(doc)) for name, position, id_, doc in exported if name == section]
         assert returned == [(position, fields.get("id", 0), fields) for position, fields in enumerate(objects, start=1)]
         files = sorted(Path(folder.path, "export", section).glob("part-*.json"))
