@@ -205,11 +205,14 @@ def catalog_extract(
     url: str,
     output: str | None = None,
     properties: Mapping[str, str] | None = None,
+    table_names: Mapping[str, str] | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Copy the catalogue from a JDBC database into the folder ``extract``, and profile what has arrived.
 
-    That folder can serve as the ``source`` of the other catalogue jobs.
+    That folder can serve as the ``source`` of the other catalogue jobs. If the database calls a table otherwise,
+    say so in ``table_names``, as in {"shop_orders": "orders"}.
     """
-    read = partial(read_database_table, spark, Connection(url, properties or {}), rows_per_task=rows_per_task)
+    connection = Connection(url, properties or {}, table_names or {})
+    read = partial(read_database_table, spark, connection, rows_per_task=rows_per_task)
     return _write_source(read, output_folder(spark, output) / "extract")

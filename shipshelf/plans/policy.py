@@ -177,27 +177,7 @@ def resolve_strategies(updates: DataFrame, plans: DataFrame) -> DataFrame:
     In mode Manual the named plan is followed as it is. In mode Auto the cycle's latest plan is followed if it came
     in time and is accepted. Any other mode runs everything.
     """
-    strategy = F.col("strategy")
-    settings = {name: F.coalesce(strategy[name], F.lit(default)) for name, default in STRATEGY_DEFAULTS.items()}
-    deployments = first_updates(updates, "preview", "correlation_id", "spec.strategy").withColumns(settings)
     mode, fallback = F.col("mode"), F.col("fallback")
-    wanted = translate(mode, {"Manual": strategy.manual_plan, "Auto": F.col("correlation_id")})
-
-    digests = plans.select(
-        *PLAN_ORDER,
-        "correlation_id",
-        "produced_at",
-        "confidence",
-        (F.size(_conflicts()) > 0).alias("has_conflict"),
-        F.array_join(_chosen(), ",").alias("chosen"),
-    )
-    by_name = digests.withColumns({"mode": F.lit("Manual"), "wanted": F.col("plan_name")})
-    by_cycle = last_per_group(digests, ["correlation_id"], PLAN_ORDER).withColumns(
-        {"mode": F.lit("Auto"), "wanted": F.col("correlation_id")}
-    )
-    offers = stack([by_name, by_cycle]).drop("correlation_id")
-    matched = lookup(deployments.withColumn("wanted", wanted), offers, ["mode", "wanted"])
-
     answer_time = micros_between(F.col("created_at"), F.col("produced_at"))
     timed_out = (mode == "Auto") & ~is_true(answer_time <= F.col("timeout_seconds").cast("bigint") * 1_000_000)
     plan_missing = (mode == "Manual") & F.col("plan_name").isNull()
@@ -219,6 +199,7 @@ def resolve_strategies(updates: DataFrame, plans: DataFrame) -> DataFrame:
         .when(timed_out, F.format_string("no plan within %d seconds, fallback %s", "timeout_seconds", "fallback"))
         .otherwise(objection)
     )
+    matched = _deployments_with_plans(updates, plans)
     return matched.withColumn("source", first_match(sources, otherwise="FullSuite")).select(
         "deployment_id",
         "preview",
@@ -227,3 +208,25 @@ def resolve_strategies(updates: DataFrame, plans: DataFrame) -> DataFrame:
         "plan_name",
         reason.alias("reason"),
     )
+
+
+def _deployments_with_plans(updates: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each deployment's strategy with its defaults, and the plan that its mode points to, found in a single join."""
+    strategy = F.col("strategy")
+    settings = {name: F.coalesce(strategy[name], F.lit(default)) for name, default in STRATEGY_DEFAULTS.items()}
+    deployments = first_updates(updates, "preview", "correlation_id", "spec.strategy").withColumns(settings)
+    wanted = translate(F.col("mode"), {"Manual": strategy.manual_plan, "Auto": F.col("correlation_id")})
+    digests = _suites_only(plans).select(
+        *PLAN_ORDER,
+        "correlation_id",
+        "produced_at",
+        "confidence",
+        (F.size(_conflicts()) > 0).alias("has_conflict"),
+        F.array_join(_chosen(), ",").alias("chosen"),
+    )
+    by_name = digests.withColumns({"mode": F.lit("Manual"), "wanted": F.col("plan_name")})
+    by_cycle = last_per_group(digests, ["correlation_id"], PLAN_ORDER).withColumns(
+        {"mode": F.lit("Auto"), "wanted": F.col("correlation_id")}
+    )
+    offers = stack([by_name, by_cycle]).drop("correlation_id")
+    return lookup(deployments.withColumn("wanted", wanted), offers, ["mode", "wanted"])

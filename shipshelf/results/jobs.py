@@ -1,12 +1,14 @@
 """Jobs on test results. Each reads its tables from the folder ``source``; those that write do so below ``output``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshelf.functions.times import utc_day
-from shipshelf.operators.ranking import last_per_group
+from shipshelf.operators.concurrent import run_together
 from shipshelf.plans.policy import plans_of
-from shipshelf.results import contract_tests, logs, runs
+from shipshelf.results import contract_tests, logs, resources, runs
 from shipshelf.sources.folders import Folder, materialize, output_folder
 from shipshelf.sources.raw_files import read_pod_logs, read_resource_lists
 from shipshelf.sources.stored import StoredTable, upsert
@@ -117,16 +119,10 @@ def resource_list_load(spark: SparkSession, folder: str, output: str | None = No
 
     A resource that was exported several times is kept in its most advanced state.
     """
-    tables = output_folder(spark, output)
-    resources = materialize(read_resource_lists(spark, folder))
-    plans = last_per_group(plans_of(resources), ["plan_name"], ["created_at", "produced_at"])
-    upsert(plans, tables / "test_plans", ["plan_name"], version=["created_at", "produced_at"])
-    progress = ["created_at", "finished_at", "executed"]
-    executed = sum(runs.count_with_status(F.col("results"), status) for status in (runs.SUCCEEDED, runs.FAILED))
-    loaded = last_per_group(runs.runs_of(resources).withColumn("executed", executed), ["run_name"], progress)
-    names = runs.runs_of(resources).select("run_name")
-    current = upsert(loaded, tables / "test_runs", ["run_name"], version=progress).join(names, "run_name", "left_semi")
-    flat = runs.single_results(current).drop("commit_sha")
-    results = StoredTable(tables / "test_results", flat.schema, ["run_name"])
-    results.replace_keys(flat, outdated=names)
-    return results.read()
+    exported, tables = materialize(read_resource_lists(spark, folder)), output_folder(spark, output)
+    loads = [
+        partial(resources.store_plans, plans_of(exported), tables),
+        partial(resources.store_runs, runs.runs_of(exported), tables),
+    ]
+    _, results = run_together(spark, loads)
+    return results

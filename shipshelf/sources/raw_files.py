@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shipshelf.functions.documents import STRICT_JSON
 from shipshelf.operators.ordered import count_before, scan
-from shipshelf.sources.schemas import TABLE_SCHEMAS
+from shipshelf.sources.schemas import PLANNED_TESTS, TABLE_SCHEMAS
 
 _LOG_PATH = r"([^/]+)/([^/]+)/([^/]+)\.log\z"
 _LEADING_TIME = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9:.]+(?:Z|[+-][0-9:]+)) "
@@ -21,10 +21,44 @@ _TRACE_DOCUMENT = f"""
         start_us bigint, startTime bigint, duration_us bigint, duration bigint,
         tags {_TAGS}, logs array<struct<fields {_PAIRS}>>>>"""
 
+# A resource may be spelled as in the test_resources table or, nested, as the cluster's API returns it.
+_RESOURCE_DOCUMENT = f"""{TABLE_SCHEMAS["test_resources"]},
+    metadata struct<name string, creationTimestamp timestamp>,
+    spec struct<
+        previewRef struct<name string>, testPlanRef struct<name string>, correlationID string, commitSHA string,
+        startedAt timestamp, generatedBy string, generatedAt timestamp, expiresAt timestamp, confidence int,
+        mustRun {PLANNED_TESTS}, shouldRun {PLANNED_TESTS}, canSkip {PLANNED_TESTS}, rationale string>,
+    status struct<
+        finishedAt timestamp, results array<struct<suite string, name string, status string, durationSeconds int>>>"""
+# Where the nested spelling has each column of the table.
+_RESOURCE_FIELDS = {
+    "name": ["metadata.name"],
+    "preview": ["spec.previewRef.name"],
+    "correlation_id": ["spec.correlationID"],
+    "commit_sha": ["spec.commitSHA"],
+    "created_at": ["spec.startedAt", "metadata.creationTimestamp"],
+    "produced_by": ["spec.generatedBy"],
+    "produced_at": ["spec.generatedAt"],
+    "expires_at": ["spec.expiresAt"],
+    "confidence": ["spec.confidence"],
+    "must_run": ["spec.mustRun"],
+    "should_run": ["spec.shouldRun"],
+    "can_skip": ["spec.canSkip"],
+    "rationale": ["spec.rationale"],
+    "plan_name": ["spec.testPlanRef.name"],
+    "finished_at": ["status.finishedAt"],
+    "results": ["status.results"],
+}
+
 
 def read_resource_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``test_resources`` from JSON files of the form ``{"items": [...]}``."""
-    return _read_lists(spark, folder, "items", TABLE_SCHEMAS["test_resources"])
+    items = _read_lists(spark, folder, "items", _RESOURCE_DOCUMENT)
+    merged = {
+        column: F.coalesce(column, *[F.col(field).cast(items.schema[column].dataType) for field in fields])
+        for column, fields in _RESOURCE_FIELDS.items()
+    }
+    return items.withColumns(merged).drop("metadata", "spec", "status")
 
 
 def read_trace_lists(spark: SparkSession, folder: str) -> DataFrame:

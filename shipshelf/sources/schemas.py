@@ -2,8 +2,8 @@
 
 CATALOG_TABLES = ("categories", "products", "reviews", "shop_orders")
 
+PLANNED_TESTS = "array<struct<suite string, name string, reason string>>"
 _TASK = "struct<enabled boolean, command array<string>>"
-_PLANNED_TESTS = "array<struct<suite string, name string, reason string>>"
 _KEY_VALUES = "array<struct<key string, value string>>"
 
 TABLE_SCHEMAS = {
@@ -31,7 +31,7 @@ TABLE_SCHEMAS = {
     "test_resources": f"""
         name string, kind string, preview string, correlation_id string, commit_sha string, created_at timestamp,
         produced_by string, produced_at timestamp, expires_at timestamp, confidence int,
-        must_run {_PLANNED_TESTS}, should_run {_PLANNED_TESTS}, can_skip {_PLANNED_TESTS}, rationale string,
+        must_run {PLANNED_TESTS}, should_run {PLANNED_TESTS}, can_skip {PLANNED_TESTS}, rationale string,
         plan_name string, finished_at timestamp,
         results array<struct<suite string, name string, status string, duration_seconds int>>,
         contract_json string""",

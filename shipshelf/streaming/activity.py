@@ -1,6 +1,6 @@
 """Live views of the audit log."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,23 +52,27 @@ class Sessions(AggregatingView):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch.select(self._slots.schema.names))
-        days = self._slots.partitions_of(changed)
-        if not days:
-            return
-        self._slots.upsert(changed)
-        reopened = (
-            lookup(self._sessions.read().where(F.col("day") >= min(days) - DAY), _since(changed), ["preview"], "inner")
-            .where(shifted(F.col("ended_at"), SESSION_GAP) >= F.col("since"))
-            .drop("since")
-        )
-        starts = materialize(_since(stack([changed, reopened])))
-        first_day = starts.agg(utc_day(F.min("since"))).first()[0]
-        slots = self._slots.read().where(F.col("day") >= first_day).join(starts, "preview")
-        self._sessions.replace_keys(_chain_slots(slots.where(F.col("ended_at") >= F.col("since"))), outdated=reopened)
+        if days := self._slots.partitions_of(changed):
+            self._slots.upsert(changed)
+            reopened = self._sessions_near(changed, min(days))
+            slots = self._slots_from(materialize(_since(stack([changed, reopened]))))
+            self._sessions.replace_keys(_chain_slots(slots), outdated=reopened)
 
     def read(self) -> DataFrame:
         return self._sessions.read().drop("day")
 
+    def _sessions_near(self, changed: DataFrame, first_day: date) -> DataFrame:
+        """The stored sessions that hadn't closed before their preview's first ``changed`` slot."""
+        recent = self._sessions.read().where(F.col("day") >= first_day - DAY)
+        closes_at = shifted(F.col("ended_at"), SESSION_GAP)
+        return recent.join(_since(changed), "preview").where(closes_at >= F.col("since")).drop("since")
+
+    def _slots_from(self, starts: DataFrame) -> DataFrame:
+        """The stored slots of the previews in ``starts``, from the time ``since`` on."""
+        first_day = starts.agg(utc_day(F.min("since"))).first()[0]
+        recent = self._slots.read().where(F.col("day") >= first_day)
+        return recent.join(starts, "preview").where(F.col("ended_at") >= F.col("since"))
+
 
 def _since(activity: DataFrame) -> DataFrame:
     return activity.groupBy("preview").agg(F.min("started_at").alias("since"))

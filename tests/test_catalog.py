@@ -299,10 +299,11 @@ def test_database_extract_is_lossless_and_balanced_however_ids_are_spread(spark,
     far_apart = F.when(F.col("id") == 0, -(2**63) + 1).when(F.col("id") == 1, 2**63 - 1).otherwise(F.col("id") + 2**62)
     tables["reviews"] = tables["reviews"].withColumn("id", far_apart)
     tables["shop_orders"] = tables["shop_orders"].limit(0)
+    names = {"shop_orders": "orders"}
     for table, rows in tables.items():
-        rows.write.jdbc(url, table)
+        rows.write.jdbc(url, names.get(table, table))
     for _ in range(2):
-        profile = jobs.catalog_extract(spark, url, folder.path, rows_per_task=20)
+        profile = jobs.catalog_extract(spark, url, folder.path, table_names=names, rows_per_task=20)
     for table, rows in tables.items():
         assert_same_rows(read_table(spark, (folder / "extract").path, table), rows)
     assert ("shop_orders", 0, 0, None, None, 0) in records(profile)

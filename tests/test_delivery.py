@@ -196,6 +196,21 @@ def test_resource_lists_load_alike_however_they_are_split(spark, rough_rows, rou
         assert stored(name).count() == table.where(F.col("kind") == kind).count()
 
 
+def test_resources_may_be_spelled_as_a_cluster_does_and_never_go_back(spark, tmp_path, folder, stored):
+    spec = {"previewRef": {"name": "pr-1"}, "startedAt": "2026-03-01T00:00:05Z", "mustRun": [{"suite": "e2e"}]}
+    for state, seconds in (("Failed", 7), ("Running", None)):
+        status = {"results": [{"suite": "e2e", "name": "a", "status": state, "durationSeconds": seconds}]}
+        items = [
+            {"kind": "TestRun", "metadata": {"name": "run"}, "spec": spec, "status": status},
+            {"kind": "TestPlan", "metadata": {"name": "plan"}, "spec": spec, "status": {"phase": "Ready"}},
+        ]
+        (tmp_path / state).mkdir()
+        (tmp_path / state / "list.json").write_text(json.dumps({"items": items}))
+        loaded = results.resource_list_load(spark, str(tmp_path / state), folder.path)
+    assert records(loaded) == [("run", 1, "pr-1", at(5), "e2e", "a", "Failed", 7, "e2e: a")]
+    assert records(stored("test_plans").select("plan_name", "must_run.suite")) == [("plan", ["e2e"])]
+
+
 def test_timeline_lookups_keep_the_positions_of_the_whole(spark, rough_source, folder):
     whole = audit.event_timeline(spark, rough_source, folder.path)
     part = audit.event_timeline(spark, rough_source, folder.path, "pr-1", "TestFinished", "smoke", "c1")
