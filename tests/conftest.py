@@ -1,21 +1,52 @@
 """The Spark session and the input folders of the tests."""
 
+import inspect
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from shipshelf.session import build_session
 from shipshelf.sources.folders import Folder
 from shipshelf.sources.schemas import TABLE_SCHEMAS
+from tests.support.faults import stoppable_write
 from tests.support.rough import RoughTables
 from tests.support.tables import SPREAD_OUT, given_tables, settings, write_source
 
+CASES_AT_ONCE = 7
+OUTCOME = pytest.StashKey[Future]()
+
 
 def pytest_addoption(parser):
     parser.addoption("--rough-seed", type=int, default=1, help="seed of the randomly made awkward tables")
 
 
+def pytest_pyfunc_call(pyfuncitem):
+    """Start all selected cases of a test marked ``side_by_side`` with its first, and let each report its own outcome.
+
+    A job on small tables keeps only one core busy. The cases share the first one's fixtures, folders included.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if OUTCOME not in pyfuncitem.stash:
+        test, pool = pyfuncitem.function, ThreadPoolExecutor(CASES_AT_ONCE)
+        arguments = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        for case in pyfuncitem.session.items:
+            if case.function is test:
+                case.stash[OUTCOME] = pool.submit(test, **(arguments | case.callspec.params))
+        pyfuncitem.parent.addfinalizer(lambda: pool.shutdown(cancel_futures=True))
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
+
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_writes() -> Iterator[None]:
+    with patch.object(DataFrameWriter, "parquet", stoppable_write):
+        yield
+
+
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(

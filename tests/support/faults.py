@@ -3,26 +3,34 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
-from unittest.mock import patch
 
 from pyspark.sql import DataFrameWriter
 
+from shipshelf.sources.folders import Folder
+
+_real_write = DataFrameWriter.parquet
+# For each folder in which a job is to stop, a countdown of the writes that it has left.
+_countdowns: dict[str, Iterator[int]] = {}
+
 
 class Stopped(Exception):
     """A stop that a test has brought about."""
 
 
+def stoppable_write(writer: DataFrameWriter, path: str, *arguments, **options) -> None:
+    """Takes the place of ``DataFrameWriter.parquet`` during the tests."""
+    left = [next(countdown) for folder, countdown in _countdowns.copy().items() if path.startswith(folder)]
+    if all(writes >= 1 for writes in left):
+        _real_write(writer, path, *arguments, **options)
+    if any(writes <= 1 for writes in left):
+        raise Stopped(f"stopped after write to {path}")
+
+
 @contextmanager
-def stop_after_write(number: int) -> Iterator[None]:
-    """Let the first ``number`` Parquet writes happen, and fail right after the last of them and at any later one."""
-    write, calls = DataFrameWriter.parquet, count(1)
-
-    def faulty_write(writer: DataFrameWriter, *arguments, **options) -> None:
-        call = next(calls)
-        if call <= number:
-            write(writer, *arguments, **options)
-        if call >= number:
-            raise Stopped(f"stopped after write {number}")
-
-    with patch.object(DataFrameWriter, "parquet", faulty_write):
+def stop_after_write(number: int, folder: Folder) -> Iterator[None]:
+    """Let ``number`` Parquet writes to ``folder`` happen, and fail right after the last of them and at later ones."""
+    _countdowns[folder.path] = count(number, -1)
+    try:
         yield
+    finally:
+        del _countdowns[folder.path]

@@ -1,16 +1,15 @@
 """Every job whose result SQL can state returns what a plain, single-machine statement of it returns."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 
 import shipshelf
 from shipshelf.cli import available_jobs
 from tests.support.tables import SPREAD_OUT, assert_same_rows, given_tables, library_sql, run_sql
 
+JOBS = available_jobs()
 STATEMENTS = sorted(path.stem for path in Path(shipshelf.__file__).parent.glob("*/sql/*.sql"))
 
 # The statements that aren't named after their job, with the columns of free wording or form that they leave out.
@@ -21,33 +20,25 @@ PARTIAL_STATEMENTS = {
     "export_positions": ("catalog_json_export", ["doc"]),
     "rule_categories": ("rule_diagnosis", ["component", "severity", "probable_cause"]),
 }
-JOBS_AT_ONCE = 6
 
 
 @pytest.fixture(scope="module")
-def sources(rough_source, empty_source) -> dict[str, str]:
-    return {"given": given_tables("sf0.01"), "rough": rough_source, "empty": empty_source}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, sources) -> Iterator[dict[tuple[str, str], Future]]:
-    """The jobs of all selected cases. On small tables each keeps only one core busy, so they run side by side."""
+def inputs(spark, rough_source, empty_source) -> dict[str, tuple[SparkSession, str]]:
+    """Each kind of tables, and the session in which they are read."""
     spread_out = spark.newSession()
     for name, value in SPREAD_OUT.items():
         spread_out.conf.set(name, value)
+    return {
+        "given": (spark, given_tables("sf0.01")),
+        "rough": (spread_out, rough_source),
+        "empty": (spark, empty_source),
+    }
 
-    def run(statement: str, tables: str) -> pa.Table:
-        job, left_out = PARTIAL_STATEMENTS.get(statement, (statement, []))
-        session = spread_out if tables == "rough" else spark
-        return available_jobs()[job](session, sources[tables]).drop(*left_out).toArrow()
-
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
-        yield {(case["statement"], case["tables"]): pool.submit(run, **case) for case in cases}
-        pool.shutdown(cancel_futures=True)
 
-
-@pytest.mark.parametrize("statement", STATEMENTS)
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("tables", ["given", "rough", "empty"])
-def test_job_agrees_with_sql(results, sources, statement, tables):
-    assert_same_rows(results[statement, tables].result(), run_sql(library_sql(statement), sources[tables]))
+@pytest.mark.parametrize("statement", STATEMENTS)
+def test_job_agrees_with_sql(inputs, statement, tables):
+    spark, source = inputs[tables]
+    job, left_out = PARTIAL_STATEMENTS.get(statement, (statement, []))
+    assert_same_rows(JOBS[job](spark, source).drop(*left_out), run_sql(library_sql(statement), source))

@@ -125,8 +125,10 @@ def test_the_id_of_a_deleted_product_is_not_issued_again(spark, shop, folder):
     assert records(remaining, "id", "created_at", "featured") == [(5, at(3), False)]
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("take_in", INTAKES)
 def test_stopped_and_repeated_intakes_equal_one_clean_run(spark, rough_source, folder, take_in):
+    folder = folder / take_in.__name__
     requests = read_table(spark, rough_source, "write_requests")
     clean = WorkingCopy(rough_source, folder / "clean")
     expected = take_in(clean, requests)
@@ -135,7 +137,7 @@ def test_stopped_and_repeated_intakes_equal_one_clean_run(spark, rough_source, f
         return WorkingCopy(rough_source, folder / "disturbed")
 
     take_in(reopened(), requests.where(F.col("received_at") < at(days=1)))
-    with stop_after_write(2), pytest.raises(Stopped):
+    with stop_after_write(2, folder), pytest.raises(Stopped):
         take_in(reopened(), requests)
     take_in(reopened(), requests)
     assert_same_rows(take_in(reopened(), requests).drop("new_id"), expected.drop("new_id"))
@@ -146,7 +148,7 @@ def test_stopped_and_repeated_intakes_equal_one_clean_run(spark, rough_source, f
 
 
 def test_migration_goes_up_and_down_without_loss(spark, shop, folder):
-    with stop_after_write(6), pytest.raises(Stopped):
+    with stop_after_write(6, folder), pytest.raises(Stopped):
         jobs.catalog_schema_migration(spark, shop, folder.path)
     assert migrations.schema_version(WorkingCopy(shop, folder)) == 1
     profile = records(jobs.catalog_schema_migration(spark, shop, folder.path))
@@ -176,7 +178,7 @@ def test_restoring_a_checkpoint_brings_back_every_row(spark, rough_source, folde
     catalog.commit(replace={"reviews": catalog.read("reviews").limit(1)}, append={"products": catalog.read("products")})
     checkpoints.save("changed")
     for name in ("seed", "half-written"):
-        with stop_after_write(3), pytest.raises(Stopped):
+        with stop_after_write(3, folder), pytest.raises(Stopped):
             checkpoints.save(name)
     with pytest.raises(LookupError):
         checkpoints.restore("half-written")

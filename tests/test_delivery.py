@@ -55,8 +55,10 @@ def push(number: int, **columns) -> dict:
     return {"deployment_id": number, "preview": "pr-1", "pr_number": 1, "pushed_at": at(number), **columns}
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", ACCUMULATING_JOBS)
 def test_loading_part_and_then_all_equals_loading_all(spark, half_source, rough_source, folder, job):
+    folder = folder / job.__name__
     job(spark, half_source, folder.path)
     assert_same_rows(job(spark, rough_source, folder.path), job(spark, rough_source))
 
@@ -220,7 +222,7 @@ def test_timeline_lookups_keep_the_positions_of_the_whole(spark, rough_source, f
 
 
 def test_a_stopped_purge_loses_nothing_and_a_second_one_removes_nothing(spark, rough_source, folder):
-    with stop_after_write(3), pytest.raises(Stopped):
+    with stop_after_write(3, folder), pytest.raises(Stopped):
         audit.retention_purge(spark, rough_source, folder.path)
     outcome = audit.retention_purge(spark, rough_source, folder.path)
     assert_same_rows(outcome, run_sql(library_sql("retention_purge"), rough_source))

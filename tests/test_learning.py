@@ -60,6 +60,7 @@ def test_durations_beat_the_mean(spark, folder, scale):
     assert recorded(spark, folder / "run_duration", "mean_absolute_error") == pytest.approx(error)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", JOBS)
 def test_later_outcomes_have_no_effect_on_predictions(spark, rough_rows, rough_source, tmp_path, job):
     def flipped(result: dict | None) -> dict | None:
@@ -83,16 +84,17 @@ def test_later_outcomes_have_no_effect_on_predictions(spark, rough_rows, rough_s
     labels = ("true_category", "failed", "actual_seconds")
     expected = job(spark, rough_source).drop(*labels)
     assert 0 < expected.dropna().count() == expected.count()
-    assert_same_rows(job(spark, write_source(tmp_path, **altered)).drop(*labels), expected)
+    assert_same_rows(job(spark, write_source(tmp_path / job.__name__, **altered)).drop(*labels), expected)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", JOBS)
 @pytest.mark.parametrize("training_examples", [0, 1])
 def test_too_little_history_still_gives_predictions(spark, tmp_path, job, training_examples):
     times = [at(days=40), at()][: training_examples + 1]
     run = {"kind": "TestRun", "preview": "pr-1", "results": [{"suite": "smoke", "status": "Succeeded"}]}
     source = write_source(
-        tmp_path,
+        tmp_path / job.__name__ / str(training_examples),
         test_resources=[run | {"name": str(time), "created_at": time, "finished_at": time} for time in times],
         failure_reports=[{"name": str(time), "detected_at": time, "true_category": "database"} for time in times],
     )

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from shipshelf.cli import available_jobs
-from tests.support.tables import given_tables, settings
+from tests.support.tables import given_tables
 
 PLAN_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"}
 JOBS = available_jobs()
@@ -15,17 +15,16 @@ READING_JOBS = [
 ]
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def plan_of(spark):
     """The physical plan of a job when no table is small enough to be broadcast."""
-
-    def plan(name: str) -> str:
-        with settings(spark, PLAN_SETTINGS):
-            return JOBS[name](spark, given_tables("sf0.001"))._jdf.queryExecution().executedPlan().toString()
-
-    return plan
+    session = spark.newSession()
+    for name, value in PLAN_SETTINGS.items():
+        session.conf.set(name, value)
+    return lambda job: JOBS[job](session, given_tables("sf0.001"))._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", READING_JOBS)
 def test_no_job_compares_all_pairs_or_calls_python_row_by_row(plan_of, name):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(name))

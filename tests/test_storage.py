@@ -75,8 +75,8 @@ def test_untouched_partitions_are_not_rewritten(folder, rows):
     assert set(Path(folder.path, "part=2").iterdir()) == files
 
 
-def test_a_change_stopped_while_staging_has_no_effect(table, rows):
-    with stop_after_write(1), pytest.raises(Stopped):
+def test_a_change_stopped_while_staging_has_no_effect(folder, table, rows):
+    with stop_after_write(1, folder), pytest.raises(Stopped):
         table.upsert(rows((1, 6, 1)))
     assert records(table.read()) == [(1, 5, 1), (2, 5, 1), (3, 5, 2)]
 
@@ -98,7 +98,7 @@ def test_a_change_stopped_while_publishing_is_completed_once(table, rows):
 def test_a_revision_changes_all_its_tables_or_none(spark, folder):
     Revisions(folder).commit(replace={"state": spark.range(1)}, append={"log": spark.range(1)})
     change = {"replace": {"state": spark.range(5, 6)}, "append": {"log": spark.range(5, 6)}}
-    with stop_after_write(2), pytest.raises(Stopped):
+    with stop_after_write(2, folder), pytest.raises(Stopped):
         Revisions(folder).commit(**change)
     assert [records(Revisions(folder).read(name)) for name in ("state", "log")] == [[(0,)], [(0,)]]
     Revisions(folder).commit(**change)

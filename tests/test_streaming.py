@@ -31,9 +31,10 @@ def deliver(source: Path, table: str, rows: list[dict]) -> None:
     os.utime(folder / f"{number}.parquet", (number + 1, number + 1))
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", FEEDS)
 def test_batches_and_restarts_do_not_matter(spark, rough_rows, tmp_path, folder, job):
-    source, table = tmp_path / "source", FEEDS[job]
+    source, folder, table = tmp_path / job.__name__, folder / job.__name__, FEEDS[job]
     rows = rough_rows[table]
     if job is jobs.stream_order_stock:
         rows = sorted(rows, key=lambda row: (row["received_at"], row["request_id"]))
@@ -41,7 +42,7 @@ def test_batches_and_restarts_do_not_matter(spark, rough_rows, tmp_path, folder,
     third = len(rows) // 3
     for part in (rows[:third], rows[third : 2 * third] + rows[:20]):
         deliver(source, table, part)
-        with stop_after_write(1), pytest.raises(StreamingQueryException, match="stopped after write"):
+        with stop_after_write(1, folder), pytest.raises(StreamingQueryException, match="stopped after write"):
             job(spark, str(source), folder.path)
         job(spark, str(source), folder.path)
     # A stop between the last write of a batch and the stream's own record of it makes the whole batch come again.
