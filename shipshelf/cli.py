@@ -24,9 +24,9 @@ SUBJECTS = (
 )
 
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
+def available_jobs(subjects: Sequence[str] = SUBJECTS) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every subject's ``jobs`` module, by name."""
-    modules = [import_module(f"shipshelf.{subject}.jobs") for subject in SUBJECTS]
+    modules = [import_module(f"shipshelf.{subject}.jobs") for subject in subjects]
     return {
         name: job
         for module in modules
@@ -35,11 +35,11 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(subjects: Sequence[str] = SUBJECTS) -> argparse.ArgumentParser:
     """Text options are taken as they are; numbers, flags, lists and mappings are written as JSON."""
     parser = argparse.ArgumentParser(prog="shipshelf", description="Catalogue and delivery analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in available_jobs().items():
+    for name, job in available_jobs(subjects).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -57,10 +57,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, subjects: Sequence[str] = SUBJECTS) -> None:
+    options = vars(build_parser(subjects).parse_args(arguments))
     name, result, shown = options.pop("job"), options.pop("result"), options.pop("show")
-    rows = available_jobs()[name](build_session(f"shipshelf {name}"), **options)
+    rows = available_jobs(subjects)[name](build_session(f"shipshelf {name}"), **options)
     if result:
         rows.write.parquet(result)
     else:

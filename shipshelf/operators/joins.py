@@ -6,6 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# So many rows of a few short columns make a broadcast of some tens of megabytes.
+MOST_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(entries: DataFrame) -> DataFrame:
+    """Count narrow, stored ``entries`` and mark them for broadcasting if they are few. Otherwise a join shuffles."""
+    return F.broadcast(entries) if entries.count() <= MOST_BROADCAST_ROWS else entries
+
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """The union of ``parts`` by column name; columns that a part lacks are null in its rows."""

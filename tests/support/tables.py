@@ -31,6 +31,8 @@ SPREAD_OUT = {
 
 def given_tables(scale: str) -> str:
     """The folder with the supplied tables at a scale such as 'sf0.01'."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 

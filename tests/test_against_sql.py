@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 import shipshelf
-from shipshelf.cli import available_jobs
+from shipshelf.cli import SUBJECTS, available_jobs
 from tests.support.tables import SPREAD_OUT, assert_same_rows, given_tables, library_sql, run_sql
 
 JOBS = available_jobs()
-STATEMENTS = sorted(path.stem for path in Path(shipshelf.__file__).parent.glob("*/sql/*.sql"))
+LIBRARY = Path(shipshelf.__file__).parent
+STATEMENTS = sorted(path.stem for subject in SUBJECTS for path in LIBRARY.glob(f"{subject}/sql/*.sql"))
 
 # The statements that aren't named after their job, with the columns of free wording or form that they leave out.
 PARTIAL_STATEMENTS = {
