@@ -33,12 +33,15 @@ class Crf:
     def decode(self, codes: Sequence[np.ndarray], sequences: np.ndarray) -> np.ndarray:
         """The most probable tags. ``sequences`` holds the ascending number of each token's sequence.
 
-        A token whose own scores outweigh anything that its neighbours' tags could add is outside on every best path.
-        Most tokens are like that, and the chain falls apart at them into short pieces.
+        On a best path, every stretch of secret tags scores at least what outside tags would in its place. Running
+        sums of the most that each token can gain show where that is possible. Nearly all tokens are certain to be
+        outside, and the chain falls apart at them into short pieces.
         """
-        scores, steps = self.emissions(codes), self.transitions
-        gains = (steps - steps[:, [OUTSIDE]]).max(axis=0) + (steps - steps[OUTSIDE]).max(axis=1)
-        unsure = np.flatnonzero((scores[:, BEGIN] + gains[BEGIN] > 0) | (scores[:, INSIDE] + gains[INSIDE] > 0))
+        scores, steps = self.emissions(codes), self.transitions - self.transitions[OUTSIDE, OUTSIDE]
+        gains = np.maximum(*(scores[:, tag] + steps[:, tag].max() for tag in (BEGIN, INSIDE)))
+        sums = np.append(0, np.cumsum(gains))
+        best_stretch = np.maximum.accumulate(sums[:0:-1])[::-1] - np.minimum.accumulate(sums[:-1])
+        unsure = np.flatnonzero(best_stretch + steps[BEGIN:, OUTSIDE].max() > 0)
         tags = np.zeros(len(scores), np.int8)
         tags[unsure] = viterbi(scores[unsure], steps, group_bounds(unsure - np.arange(len(unsure)), sequences[unsure]))
         return tags
@@ -46,7 +49,7 @@ class Crf:
 
 def viterbi(scores: np.ndarray, transitions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The best tags for the non-empty sequences between ``bounds``."""
-    later, lasts = _later_steps(bounds), bounds[1:] - 1
+    later, lasts = _steps(bounds)[1:], bounds[1:] - 1
     best, came_from = scores.astype(float), np.zeros(scores.shape, np.int8)
     best[bounds[:-1]] += transitions[OUTSIDE]
     for at in later:
@@ -62,23 +65,24 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray, bounds: np.ndarray) ->
 
 def expectations(scores: np.ndarray, transitions: np.ndarray, bounds: np.ndarray):
     """The forward-backward algorithm: the log partition function, tag probabilities and expected transition counts."""
-    later, firsts, lasts = _later_steps(bounds), bounds[:-1], bounds[1:] - 1
-    peaks = np.maximum.reduce(list(scores.T))
-    factors, steps = np.exp(scores - peaks[:, None]), np.exp(transitions)
-    before, forward, scales = np.zeros_like(factors), np.zeros_like(factors), np.ones(len(factors))
-    for at in [firsts, *later]:
-        before[at] = np.eye(3)[OUTSIDE] if at is firsts else forward[at - 1]
-        reached = before[at] @ steps * factors[at]
-        scales[at] = reached @ np.ones(3)
-        forward[at] = reached / scales[at, None]
-    endings = forward[lasts] @ steps[:, OUTSIDE]
-    backward, factors = np.zeros_like(factors), factors / scales[:, None]
-    backward[lasts] = steps[:, OUTSIDE] / endings[:, None]
-    for at in reversed(later):
-        backward[at - 1] = (factors[at] * backward[at]) @ steps.T
-    probabilities, counts = forward * backward, steps * (before.T @ (factors * backward))
-    counts[:, OUTSIDE] += probabilities[lasts].sum(axis=0)
-    return peaks.sum() + np.log(scales).sum() + np.log(endings).sum(), probabilities, counts
+    places, peaks = _steps(bounds), np.maximum.reduce(list(scores.T))
+    factors, moves = np.exp(scores - peaks[:, None]), np.exp(transitions)
+    factors[bounds[1:] - 1] *= moves[:, OUTSIDE]
+    forward, scaled, log_partition = [np.tile(np.eye(3)[OUTSIDE], (len(bounds) - 1, 1))], [], peaks.sum()
+    for at in places:
+        reached, own = forward[-1][: len(at)] @ moves, factors.take(at, axis=0)
+        totals = (reached * own) @ np.ones(3)
+        scaled.append(own / totals[:, None])
+        forward.append(reached * scaled[-1])
+        log_partition += np.log(totals).sum()
+    probabilities, counts, backward = np.zeros_like(factors), np.zeros((3, 3)), np.ones((len(bounds) - 1, 3))
+    for at in reversed(places):
+        probabilities[at] = forward.pop() * backward[: len(at)]
+        ahead = scaled.pop() * backward[: len(at)]
+        counts += moves * (forward[-1][: len(at)].T @ ahead)
+        backward[: len(at)] = ahead @ moves.T
+    counts[:, OUTSIDE] += probabilities[bounds[1:] - 1].sum(axis=0)
+    return log_partition, probabilities, counts
 
 
 def fit_crf(
@@ -111,10 +115,8 @@ def fit_crf(
     return Crf(weights, transitions)
 
 
-def _later_steps(bounds: np.ndarray) -> list[np.ndarray]:
-    """The second tokens of all sequences that have one, then the third tokens, and so on."""
-    at, ends, steps = bounds[:-1] + 1, bounds[1:], []
-    while (going := at < ends).any():
-        steps.append(at[going])
-        at, ends = at[going] + 1, ends[going]
-    return steps
+def _steps(bounds: np.ndarray) -> list[np.ndarray]:
+    """The first tokens of all sequences, then the second tokens, and so on. Longer sequences come first."""
+    sizes = np.diff(bounds)
+    starts = bounds[np.argsort(-sizes, kind="stable")]
+    return [starts[:going] + step for step, going in enumerate(len(sizes) - np.cumsum(np.bincount(sizes))[:-1])]

@@ -76,7 +76,7 @@ def exact_similarities(texts: pa.Array, size: int) -> np.ndarray:
 def _minima(owners: np.ndarray, hashes: np.ndarray, texts: int, orders: np.ndarray) -> np.ndarray:
     """One-permutation hashing: the least hash in each bin. An empty bin borrows from the first filled one it probes."""
     cells = owners * SKETCH_BITS + (hashes % SKETCH_BITS).astype(np.int64)
-    minima = np.full(texts * SKETCH_BITS, np.iinfo(np.uint64).max)
+    minima = np.full(texts * SKETCH_BITS, np.iinfo(np.uint64).max, hashes.dtype)
     np.minimum.at(minima, cells, hashes)
     filled = np.zeros(len(minima), bool)
     filled[cells] = True

@@ -23,6 +23,8 @@ def feature_codes(tokens: Words, file_names: pa.Array) -> list[np.ndarray]:
     starts, sizes = tokens.starts, tokens.ends - tokens.starts
     classes = np.bitwise_or.reduceat(_translated(tokens, _CLASS_BITS), starts).astype(np.uint16)
     length, randomness = _length_class(sizes), _randomness(tokens)
+    # Without the hexadecimal distinction, so that a rare shape is still judged like its common relatives.
+    outline = (classes | (classes & 0b1010) >> 1) & 0b110101
     attached = starts == np.roll(tokens.ends, 1)
     marks = np.where(classes == 0, np.frombuffer(tokens.data, np.uint8)[starts], 0).astype(np.uint16)
     shape = np.where(classes == 0, 1024 + marks, length * 64 + classes) * 2 + attached
@@ -36,6 +38,8 @@ def feature_codes(tokens: Words, file_names: pa.Array) -> list[np.ndarray]:
         np.zeros_like(word),
         shape,
         classes * 4 + randomness,
+        outline * 4 + randomness,
+        outline * 12 + length,
         length * 4 + randomness,
         prefix,
         word,
@@ -44,8 +48,8 @@ def feature_codes(tokens: Words, file_names: pa.Array) -> list[np.ndarray]:
         *(_neighbour(word, tokens, offset) for offset in (-4, -3, -2, -1, 1)),
         _neighbour(marks, tokens, -1) * 256 + marks * 2 + attached,
         _neighbour(marks, tokens, -1) * 128 + _neighbour(marks, tokens, 1),
-        np.repeat(extension, tokens.counts) * 64 + classes,
-        np.repeat(is_code, tokens.counts) * np.uint16(64) + classes,
+        np.repeat(extension, tokens.counts) * 64 + outline,
+        np.repeat(is_code, tokens.counts) * np.uint16(64) + outline,
     ]
 
 
