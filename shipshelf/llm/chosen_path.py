@@ -145,7 +145,8 @@ def _with_density(rows: DataFrame, alike_from: float, keep: Keeper) -> DataFrame
     """Add a random member of the bucket as ``pivot``, and as ``dense`` whether most of the bucket resembles it."""
     pivot = F.min_by(F.struct("doc_id", "sketch"), F.xxhash64("doc_id", "path")).alias("pivot")
     with_pivot = rows.join(broadcast_if_few(keep(rows.groupBy("path").agg(pivot))), "path")
-    differing = sum(F.bit_count(F.col("sketch")[at].bitwiseXOR(F.col("pivot.sketch")[at])) for at in range(SKETCH_LONGS))
+    own, central = F.col("sketch"), F.col("pivot.sketch")
+    differing = sum(F.bit_count(own[at].bitwiseXOR(central[at])) for at in range(SKETCH_LONGS))
     dense = 2 * F.count_if(1 - 2 * differing / SKETCH_BITS >= alike_from) > F.count("*")
     verdicts = with_pivot.groupBy("path").agg(F.min("pivot.doc_id").alias("pivot"), dense.alias("dense"))
     return rows.join(broadcast_if_few(keep(verdicts)), "path")

@@ -163,11 +163,12 @@ def _leaks(batch: pa.RecordBatch, shard: _Shard, least_overlap: float) -> pa.Rec
         row, item = rows[passage], shard.item_of_piece[piece]
         parts = [shard.items[name][item].values.to_numpy().tolist() for name in ("question", "answer")]
         margin = sum(map(len, parts))
-        near = slice(max(starts[passage] - margin, words.bounds[row]), min(ends[passage] + margin, words.bounds[row + 1]))
+        near = slice(*np.clip([starts[passage] - margin, ends[passage] + margin], *words.bounds[row : row + 2]))
         quoted = [_quoted_words(part, hashes[near].tolist()) for part in parts]
         enough = [count for count, part in zip(quoted, parts) if count >= least_overlap * len(part)]
         if len(enough) == len(parts) or max(enough, default=0) >= _TELLING_WORDS:
-            leaks.append((row, item, score, *(count / len(part) if part else None for count, part in zip(quoted, parts))))
+            overlaps = [count / len(part) if part else None for count, part in zip(quoted, parts)]
+            leaks.append((row, item, score, *overlaps))
     found, items, *measures = zip(*leaks) if leaks else [()] * 5
     found = batch.select(["doc_id", "text_hash"]).take(pa.array(found, pa.int64()))
     columns = [*found.columns, shard.items["item_id"].take(pa.array(items, pa.int64())).combine_chunks()]

@@ -27,9 +27,10 @@ def derive_records(records: DataFrame) -> DataFrame:
     """
     use_small_batches(records.sparkSession)
     responses = _with_page(_with_http(records.where(F.lower(header("WARC-Type")) == "response")))
+    whole_record = F.concat(F.to_json("headers"), F.sha1("block"))
     responses = responses.withColumns(
         {
-            "refers_to": F.coalesce(header("WARC-Record-ID"), record_id(F.concat(F.to_json("headers"), F.sha1("block")))),
+            "refers_to": F.coalesce(header("WARC-Record-ID"), record_id(whole_record)),
             "source_block_digest": F.coalesce(header("WARC-Block-Digest"), digest(F.col("block"))),
             "source_digest": F.coalesce(header("WARC-Payload-Digest"), digest(F.col("payload"))),
             "target_uri": header("WARC-Target-URI"),

@@ -1,4 +1,4 @@
-"""A keyed permutation of the numbers below any limit: a Feistel network with cycle walking (Black and Rogaway, 2002)."""
+"""A keyed permutation of the numbers below a limit: a Feistel network with cycle walking (Black and Rogaway, 2002)."""
 
 from dataclasses import dataclass
 from hashlib import blake2b

@@ -96,7 +96,8 @@ FORMATS = {
     "social_security": (r"[0-9]{3}-[0-9]{2}-[0-9]{4}", social_security),
     "date": (r"[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4}", day),
     "phone": (
-        r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|\+[1-9][0-9]{0,14}(?:[ -][0-9]{1,8}){0,5}",
+        r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+        r"|\+[1-9][0-9]{0,14}(?:[ -][0-9]{1,8}){0,5}",
         phone,
     ),
 }

@@ -48,7 +48,8 @@ def nearest_embeddings(spark: SparkSession, source: str, k: int = 20, every: int
     def quantized(value: Column) -> Column:
         return F.when(F.abs(value) < float("inf"), F.floor(scale * value.cast("double")))
 
-    vectors = read_corpus_table(spark, source, "embeddings").withColumn("embedding", F.transform("embedding", quantized))
+    embeddings = read_corpus_table(spark, source, "embeddings")
+    vectors = embeddings.withColumn("embedding", F.transform("embedding", quantized))
     return top_inner_products(vectors.where(F.col("vec_id") % every == 0), vectors, k, skip_own=True)
 
 

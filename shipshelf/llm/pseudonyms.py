@@ -58,7 +58,8 @@ def _shift_values(docs: DataFrame, key: str, by: int) -> DataFrame:
     replaced = replacements(F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(_CANDIDATE), 0)))
     count = F.size(F.array_remove(replaced["changed"], False))
     pieces = F.zip_with(F.split(text, _CANDIDATE), replaced["value"], lambda rest, value: F.concat_ws("", rest, value))
-    return docs.withColumns({"text": F.when(count > 0, F.array_join(pieces, "")).otherwise(text), "n_pseudonyms": count})
+    rewritten = F.when(count > 0, F.array_join(pieces, "")).otherwise(text)
+    return docs.withColumns({"text": rewritten, "n_pseudonyms": count})
 
 
 def _pseudonym(value: str, shift: Shift) -> str:

@@ -57,7 +57,7 @@ _EXCERPT_CHARACTERS = 120
 
 
 def planted_examples(docs: DataFrame, count: int = MOST_EXAMPLES, seed: int = 0) -> DataFrame:
-    """``count`` rows of ``text``, ``file_name`` and ``spans``, made with an excerpt each of at most as many ``docs``."""
+    """``count`` rows of ``text``, ``file_name`` and ``spans``, made with excerpts of at most as many ``docs``."""
     start = (uniform(seed, "doc_id", F.lit("excerpt")) * F.length("text")).cast("int")
     excerpts = docs.select("doc_id", F.substring("text", start, _EXCERPT_CHARACTERS).alias("text"))
     backgrounds = [(row.text or "").split(" ")[1:-1] for row in bounded_sample(excerpts, "doc_id", count).collect()]

@@ -34,11 +34,11 @@ def fields(named: Mapping[str, Column]) -> Column:
     """A list of headers, without those whose value is null. Line breaks in a value become spaces."""
     listed = F.array(*[F.struct(F.lit(name).alias("name"), value.alias("value")) for name, value in named.items()])
     present = F.filter(listed, lambda field: field["value"].isNotNull())
-    return F.transform(present, lambda field: field.withField("value", F.regexp_replace(field["value"], "[\r\n]+", " ")))
+    return F.transform(present, lambda field: field.withField("value", F.regexp_replace(field.value, "[\r\n]+", " ")))
 
 
 def parse_fields(head: Column) -> Column:
-    """The headers in the lines after the first of ``head``. Folded lines are joined, and those without colon skipped."""
+    """The headers in the lines after the first of ``head``. Folded lines are joined, and any without colon skipped."""
     lines = F.regexp_extract_all(F.regexp_replace(head, r"\r?\n[ \t]+", " "), F.lit(r"\n([^:\r\n]+:[^\r\n]*)"), 1)
 
     def field(line: Column) -> Column:

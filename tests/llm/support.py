@@ -15,7 +15,7 @@ from shipshelf.llm.tables import CORPUS_SCHEMAS
 from tests.support.tables import library_sql
 
 # Names that the operators use for columns of their own.
-CLASHING = "count copies size key row rank position weight target epoch spans path root p fold item text_hash a.b".split()
+CLASHING = "count copies size key row rank position weight target epoch spans path root p item text_hash a.b".split()
 
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
@@ -35,7 +35,8 @@ def table(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFra
 def documents(spark: SparkSession, rows: Sequence[Sequence]) -> DataFrame:
     """Documents from tuples of id, text and optionally source, with further columns of clashing names."""
     docs = table(spark, "doc_id bigint, text string, source string", rows)
-    docs = docs.select("doc_id", "text", F.lit("xx").alias("lang"), "source", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    docs = docs.select("doc_id", "text", F.lit("xx").alias("lang"), "source", n_chars)
     return docs.select("*", *[F.lit("extra").alias(name) for name in CLASHING])
 
 

@@ -57,7 +57,8 @@ def test_links_and_classes_are_those_of_brute_force(spark, threshold, options):
 
 def test_pairs_exactly_at_the_threshold_reach_the_target_recall(spark):
     texts = [prose(seed, 54, 10**12).split() for seed in range(1500)]
-    rows = [(3 * at + cut, " ".join(words[:size])) for at, words in enumerate(texts) for cut, size in enumerate([54, 44, 35])]
+    # Of 50, 40 and 31 shingles, the first two are 0.8 alike and the last two 0.775.
+    rows = list(enumerate(" ".join(words[:size]) for words in texts for size in (54, 44, 35)))
     links = dict(records(similarity_classes(documents(spark, rows), recall=0.99), "doc_id", "n_links"))
     assert np.mean([links[3 * at] for at in range(1500)]) >= 0.99
     assert not any(links[3 * at + 2] for at in range(1500))

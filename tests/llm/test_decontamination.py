@@ -34,8 +34,9 @@ def test_the_index_retrieves_exactly_what_scoring_everything_does(threshold):
 def test_the_score_is_the_share_of_the_items_own_bm25_score(spark):
     texts = [prose(seed, 20 + seed).split() for seed in range(20)]
     holders, average = Counter(word for words in texts for word in set(words)), np.mean(list(map(len, texts)))
+    damping = 1.2 * (0.25 + 0.75 * len(texts[0]) / average)
     weights = {
-        word: math.log(1 + (20.5 - holders[word]) / (holders[word] + 0.5)) * times / (times + 1.2 * (0.25 + 0.75 * 20 / average))
+        word: math.log(1 + (20.5 - holders[word]) / (holders[word] + 0.5)) * times / (times + damping)
         for word, times in Counter(texts[0]).items()
     }
     items = table(spark, ITEMS, [(at, " ".join(words[:15]), " ".join(words[15:])) for at, words in enumerate(texts)])

@@ -54,5 +54,6 @@ def test_odd_rows(spark):
     drawn = records(resample(docs, docs.where("doc_id = 3"), 99), "doc_id", "log_weight", "rank", "selected")
     assert [row[0] for row in drawn] == [None, 1, 2, 3, 3, 4] and all(row[3] for row in drawn)
     assert drawn[1][1] == drawn[2][1] == 0 and drawn[3][1] > 0 and drawn[4][2] == drawn[3][2] + 1
-    assert [weight for (weight,) in records(resample(docs, docs.limit(0), 1), "log_weight")] == pytest.approx([0] * 6, abs=1e-6)
+    unguided = records(resample(docs, docs.limit(0), 1), "log_weight")
+    assert [weight for (weight,) in unguided] == pytest.approx([0] * 6, abs=1e-6)
     assert records(resample(docs.limit(0), docs, 1)) == []

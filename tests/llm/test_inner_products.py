@@ -21,7 +21,9 @@ def made_vectors(kind: str) -> np.ndarray:
 
 
 @pytest.mark.side_by_side
-@pytest.mark.parametrize("kind, block_rows", [("tied", 30), ("skewed", 30), ("skewed", 1000), ("real", 100), ("huge", 280)])
+@pytest.mark.parametrize(
+    "kind, block_rows", [("tied", 30), ("skewed", 30), ("skewed", 1000), ("real", 100), ("huge", 280)]
+)
 def test_the_search_finds_what_brute_force_finds(spark, kind, block_rows):
     matrix = made_vectors(kind)
     element = "double" if kind == "real" else "bigint"

@@ -36,7 +36,8 @@ def test_each_stage_takes_effect_and_a_second_run_repeats_none(spark, tmp_path,
     masked = f"{prose(400, 20)} password=[SECRET]"
     expected = sorted([*(row[:2] for row in CLEAN + ODD), (400, masked)])
     assert records(kept, "doc_id", "text") == expected
-    assert records(mix.where("doc_id = 400"), "text", "n_chars", "epoch") == [(masked, len(masked), 1), (masked, len(masked), 2)]
+    copies = records(mix.where("doc_id = 400"), "text", "n_chars", "epoch")
+    assert copies == [(masked, len(masked), epoch) for epoch in (1, 2)]
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, pytest.fail) for name, _ in corpus_pipeline.STAGES])
     assert records(corpus_pipeline.run(spark, source, str(output))) == records(mix)

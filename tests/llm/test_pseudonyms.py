@@ -29,7 +29,7 @@ VALID = [
     "+44 20 7946 0958",
     "Zoé.Doe42@example.org",
 ]
-INVALID = ["4111111111111112", "GB83WEST12345698765432", "192.0.2.256", "1.2.3.4.5", "666-05-1120", "2023-02-29", "+1 22", "4.0"]
+INVALID = "4111111111111112 GB83WEST12345698765432 192.0.2.256 1.2.3.4.5 666-05-1120 2023-02-29 +1-22 4.0".split()
 
 
 @pytest.fixture(scope="module")

@@ -128,4 +128,5 @@ def test_odd_rows(spark, tagger):
     assert records(find_secrets(docs.where("doc_id < 3"), tagger)) == [(1, []), (2, [])]
     assert records(find_secrets(docs.limit(0), tagger)) == []
     untaught = fit_tagger(table(spark, "text string, file_name string, spans array<struct<start int, end int>>", [()]))
-    assert records(find_secrets(docs.where("doc_id IS NULL"), untaught)) == [(None, [{"kind": "access", "start": 0, "end": 20}])]
+    found = find_secrets(docs.where("doc_id IS NULL"), untaught)
+    assert records(found) == [(None, [{"kind": "access", "start": 0, "end": 20}])]

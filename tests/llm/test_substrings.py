@@ -33,7 +33,8 @@ def patchwork(seed: int) -> list[tuple[int, str]]:
         for _ in range(random.randint(0, 6)):
             quoted = random.choice(texts)[random.randint(0, 60) :][: random.choice([4, 19, 20, 21, 45, 50, 200])]
             period = prose(random.randint(0, 5), random.randint(1, 4)).split() * random.randint(1, 30)
-            words += random.choice([quoted, quoted, period, prose(random.random(), 40, random.choice([3, 5000])).split()])
+            fresh = prose(random.random(), 40, random.choice([3, 5000])).split()
+            words += random.choice([quoted, quoted, period, fresh])
         texts.append(random.choice([words, words, words, texts[-1]]))
     return list(zip(random.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
 
@@ -56,7 +57,8 @@ def test_a_partition_that_compares_in_several_goes_finds_the_same(spark, monkeyp
 
 def test_the_job_agrees_with_sql(spark):
     source = given_tables("sf0.01")
-    assert_same_rows(jobs.deduplicated_substrings(spark, source).drop("text"), corpus_sql("words_without_repeats", source))
+    digests = jobs.deduplicated_substrings(spark, source).drop("text")
+    assert_same_rows(digests, corpus_sql("words_without_repeats", source))
 
 
 def test_odd_rows(spark):

@@ -64,7 +64,8 @@ def test_the_job_scores_every_document(spark):
 
 def test_odd_rows(spark, chain):
     long = prose(0, 300_000)
-    docs = documents(spark, [(1, None), (2, ""), (3, "zwack"), (3, "zwack"), (3, "ok"), (None, "ok"), (4, long), (5, f"{long} zwack")])
+    rows = [(1, None), (2, ""), (3, "zwack"), (3, "zwack"), (3, "ok"), (None, "ok"), (4, long), (5, f"{long} zwack")]
+    docs = documents(spark, rows)
     kept = toxicity.drop_toxic(docs, chain)
     assert kept.columns == docs.columns and records(kept, "doc_id") == [(None,), (1,), (2,), (3,), (4,)]
     assert records(toxicity.score_toxicity(docs.where("doc_id < 3"), chain)) == [(at, False, 0, 0, 0) for at in (1, 2)]

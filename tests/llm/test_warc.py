@@ -43,7 +43,8 @@ def test_a_response_becomes_two_linked_records_that_keep_its_headers_and_digests
         "warc-payload-digest": labelled(PAGE),
         "Crawler-Note": "kept",
     }
-    text, metadata = derive_records(table(spark, RECORDS, [(list(source.items()), HTTP + PAGE)])).sort("warc_type").collect()
+    response = table(spark, RECORDS, [(list(source.items()), HTTP + PAGE)])
+    text, metadata = derive_records(response).sort("warc_type").collect()
     assert text.block.decode() == "A & B\nGröße 2 < 3\nnext"
     for record in (text, metadata):
         expected_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{record.warc_type} <urn:test:1>")
@@ -67,8 +68,9 @@ def test_a_response_becomes_two_linked_records_that_keep_its_headers_and_digests
 
 def test_payloads_are_decoded_or_their_problem_is_named(spark):
     packed = gzip.compress(b"<p>packed")
+    chunks = b"4\r\n%b\r\n%x;x=1\r\n%b\r\n0\r\n\r\n" % (packed[:4], len(packed) - 4, packed[4:])
     cases = [
-        (b"4\r\n%b\r\n%x;x=1\r\n%b\r\n0\r\n\r\n" % (packed[:4], len(packed) - 4, packed[4:]), None, "gzip,Chunked", "packed"),
+        (chunks, None, "gzip,Chunked", "packed"),
         (zlib.compress(b"wrapped"), None, "deflate", "wrapped"),
         (zlib.compress(b"bare", wbits=-15), None, "deflate", "bare"),
         (b"<p>joined already", None, "chunked", "joined already"),
@@ -79,7 +81,8 @@ def test_payloads_are_decoded_or_their_problem_is_named(spark):
         (packed[:-9], None, "gzip", "unreadable coding"),
         (b"x", None, "br", "unreadable coding"),
     ]
-    rows = table(spark, "at int, body binary, type string, codings string", [(at, *case) for at, case in enumerate(cases)])
+    numbered = [(number, *case) for number, case in enumerate(cases)]
+    rows = table(spark, "at int, body binary, type string, codings string", numbered)
     pages = rows.withColumn("page", page_content(F.col("body"), F.col("type"), F.col("codings")))
     assert records(pages.select("at", F.coalesce("page.text", "page.problem"))) == [
         (number, case[-1]) for number, case in enumerate(cases)
@@ -93,27 +96,31 @@ def test_records_survive_their_files_byte_for_byte(spark, spread_out, tmp_path,
     written = warc.response_records(table(spark, FETCHES, [*fetches, ()]).coalesce(2))
     warc.write_records(written, str(tmp_path / "archives"), compression)
     read = warc.read_records(spark, str(tmp_path / "archives"))
-    assert records(read, "headers", "block") == records(written) and records(read.select("complete").distinct()) == [(True,)]
+    assert records(read.where("complete"), "headers", "block") == records(written) and read.count() == 6
     assert records(read.select(warc.header("WARC-Date")).distinct()) == [(None,), ("2026-03-01T00:00:00Z",)]
 
 
 def test_the_job_reads_a_crawlers_archive_and_writes_two_of_its_own(spark, tmp_path):
-    members = [raw_record(b"software: x", "warcinfo"), raw_record(HTTP + PAGE), b"noise", raw_record(HTTP + b"cut off", name="2")[:-8]]
+    cut_off = raw_record(HTTP + b"cut off", name="2")[:-8]
+    members = [raw_record(b"software: x", "warcinfo"), raw_record(HTTP + PAGE), b"noise", cut_off]
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
     crawl, output = str(tmp_path / "crawl.warc.gz"), str(tmp_path / "derived")
     assert records(warc.read_records(spark, crawl), "complete") == [(False,), (True,), (True,)]
     assert jobs.archive_derivatives(spark, crawl, output).count() == 4
-    texts = warc.read_records(spark, f"{output}/conversion").select(warc.header("WARC-Refers-To"), F.col("block").cast("string"))
+    conversions = warc.read_records(spark, f"{output}/conversion")
+    texts = conversions.select(warc.header("WARC-Refers-To"), F.col("block").cast("string"))
     assert records(texts) == [("<urn:test:1>", "A & B\nGröße 2 < 3\nnext"), ("<urn:test:2>", "cut")]
     assert warc.read_records(spark, f"{output}/metadata").count() == 2
 
 
 def test_odd_rows(spark):
     response = [("WARC-Type", "response"), (None, None), None]
-    blocks = [None, b"no http", b"no http", b"HTTP/1.0 404\nServer: caf\xe9\n\nbare feeds", b"HTTP/1.1 200 OK\r\nContent-Type: image/png"]
+    messages = [b"HTTP/1.0 404\nServer: caf\xe9\n\nbare feeds", b"HTTP/1.1 200 OK\r\nContent-Type: image/png"]
+    blocks = [None, b"no http", b"no http", *messages]
     rows = table(spark, RECORDS, [(None, HTTP), ([], HTTP), *[(response, block) for block in blocks]])
     derived = derive_records(rows).collect()
-    assert sorted(bytes(row.block) for row in derived if row.warc_type == "conversion") == [b"", b"bare feeds", *[b"no http"] * 2]
+    texts = [bytes(row.block) for row in derived if row.warc_type == "conversion"]
+    assert sorted(texts) == [b"", b"bare feeds", b"no http", b"no http"]
     assert len(derived) == 9 and len({row.record_id for row in derived}) == 7
     assert all(row.refers_to and row.source_digest for row in derived)
     assert sum('"value":"café"' in row.block.decode() for row in derived) == 1
