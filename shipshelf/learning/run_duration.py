@@ -5,7 +5,7 @@ sum with one term per suite and one per pair of suite and trait of the environme
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +43,7 @@ def pipeline() -> Pipeline:
     """With this few features, the normal equations give the fit in a single pass."""
     return Pipeline(
         stages=[
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2048, binary=True),
+            HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 10, binary=True),
             LinearRegression(labelCol="actual_seconds", solver="normal", regParam=0.5),
         ]
     )

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def pipeline() -> Pipeline:
     """Most folders don't matter to most suites, so an L1 penalty keeps only the pairs with clear support."""
     return Pipeline(
         stages=[
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=1 << 18, binary=True),
+            HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 16, binary=True),
             LogisticRegression(
                 family="binomial", regParam=2e-4, elasticNetParam=0.8, standardization=False, maxIter=30
             ),

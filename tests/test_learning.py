@@ -102,3 +102,10 @@ def test_too_little_history_still_gives_predictions(spark, tmp_path, job, traini
     assert 0 <= prediction[-1] <= 1
     if job is jobs.learned_failure_category:
         assert prediction[2] == ("database" if training_examples else "unknown")
+
+
+@pytest.mark.parametrize("subject", [suite_risk, run_duration])
+def test_even_the_rarest_term_reaches_the_model(spark, subject):
+    examples = spark.createDataFrame([(["e2e"],), (["e2e", "e2e:a/folder/seen/once/"],)], "terms array<string>")
+    features = subject.pipeline().getStages()[0].transform(examples).collect()
+    assert [row.features.numNonzeros() for row in features] == [1, 2]
