@@ -46,6 +46,20 @@ def has_expired(time: str, now_us: int, retention: timedelta) -> Column:
     return (F.col("day") <= utc_day(limit)) & (F.col(time) < limit)
 
 
+def load(folder: Folder, rows: Mapping[Archive, DataFrame], retention: Mapping[Archive, timedelta]) -> None:
+    """Add distinct ``rows`` to the archives. One that exists already doesn't take back what has expired in it."""
+    times = [archive.table(folder).read().select(F.unix_micros(archive.time).alias("time")) for archive in retention]
+    now = stack(times).agg(F.max("time")).first()[0]
+
+    def add(archive: Archive) -> None:
+        fresh = rows[archive]
+        if now is not None and archive.table(folder).exists():
+            fresh = fresh.where(F.unix_micros(archive.time) >= now - micros(retention[archive]))
+        archive.add(folder, fresh)
+
+    run_together(folder.spark, [partial(add, archive) for archive in rows])
+
+
 def purge(folder: Folder, retention: Mapping[Archive, timedelta]) -> DataFrame:
     """Take the rows that have outlived their ``retention`` out of the archives, and count the outcome by day.
 

@@ -1,12 +1,10 @@
 """Jobs on the audit log. Each reads its tables from the folder ``source``; those that write do so below ``output``."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shipshelf.audit import archive, events
-from shipshelf.operators.concurrent import run_together
 from shipshelf.sources.folders import output_folder
 from shipshelf.sources.tables import read_table, read_tables
 
@@ -78,12 +76,10 @@ def retention_purge(
 ) -> DataFrame:
     """Archive new audit events and failure reports, purge the expired ones, and count both kinds by day."""
     folder = output_folder(spark, output)
-    loads = [
-        partial(archive.EVENTS.add, folder, _events(spark, source).distinct()),
-        partial(archive.REPORTS.add, folder, read_table(spark, source, "failure_reports")),
-    ]
-    run_together(spark, loads)
-    return archive_purge(spark, folder.path, event_days, report_days)
+    retention = {archive.EVENTS: timedelta(event_days), archive.REPORTS: timedelta(report_days)}
+    reports = read_table(spark, source, "failure_reports")
+    archive.load(folder, {archive.EVENTS: _events(spark, source).distinct(), archive.REPORTS: reports}, retention)
+    return archive.purge(folder, retention)
 
 
 def archive_purge(

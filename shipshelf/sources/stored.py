@@ -5,18 +5,26 @@ A table has one writer at a time. Any tool can read it between writes.
 
 import secrets
 from collections.abc import Callable, Collection, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shipshelf.operators.concurrent import run_together
 from shipshelf.operators.joins import lookup, stack
 from shipshelf.operators.ranking import last_per_group
 from shipshelf.sources.folders import Folder, materialize
 
-# Markers in a staging folder. The first is followed by the partition overwrite mode to publish it with.
-_READY = "_READY_"
+# The session setting for the number of buckets of a new table. By default there is one for each core of the cluster.
+BUCKETS_SETTING = "spark.shipshelf.keyBuckets"
+
+# The partition column of a bucketed table. Its name ends in the number of buckets, which thus never changes.
+_BUCKET = "bucket_of_"
+# Markers in a staging folder. The last is followed by the value of a partition that is left without rows.
+_READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
+_EMPTIED = "_EMPTIED_"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -49,13 +57,14 @@ def upsert(rows: DataFrame, folder: Folder, keys: Sequence[str], version: Sequen
 
 
 class StoredTable:
-    """A Parquet folder with a declared schema and non-null ``keys``.
+    """A Parquet folder with a declared schema and non-null ``keys``. A table without keys can only be overwritten.
 
-    Rows with equal keys must agree in the first partition column, which is a day or has similarly few values.
-    Changes then read and write only the partitions that they touch. ``sort_by`` orders the rows across all files.
+    Rows with equal keys must agree in the first partition column, which is a day or an integer. Without one, the rows
+    are partitioned into buckets by a hash of their first key. Either way, a change reads and writes only the partitions
+    that it touches. ``sort_by`` orders the rows across the files of a partition.
 
-    A change that depends on stored rows is first written in full to a staging folder beside the table, and only
-    then copied over it. If the copy is interrupted, the next use of the table completes it.
+    A change that depends on stored rows is first written to a staging folder beside the table, and only then copied
+    over its partitions. If the copy is interrupted, the next use of the table completes it.
     """
 
     def __init__(
@@ -69,33 +78,39 @@ class StoredTable:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
-        self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
+        self._partition_by = list(partition_by)
+        self._is_bucketed = bool(keys) and not partition_by
         self._staging = Folder(folder.spark, f"{folder.path}.staging")
 
+    def exists(self) -> bool:
+        """Complete an interrupted change, and tell whether the table has been written."""
+        for name, _ in self._staging.find(f"*/{_READY}"):
+            if not (self._staging / name / _PUBLISHED).exists():
+                self._publish(self._staging / name)
+        return self.folder.exists()
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """All rows, or those with the given values of the first partition column. A missing table is empty."""
-        rows = self._load(self.folder) if self._open() else no_rows(self.folder.spark, self.schema)
-        return rows if partitions is None else rows.where(self._within(partitions))
+        """All rows, or those of the given partitions. A missing table is empty."""
+        if not self.exists():
+            return no_rows(self.folder.spark, self.schema)
+        rows = self._load(self.folder)
+        return (rows if partitions is None else rows.where(self._within(partitions))).select(self.schema.names)
 
-    def partitions_of(self, rows: DataFrame) -> set | None:
-        """The values that ``rows`` have in the first partition column; None if the table has none."""
-        if not self.partition_by:
-            return None
-        return {value for (value,) in rows.select(self.partition_by[0]).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> set:
+        """The partitions to which ``rows`` belong: their values in the first partition column, or their buckets."""
+        return {value for (value,) in self._placed(rows).select(self._layout[0]).distinct().collect()}
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows by ``rows``, which must not be derived from this table."""
-        self._open()
+        self.exists()
         self._overwrite(rows, "static")
 
     def append_new(self, rows: DataFrame) -> None:
         """Append those ``rows`` whose keys are not stored yet."""
-        if self._open():
+        if self.exists():
             rows = materialize(rows)
-            # Narrowing the stored keys first lets a small batch be broadcast instead of the table being shuffled.
-            known = self.read(self.partitions_of(rows)).join(rows, self.keys, "left_semi")
-            rows = rows.join(known, self.keys, "left_anti")
+            rows = rows.join(self._matching(rows), self.keys, "left_anti")
         self._append(rows, self.folder)
 
     def upsert(self, rows: DataFrame, version: Sequence[str] = ()) -> None:
@@ -103,14 +118,12 @@ class StoredTable:
 
         With ``version`` columns, ``rows`` hold each key once, and a stored row with a greater version stays.
         """
-        if not version or not self._open():
-            self.replace_keys(rows)
-            return
-        incoming = (materialize(rows) if self.partition_by else rows).withColumn("_incoming", F.lit(True))
-        self._rewrite(
-            self.partitions_of(incoming),
-            lambda stored: last_per_group(stack([stored, incoming]), self.keys, [*version, "_incoming"]),
-        )
+
+        def newest(stored: DataFrame, incoming: DataFrame, _: DataFrame) -> DataFrame:
+            rivals = stack([stored, incoming.withColumn("_incoming", F.lit(True))])
+            return last_per_group(rivals, self.keys, [*version, "_incoming"])
+
+        self._merge(rows, None, newest if version else self._replaced)
 
     def replace_keys(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
         """Delete the rows whose keys occur in ``rows`` or in ``outdated``, and add ``rows``.
@@ -118,66 +131,99 @@ class StoredTable:
         ``outdated`` needs the key columns and the first partition column. If none of the keys is stored, as when
         new records are loaded, no file is rewritten.
         """
-        if self._open():
-            rows = materialize(rows.select(self.schema.names))
-            replaced = rows.select(*dict.fromkeys(self.keys + self.partition_by[:1]))
-            if outdated is not None:
-                replaced = materialize(replaced.unionByName(outdated.select(replaced.columns)))
-            partitions, keys = self.partitions_of(replaced), replaced.select(self.keys).distinct()
-            if not self.read(partitions).join(keys, self.keys, "left_semi").isEmpty():
-                self._rewrite(partitions, lambda stored: lookup(stored, keys, self.keys, "left_anti").unionByName(rows))
-                return
-        self._append(rows, self.folder)
+        self._merge(rows, outdated, self._replaced)
 
     def delete(self, condition: Column) -> None:
         """Take the rows for which ``condition`` is true out of the table's files."""
-        if self._open():
-            touched = self.partitions_of(self.read().where(condition))
-            self._rewrite(touched, lambda stored: stored.where(~condition | condition.isNull()))
+        touched = self.partitions_of(self.read().where(condition))
+        self._rewrite(touched, lambda stored: stored.where(~condition | condition.isNull()))
+
+    def delete_matching(self, unwanted: DataFrame) -> None:
+        """Take out the rows that agree with one of the distinct rows ``unwanted`` in all of its columns."""
+        touched = self.partitions_of(lookup(self.read(), unwanted, unwanted.columns, "left_semi"))
+        self._rewrite(touched, lambda stored: lookup(stored, unwanted, unwanted.columns, "left_anti"))
+
+    @cached_property
+    def _layout(self) -> list[str]:
+        """The partition columns of the table's folders."""
+        if not self._is_bucketed:
+            return self._partition_by
+        spark, stored = self.folder.spark, self.folder.find(f"{_BUCKET}*")
+        buckets = spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism))
+        return [stored[0][0].partition("=")[0] if stored else f"{_BUCKET}{buckets}"]
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        if not self._is_bucketed:
+            return rows
+        (name,) = self._layout
+        key = F.xxhash64(F.col(self.keys[0]).cast("string"))
+        return rows.withColumn(name, F.pmod(key, F.lit(int(name.removeprefix(_BUCKET)))).cast("int"))
+
+    def _matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with the keys of ``rows``. A small batch is broadcast, so that the table isn't shuffled."""
+        return self.read(self.partitions_of(rows)).join(rows.select(self.keys).distinct(), self.keys, "left_semi")
+
+    def _replaced(self, stored: DataFrame, incoming: DataFrame, changed: DataFrame) -> DataFrame:
+        return lookup(stored, changed.select(self.keys).distinct(), self.keys, "left_anti").unionByName(incoming)
+
+    def _merge(self, rows: DataFrame, outdated: DataFrame | None, combine: Callable[..., DataFrame]) -> None:
+        """Rewrite the partitions that hold a changed key as ``combine(stored, incoming, changed)``; append the rest."""
+        if self.exists():
+            rows = materialize(rows.select(self.schema.names))
+            changed = rows.select(*dict.fromkeys(self.keys + self._partition_by[:1]))
+            if outdated is not None:
+                changed = materialize(changed.unionByName(outdated.select(changed.columns)))
+            if touched := self.partitions_of(self._matching(changed)):
+                receiving = self.partitions_of(rows)
+                # A record may move from one day to another, so days change all at once. Buckets are independent.
+                touched |= set() if self._is_bucketed else receiving
+                incoming = self._placed(rows).where(self._within(touched)).select(self.schema.names)
+                self._rewrite(touched, lambda stored: combine(stored, incoming, changed))
+                if receiving <= touched:
+                    return
+                rows = self._placed(rows).where(~self._within(touched))
+        self._append(rows, self.folder)
 
-    def _rewrite(self, partitions: set | None, edit: Callable[[DataFrame], DataFrame]) -> None:
-        if partitions is not None and not partitions:
+    def _rewrite(self, partitions: set, edit: Callable[[DataFrame], DataFrame]) -> None:
+        if not partitions:
             return
         with self._staging.temporary_child() as staged:
             self._append(edit(self.read(partitions)), staged)
-            mode = "static"
-            if partitions and len(staged.find(f"{self.partition_by[0]}=*")) == len(partitions):
-                mode = "dynamic"
-            elif partitions:
-                # A dynamic overwrite would skip the partitions that the edit has emptied.
-                self._append(self.read().where(~self._within(partitions)), staged)
-            staged.mark(_READY + mode)
-            self._publish(staged, mode)
-
-    def _open(self) -> bool:
-        """Complete an interrupted change, and tell whether the table exists."""
-        for name, marker in self._staging.find(f"*/{_READY}*"):
-            if not (self._staging / name / _PUBLISHED).exists():
-                self._publish(self._staging / name, marker.removeprefix(_READY))
-        return self.folder.exists()
-
-    def _publish(self, staged: Folder, mode: str) -> None:
-        self._overwrite(self._load(staged), mode)
+            filled = {name.partition("=")[2] for (name,) in staged.find(f"{self._layout[0]}=*")}
+            for value in set(map(str, partitions)) - filled:
+                staged.mark(_EMPTIED + value)
+            staged.mark(_READY)
+            self._publish(staged)
+
+    def _publish(self, staged: Folder) -> None:
+        self._overwrite(self._load(staged), "dynamic")
+        # A dynamic overwrite passes over the partitions that get no rows, so each of those is overwritten by itself.
+        nothing = no_rows(self.folder.spark, self.schema)
+        emptied = [f"{self._layout[0]}={name.removeprefix(_EMPTIED)}" for (name,) in staged.find(f"{_EMPTIED}*")]
+        run_together(self.folder.spark, [partial(self._overwrite, nothing, "static", name) for name in emptied])
         staged.mark(_PUBLISHED)
 
     def _within(self, partitions: Collection) -> Column:
-        return F.col(self.partition_by[0]).isin(list(partitions))
+        return F.col(self._layout[0]).isin(list(partitions))
 
     def _load(self, folder: Folder) -> DataFrame:
-        return folder.spark.read.schema(self.schema).parquet(folder.path).select(self.schema.names)
+        schema = StructType([*self.schema]).add(self._layout[0], "integer") if self._is_bucketed else self.schema
+        return folder.spark.read.schema(schema).parquet(folder.path)
 
     def _append(self, rows: DataFrame, folder: Folder) -> None:
-        if self.partition_by:
+        rows = self._placed(rows.select(self.schema.names))
+        if not self.sort_by:
             # Each partition's rows come together to avoid small files; Spark splits the large partitions again.
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = rows.hint("rebalance", *self._layout)
         # Appends with the same attempt number share a folder, and one would publish what a killed one has left there.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         self._writer(rows).mode("append").options(**attempt).parquet(folder.path)
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.folder.path)
+    def _overwrite(self, rows: DataFrame, mode: str, partition: str = "") -> None:
+        writer = self._writer(self._placed(rows.select(self.schema.names)))
+        writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet((self.folder / partition).path)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, placed: DataFrame) -> DataFrameWriter:
         if self.sort_by:
-            rows = rows.orderBy(*self.partition_by, *self.sort_by)
-        return rows.select(self.schema.names).write.partitionBy(*self.partition_by)
+            placed = placed.orderBy(*self._layout, *self.sort_by)
+        return placed.write.partitionBy(*self._layout)

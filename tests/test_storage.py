@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shipshelf.sources.folders import output_folder, shared_folder
 from shipshelf.sources.revisions import Revisions
-from shipshelf.sources.stored import StoredTable
+from shipshelf.sources.stored import BUCKETS_SETTING, StoredTable
 from tests.support.faults import Stopped, stop_after_write
-from tests.support.tables import records
+from tests.support.tables import records, settings
 
 SCHEMA = "id int, version int, part int"
 
@@ -21,7 +21,7 @@ def rows(spark):
     return lambda *values: spark.createDataFrame(list(values), SCHEMA)
 
 
-@pytest.fixture(params=[[], ["part"]], ids=["whole", "partitioned"])
+@pytest.fixture(params=[[], ["part"]], ids=["bucketed", "partitioned"])
 def table(request, folder, rows):
     stored = StoredTable(folder, SCHEMA, ["id"], request.param)
     stored.append_new(rows((1, 5, 1), (2, 5, 1), (3, 5, 2)))
@@ -75,6 +75,32 @@ def test_untouched_partitions_are_not_rewritten(folder, rows):
     assert set(Path(folder.path, "part=2").iterdir()) == files
 
 
+@pytest.mark.parametrize("version", [[], ["version"]])
+def test_changing_one_key_among_many_new_ones_rewrites_only_its_bucket(spark, folder, rows, version):
+    with settings(spark, {BUCKETS_SETTING: "5"}):
+        StoredTable(folder, SCHEMA, ["id"]).upsert(rows(*[(key, 1, 0) for key in range(50)]), version)
+    files, table = set(Path(folder.path).rglob("*.parquet")), StoredTable(folder, SCHEMA, ["id"])
+    table.upsert(rows(*[(key, 2, 0) for key in range(49, 99)]), version)
+    assert len(files) == 5 and len(files - set(Path(folder.path).rglob("*.parquet"))) == 1
+    assert records(table.read()) == [(key, 1 + (key >= 49), 0) for key in range(99)]
+
+
+def test_emptying_a_partition_rewrites_no_other(spark, folder, rows):
+    table = StoredTable(folder, SCHEMA, ["id"], ["part"])
+    table.upsert(rows((1, 1, 1), (2, 1, 2), (3, 1, 3)))
+    files = set(Path(folder.path, "part=3").glob("*.parquet"))
+    table.delete(F.col("id") == 1)
+    table.delete_matching(rows((2, 0, 0)).select("id"))
+    assert set(Path(folder.path).rglob("*.parquet")) == files
+    assert records(spark.read.parquet(folder.path)) == [(3, 1, 3)]
+
+
+def test_a_deletion_stopped_before_it_has_emptied_a_partition_is_completed(folder, table):
+    with stop_after_write(2, folder), pytest.raises(Stopped):
+        table.delete(F.col("id") > 1)
+    assert records(table.read()) == [(1, 5, 1)]
+
+
 def test_a_change_stopped_while_staging_has_no_effect(folder, table, rows):
     with stop_after_write(1, folder), pytest.raises(Stopped):
         table.upsert(rows((1, 6, 1)))
