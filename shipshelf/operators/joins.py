@@ -3,11 +3,13 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # So many rows of a few short columns make a broadcast of some tens of megabytes.
 MOST_BROADCAST_ROWS = 500_000
+# A Bloom filter has one 64-bit word for every four keys, but no more than make 32 megabytes.
+MOST_FILTER_WORDS = 1 << 22
 
 
 def broadcast_if_few(entries: DataFrame) -> DataFrame:
@@ -32,6 +34,39 @@ def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str =
     return joined.drop("_digest")
 
 
+class KeyFilter:
+    """A semi join in two steps, so that most rows of a large table are gone before any is worked on or shuffled.
+
+    The stored ``entries`` are counted. If they are few, ``narrow`` joins with a broadcast of their ``keys`` and is
+    exact. Otherwise it applies a Bloom filter of bounded size, and ``confirm`` removes the few rows that slip through.
+    """
+
+    def __init__(self, entries: DataFrame, keys: Sequence[str], most_broadcast: int = MOST_BROADCAST_ROWS):
+        self._keys, self._entries = list(keys), entries.select(*keys)
+        count = self._entries.count()
+        self._words = 0 if count <= most_broadcast else min(count // 4 + 1, MOST_FILTER_WORDS)
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows whose keys may be among the entries. Nothing is shuffled."""
+        if not self._words:
+            return rows.join(F.broadcast(self._entries), self._keys, "left_semi")
+        word, bits = self._probe()
+        blank = rows.sparkSession.range(self._words).select(F.col("id").alias("word"), F.lit(0).alias("bits"))
+        words = blank.union(self._entries.select(word, bits)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+        bloom = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+        return rows.where(bloom[word].bitwiseAND(bits) == bits)
+
+    def confirm(self, narrowed: DataFrame) -> DataFrame:
+        """Of narrowed rows, those whose keys are among the entries."""
+        return lookup(narrowed, self._entries, self._keys, "left_semi") if self._words else narrowed
+
+    def _probe(self) -> tuple[Column, Column]:
+        """A key's word of the filter, and its four bits in that word."""
+        keys, one = [F.col(key).cast("string") for key in self._keys], F.lit(1).cast("bigint")
+        bits = [F.call_function("shiftleft", one, F.hash(F.lit(seed), *keys).bitwiseAND(63)) for seed in range(4)]
+        return F.pmod(F.xxhash64(*keys), F.lit(self._words)).cast("int"), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+
 def join_on_prefix(rows: DataFrame, text: str, prefixes: DataFrame, prefix: str) -> DataFrame:
     """Pair each row with every distinct non-empty value of column ``prefix`` that its ``text`` starts with.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shipshelf.operators.components import component_roots
 from shipshelf.operators.concurrent import run_together
-from shipshelf.operators.joins import join_on_prefix, lookup
+from shipshelf.operators.joins import KeyFilter, join_on_prefix, lookup
 from shipshelf.operators.ordered import count_before, last_before, scan, scan_in_slices, sum_before, with_position
 from shipshelf.operators.reservation import reserve
 from shipshelf.operators.skew import LARGE_GROUP_SETTING, by_group_size
@@ -159,3 +159,12 @@ def test_concurrent_actions_keep_their_order_and_their_failures(spark):
     assert run_together(spark, [spark.range(3).count, spark.range(1).count]) == [3, 1]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [spark.range(3).count, lambda: 1 / 0])
+
+
+@pytest.mark.parametrize("most_broadcast", [999, 1000])
+def test_a_key_filter_loses_no_row_and_narrows_without_moving_any(spark, most_broadcast):
+    rows = spark.range(0, 20_000, 1, 5).withColumn("home", F.spark_partition_id())
+    key_filter = KeyFilter(spark.range(0, 20_000, 20), ["id"], most_broadcast)
+    narrowed = key_filter.narrow(rows)
+    assert narrowed.count() < 1400 and narrowed.where(F.col("home") != F.spark_partition_id()).isEmpty()
+    assert records(key_filter.confirm(narrowed), "id") == [(key,) for key in range(0, 20_000, 20)]
