@@ -1,12 +1,10 @@
 """Raw calls to the catalogue API: their routes, their bodies, and the schema that the API publishes for them."""
 
-from dataclasses import asdict, dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipshelf.functions.conditions import first_match, translate
-from shipshelf.functions.documents import as_text, is_number, is_string, parse_document
+from shipshelf.catalog.api_schema import Field, with_violations
+from shipshelf.functions.documents import variant_fields
 
 # The routes that change the catalogue.
 CREATE_CATEGORY = "POST /api/categories"
@@ -18,23 +16,6 @@ DELETE_PRODUCT = "DELETE /api/products/{id}"
 # The order in which requests are served.
 RECEIPT_ORDER = ("received_at", "request_id")
 
-WHOLE_BODY = "$"
-
-_EXACT_NUMBER = "decimal(38,18)"
-
-
-@dataclass(frozen=True)
-class Field:
-    """A field of a request body. ``low`` and ``high`` bound a number's value or a string's length."""
-
-    name: str
-    kind: str
-    low: int | None = None
-    high: int | None = None
-    required: bool = False
-    nullable: bool = False
-
-
 # The published schema of each route's body.
 BODY_FIELDS = {
     CREATE_CATEGORY: (
@@ -63,50 +44,9 @@ BODY_FIELDS = {
 
 def body_fields(*routes: str) -> Column:
     """The column ``body`` as a struct with one variant per field of ``routes``; null if it is no JSON object."""
-    names = dict.fromkeys(field.name for route in routes for field in BODY_FIELDS[route])
-    return parse_document(F.col("body"), f"struct<{', '.join(f'{name} variant' for name in names)}>")
+    return variant_fields(F.col("body"), dict.fromkeys(field.name for route in routes for field in BODY_FIELDS[route]))
 
 
 def with_schema_violations(requests: DataFrame) -> DataFrame:
-    """The distinct requests that have a body schema, each with the list of its ``violations`` (field, rule).
-
-    Each request gets its route's fields as a list, so that the rules are stated once and not once per field.
-    """
-    sent = F.col("sent")
-    listed = {route: F.array(*[_declared(f, sent[f.name]) for f in fields]) for route, fields in BODY_FIELDS.items()}
-    verdicts = F.transform(F.transform(translate(F.col("route"), listed), _measured), _verdict)
-    no_object = F.array(F.struct(F.lit(WHOLE_BODY).alias("field"), F.lit("type").alias("rule")))
-    found = F.when(sent.isNull(), no_object).otherwise(F.filter(verdicts, lambda verdict: verdict.rule.isNotNull()))
-    posted = requests.where(F.col("route").isin(*BODY_FIELDS)).distinct()
-    return posted.withColumn("sent", body_fields(*BODY_FIELDS)).withColumn("violations", found).drop("sent")
-
-
-def _declared(field: Field, value: Column) -> Column:
-    schema = F.struct(*[F.lit(setting).alias(name) for name, setting in asdict(field).items()])
-    return F.struct(schema.alias("schema"), value.alias("value"))
-
-
-def _measured(field: Column) -> Column:
-    """Add the ``size`` that the field's bounds apply to; it is null if the value has another JSON type."""
-    value = field.value
-    # A number too big for a decimal is whole and beyond every bound, so that only its sign matters.
-    beyond_bounds = (F.signum(F.try_variant_get(value, "$", "double")) * 1e19).cast(_EXACT_NUMBER)
-    length = F.when(is_string(value), F.length(as_text(value)))
-    number = F.when(is_number(value), F.coalesce(F.try_variant_get(value, "$", _EXACT_NUMBER), beyond_bounds))
-    return field.withField("size", F.when(field.schema.kind == "string", length).otherwise(number))
-
-
-def _verdict(field: Column) -> Column:
-    """The name of a measured field and the first rule that it breaks, which is null if there is none."""
-    schema, size = field.schema, field.size
-    rules = {
-        "type": size.isNull() | ((schema.kind == "integer") & (size % 1 != 0)),
-        "min": size < schema.low,
-        "max": size > schema.high,
-    }
-    rule = (
-        F.when(field.value.isNull(), F.when(schema.required, "required"))
-        .when(F.is_variant_null(field.value), F.when(~schema.nullable, "type"))
-        .otherwise(first_match(rules))
-    )
-    return F.struct(schema["name"].alias("field"), rule.alias("rule"))
+    """The distinct requests that have a body schema, each with the list of its ``violations`` (field, rule)."""
+    return with_violations(requests.where(F.col("route").isin(*BODY_FIELDS)).distinct(), "route", BODY_FIELDS)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shipshelf.changes import file_types
 from shipshelf.functions.arrays import chain, count_where, first_where, numbered_elements, or_empty
 from shipshelf.functions.conditions import first_match
-from shipshelf.functions.documents import iso_timestamp, parse_document
+from shipshelf.functions.documents import iso_timestamp, parse_document, parse_list
 from shipshelf.functions.text import cut, markdown_row, markdown_table, or_blank
 from shipshelf.operators.ranking import first_per_group, last_per_group
 
@@ -22,8 +22,8 @@ PUSH_ORDER = ("pushed_at", "deployment_id")
 METADATA_SCHEMA = """struct<
     number string, title string, user struct<login string>, base struct<ref string>,
     head struct<ref string, sha string>, body string, state string, created_at string>"""
-PAGE_SCHEMA = "array<struct<filename string, status string, additions bigint, deletions bigint, patch string>>"
-_NAMES_SCHEMA = "array<struct<filename string>>"
+ENTRY_SCHEMA = "struct<filename string, status string, additions bigint, deletions bigint, patch string>"
+_NAMES_SCHEMA = "struct<filename string>"
 
 TYPE_COUNTS = {
     "migration_files": file_types.MIGRATION,
@@ -75,7 +75,7 @@ def latest_metadata(answers: DataFrame) -> DataFrame:
 
 def listed_files(pushes: DataFrame, patch_length: int = PATCH_LENGTH) -> DataFrame:
     """One row per entry of each push's file listing, which ends at its first empty page."""
-    pages = _with_parsed_pages(pushes, PAGE_SCHEMA)
+    pages = _with_parsed_pages(pushes, ENTRY_SCHEMA)
     entries = chain(F.slice("pages", 1, F.col("pages_read")))
     return numbered_elements(pages, entries, "file", "deployment_id").select(
         "deployment_id",
@@ -106,7 +106,7 @@ def comment_starting_with(comments: Column, prefix: str) -> Column:
 
 def analyses(pushes: DataFrame) -> DataFrame:
     """For each push, its files counted by type, its analysis comment, and whether to post or update that."""
-    pages = F.transform("file_pages", lambda page: parse_document(page, _NAMES_SCHEMA).filename)
+    pages = F.transform("file_pages", lambda page: parse_list(page, _NAMES_SCHEMA).filename)
     typed = (
         pushes.withColumn("names", F.array_distinct(F.array_compact(chain(pages))))
         .withColumn("types", F.transform("names", file_types.analysis_type))
@@ -125,7 +125,7 @@ def analyses(pushes: DataFrame) -> DataFrame:
 
 def _with_parsed_pages(pushes: DataFrame, schema: str) -> DataFrame:
     """Add ``pages``, in which unreadable ones are null, and ``pages_read``, their number before the first empty one."""
-    parsed = pushes.withColumn("pages", or_empty(F.transform("file_pages", lambda page: parse_document(page, schema))))
+    parsed = pushes.withColumn("pages", or_empty(F.transform("file_pages", lambda page: parse_list(page, schema))))
     first_empty = F.nullif(F.array_position(F.transform("pages", lambda page: F.array_size(page)), 0), F.lit(0))
     return parsed.withColumn("pages_read", F.coalesce(first_empty - 1, F.size("pages")).cast("int"))
 

@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 from shipshelf.failures.rules import with_diagnosis
 from shipshelf.functions.arrays import chain, last_element, sorted_set
 from shipshelf.functions.conditions import first_match
-from shipshelf.functions.documents import parse_document
+from shipshelf.functions.documents import objects_in, parse_document
 from shipshelf.functions.redaction import redact
 from shipshelf.functions.text import markdown_row, markdown_table, non_empty
 from shipshelf.operators.ranking import last_per_group
 
 REPORT_ORDER = ("detected_at", "report_name")
 
-_PARTS = "parts array<struct<kind string, text string>>"
+PART_SCHEMA = "struct<kind string, text string>"
+MESSAGE_SCHEMA = "struct<parts string>"
 REPLY_SCHEMA = f"""struct<
-    error string,
-    result struct<status struct<state string, message struct<{_PARTS}>>, artifacts array<struct<{_PARTS}>>>>"""
+    error string, result struct<status struct<state string, message {MESSAGE_SCHEMA}>, artifacts string>>"""
 
 # Failures of these suites endanger API clients or data.
 HIGH_RISK_SUITES = ("contract", "migration")
@@ -44,7 +44,8 @@ def analyses(reports: DataFrame) -> DataFrame:
         "Failed": reply.isNull() | reply.error.isNotNull() | (reply.result.status.state == "failed"),
     }
     phase = first_match(phases, otherwise="Succeeded")
-    text = F.coalesce(_text_of(chain(reply.result.artifacts.parts)), _text_of(reply.result.status.message.parts))
+    artifacts = objects_in(reply.result.artifacts, MESSAGE_SCHEMA)
+    text = F.coalesce(_text_of(artifacts), _text_of(F.array(reply.result.status.message)))
     return reports.withColumn("reply", parse_document(F.col("agent_reply"), REPLY_SCHEMA)).select(
         F.col("name").alias("report_name"),
         "preview",
@@ -74,6 +75,7 @@ def from_rules(reports: DataFrame) -> DataFrame:
     return rated.select("preview", *REPORT_ORDER, "category", "risk_level", body.alias("comment_body"))
 
 
-def _text_of(parts: Column) -> Column:
+def _text_of(messages: Column) -> Column:
+    parts = chain(F.transform(messages, lambda message: objects_in(message.parts, PART_SCHEMA)))
     texts = F.filter(parts, lambda part: (part.kind == "text") & part.text.isNotNull()).text
     return F.when(F.array_size(texts) > 0, F.array_join(texts, "\n"))

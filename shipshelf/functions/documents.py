@@ -4,6 +4,9 @@ A field declared as ``variant`` keeps what a typed field loses: an absent field
 not, a number differs from a numeric string, and a decimal stays as it was written.
 """
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,13 +26,46 @@ def parse_document(text: Column, schema: str) -> Column:
     """``text`` as a value of the struct or array type ``schema``; null unless it is one complete such document.
 
     On its own, ``from_json`` returns the readable part of a damaged document, ignores what follows a complete
-    one, and takes an object for a list of one. So the text is first skipped over inside an envelope, whose last
-    field is only reached if the document is well formed and ends exactly where the text does.
+    one, and takes an object for a list of one.
     """
-    opening = r"\[" if schema.lstrip().startswith("array") else r"\{"
-    envelope = F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
-    complete = F.from_json(envelope, "complete boolean", STRICT_JSON).complete
-    return F.when(text.rlike(rf"\A\s*{opening}") & complete, F.from_json(text, schema, STRICT_JSON))
+    opening = "[" if schema.lstrip().startswith("array") else "{"
+    return F.when(_opens_with(text, opening) & _is_one_value(text), F.from_json(text, schema, STRICT_JSON))
+
+
+def parse_list(text: Column, schema: str) -> Column:
+    """``objects_in`` a text that has yet to prove one complete document."""
+    return F.when(_is_one_value(text), objects_in(text, schema))
+
+
+def objects_in(text: Column, schema: str) -> Column:
+    """The elements of a JSON list as the struct type ``schema``; null if ``text`` is no list.
+
+    An element that is no object is null, whereas ``from_json`` gives up the whole list for it. To read a list inside
+    a document this way, declare its field as a string.
+    """
+
+    def one_by_one(element: Column) -> Column:
+        return F.when(_opens_with(F.to_json(element), "{"), F.from_json(F.to_json(element), schema, STRICT_JSON))
+
+    at_once, elements = (F.from_json(text, f"array<{kind}>", STRICT_JSON) for kind in (schema, "variant"))
+    return F.when(_opens_with(text, "["), F.coalesce(at_once, F.transform(elements, one_by_one)))
+
+
+def variant_fields(text: Column, names: Iterable[str]) -> Column:
+    """``parse_document`` for an object of which the fields ``names`` are read as variants.
+
+    A variant can't hold everything, such as an object with one key twice. Such a value is still present, and is read
+    as an empty object.
+    """
+    names = list(names)
+    values, written = (f"struct<{', '.join(f'{name} {kind}' for name in names)}>" for kind in ("variant", "string"))
+
+    def completed(read: Column) -> Column:
+        present, stand_in = F.from_json(text, written, STRICT_JSON), F.parse_json(F.lit("{}"))
+        fields = [F.coalesce(read[name], F.when(present[name].isNotNull(), stand_in)).alias(name) for name in names]
+        return F.when(read.isNull() | F.try_parse_json(text).isNotNull(), read).otherwise(F.struct(*fields))
+
+    return F.transform(F.array(parse_document(text, values)), completed)[0]
 
 
 def is_given(field: Column) -> Column:
@@ -70,3 +106,18 @@ def iso_timestamp(text: Column) -> Column:
     for pattern, replacement in _ISO_DEFAULTS:
         completed = F.regexp_replace(completed, pattern, replacement)
     return F.when(text.rlike(_ISO_TIME), completed.try_cast("timestamp"))
+
+
+def _opens_with(text: Column, bracket: str) -> Column:
+    return text.rlike(rf"\A\s*{re.escape(bracket)}")
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether ``text`` is well formed and ends where its first value does.
+
+    The last field of an envelope around it is only reached if what follows that value could continue an object, and a
+    list around it has one element only if it could not.
+    """
+    envelope = F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
+    complete = F.from_json(envelope, "complete boolean", STRICT_JSON).complete
+    return complete & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from shipshelf.functions.arrays import chain, count_where, numbered_elements
 from shipshelf.functions.conditions import first_match, is_true
-from shipshelf.functions.documents import parse_document
+from shipshelf.functions.documents import objects_in, parse_document
 
-RESULT_SCHEMA = """struct<
-    success boolean, inProgress boolean,
-    testCaseResults array<struct<
-        operationName string, testStepResults array<struct<success boolean, message string>>>>>"""
+RESULT_SCHEMA = "struct<success boolean, inProgress boolean, testCaseResults string>"
+CASE_SCHEMA = "struct<operationName string, testStepResults string>"
+STEP_SCHEMA = "struct<success boolean, message string>"
 
 UNKNOWN_OPERATION = "?"
 DEFAULT_COMPLAINT = "schema violation"
@@ -37,7 +36,7 @@ def read_results(runs: DataFrame) -> DataFrame:
             "run_name",
             "preview",
             first_match(verdicts, otherwise="failed").alias("verdict"),
-            chain(F.transform(document.testCaseResults, _steps_of_case)).alias("steps"),
+            chain(F.transform(objects_in(document.testCaseResults, CASE_SCHEMA), _steps_of_case)).alias("steps"),
             F.when(document.isNull(), F.col("contract_json")).alias("unreadable_json"),
         )
     )
@@ -88,7 +87,7 @@ def operation_failures(results: DataFrame) -> DataFrame:
 def _steps_of_case(case: Column) -> Column:
     operation = F.coalesce(case.operationName, F.lit(UNKNOWN_OPERATION))
     return F.transform(
-        case.testStepResults,
+        objects_in(case.testStepResults, STEP_SCHEMA),
         lambda step: F.struct(
             operation.alias("operation"), is_true(step.success).alias("success"), step.message.alias("message")
         ),
