@@ -37,7 +37,8 @@ def _discount() -> Column:
     return display.or_no_discount(F.col("discount_pct")).alias("discount_pct")
 
 
-def _ratings(reviews: DataFrame) -> DataFrame:
+def ratings(reviews: DataFrame) -> DataFrame:
+    """The mean rating and the number of reviews of each reviewed product, by its ``id``."""
     return reviews.groupBy(F.col("product_id").alias("id")).agg(
         display.mean_rating(F.col("rating")).alias("avg_rating"), F.count("*").alias("review_count")
     )
@@ -77,7 +78,7 @@ def newest_products(
     own_reviews = reviews.join(page.select(F.col("id").alias("product_id")), "product_id", "left_semi")
     return (
         with_category_name(page, categories)
-        .join(_ratings(own_reviews), "id", "left")
+        .join(ratings(own_reviews), "id", "left")
         .select(
             "id",
             "position",
@@ -98,7 +99,7 @@ def top_rated(products: DataFrame, categories: DataFrame, reviews: DataFrame, li
     """The reviewed products with the best mean rating, the more reviewed first among equals; one page at most."""
     if limit < 0:
         raise ValueError(f"the limit must not be negative, but is {limit}")
-    rated = products.select("id", "name", "price", "category_id").join(_ratings(reviews), "id")
+    rated = products.select("id", "name", "price", "category_id").join(ratings(reviews), "id")
     best = top(rated, [F.desc("avg_rating"), F.desc("review_count"), "id"], min(limit, PAGE_SIZE))
     return with_category_name(best, categories, "category").select(
         "id", "position", "name", "price", "category", "avg_rating", "review_count"
@@ -206,20 +207,20 @@ def _in_sections(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def cards(
-    products: DataFrame, categories: DataFrame, reviews: DataFrame, low_below: int = display.LOW_STOCK
+    products: DataFrame, categories: DataFrame, reviews: DataFrame, style: display.CardStyle = display.CardStyle()
 ) -> DataFrame:
     """The card of every product: section, final price, discount badge, stock band and stars."""
     placed = _in_sections(products, categories)
     sizes = placed.groupBy("section").agg(F.count("*").alias("section_size"))
     discount = F.col("discount_pct")
-    return lookup(placed.join(_ratings(reviews), "id", "left"), sizes, ["section"]).select(
+    return lookup(placed.join(ratings(reviews), "id", "left"), sizes, ["section"]).select(
         F.col("id").alias("product_id"),
         "section",
         "section_size",
         display.discounted_price(F.col("price"), discount).alias("final_price"),
-        display.discount_badge(discount).alias("badge_pct"),
+        display.discount_badge(discount, style.badge_truncated).alias("badge_pct"),
         (display.or_no_discount(discount) >= display.HIGH_DISCOUNT).alias("badge_high"),
-        display.stock_band(F.col("stock"), low_below).alias("stock_band"),
+        display.stock_band(F.col("stock"), style.low_below, style.overdrawn_is_red).alias("stock_band"),
         display.rating_stars(F.col("avg_rating")).alias("stars"),
     )
 

@@ -33,18 +33,23 @@ class Checkpoints:
 
     def tables(self, name: str) -> dict[str, DataFrame]:
         """The four tables of a checkpoint."""
+        state = self.state(name)
+        return {table: state[table] for table in CATALOG_TABLES}
+
+    def state(self, name: str) -> dict[str, DataFrame]:
+        """These and the records that have to agree with them, such as the schema version and the request ledgers."""
         saved = self._open(name)
         if not _is_whole(saved):
             raise LookupError(f"there is no checkpoint {name!r}")
-        return {table: saved.read(table) for table in CATALOG_TABLES}
+        return {table: saved.read(table) for table in saved.names()}
 
     def save(self, name: str) -> None:
-        """Save all four tables. An earlier checkpoint of that name stays in force until the new one is complete."""
-        self._open(name).commit(replace=self._catalog.tables())
+        """Save the whole state. An earlier checkpoint of that name stays in force until the new one is complete."""
+        self._open(name).become(self._catalog.state())
 
     def restore(self, name: str) -> None:
-        """Replace all rows of all four tables by those of a checkpoint, at once."""
-        self._catalog.commit(replace=self.tables(name))
+        """Go back to a checkpoint in one commit. Requests that were served after it count as new again."""
+        self._catalog.revert(self.state(name))
 
     def apply(self, save: str | None = None, restore: str | None = None) -> list[str]:
         """Save or restore a checkpoint, or do neither, and return the names of all checkpoints."""

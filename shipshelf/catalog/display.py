@@ -1,5 +1,6 @@
 """How the shop presents prices, ratings and stock. Money and means are exact decimals; halves go away from zero."""
 
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -16,6 +17,21 @@ MAX_STARS = 5
 NO_CATEGORY = "Uncategorised"
 
 
+@dataclass(frozen=True)
+class CardStyle:
+    """The rules in which the shop's pages differ."""
+
+    low_below: int = LOW_STOCK
+    overdrawn_is_red: bool = False
+    badge_truncated: bool = False
+
+
+CARD_STYLES = {
+    "storefront": CardStyle(),
+    "catalogue": CardStyle(low_below=11, overdrawn_is_red=True, badge_truncated=True),
+}
+
+
 def or_no_discount(discount_pct: Column) -> Column:
     """A discount, with null counting as 0."""
     return F.coalesce(discount_pct, F.lit(Decimal("0.00")))
@@ -43,14 +59,15 @@ def rating_stars(avg_rating: Column) -> Column:
     return F.concat(F.repeat(F.lit("★"), full), F.repeat(F.lit("☆"), MAX_STARS - full))
 
 
-def stock_band(stock: Column, low_below: int = LOW_STOCK) -> Column:
-    """'red' when sold out, 'orange' when the stock is low or overdrawn, else 'green'."""
-    return first_match({"red": stock == 0, "orange": stock < low_below}, otherwise="green")
+def stock_band(stock: Column, low_below: int = LOW_STOCK, overdrawn_is_red: bool = False) -> Column:
+    """'red' when sold out, 'orange' when the stock is low, else 'green'. Below 0 it is low unless said otherwise."""
+    sold_out = stock <= 0 if overdrawn_is_red else stock == 0
+    return first_match({"red": sold_out, "orange": stock < low_below}, otherwise="green")
 
 
-def discount_badge(discount_pct: Column) -> Column:
+def discount_badge(discount_pct: Column, truncated: bool = False) -> Column:
     """The whole percentage on the badge of a discounted product; null for the others."""
-    return F.when(discount_pct > 0, F.round(discount_pct).cast("int"))
+    return F.when(discount_pct > 0, (discount_pct if truncated else F.round(discount_pct)).cast("int"))
 
 
 def section_label(category_name: Column) -> Column:

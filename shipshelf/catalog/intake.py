@@ -5,7 +5,7 @@ ledger, the refused ones to the table ``quarantine``, and the effects of the oth
 returns its whole ledger, earlier runs included.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,8 @@ DELETION_LEDGER = "deletion_requests"
 REPLAY_LEDGER = "replayed_requests"
 LEDGERS = (CATEGORY_LEDGER, PRODUCT_LEDGER, REVIEW_LEDGER, ORDER_LEDGER, DELETION_LEDGER, REPLAY_LEDGER)
 QUARANTINE = "quarantine"
+# An empty table with this ending says that the ids of the source no longer count for a catalogue table.
+RESTARTED = "_ids_restarted"
 
 NEW_ORDER_STATUS = "pending"
 TABLE_OF_ROUTE = {
@@ -108,8 +110,8 @@ def product_states(catalog: WorkingCopy) -> DataFrame:
 
 
 def highest_id(catalog: WorkingCopy, table: str) -> int:
-    """The id above which new rows of ``table`` are numbered. That of a deleted row is never issued again."""
-    used = [catalog.original(table).select("id")]
+    """The id above which new rows of ``table`` are numbered. That of a deleted row comes again only after a reset."""
+    used = [] if catalog.holds(table + RESTARTED) else [catalog.original(table).select("id")]
     if catalog.holds(table):
         used.append(catalog.read(table).select("id"))
         own = translate(F.col("route"), TABLE_OF_ROUTE) == table
@@ -118,6 +120,16 @@ def highest_id(catalog: WorkingCopy, table: str) -> int:
     return stack(used).agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
 
 
+def ids_restarted(catalog: WorkingCopy, tables: Collection[str]) -> dict[str, DataFrame]:
+    """The records to commit so that all ids issued so far in ``tables`` are forgotten. Requests stay served."""
+    records = {table + RESTARTED: catalog.folder.spark.range(0) for table in tables}
+    kept_id = F.when(~translate(F.col("route"), TABLE_OF_ROUTE).isin(*tables), F.col("new_id"))
+    for ledger in LEDGERS:
+        if catalog.holds(ledger) and "new_id" in catalog.read(ledger).columns:
+            records[ledger] = catalog.read(ledger).withColumn("new_id", kept_id)
+    return records
+
+
 def _ledgers(catalog: WorkingCopy) -> list[DataFrame]:
     return [catalog.read(ledger) for ledger in LEDGERS if catalog.holds(ledger)]
 

@@ -1,12 +1,13 @@
 """Catalogue jobs. Each reads its tables from the folder ``source``; those that write do so below ``output``."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipshelf.catalog import browse, display, intake, migrations, quality
+from shipshelf.catalog import browse, display, intake, migrations, quality, reset, responses
 from shipshelf.catalog.checkpoints import Checkpoints
 from shipshelf.catalog.export import export_json
 from shipshelf.catalog.requests import with_schema_violations
@@ -81,9 +82,18 @@ def latest_orders(spark: SparkSession, source: str, limit: int = browse.PAGE_SIZ
     return browse.newest_orders(*read_tables(spark, source, "shop_orders", "products"), limit)
 
 
-def storefront_cards(spark: SparkSession, source: str, low_below: int = display.LOW_STOCK) -> DataFrame:
-    """Prepare each product's card: section, final price, discount badge, stock band and stars."""
-    return browse.cards(*read_tables(spark, source, "products", "categories", "reviews"), low_below)
+def storefront_cards(
+    spark: SparkSession, source: str, low_below: int | None = None, style: str = "storefront"
+) -> DataFrame:
+    """Prepare each product's card: section, final price, discount badge, stock band and stars.
+
+    In the style 'catalogue', stock is low up to 10 and red from 0 down, and a badge drops its fraction.
+    """
+    if style not in display.CARD_STYLES:
+        raise ValueError(f"the styles are {', '.join(display.CARD_STYLES)}, not {style!r}")
+    rules = display.CARD_STYLES[style]
+    rules = rules if low_below is None else replace(rules, low_below=low_below)
+    return browse.cards(*read_tables(spark, source, "products", "categories", "reviews"), rules)
 
 
 def stock_alerts(spark: SparkSession, source: str, low_below: int = display.LOW_STOCK) -> DataFrame:
@@ -120,6 +130,21 @@ def request_contract_violations(spark: SparkSession, source: str, output: str |
     return violations.select("request_id", "field", "route", "rule")
 
 
+def response_contract_check(
+    spark: SparkSession, source: str, output: str | None = None, recorded: str | None = None
+) -> DataFrame:
+    """Check the API's response objects for the whole catalogue against the published schemas.
+
+    With ``recorded``, the objects are read instead from JSON lines in that folder's subfolders, one for each schema.
+    They go to ``checked_responses``, partitioned by whether they passed, and the sums to ``response_totals``.
+    """
+    objects = responses.recorded(spark, recorded) if recorded else responses.rendered(_all_tables(spark, source))
+    folder = output_folder(spark, output)
+    stored = write_table(responses.checked(objects), folder / "checked_responses", partition_by=["passed"])
+    write_table(responses.totals(stored), folder / "response_totals")
+    return stored.drop("body")
+
+
 def category_intake(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Clean submitted categories, append those with a free slug to the working copy, and answer each request."""
     ledger = intake.add_categories(*_copy_and_requests(spark, source, output))
@@ -181,6 +206,20 @@ def catalog_checkpoint_totals(spark: SparkSession, source: str, output: str) ->
     return Checkpoints(WorkingCopy(source, output_folder(spark, output))).totals()
 
 
+def catalog_reset(spark: SparkSession, source: str, output: str, table: str) -> DataFrame:
+    """Empty a table of the working copy and all that refer to it, restart their ids at 1, and profile the tables."""
+    catalog = WorkingCopy(source, output_folder(spark, output))
+    reset.reset(catalog, table)
+    return quality.table_profile(catalog.tables())
+
+
+def catalog_reset_reseed(
+    spark: SparkSession, source: str, output: str | None = None, table: str = "products"
+) -> DataFrame:
+    """Reset a table and all that refer to it, seed them from the source under new ids, and account for every row."""
+    return reset.reseed(WorkingCopy(source, output_folder(spark, output)), table)
+
+
 def catalog_sql(spark: SparkSession, source: str, script: str, output: str | None = None) -> DataFrame:
     """Run SQL statements that read or write the working copy, and return the rows of the last one."""
     return run_script(WorkingCopy(source, output_folder(spark, output)), script)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshelf.catalog.intake import highest_id
+from shipshelf.catalog.quality import new_breaches
 from shipshelf.catalog.working_copy import COLUMN_DEFAULTS, WorkingCopy
 from shipshelf.operators.ordered import with_position
 from shipshelf.sources.folders import Folder, materialize, shared_folder
@@ -17,6 +18,11 @@ from shipshelf.sources.schemas import CATALOG_TABLES
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
 _WRITTEN_TABLE = r"\b(?:into|overwrite|table)\s+`?(?=(\w+))"
+# Statements that Spark doesn't have for Parquet tables, and what to do instead.
+_UNSUPPORTED = {
+    r"(update|delete|merge)\b": "write INSERT OVERWRITE <table> SELECT ... FROM <table>_before",
+    r"truncate\b.*\b(identity|cascade)\b": "run the job catalog_reset",
+}
 
 
 def split_statements(script: str) -> list[str]:
@@ -29,7 +35,8 @@ def run_script(catalog: WorkingCopy, script: str) -> DataFrame:
     """Run the statements of ``script`` in order, each seeing the writes before it, and return the last one's rows.
 
     The tables that the script only reads are views, so nothing is copied for them. The others are scratch tables,
-    which replace those of the working copy in one commit once every statement has succeeded.
+    which replace those of the working copy in one commit once every statement has succeeded. Nothing is committed if
+    that would newly break a key, a reference, a required column or the range of a rating.
 
     Spark can't overwrite a table that it is reading. To change or delete rows, overwrite ``<table>`` from the view
     ``<table>_before``, which shows it as it was before the script.
@@ -37,9 +44,14 @@ def run_script(catalog: WorkingCopy, script: str) -> DataFrame:
     statements = split_statements(script)
     if not statements:
         raise ValueError("the script has no statement")
+    for statement in statements:
+        for pattern, advice in _UNSUPPORTED.items():
+            if re.match(pattern, _without_comments(statement).strip(), re.IGNORECASE | re.DOTALL):
+                raise ValueError(f"this statement is not supported; {advice} instead: {statement}")
     written = _written_tables(*statements)
     with _private_session(catalog.folder.spark) as session:
-        for table, rows in WorkingCopy(catalog.source, Folder(session, catalog.folder.path)).tables().items():
+        before = WorkingCopy(catalog.source, Folder(session, catalog.folder.path)).tables()
+        for table, rows in before.items():
             # Spark would let an INSERT into an unfiltered view write to the files behind it.
             read_only = rows.where(F.lit(True))
             read_only.createTempView(f"{table}_before")
@@ -52,8 +64,11 @@ def run_script(catalog: WorkingCopy, script: str) -> DataFrame:
             for table in _written_tables(statement):
                 _issue_missing_ids(session, table, catalog)
         if written:
+            changed = {table: session.table(table) for table in written}
+            if breach := new_breaches(before, changed).first():
+                raise ValueError(f"nothing is committed, since id {breach.id} breaks the rule {breach.rule}")
             result = materialize(result)
-            catalog.commit(replace={table: session.table(table) for table in written})
+            catalog.commit(replace=changed)
     return result
 
 

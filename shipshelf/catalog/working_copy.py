@@ -49,6 +49,14 @@ class WorkingCopy:
         """The four catalogue tables by name."""
         return {table: self.read(table) for table in CATALOG_TABLES}
 
+    def state(self) -> dict[str, DataFrame]:
+        """The catalogue tables and all that are kept alongside them."""
+        return self.tables() | {table: self.read(table) for table in self._revisions.names()}
+
+    def revert(self, state: Mapping[str, DataFrame]) -> None:
+        """Go back to an earlier ``state`` in one commit. Tables that it doesn't have are dropped."""
+        self._revisions.become(state)
+
     def commit(
         self, replace: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None
     ) -> None:

@@ -1,6 +1,6 @@
 """Several tables that change together, kept as numbered revisions of plain Parquet folders."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,14 +11,15 @@ from shipshelf.sources.folders import Folder
 
 _COMPLETE = "_COMPLETE"
 _ADDED = ".added"
+_DROPPED = ".dropped"
 
 
 class Revisions:
     """Tables whose changes become visible all at once or not at all.
 
     Revision ``n`` holds ``n/<table>`` for each table that it replaces and ``n/<table>.added`` for each that it
-    appends to. It counts once its marker file exists, which is written last. No file is changed afterwards, so
-    readers are never disturbed. There is one writer at a time.
+    appends to; a marker ``n/<table>.dropped`` ends a table. The revision counts once its own marker file exists,
+    which is written last. No file is changed afterwards, so readers are never disturbed. There is one writer at a time.
     """
 
     def __init__(self, folder: Folder):
@@ -35,6 +36,9 @@ class Revisions:
     def has(self, table: str) -> bool:
         return table in self._paths
 
+    def names(self) -> list[str]:
+        return list(self._paths)
+
     def read(self, table: str) -> DataFrame:
         """The rows of ``table`` as of now; later revisions don't affect the returned DataFrame."""
         spark, paths = self.folder.spark, self._paths[table]
@@ -43,9 +47,12 @@ class Revisions:
         return spark.read.schema(self._schemas[table]).parquet(*paths)
 
     def commit(
-        self, replace: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None
+        self,
+        replace: Mapping[str, DataFrame] | None = None,
+        append: Mapping[str, DataFrame] | None = None,
+        drop: Collection[str] = (),
     ) -> None:
-        """Write one revision that replaces some tables and appends to others."""
+        """Write one revision that replaces some tables, appends to some and drops others."""
         self._last_number += 1
         revision = self.folder / f"{self._last_number:08d}"
         entries = dict(replace or {})
@@ -53,13 +60,24 @@ class Revisions:
             entries[table + _ADDED if self.has(table) else table] = rows
         writes = [partial(rows.write.parquet, (revision / entry).path) for entry, rows in entries.items()]
         run_together(self.folder.spark, writes)
+        for table in drop:
+            revision.mark(table + _DROPPED)
         revision.mark(_COMPLETE)
+        for table in drop:
+            self._include(revision, table + _DROPPED)
         for entry, rows in entries.items():
             self._include(revision, entry)
             if not entry.endswith(_ADDED):
                 self._schemas[entry] = rows.schema
 
+    def become(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write one revision after which there are exactly these ``tables``."""
+        self.commit(replace=tables, drop=self._paths.keys() - tables.keys())
+
     def _include(self, revision: Folder, entry: str) -> None:
+        if entry.endswith(_DROPPED):
+            del self._paths[entry.removesuffix(_DROPPED)]
+            return
         table = entry.removesuffix(_ADDED)
         earlier = self._paths.get(table, []) if entry.endswith(_ADDED) else []
         self._paths[table] = [*earlier, (revision / entry).path]

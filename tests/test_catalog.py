@@ -207,6 +207,87 @@ def test_saving_and_restoring_in_one_call_is_refused(shop, folder):
         Checkpoints(WorkingCopy(shop, folder)).apply(save="a", restore="b")
 
 
+def test_a_restore_takes_the_schema_version_and_the_ledgers_back_too(spark, shop, folder):
+    catalog, order = WorkingCopy(shop, folder), calls(spark, (CREATE_ORDER, 1, {"quantity": 2}))
+    migrations.migrate(catalog, 1)
+    Checkpoints(catalog).save("seeded")
+    migrations.migrate(catalog, 2)
+    intake.place_orders(catalog, order)
+    Checkpoints(catalog).restore("seeded")
+
+    catalog = WorkingCopy(shop, folder)
+    assert migrations.schema_version(catalog) == 1 and not catalog.holds(intake.ORDER_LEDGER)
+    migrations.migrate(catalog, 2)
+    assert records(intake.place_orders(catalog, order), "status", "stock_after", "new_id") == [(201, 3, 9)]
+    assert records(catalog.read("products").where("id = 1"), "stock", "featured") == [(3, False)]
+    assert records(catalog.read("shop_orders"), "id") == [(8,), (9,)]
+
+
+def test_a_reset_cascades_and_the_next_id_is_one(spark, shop, folder):
+    product = (CREATE_PRODUCT, None, {"name": "new", "price": 1})
+    intake.add_products(WorkingCopy(shop, folder), calls(spark, product))
+    jobs.catalog_reset(spark, shop, folder.path, "shop_orders")
+    assert [rows.count() for rows in WorkingCopy(shop, folder).tables().values()] == [0, 4, 3, 0]
+    assert records(jobs.catalog_reset(spark, shop, folder.path, "categories"), "row_count") == [(0,)] * 4
+    intake.add_products(WorkingCopy(shop, folder), calls(spark, product, product))
+    assert records(WorkingCopy(shop, folder).read("products"), "id") == [(1,)]
+    with pytest.raises(ValueError, match="orders"):
+        jobs.catalog_reset(spark, shop, folder.path, "orders")
+
+
+def test_reseeding_renumbers_rows_and_references_also_after_a_stop(spark, tmp_path, folder):
+    reviews = [(1, 30, 5), (2, 20, 5), (3, 20, 6), (4, None, 1)]
+    source = write_source(
+        tmp_path,
+        categories=[{"id": 7}],
+        products=[{"id": 10, "category_id": 7}, {"id": 20, "category_id": 8}, {"id": 30}],
+        reviews=[dict(zip(("id", "product_id", "rating"), review)) for review in reviews],
+    )
+    with stop_after_write(2, folder), pytest.raises(Stopped):
+        jobs.catalog_reset_reseed(spark, source, folder.path)
+    assert records(jobs.catalog_reset_reseed(spark, source, folder.path)) == [
+        ("products", 10, 1, 7, None),
+        ("products", 20, None, None, "reference"),
+        ("products", 30, 2, None, None),
+        ("reviews", 1, 1, 2, None),
+        ("reviews", 2, None, None, "reference"),
+        ("reviews", 3, None, None, "rating"),
+        ("reviews", 4, 2, None, None),
+    ]
+    catalog = WorkingCopy(source, folder)
+    assert records(catalog.read("reviews"), "id", "product_id") == [(1, 2), (2, None)]
+    assert records(catalog.read("seed_quarantine"), "reason") == [("rating",), ("reference",), ("reference",)]
+
+
+def test_the_two_card_styles_differ_in_bands_and_badges(spark, tmp_path):
+    products = [{"id": stock, "stock": stock, "discount_pct": Decimal("29.50")} for stock in (-1, 0, 4, 10, 11)]
+    source = write_source(tmp_path, products=products)
+    styles = [("storefront", 30, "orange red orange green green"), ("catalogue", 29, "red red orange orange green")]
+    for style, badge, bands in styles:
+        cards = records(jobs.storefront_cards(spark, source, style=style), "product_id", "badge_pct", "stock_band")
+        assert [card[1:] for card in cards] == [(badge, band) for band in bands.split()]
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    ("script", "complaint"),
+    [
+        ("INSERT INTO products (id, name, price) VALUES (1, 'again', 1)", "id is unique"),
+        ("INSERT INTO products (id, name) VALUES (4, 'priceless')", "price IS NOT NULL"),
+        ("INSERT INTO reviews (id, product_id, rating) VALUES (4, 1, 6)", "rating BETWEEN"),
+        ("INSERT INTO reviews (id, product_id, rating) VALUES (4, 99, 5)", "product_id is in products"),
+        ("TRUNCATE TABLE products", "product_id is in products"),
+        ("TRUNCATE shop_orders RESTART IDENTITY CASCADE", "catalog_reset"),
+        ("-- tidy up\ndelete FROM reviews", "INSERT OVERWRITE"),
+        ("UPDATE products SET stock = 0", "INSERT OVERWRITE"),
+    ],
+)
+def test_a_script_that_breaks_the_schema_or_is_unsupported_commits_nothing(spark, shop, folder, script, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        jobs.catalog_sql(spark, shop, script, folder.path)
+    assert not folder.exists()
+
+
 def test_sql_statements_see_earlier_writes_and_leave_the_source_alone(spark, shop, folder):
     script = """
         ALTER TABLE products ADD COLUMN featured BOOLEAN DEFAULT false;
