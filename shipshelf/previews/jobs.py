@@ -5,11 +5,11 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipshelf.previews import admission, capacity, lifecycle, progress
+from shipshelf.previews import admission, capacity, lifecycle, progress, teardown
 from shipshelf.previews.state import Environments
 from shipshelf.results.runs import runs_of
 from shipshelf.sources.folders import materialize, output_folder
-from shipshelf.sources.stored import append_new, write_table
+from shipshelf.sources.stored import StoredTable, write_table
 from shipshelf.sources.tables import read_table, read_tables
 
 
@@ -60,9 +60,14 @@ def phase_durations(spark: SparkSession, source: str) -> DataFrame:
 
 
 def deployment_notifications(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Turn visible status changes into notifications, and append those not sent yet to ``notification_outbox``."""
+    """List the visible status changes as notifications, and append the new ones to ``notification_outbox``.
+
+    The outbox gets a deployment's changes only from the last one that it holds, so late updates never send one twice.
+    """
     due = materialize(lifecycle.notifications(_updates(spark, source)))
-    append_new(due, output_folder(spark, output) / "notification_outbox", ["resource_version"])
+    folder = output_folder(spark, output) / "notification_outbox"
+    outbox = StoredTable(folder, due.schema, ["deployment_id", "resource_version"])
+    outbox.append_new(lifecycle.unsent(due, outbox.read(outbox.partitions_of(due))) if outbox.exists() else due)
     return due
 
 
@@ -76,6 +81,12 @@ def preview_expiry(spark: SparkSession, source: str) -> DataFrame:
     return lifecycle.expiry(_updates(spark, source))
 
 
+def preview_teardown_cascade(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Keep plans, runs, events and logs in working tables, less those of deleted previews. Failure reports stay."""
+    records = {name: read_table(spark, source, name) for name in teardown.RECORD_KEYS}
+    return teardown.tear_down(_updates(spark, source), records, output_folder(spark, output) / "preview_records")
+
+
 def preview_status_board(spark: SparkSession, source: str) -> DataFrame:
     """List the live environments with their pull request, phase, address, expiry and the state of their tests."""
     updates, pushes, resources = read_tables(spark, source, "preview_updates", "pr_pushes", "test_resources")

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from shipshelf.functions.conditions import all_matches, is_true, translate
 from shipshelf.functions.times import micros, micros_between, seconds_between, shifted, whole_units
+from shipshelf.operators.joins import lookup, stack
 from shipshelf.operators.ordered import changes_of, last_before, scan
+from shipshelf.operators.ranking import last_per_group
 from shipshelf.previews.admission import setting
-from shipshelf.previews.updates import UPDATE_ORDER, feed_time, is_deletion, is_provisioning
+from shipshelf.previews.updates import UPDATE_ORDER, feed_time, first_updates, is_deletion, is_provisioning
 
 # How long after its creation an environment may still be provisioning.
 PROVISIONING_LIMIT = timedelta(minutes=15)
@@ -71,6 +73,22 @@ def notifications(updates: DataFrame) -> DataFrame:
     )
 
 
+def unsent(due: DataFrame, sent: DataFrame) -> DataFrame:
+    """The ``due`` notifications that carry on from each deployment's last ``sent`` one, and are numbered after it.
+
+    What has been sent can't be taken back. A late update that is older would show a state that has passed, and so it is
+    not announced.
+    """
+    last = last_per_group(sent.join(due, "deployment_id", "left_semi"), ["deployment_id"], UPDATE_ORDER)
+    marks = last.select("deployment_id", F.struct(*UPDATE_ORDER).alias("mark"), F.col("position").alias("reached"))
+
+    def after_mark(rows: DataFrame) -> DataFrame:
+        return lookup(rows, marks, ["deployment_id"]).where(~is_true(F.struct(*UPDATE_ORDER) <= F.col("mark")))
+
+    continued = after_mark(notifications(stack([last, after_mark(due)])))
+    return continued.withColumn("position", F.col("position") + F.coalesce(F.col("reached") - 1, F.lit(0)))
+
+
 def generations(updates: DataFrame) -> DataFrame:
     """The updates that bring a deployment a new spec, which voids its test results, and the settings ``changed``."""
     spec, before = F.col("spec"), F.col("before")
@@ -118,3 +136,25 @@ def expiry(updates: DataFrame, provisioning_limit: timedelta = PROVISIONING_LIMI
         F.when(expires_at < now, 0).otherwise(seconds_between(now, expires_at)).alias("remaining_seconds"),
         (is_provisioning() & (now > shifted(F.col("created_at"), provisioning_limit))).alias("stuck"),
     )
+
+
+def heading_for_timeout(updates: DataFrame) -> DataFrame:
+    """The timeouts among ``updates``, flagged ``provisioning`` and ``deleted``, once all deadlines have passed.
+
+    Only two updates of a deployment can decide this: the one in force at the deadline, and the first provisioning
+    after it. Both are aggregates, so no history has to be sorted.
+    """
+    deadlines = first_updates(updates, "preview", shifted(F.col("created_at"), PROVISIONING_LIMIT).alias("deadline"))
+    late = F.col("observed_at") > F.col("deadline")
+    facts = (
+        lookup(updates.drop("preview"), deadlines.drop(*UPDATE_ORDER), ["deployment_id"], "inner")
+        .groupBy("deployment_id", "preview", "deadline")
+        .agg(
+            F.max(F.when(~late, F.struct(*UPDATE_ORDER, "provisioning", "deleted"))).alias("in_force"),
+            F.min(F.when(late & F.col("provisioning"), F.col("observed_at"))).alias("provisioning_late_at"),
+            F.bool_or(late).alias("heard_of_later"),
+        )
+    )
+    overran = F.col("in_force.provisioning") & (F.col("heard_of_later") | ~F.col("in_force.deleted"))
+    timed_out_at = F.when(overran, F.col("deadline")).otherwise(F.col("provisioning_late_at"))
+    return facts.select("deployment_id", "preview", "deadline", timed_out_at.alias("timed_out_at")).dropna()
