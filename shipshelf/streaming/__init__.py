@@ -1,7 +1,6 @@
 """Views that Structured Streaming keeps current in stored tables.
 
-Feeds deliver rows again and days late, and by default none is lost for that. Views that are aggregates over windows
-of time use Spark's own stateful operators. The others have to revise earlier answers or to split a very busy key,
-which those operators can't, so they remember their rows in Parquet tables by day. Every view can take the same batch
-twice, which is what makes a restart safe.
+Feeds deliver rows again and days late, and by default none is lost for that. Spark's state store could only promise
+this by holding every row for good. So the views remember their rows in Parquet tables by day, and a batch reads and
+revises only the days that it touches. Every view can take the same batch twice, which is what makes a restart safe.
 """

@@ -11,7 +11,7 @@ from shipshelf.functions.times import DAY, micros, micros_between, seconds_betwe
 from shipshelf.operators.joins import lookup, stack
 from shipshelf.sources.folders import Folder, materialize
 from shipshelf.sources.stored import StoredTable
-from shipshelf.streaming.runner import AggregatingView, LiveView, remember, widened
+from shipshelf.streaming.runner import LiveView, remember, remember_in_slots, widened
 
 SESSION_GAP = timedelta(minutes=30)
 SUITE_DEADLINE = timedelta(seconds=300)
@@ -22,36 +22,32 @@ _ACTIVITY = """
 _EXECUTION = ["preview", "correlation_id", "test_suite"]
 
 
-class Sessions(AggregatingView):
+class Sessions(LiveView):
     """Each preview's bursts of activity: runs of events with no gap of more than 30 minutes.
 
     Spark's session windows would bring all events of a preview to one task, and show a session only once it is
-    closed. So the stream counts events in half-hour slots, inside which no gap is long enough. Sessions are chains
+    closed. So events are counted in half-hour slots, inside which no gap is long enough. Sessions are chains
     of slots, of which even the busiest preview has only 48 a day. They are stored by the day on which they end.
     """
 
-    def __init__(self, folder: Folder, lateness: str | None = None):
-        super().__init__(folder, lateness)
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
+        self._events = StoredTable(
+            folder / "seen_events",
+            "event_id bigint, preview string, type string, occurred_at timestamp, slot timestamp, day date",
+            ["event_id"],
+            ["day"],
+        )
         self._slots = StoredTable(folder / "slots", f"slot timestamp, {_ACTIVITY}", ["preview", "slot"], ["day"])
         self._sessions = StoredTable(folder / "sessions", _ACTIVITY, ["preview", "ended_at"], ["day"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return (
-            self.timed_by(feed.select("preview", "type", *EVENT_ORDER), "occurred_at")
-            .dropDuplicates(list(EVENT_ORDER))
-            .groupBy("preview", F.window("occurred_at", f"{micros(SESSION_GAP)} microseconds"))
-            .agg(
-                F.min("occurred_at").alias("started_at"),
-                F.max("occurred_at").alias("ended_at"),
-                F.count("*").alias("events"),
-                F.count_if(F.col("type") == ERROR).alias("errors"),
-                F.count_if(F.col("type") == FINISHED).alias("suites_finished"),
-            )
-            .withColumns({"slot": F.col("window.start"), "day": utc_day(F.col("window.start"))})
-        )
+        time = F.col("occurred_at")
+        placed = feed.withColumns({"slot": slot_start(time, SESSION_GAP), "day": utc_day(time)})
+        return placed.select(self._events.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch.select(self._slots.schema.names))
+        changed = materialize(_count_slots(remember_in_slots(self._events, batch, "slot", "preview")))
         if days := self._slots.partitions_of(changed):
             self._slots.upsert(changed)
             reopened = self._sessions_near(changed, min(days))
@@ -74,6 +70,16 @@ class Sessions(AggregatingView):
         return recent.join(starts, "preview").where(F.col("ended_at") >= F.col("since"))
 
 
+def _count_slots(events: DataFrame) -> DataFrame:
+    return events.groupBy("slot", "preview", "day").agg(
+        F.min("occurred_at").alias("started_at"),
+        F.max("occurred_at").alias("ended_at"),
+        F.count("*").alias("events"),
+        F.count_if(F.col("type") == ERROR).alias("errors"),
+        F.count_if(F.col("type") == FINISHED).alias("suites_finished"),
+    )
+
+
 def _since(activity: DataFrame) -> DataFrame:
     return activity.groupBy("preview").agg(F.min("started_at").alias("since"))
 

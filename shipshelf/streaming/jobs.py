@@ -2,7 +2,6 @@
 
 A job catches up with the files that are there, ``files_per_batch`` at a time, and returns the view. Started again
 with the same ``output``, it goes on where it stopped. With an interval ``every``, such as '1 minute', it keeps running.
-Where Spark holds a view's state, a ``lateness`` such as '3 days' bounds that state by giving up on later rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +16,10 @@ from shipshelf.streaming.stock import OrderStock
 
 
 def stream_suite_counts(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    files_per_batch: int = 0,
-    every: str | None = None,
-    lateness: str | None = None,
+    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int = 0, every: str | None = None
 ) -> DataFrame:
     """Count the passed and failed checks of each suite in five-minute windows as test logs stream in."""
-    view = SuiteCounts(output_folder(spark, output) / "suite_counts", lateness)
+    view = SuiteCounts(output_folder(spark, output) / "suite_counts")
     return view.follow(stream_table(spark, source, "log_lines", files_per_batch), every)
 
 
@@ -37,21 +31,19 @@ def stream_trace_error_rate(
     every: str | None = None,
     lateness: str | None = None,
 ) -> DataFrame:
-    """Watch the share of failing traces over a sliding ten-minute window."""
+    """Watch the share of failing traces over a sliding ten-minute window.
+
+    A ``lateness`` such as '3 days' lets Spark forget older windows, at the price of the traces that come even later.
+    """
     view = TraceErrorRate(output_folder(spark, output) / "trace_error_rate", lateness)
     return view.follow(stream_table(spark, source, "traces", files_per_batch), every)
 
 
 def stream_reconcile_sessions(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    files_per_batch: int = 0,
-    every: str | None = None,
-    lateness: str | None = None,
+    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int = 0, every: str | None = None
 ) -> DataFrame:
     """Group each preview's audit events into bursts of activity."""
-    view = Sessions(output_folder(spark, output) / "reconcile_sessions", lateness)
+    view = Sessions(output_folder(spark, output) / "reconcile_sessions")
     return view.follow(stream_table(spark, source, "reconcile_events", files_per_batch), every)
 
 

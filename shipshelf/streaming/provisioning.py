@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipshelf.functions.times import shifted, utc_day
+from shipshelf.functions.times import utc_day
 from shipshelf.operators.joins import lookup
-from shipshelf.previews.lifecycle import PROVISIONING_LIMIT
-from shipshelf.previews.updates import UPDATE_ORDER, first_updates, is_deletion, is_provisioning
+from shipshelf.previews.lifecycle import heading_for_timeout
+from shipshelf.previews.updates import is_deletion, is_provisioning
 from shipshelf.sources.folders import Folder
 from shipshelf.sources.stored import StoredTable
 from shipshelf.streaming.runner import LiveView, remember
@@ -46,31 +46,9 @@ class ProvisioningTimeouts(LiveView):
         # Ids grow with time, so their range lets the scan skip the files of older deployments.
         id_range = F.col("deployment_id").between(*touched.agg(F.min("deployment_id"), F.max("deployment_id")).first())
         histories = lookup(seen.where(id_range), touched, ["deployment_id"], "left_semi")
-        self._watched.replace_keys(_heading_for_timeout(histories), outdated=touched)
+        self._watched.replace_keys(heading_for_timeout(histories), outdated=touched)
         now = seen.where(F.col("day") >= max(days)).agg(F.max("observed_at")).scalar()
         self._alerts.overwrite(self._watched.read().where(F.col("deadline") < now))
 
     def read(self) -> DataFrame:
         return self._alerts.read()
-
-
-def _heading_for_timeout(updates: DataFrame) -> DataFrame:
-    """The alerts that ``updates`` give once all their deadlines have passed.
-
-    Only two updates of a deployment can decide this: the one in force at the deadline, and the first provisioning
-    after it. Both are aggregates, so no history has to be sorted.
-    """
-    deadlines = first_updates(updates, "preview", shifted(F.col("created_at"), PROVISIONING_LIMIT).alias("deadline"))
-    late = F.col("observed_at") > F.col("deadline")
-    facts = (
-        lookup(updates.drop("preview"), deadlines.drop(*UPDATE_ORDER), ["deployment_id"], "inner")
-        .groupBy("deployment_id", "preview", "deadline")
-        .agg(
-            F.max(F.when(~late, F.struct(*UPDATE_ORDER, "provisioning", "deleted"))).alias("in_force"),
-            F.min(F.when(late & F.col("provisioning"), F.col("observed_at"))).alias("provisioning_late_at"),
-            F.bool_or(late).alias("heard_of_later"),
-        )
-    )
-    overran = F.col("in_force.provisioning") & (F.col("heard_of_later") | ~F.col("in_force.deleted"))
-    timed_out_at = F.when(overran, F.col("deadline")).otherwise(F.col("provisioning_late_at"))
-    return facts.select("deployment_id", "preview", "deadline", timed_out_at.alias("timed_out_at")).dropna()

@@ -1,67 +1,86 @@
-"""Counts and rates over windows of event time, which Spark's own streaming aggregations keep."""
+"""Counts and rates over windows of event time."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipshelf.functions.times import slot_start, utc_day
 from shipshelf.results.logs import FAIL, LINE_KEY, PASS, lines_of_tests
 from shipshelf.sources.folders import Folder
 from shipshelf.sources.stored import StoredTable
-from shipshelf.streaming.runner import AggregatingView
+from shipshelf.streaming.runner import LiveView, remember_in_slots
 from shipshelf.traces.tags import has_error, trace_start
 
-COUNT_WINDOW = "5 minutes"
+COUNT_WINDOW = timedelta(minutes=5)
 RATE_WINDOW = "10 minutes"
 RATE_STEP = "1 minute"
 
 
-class WindowTable(AggregatingView):
-    """Windows that each batch merges into one table. It grows with time but not with traffic, so it stays small."""
+class SuiteCounts(LiveView):
+    """The passed and failed checks of each suite in five-minute windows, from log lines that may come twice."""
 
-    keys: tuple[str, ...]
-    schema: str
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
+        self._checks = StoredTable(
+            folder / "seen_checks",
+            "pod string, line_no int, window_start timestamp, suite string, status string, day date",
+            LINE_KEY,
+            ["day"],
+        )
+        self._windows = _window_table(folder, "suite string, passed bigint, failed bigint", "suite")
 
-    def __init__(self, folder: Folder, lateness: str | None = None):
-        super().__init__(folder, lateness)
-        self._windows = StoredTable(folder / "windows", f"{self.schema}, batch_id bigint", self.keys)
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        checks, time = lines_of_tests(feed).where(F.col("status").isNotNull()), F.col("logged_at")
+        placed = checks.withColumns({"window_start": slot_start(time, COUNT_WINDOW), "day": utc_day(time)})
+        return placed.select(self._checks.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._windows.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), version=["batch_id"])
+        checks, status = remember_in_slots(self._checks, batch, *self._windows.keys), F.col("status")
+        counts = [F.count_if(status == PASS).alias("passed"), F.count_if(status == FAIL).alias("failed")]
+        self._windows.upsert(_with_week(checks.groupBy(self._windows.keys).agg(*counts)))
 
     def read(self) -> DataFrame:
-        return self._windows.read().drop("batch_id")
+        return self._windows.read().drop("week")
 
 
-class SuiteCounts(WindowTable):
-    """The passed and failed checks of each suite in five-minute windows, from log lines that may come twice."""
-
-    keys = ("window_start", "suite")
-    schema = "window_start timestamp, suite string, passed bigint, failed bigint"
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        status = F.col("status")
-        checks = lines_of_tests(feed).where(status.isNotNull()).select(*LINE_KEY, "logged_at", "suite", "status")
-        return (
-            self.timed_by(checks, "logged_at")
-            .dropDuplicates([*LINE_KEY, "logged_at"])
-            .groupBy(F.window("logged_at", COUNT_WINDOW), "suite")
-            .agg(F.count_if(status == PASS).alias("passed"), F.count_if(status == FAIL).alias("failed"))
-            .select(F.col("window.start").alias("window_start"), "suite", "passed", "failed")
-        )
+class TraceErrorRate(LiveView):
+    """The share of failing traces in ten-minute windows that start every minute.
 
+    No trace comes twice, so Spark's own aggregation keeps the counts, with one row of state per window. A ``lateness``
+    such as '3 days' drops the state that is older than that, and with it the traces that come even later.
+    """
 
-class TraceErrorRate(WindowTable):
-    """The share of failing traces in ten-minute windows that start every minute."""
+    output_mode = "update"
 
-    keys = ("window_start",)
-    schema = "window_start timestamp, traces bigint, failing bigint, error_rate double"
+    def __init__(self, folder: Folder, lateness: str | None = None):
+        super().__init__(folder)
+        self._lateness = lateness
+        self._windows = _window_table(folder, "traces bigint, failing bigint, error_rate double")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         spans = F.col("spans")
         outcomes = feed.select(F.timestamp_micros(trace_start(spans)).alias("at"), has_error(spans).alias("failed"))
         return (
-            self.timed_by(outcomes, "at")
+            (outcomes.withWatermark("at", self._lateness) if self._lateness else outcomes)
             .groupBy(F.window("at", RATE_WINDOW, RATE_STEP))
             .agg(F.count("*").alias("traces"), F.count_if("failed").alias("failing"))
             .select(F.col("window.start").alias("window_start"), "traces", "failing")
             .withColumn("error_rate", F.col("failing") / F.col("traces"))
         )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._windows.upsert(_with_week(batch))
+
+    def read(self) -> DataFrame:
+        return self._windows.read().drop("week")
+
+
+def _window_table(folder: Folder, columns: str, *keys: str) -> StoredTable:
+    """The windows grow with time but not with traffic, so that a week of them is still a small partition."""
+    schema = f"window_start timestamp, {columns}, week date"
+    return StoredTable(folder / "windows", schema, ["window_start", *keys], ["week"])
+
+
+def _with_week(windows: DataFrame) -> DataFrame:
+    return windows.withColumn("week", F.trunc(utc_day(F.col("window_start")), "week"))

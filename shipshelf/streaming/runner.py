@@ -5,8 +5,10 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shipshelf.functions.times import DAY
+from shipshelf.operators.joins import lookup
 from shipshelf.sources.folders import Folder, materialize
 from shipshelf.sources.stored import StoredTable
 
@@ -39,24 +41,6 @@ class LiveView(ABC):
         return self.read()
 
 
-class AggregatingView(LiveView):
-    """A view whose stream ends in an aggregation over windows of time. A batch holds the windows that have changed.
-
-    By default no row is too late, so Spark keeps its state for good. With a ``lateness`` such as '3 days', state
-    that is older than that is dropped, and so are the rows that come even later.
-    """
-
-    output_mode = "update"
-
-    def __init__(self, folder: Folder, lateness: str | None = None):
-        super().__init__(folder)
-        self._lateness = lateness
-
-    def timed_by(self, rows: DataFrame, time: str) -> DataFrame:
-        """Make the column ``time`` the one by which lateness is measured."""
-        return rows.withWatermark(time, self._lateness) if self._lateness else rows
-
-
 def remember(seen: StoredTable, batch: DataFrame) -> tuple[DataFrame, set[date]]:
     """Add a batch to the table of the rows seen so far. Return its distinct rows and their days."""
     rows = materialize(batch.distinct())
@@ -64,6 +48,25 @@ def remember(seen: StoredTable, batch: DataFrame) -> tuple[DataFrame, set[date]]
     return rows, seen.partitions_of(rows)
 
 
+def remember_in_slots(seen: StoredTable, batch: DataFrame, *slot: str) -> DataFrame:
+    """Add a batch to the rows seen so far, and return all of those that share their columns ``slot`` with one of it.
+
+    The first of these columns is a time, and a slot lies within a day.
+    """
+    rows = materialize(batch.distinct())
+    if not seen.exists():
+        seen.append_new(rows)
+        return rows
+    seen.append_new(rows)
+    first, last = (F.timestamp_micros(F.lit(end)) for end in _time_range(rows, slot[0]))
+    nearby = seen.read(seen.partitions_of(rows)).where(F.col(slot[0]).between(first, last))
+    return lookup(nearby, rows.select(*slot).distinct(), slot, "left_semi")
+
+
 def widened(days: Iterable[date], before: int = 0, after: int = 0) -> set[date]:
     """``days`` and their neighbours."""
     return {day + offset * DAY for day in days for offset in range(-before, after + 1)}
+
+
+def _time_range(rows: DataFrame, time: str) -> tuple[int | None, int | None]:
+    return tuple(rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first())

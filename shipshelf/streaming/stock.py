@@ -1,12 +1,13 @@
 """Reserving stock while the orders come in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshelf.catalog.decisions import well_formed_orders
 from shipshelf.catalog.requests import RECEIPT_ORDER
+from shipshelf.functions.conditions import is_true
 from shipshelf.functions.times import utc_day
-from shipshelf.operators.joins import lookup
+from shipshelf.operators.joins import lookup, stack
 from shipshelf.operators.reservation import reserve
 from shipshelf.sources.folders import Folder, materialize
 from shipshelf.sources.stored import StoredTable
@@ -18,11 +19,11 @@ _TOTALS = ("accepted", "refused", "units_sold")
 class OrderStock(LiveView):
     """Each ordered product's accepted and refused orders and its remaining stock, starting from that in ``products``.
 
-    Within a batch, orders are served in order of receipt. One that arrives after later ones have been served is
-    served from what is left then, since a sale can't be taken back.
+    Orders are served in order of receipt. One that arrives late takes its place in that order: its product's later
+    decisions are withdrawn and made again. Earlier ones are neither read nor changed.
 
-    Decisions and stock rows carry the number of the batch that wrote them. A repeated batch skips the products whose
-    stock it has already changed, and comes to the same decisions for the others.
+    Decisions and stock rows carry the number of the batch that wrote them, and a decision also what it ``was`` before.
+    A repeated batch skips the products whose stock it has already changed, and withdraws the same for the others.
     """
 
     def __init__(self, folder: Folder, products: DataFrame):
@@ -31,7 +32,7 @@ class OrderStock(LiveView):
         self._decisions = StoredTable(
             folder / "decisions",
             """request_id bigint, received_at timestamp, product_id bigint, quantity bigint, accepted boolean,
-            stock_after bigint, batch_id bigint, day date""",
+            stock_after bigint, was boolean, batch_id bigint, day date""",
             ["request_id"],
             ["day"],
         )
@@ -48,31 +49,46 @@ class OrderStock(LiveView):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         orders, this_batch = materialize(batch.distinct()), F.lit(batch_id).cast("bigint")
-        served = self._decisions.read(self._decisions.partitions_of(orders)).where(F.col("batch_id") != this_batch)
-        available = (
-            self._opening_stock.join(self._stock.read(), "product_id", "left")
-            .where(~F.col("batch_id").eqNullSafe(this_batch))
-            .select("product_id", F.coalesce("remaining_stock", "stock").alias("stock"))
-        )
-        unserved = orders.join(served, "request_id", "left_anti")
-        waiting = materialize(lookup(unserved, available, ["product_id"], "inner"))
-        decided = materialize(reserve(waiting, "product_id", RECEIPT_ORDER).withColumn("batch_id", this_batch))
-        self._decisions.append_new(decided)
-        self._stock.upsert(self._new_totals(decided).withColumn("batch_id", this_batch))
+        if not (days := self._decisions.partitions_of(orders)):
+            return
+        standing = materialize(self._standing(orders, this_batch))
+        was = F.when(F.col("batch_id") == this_batch, F.col("was")).otherwise(F.col("accepted"))
+        served = self._decisions.read().where(F.col("day") >= min(days)).select(*orders.columns, was.alias("was"))
+        queues = lookup(stack([orders, served]), standing.select("product_id", "since"), ["product_id"], "inner")
+        queues = queues.where(F.col("received_at") >= F.col("since"))
+        queues = materialize(queues.groupBy(orders.columns).agg(F.max("was").alias("was")))
+
+        reopened = materialize(_with_decisions(standing, queues, F.col("was"), -1))
+        stock = reopened.select("product_id", F.col("remaining_stock").alias("stock"))
+        decided = reserve(lookup(queues, stock, ["product_id"], "inner"), "product_id", RECEIPT_ORDER)
+        decided = materialize(decided.withColumn("batch_id", this_batch))
+        self._decisions.upsert(decided)
+        self._stock.upsert(_with_decisions(reopened, decided, F.col("accepted"), 1).withColumn("batch_id", this_batch))
 
     def read(self) -> DataFrame:
         return self._stock.read().drop("batch_id")
 
-    def _new_totals(self, decided: DataFrame) -> DataFrame:
-        accepted = F.col("accepted")
-        changes = decided.groupBy("product_id").agg(
-            F.count_if(accepted).alias("accepted"),
-            F.count_if(~accepted).alias("refused"),
-            F.sum(F.when(accepted, F.col("quantity")).otherwise(0)).alias("units_sold"),
-            F.min("stock_after").cast("int").alias("remaining_stock"),
-        )
+    def _standing(self, orders: DataFrame, this_batch: Column) -> DataFrame:
+        """The totals before this batch of the products that it has yet to change, and ``since`` when it orders them."""
         return (
-            changes.unionByName(self.read().join(changes, "product_id", "left_semi"))
-            .groupBy("product_id")
-            .agg(*[F.sum(total).alias(total) for total in _TOTALS], F.min("remaining_stock").alias("remaining_stock"))
+            orders.groupBy("product_id")
+            .agg(F.min("received_at").alias("since"))
+            .join(self._opening_stock, "product_id")
+            .join(self._stock.read(self._stock.partitions_of(orders)), "product_id", "left")
+            .where(~F.col("batch_id").eqNullSafe(this_batch))
+            .select("product_id", "since", *_TOTALS, F.coalesce("remaining_stock", "stock").alias("remaining_stock"))
         )
+
+
+def _with_decisions(totals: DataFrame, decisions: DataFrame, accepted: Column, sign: int) -> DataFrame:
+    """Add ``decisions`` to the ``totals`` of their products, or with the sign -1 take them back."""
+    sold = F.when(accepted, F.col("quantity")).otherwise(0)
+    effects = [is_true(accepted).cast("bigint"), is_true(~accepted).cast("bigint"), sold, -sold]
+    changes = decisions.select("product_id", *[sign * effect for effect in effects])
+    return (
+        totals.select("product_id", *_TOTALS, "remaining_stock")
+        .union(changes)
+        .groupBy("product_id")
+        .agg(*[F.sum(name).alias(name) for name in (*_TOTALS, "remaining_stock")])
+        .withColumn("remaining_stock", F.col("remaining_stock").cast("int"))
+    )

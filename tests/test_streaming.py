@@ -37,7 +37,6 @@ def test_batches_and_restarts_do_not_matter(spark, rough_rows, tmp_path, folder,
     source, folder, table = tmp_path / job.__name__, folder / job.__name__, FEEDS[job]
     rows = rough_rows[table]
     if job is jobs.stream_order_stock:
-        rows = sorted(rows, key=lambda row: (row["received_at"], row["request_id"]))
         deliver(source, "products", rough_rows["products"])
     third = len(rows) // 3
     for part in (rows[:third], rows[third : 2 * third] + rows[:20]):
@@ -75,10 +74,45 @@ def test_a_late_event_joins_two_sessions_across_midnight(spark, tmp_path, folder
 @pytest.mark.parametrize(("lateness", "counted_days"), [(None, [1, 8, 9, 10]), ("3 days", [8, 9, 10])])
 def test_only_a_given_lateness_makes_a_row_too_late(spark, tmp_path, lateness, counted_days):
     for day in (9, 10, 8, 1):
-        line = {"job": "e2e-tests", "pod": "pod", "line_no": day, "logged_at": at(days=day), "line": "PASS a"}
-        deliver(tmp_path, "log_lines", [line, line])
-    counts = jobs.stream_suite_counts(spark, str(tmp_path), files_per_batch=1, lateness=lateness)
-    assert records(counts, "window_start", "passed") == [(at(days=day), 1) for day in counted_days]
+        start_us = int(at(days=day).timestamp()) * 10**6
+        deliver(tmp_path, "traces", [{"trace_id": str(day), "spans": [{"start_us": start_us}]}])
+    rates = jobs.stream_trace_error_rate(spark, str(tmp_path), files_per_batch=1, lateness=lateness)
+    assert records(rates, "window_start", "traces")[9::10] == [(at(days=day), 1) for day in counted_days]
+
+
+def test_late_checks_are_counted_without_state_and_without_touching_other_days(spark, tmp_path, folder):
+    def counts_after(*days: int) -> list[tuple]:
+        line = {"job": "e2e-tests", "line": "PASS a"}
+        lines = [line | {"pod": f"pod-{day}", "line_no": n, "logged_at": at(n, day)} for n, day in enumerate(days)]
+        deliver(tmp_path / "source", "log_lines", lines * 2)
+        return records(jobs.stream_suite_counts(spark, str(tmp_path / "source"), folder.path), "window_start", "passed")
+
+    assert counts_after(1, 30) == [(at(days=1), 1), (at(days=30), 1)]
+    # A batch that read the other day would now fail.
+    for file in Path(folder.path).glob("*/seen_checks/day=2026-03-31/*.parquet"):
+        file.write_bytes(b"damaged for the test")
+    assert counts_after(1, 1) == [(at(days=1), 2), (at(days=30), 1)]
+    assert not list(Path(folder.path).glob("*/progress/state"))
+
+
+def test_a_late_order_overturns_the_decisions_after_it(spark, tmp_path, folder):
+    def stock_after(*orders: tuple[int, int]) -> list[tuple]:
+        order = {"route": "POST /api/orders", "product_id": 1}
+        requests = [
+            order | {"request_id": day, "received_at": at(days=day), "body": f'{{"quantity": {quantity}}}'}
+            for day, quantity in orders
+        ]
+        deliver(tmp_path, "write_requests", requests)
+        return records(jobs.stream_order_stock(spark, str(tmp_path), folder.path))
+
+    deliver(tmp_path, "products", [{"id": 1, "stock": 6}])
+    assert stock_after((0, 1), (2, 4), (3, 2)) == [(1, 2, 1, 5, 1)]
+    # The decisions are corrected, but the stock is not yet.
+    with stop_after_write(3, folder), pytest.raises(StreamingQueryException, match="stock.staging"):
+        stock_after((1, 3))
+    assert stock_after((2, 4)) == [(1, 3, 1, 6, 0)]
+    decisions = spark.read.parquet((folder / "order_stock" / "decisions").path)
+    assert records(decisions, "request_id", "accepted") == [(0, True), (1, True), (2, False), (3, True)]
 
 
 def test_a_silent_deployment_times_out_when_others_move_the_time_on(spark, tmp_path, folder):
