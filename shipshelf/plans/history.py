@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipshelf.audit.events import EVENT_ORDER, FINISHED, FLAKY_ABOVE, finishes_suite, newest_first, went_wrong
+from shipshelf.audit.events import ERROR, EVENT_ORDER, FINISHED, FLAKY_ABOVE, finishes_suite, newest_first, went_wrong
 from shipshelf.changes.diffs import changed_paths
 from shipshelf.functions.arrays import count_where, sorted_set
-from shipshelf.operators.joins import join_on_prefix, stack
+from shipshelf.operators.joins import join_on_prefix, lookup, stack
 from shipshelf.operators.ordered import Scanner, count_before, in_order, last_before, scan_in_slices
 from shipshelf.operators.ranking import last_per_group, top_per_group
 from shipshelf.plans.policy import CONFIDENCE_THRESHOLD
@@ -115,3 +115,54 @@ def adjust_confidence(
         .withColumn("meets_threshold", F.col("adjusted_confidence") >= threshold)
         .drop("history")
     )
+
+
+def confidence_by_pattern(plans: DataFrame, events: DataFrame, threshold: int = CONFIDENCE_THRESHOLD) -> DataFrame:
+    """Adjust each plan's confidence by how the last previews had fared that touched the file patterns of its cycle.
+
+    The plans are put on each pattern's timeline between its outcomes, so that no plan is joined with a history.
+    """
+    rated = plans.dropna(subset=["confidence"])
+    patterns = _per_pattern(events.select("correlation_id", "file_patterns")).distinct()
+    # A plan has no event id, which puts it before the events of its own instant.
+    asked = lookup(rated, patterns, ["correlation_id"], "inner")
+    asked = asked.select("pattern", "plan_name", F.col("created_at").alias("occurred_at"))
+    outcome = F.struct("preview", ((F.col("type") == ERROR) | went_wrong()).alias("failed")).alias("own")
+    ended = events.where(F.col("type").isin(FINISHED, ERROR))
+    outcomes = _per_pattern(ended.select("file_patterns", *EVENT_ORDER, outcome))
+    recent = F.array(*[F.col(f"recent_{depth}.failed") for depth in range(RECENT_PREVIEWS)])
+    counts = {
+        "patterns": F.count("*"),
+        "failing_patterns": F.count_if(F.array_contains(recent, True)),
+        "stable_patterns": F.count_if(F.forall(recent, lambda failed: ~failed)),
+    }
+    judged = (
+        in_order(stack([asked, outcomes]), ["pattern"], EVENT_ORDER, _with_recent_previews)
+        .dropna(subset=["plan_name"])
+        .groupBy("plan_name")
+        .agg(*[count.cast("int").alias(name) for name, count in counts.items()])
+    )
+    all_stable = F.col("stable_patterns") == F.col("patterns")
+    delta = F.when(F.col("failing_patterns") > 0, -FAILURE_PENALTY).when(all_stable, STABILITY_BONUS).otherwise(0)
+    adjusted = F.least(F.greatest(F.col("confidence").cast("bigint") + delta, F.lit(0)), F.lit(100)).cast("int")
+    return rated.join(judged, "plan_name", "left").select(
+        "plan_name",
+        "preview",
+        "confidence",
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in counts],
+        delta.alias("confidence_delta"),
+        adjusted.alias("adjusted_confidence"),
+        (adjusted >= threshold).alias("meets_threshold"),
+    )
+
+
+def _with_recent_previews(timeline: DataFrame, scanner: Scanner) -> DataFrame:
+    """Add ``recent_0`` and so on: the last outcomes before each row of the previews that were heard of most recently.
+
+    An outcome moves its preview to the top of that list, and each preview that stood above it one place down.
+    """
+    arriving = F.col("own")
+    for depth in range(RECENT_PREVIEWS):
+        timeline, holder = scanner(timeline, **{f"recent_{depth}": last_before(arriving)}), F.col(f"recent_{depth}")
+        arriving = F.when(arriving.isNotNull() & (holder.preview != F.col("own.preview")), holder)
+    return timeline

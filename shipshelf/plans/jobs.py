@@ -77,3 +77,9 @@ def plan_confidence_adjustment(spark: SparkSession, source: str, threshold: int
     """Lower each plan's confidence for the suites that were flaky just before it was made."""
     resources, events = read_tables(spark, source, "test_resources", "reconcile_events")
     return history.adjust_confidence(plans_of(resources), events, threshold=threshold)
+
+
+def plan_pattern_confidence(spark: SparkSession, source: str, threshold: int = CONFIDENCE_THRESHOLD) -> DataFrame:
+    """Raise or lower each plan's confidence by how the last three pull requests with its file patterns had fared."""
+    resources, events = read_tables(spark, source, "test_resources", "reconcile_events")
+    return history.confidence_by_pattern(plans_of(resources), events, threshold)

@@ -23,7 +23,9 @@ def _store_checks(lines: DataFrame, folder: Folder, times_may_change: bool = Fal
     checks = logs.checks(lines).withColumn("day", utc_day(F.col("logged_at")))
     table = StoredTable(folder / "checks", checks.schema, logs.LINE_KEY, partition_by=["day", "suite"])
     if times_may_change:
-        checks = checks.join(table.read(), table.keys, "left_anti")
+        checks = materialize(checks)
+        same_pods = table.read().join(checks.select("pod").distinct(), "pod", "left_semi")
+        checks = checks.join(same_pods, table.keys, "left_anti")
     table.append_new(checks)
     # A partition folder can't tell an empty text from null, and no suite is null.
     return table.read().drop("day").fillna("", ["suite"])
@@ -126,3 +128,8 @@ def resource_list_load(spark: SparkSession, folder: str, output: str | None = No
     ]
     _, results = run_together(spark, loads)
     return results
+
+
+def suite_breakage_episodes(spark: SparkSession, source: str) -> DataFrame:
+    """Find in every pull request which commit broke each suite, which one repaired it, and how long that took."""
+    return runs.breakage_episodes(_runs(spark, source))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shipshelf.functions.arrays import count_where, last_element, length, numbered_elements, only_fields, sorted_set
 from shipshelf.functions.conditions import first_match
 from shipshelf.functions.text import or_blank
-from shipshelf.operators.ordered import last_before, scan
+from shipshelf.functions.times import seconds_between
+from shipshelf.operators.ordered import count_before, last_before, scan
 
 # The test suites, in the order in which they run.
 SUITES = ("smoke", "migration", "contract", "regression", "e2e")
@@ -181,3 +182,36 @@ def reliability(runs: DataFrame) -> DataFrame:
 def _total_seconds(results: Column) -> Column:
     durations = F.array_compact(results.duration_seconds)
     return F.aggregate(durations, F.lit(0).cast("bigint"), lambda total, seconds: total + seconds)
+
+
+def breakage_episodes(runs: DataFrame) -> DataFrame:
+    """Each stretch of failing executions of a suite in a preview, with the passing ones before and after it.
+
+    The executions of an episode and the one that ends it have the same number of passing ones before them.
+    """
+    order, failed = ["created_at", "run_name"], F.col("failed")
+    numbered = scan(
+        suite_executions(runs, "preview", "commit_sha", *order).drop("seconds", "executed_seconds"),
+        ["preview", "suite"],
+        order,
+        episode=count_before(~failed),
+        last_good=last_before(F.when(~failed, F.struct("commit_sha"))),
+    )
+    run = F.struct(*order, "commit_sha", "last_good")
+    episodes = numbered.groupBy("preview", "suite", "episode").agg(
+        F.count_if(failed).alias("red_runs"),
+        F.min(F.when(failed, run)).alias("broken"),
+        F.min(F.when(~failed, run)).alias("fixed"),
+    )
+    return episodes.where(F.col("red_runs") > 0).select(
+        "preview",
+        "suite",
+        F.col("broken.run_name").alias("broken_run"),
+        F.col("broken.commit_sha").alias("broken_commit"),
+        F.col("broken.created_at").alias("broken_at"),
+        "red_runs",
+        F.col("broken.last_good.commit_sha").alias("last_good_commit"),
+        F.col("fixed.run_name").alias("fixed_run"),
+        F.col("fixed.commit_sha").alias("fixed_commit"),
+        seconds_between(F.col("broken.created_at"), F.col("fixed.created_at")).alias("repair_seconds"),
+    )

@@ -10,7 +10,7 @@ from shipshelf.sources.folders import output_folder
 from shipshelf.sources.raw_files import read_trace_lists
 from shipshelf.sources.stored import upsert
 from shipshelf.sources.tables import read_table, read_tables
-from shipshelf.traces import browse, latency
+from shipshelf.traces import browse, calls, latency
 from shipshelf.traces.tags import ERROR_TAG
 
 
@@ -71,3 +71,8 @@ def slow_span_timeouts(
     traces, lines = read_tables(spark, source, "traces", "log_lines")
     slow, delay = timedelta(seconds=slow_seconds), timedelta(seconds=delay_seconds)
     return latency.slow_spans_with_timeouts(traces, lines, slow, delay)
+
+
+def service_call_graph(spark: SparkSession, source: str) -> DataFrame:
+    """Derive from all traces which service calls which, how often that fails, and how much time it takes."""
+    return calls.call_graph(read_table(spark, source, "traces"))

@@ -49,12 +49,9 @@ def critical_paths(traces: DataFrame) -> DataFrame:
     The chain begins at the root that starts first and always steps to the child that ends last. Ties go to the
     least span id, and of spans with the same id the first counts.
     """
-    required = ["span_id", "start_us", "duration_us"]
-    spans = only_fields("spans", *required, "parent_id", "operation")
-    usable = or_empty(F.filter(spans, lambda span: all_of(span[field].isNotNull() for field in required)))
     walked = (
-        traces.select("trace_id", usable.alias("spans"))
-        .withColumn("indexes", _path_indexes(F.col("spans")))
+        traces.select("trace_id", timed_spans().alias("spans"))
+        .withColumn("indexes", path_indexes(F.col("spans")))
         .select("trace_id", F.transform("indexes", lambda index: F.get("spans", index)).alias("path"))
     )
 
@@ -66,7 +63,14 @@ def critical_paths(traces: DataFrame) -> DataFrame:
     return walked.select("trace_id", F.inline(F.transform("path", step)))
 
 
-def _path_indexes(spans: Column) -> Column:
+def timed_spans(*more_fields: str) -> Column:
+    """Those of a trace's ``spans`` that have an id, a start and a duration, also with their parent and operation."""
+    required = ["span_id", "start_us", "duration_us"]
+    spans = only_fields("spans", *required, "parent_id", "operation", *more_fields)
+    return or_empty(F.filter(spans, lambda span: all_of(span[field].isNotNull() for field in required)))
+
+
+def path_indexes(spans: Column) -> Column:
     """The places in ``spans`` of the critical path's spans.
 
     Spark's list functions have no hash lookup, so that with them the walk would be quadratic in a trace's size.
@@ -89,10 +93,10 @@ def _path_indexes(spans: Column) -> Column:
         return path
 
     @F.pandas_udf("array<int>")
-    def path_indexes(ids: pd.Series, parents: pd.Series, starts: pd.Series, durations: pd.Series) -> pd.Series:
+    def walk_all(ids: pd.Series, parents: pd.Series, starts: pd.Series, durations: pd.Series) -> pd.Series:
         return pd.Series(list(map(walk, ids, parents, starts, durations)), dtype=object)
 
-    return path_indexes(spans.span_id, spans.parent_id, spans.start_us, spans.duration_us)
+    return walk_all(spans.span_id, spans.parent_id, spans.start_us, spans.duration_us)
 
 
 def slow_spans_with_timeouts(

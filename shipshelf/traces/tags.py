@@ -40,6 +40,11 @@ def has_error(spans: Column) -> Column:
     return any_span_tag(spans, ERROR_TAG, is_truthy)
 
 
+def has_raised(span: Column) -> Column:
+    """Whether a span has an error tag whose value is exactly 'true'."""
+    return is_true(F.exists(span.tags, lambda tag: (tag.key == ERROR_TAG) & (tag.value == "true")))
+
+
 def origin(processes: Column, part: str) -> Column:
     """The first value that ``processes`` give for one of the ``ORIGIN_TAGS``."""
     return first_where(chain(processes.tags), lambda tag: (tag.key == ORIGIN_TAGS[part]) & tag.value.isNotNull()).value
