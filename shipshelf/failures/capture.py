@@ -1,6 +1,7 @@
 """Gathering the evidence of a failed preview before its environment, and the evidence with it, is torn down.
 
-Text is redacted as it is read, so that no secret reaches a shuffle file, an id or a table.
+The text of other cycles is dropped as it is read. The rest is redacted at once, so that no secret reaches a shuffle
+file, an id or a table.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,15 +11,16 @@ from shipshelf.audit.events import ERROR, EVENT_ORDER
 from shipshelf.failures.levels import is_kept, parse_level
 from shipshelf.functions.conditions import first_match, is_true
 from shipshelf.functions.redaction import redact
-from shipshelf.operators.joins import lookup, stack
+from shipshelf.operators.joins import KeyFilter, stack
 from shipshelf.operators.ranking import last_per_group, top_per_group
 from shipshelf.results.logs import LINE_KEY, TAIL_LINES
 from shipshelf.results.runs import FAILED
+from shipshelf.sources.folders import materialize
 
 APPLICATION_JOB = "backend"
 REPORT_ENDING = "-failure"
+CYCLE = ["preview", "correlation_id"]
 
-_CYCLE = ["preview", "correlation_id"]
 _CONTENT = ["type", "resource", "message"]
 
 
@@ -32,8 +34,8 @@ def redacted_lines(lines: DataFrame) -> DataFrame:
 def last_failures(events: DataFrame) -> DataFrame:
     """One report heading per preview, from its last error that belongs to a cycle."""
     errors = events.where((F.col("type") == ERROR) & F.col("correlation_id").isNotNull())
-    return last_per_group(errors.select(*_CYCLE, *EVENT_ORDER, "file_patterns"), ["preview"], EVENT_ORDER).select(
-        _report_name(), *_CYCLE, *EVENT_ORDER, "file_patterns"
+    return last_per_group(errors.select(*CYCLE, *EVENT_ORDER, "file_patterns"), ["preview"], EVENT_ORDER).select(
+        report_name(), *CYCLE, *EVENT_ORDER, "file_patterns"
     )
 
 
@@ -46,37 +48,45 @@ def collect_evidence(
     pushes: DataFrame,
     level: str | None = None,
 ) -> DataFrame:
-    """The distinct evidence items of the cycles in ``failures``, as far as they belong to ``level``.
+    """The distinct evidence items of the cycles in the stored ``failures``, as far as they belong to ``level``.
 
     An item's id is a hash of its redacted content, so it is the same in every report and after every rerun.
     """
+    cycles = KeyFilter(failures, CYCLE)
 
-    def failed(rows: DataFrame) -> DataFrame:
-        return lookup(rows, failures, _CYCLE, "left_semi")
+    def of_failures(rows: DataFrame, evidence_type: Column, resource: str, message: str, *keep: str) -> DataFrame:
+        return cycles.confirm(_items(cycles.narrow(rows), evidence_type, resource, message, *CYCLE, *keep))
 
     log_type = first_match({"PodLog": F.col("job") == APPLICATION_JOB}, otherwise="JobLog")
-    logged = failed(_items(lines, log_type, "pod", "line", *_CYCLE, *LINE_KEY)).distinct()
-    results = resources.select(*_CYCLE, F.inline(F.filter("results", lambda result: result.status == FAILED)))
-    deployments = failed(updates.select(*_CYCLE, "deployment_id").distinct())
+    logged = of_failures(lines, log_type, "pod", "line", *LINE_KEY).distinct()
+    results = resources.select(*CYCLE, F.inline(F.filter("results", lambda result: result.status == FAILED)))
+    deployments = materialize(cycles.confirm(cycles.narrow(updates).select(*CYCLE, "deployment_id").distinct()))
+    pushed = KeyFilter(deployments, ["deployment_id"]).narrow(pushes)
     patterns = failures.withColumn("pattern", F.explode("file_patterns"))
     sources = [
-        failed(_items(events, F.lit("ReconcileEvent"), "type", "message", *_CYCLE)),
+        of_failures(events, F.lit("ReconcileEvent"), "type", "message"),
         top_per_group(logged, ["preview", "pod"], [F.desc("line_no")], TAIL_LINES),
-        failed(_items(results, F.lit("TestResult"), "suite", "name", *_CYCLE)),
-        failed(_items(updates, F.lit("PreviewCondition"), "preview", "phase", *_CYCLE)),
-        _items(pushes, F.lit("GitDiff"), "head_sha", "diff_text", "deployment_id").join(deployments, "deployment_id"),
+        of_failures(results, F.lit("TestResult"), "suite", "name"),
+        of_failures(updates, F.lit("PreviewCondition"), "preview", "phase"),
+        _items(pushed, F.lit("GitDiff"), "head_sha", "diff_text", "deployment_id").join(deployments, "deployment_id"),
         _items(patterns, F.lit("ChangedFile"), "pattern", "pattern", "preview"),
     ]
     return (
-        stack(source.where("has_message").select(_report_name(), *_CONTENT, "redacted") for source in sources)
+        stack(source.where("has_message").select(report_name(), *_CONTENT, "redacted") for source in sources)
         .where(is_kept(F.col("type"), F.lit(parse_level(level))))
-        .groupBy("report_name", *_CONTENT)
-        .agg(F.bool_or("redacted").alias("redacted"))
-        .withColumn("evidence_id", F.concat(F.lit("ev-"), F.sha2(F.to_json(F.array(*_CONTENT)), 256)))
+        .groupBy("report_name", evidence_id(*_CONTENT).alias("evidence_id"))
+        .agg(*[F.any_value(column).alias(column) for column in _CONTENT], F.bool_or("redacted").alias("redacted"))
+        .select("report_name", *_CONTENT, "redacted", "evidence_id")
     )
 
 
-def _report_name() -> Column:
+def evidence_id(*content: Column | str) -> Column:
+    """The id of an item with this type, resource and redacted message."""
+    return F.concat(F.lit("ev-"), F.sha2(F.to_json(F.array(*content)), 256))
+
+
+def report_name() -> Column:
+    """The name of the one failure report of the row's preview."""
     return F.concat("preview", F.lit(REPORT_ENDING)).alias("report_name")
 
 

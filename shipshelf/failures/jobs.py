@@ -1,17 +1,31 @@
 """Jobs on failures. Each reads its tables from the folder ``source``; those that write do so below ``output``."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipshelf.failures import briefs, capture, comments, diagnoses, evidence, language_model, provenance, rules
+from shipshelf.failures import (
+    briefs,
+    capture,
+    comments,
+    deployments,
+    diagnoses,
+    evidence,
+    language_model,
+    provenance,
+    rules,
+    spans,
+)
 from shipshelf.failures.language_model import CallPolicy, ChatEndpoint
-from shipshelf.failures.levels import parse_level
+from shipshelf.failures.levels import is_kept, parse_level
 from shipshelf.functions.documents import LOSSLESS_JSON
 from shipshelf.functions.times import utc_day
 from shipshelf.operators.concurrent import run_together
+from shipshelf.operators.joins import stack
 from shipshelf.plans.policy import plans_of
+from shipshelf.previews.updates import UPDATE_ORDER
 from shipshelf.results.logs import LINE_KEY
 from shipshelf.results.runs import runs_of
 from shipshelf.sources.folders import materialize, output_folder
@@ -46,7 +60,7 @@ def failure_report_capture(
     """Assemble the redacted evidence of each preview's last failure from events, logs, results, phases and changes.
 
     ``captured_reports`` has one row per preview. Its items, which may be more than one row can hold, are in
-    ``captured_evidence``, sorted by report and id. Both are replaced by report name.
+    ``captured_evidence``, each bucket sorted by report and id. Both are replaced by report name.
     """
     headings, items = _capture(spark, source, level)
     folder, report = output_folder(spark, output), ["report_name"]
@@ -56,6 +70,40 @@ def failure_report_capture(
     return stored.read()
 
 
+def trace_evidence_capture(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    lookback_seconds: float = spans.LOOKBACK.total_seconds(),
+    slow_seconds: float = spans.SLOW.total_seconds(),
+) -> DataFrame:
+    """Collect the slow, failing and critical spans from the time before each preview's last failure.
+
+    They become the report's TraceSpan items in ``captured_spans``, beside its other items in ``captured_evidence``.
+    """
+    events, traces = read_tables(spark, source, "reconcile_events", "traces")
+    failures = materialize(capture.last_failures(events))
+    limits = timedelta(seconds=lookback_seconds), timedelta(seconds=slow_seconds)
+    found = materialize(spans.span_evidence(failures, traces, *limits))
+    items = found.select("report_name", "type", "resource", "message", "redacted", "evidence_id", "relevance")
+    stored = StoredTable(output_folder(spark, output) / "captured_spans", items.schema, ["report_name"])
+    stored.replace_keys(items, outdated=failures)
+    return found.drop("type", "resource", "redacted", "relevance")
+
+
+def failed_deployment_diagnostics(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Gather the redacted logs and errors of every deployment that failed or timed out in provisioning.
+
+    They go to ``deployment_diagnostics`` with debug commands. ``deployment_reports`` holds each preview's latest.
+    """
+    updates, lines, events = read_tables(spark, source, "preview_updates", "log_lines", "reconcile_events")
+    found = deployments.diagnostics(materialize(deployments.failed_deployments(updates)), lines, events)
+    folder = output_folder(spark, output)
+    stored = upsert(found, folder / "deployment_diagnostics", ["deployment_id"])
+    upsert(deployments.reports(stored), folder / "deployment_reports", ["report_name"], version=UPDATE_ORDER)
+    return stored.select("deployment_id", "preview", "reason", *deployments.EVIDENCE_TYPES)
+
+
 def evidence_by_level(spark: SparkSession, source: str) -> DataFrame:
     """Cut each report's evidence down to each level, so that diagnoses can be compared across levels."""
     return evidence.bundles_by_level(_reports(spark, source))
@@ -84,8 +132,11 @@ def rule_diagnosis(spark: SparkSession, source: str, output: str | None = None,
 
 
 def last_failure_diagnosis(spark: SparkSession, source: str, level: str | None = None) -> DataFrame:
-    """Diagnose each preview's last failure by the same rules, straight from its events, logs, results and changes."""
-    return rules.diagnose_captured(*_capture(spark, source, level))
+    """Diagnose each preview's last failure by the same rules, from its events, logs, results, changes and traces."""
+    headings, items = _capture(spark, source, level)
+    traced = spans.span_evidence(headings, read_table(spark, source, "traces")).select(items.columns)
+    traced = traced.where(is_kept(F.col("type"), F.lit(parse_level(level))))
+    return rules.diagnose_captured(headings, stack([items, traced]))
 
 
 def rule_accuracy_by_level(spark: SparkSession, source: str) -> DataFrame:

@@ -6,12 +6,14 @@ and a restart cost nothing more. The two modes differ only in how unknown citati
 
 import json
 import logging
+import math
 import os
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from http.client import HTTPException
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -68,12 +70,16 @@ class ChatEndpoint:
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """How hard a model is pressed: at most ``tasks`` times ``threads`` calls at once, with pauses that double."""
+    """How hard a model is pressed: at most ``tasks`` times ``threads`` calls at once, with pauses that double.
+
+    The answers are stored after about every ``calls_per_commit`` calls, so that a stop loses no more than those.
+    """
 
     tasks: int = 8
     threads: int = 4
     attempts: int = 3
     pause_seconds: float = 1.0
+    calls_per_commit: int = 10_000
 
 
 def prompts(reports: DataFrame) -> DataFrame:
@@ -99,15 +105,16 @@ def prompts(reports: DataFrame) -> DataFrame:
 
 
 def ask(questions: DataFrame, model: LanguageModel, policy: CallPolicy) -> DataFrame:
-    """The ``answer`` to each ``prompt``, by ``prompt_id``; null where the model stayed out of reach."""
+    """The ``answer`` to each ``prompt``, by ``prompt_id``; null where the model stayed out of reach or sent no text."""
     threads, attempts, pause_seconds = policy.threads, policy.attempts, policy.pause_seconds
 
     def answer(prompt: str) -> str | None:
         for attempt in range(attempts):
             try:
-                return model(prompt)
-            except OSError as error:
-                logging.getLogger("shipshelf").warning("model call failed: %s", error)
+                reply = model(prompt)
+                return reply.encode(errors="replace").decode() if isinstance(reply, str) else None
+            except (OSError, HTTPException, LookupError, TypeError, ValueError) as error:
+                logging.getLogger("shipshelf").warning("model call failed: %r", error)
                 time.sleep(pause_seconds * 2**attempt)
         return None
 
@@ -122,14 +129,18 @@ def ask(questions: DataFrame, model: LanguageModel, policy: CallPolicy) -> DataF
 def diagnose(reports: DataFrame, model: LanguageModel, engine: str, answers: Folder, policy: CallPolicy) -> DataFrame:
     """One diagnosis per report, level and mode by the ``model`` called ``engine``, whose answers go to ``answers``.
 
-    ``status`` is 'unanswered' if the model couldn't be reached, which the next run tries again, and 'unreadable'
-    if its answer holds no JSON object.
+    ``status`` is 'unanswered' if the call failed or its reply was malformed, which the next run tries again, and
+    'unreadable' if the answer holds no JSON object.
     """
     asked = materialize(prompts(reports))
-    store = StoredTable(answers, _ANSWERS_SCHEMA, ["engine", "prompt_id"])
+    store = StoredTable(answers, _ANSWERS_SCHEMA, ["prompt_id", "engine"])
     own = F.col("engine") == engine
     unanswered = asked.select("prompt_id", "prompt").distinct().join(store.read().where(own), "prompt_id", "left_anti")
-    store.append_new(ask(unanswered, model, policy).dropna().withColumn("engine", F.lit(engine)))
+    unanswered = materialize(unanswered)
+    commits = math.ceil(unanswered.count() / policy.calls_per_commit)
+    for commit in range(commits):
+        questions = unanswered.where(F.pmod(F.xxhash64("prompt_id"), F.lit(commits)) == commit)
+        store.append_new(ask(questions, model, policy).dropna().withColumn("engine", F.lit(engine)))
 
     # Models like to wrap their JSON in prose or code fences.
     said = parse_document(F.regexp_substr("answer", F.lit(r"(?s)\{.*\}")), DIAGNOSIS_SCHEMA)

@@ -14,7 +14,8 @@ from shipshelf.audit.events import failing_previews
 from shipshelf.failures import jobs, rules
 from shipshelf.failures.language_model import CallPolicy, ChatEndpoint, diagnose, prompts
 from shipshelf.sources.tables import read_table
-from tests.support.tables import assert_same_rows, at, records, write_source
+from tests.support.faults import Stopped, stop_after_write
+from tests.support.tables import assert_same_rows, at, frame, records, write_source
 
 NO_PAUSES = CallPolicy(tasks=2, attempts=2, pause_seconds=0)
 
@@ -45,8 +46,10 @@ def test_no_secret_is_written_and_evidence_is_sorted(spark, rough_source, folder
     jobs.log_redaction(spark, rough_source, folder.path)
     for file in Path(folder.path).rglob("*.parquet"):
         assert "fake" not in str(pq.read_table(file).to_pylist())
-    files = sorted(Path(folder.path, "captured_evidence").glob("*.parquet"))
-    keys = [(item["report_name"], item["evidence_id"]) for file in files for item in pq.read_table(file).to_pylist()]
+    files = sorted(Path(folder.path, "captured_evidence").rglob("*.parquet"))
+    items = [(file.parent, item) for file in files for item in pq.read_table(file).to_pylist()]
+    keys = [(bucket, item["report_name"], item["evidence_id"]) for bucket, item in items]
+    assert len({key[:2] for key in keys}) == len({key[1] for key in keys})
     assert len(files) > 1
     assert keys == sorted(keys)
     all_lines = read_table(spark, rough_source, "log_lines").distinct().count()
@@ -188,6 +191,25 @@ def test_each_prompt_is_paid_for_once_and_failed_calls_are_made_up_later(spark,
     assert sorted(Path(call_log).read_text().split()) == ["C1"] + ["C2"] * (NO_PAUSES.attempts + 1)
 
 
+def test_answers_survive_a_malformed_reply_and_a_stop(spark, tmp_path, folder):
+    call_log = str(tmp_path / "calls")
+
+    def model(prompt: str) -> str:
+        suite = json.loads(prompt.split("\n")[1])["failed_suite"]
+        with open(call_log, "a") as log:
+            log.write(f"{suite}\n")
+        return {}["choices"] if suite == "0" else "{}"
+
+    rows = [{"name": str(n), "level": "C1", "failed_suite": str(n)} for n in range(20)]
+    reports, policy = frame(spark, "failure_reports", rows), CallPolicy(attempts=1, pause_seconds=0, calls_per_commit=7)
+    with stop_after_write(2, folder), pytest.raises(Stopped):
+        diagnose(reports, model, "shaky", folder, policy)
+    assert 0 < spark.read.parquet(folder.path).count() < 19
+    found = diagnose(reports, model, "shaky", folder, policy).where("status != 'answered' AND mode = 'grounded'")
+    assert records(found, "report_name", "status") == [("0", "unanswered")]
+    assert sorted(int(suite) for suite in Path(call_log).read_text().split() if suite != "0") == list(range(1, 20))
+
+
 def test_chat_endpoint_sends_the_prompt_with_the_key_from_the_environment(monkeypatch):
     monkeypatch.setenv("MODEL_KEY", "fake-key")
     reply = io.BytesIO(b'{"choices": [{"message": {"content": "an answer"}}]}')
