@@ -20,6 +20,7 @@ PARTIAL_STATEMENTS = {
     "exact_daily_failing_previews": ("daily_failing_previews", []),
     "export_positions": ("catalog_json_export", ["doc"]),
     "rule_categories": ("rule_diagnosis", ["component", "severity", "probable_cause"]),
+    "telling_spans": ("trace_evidence_capture", ["message", "evidence_id"]),
 }
 
 

@@ -5,6 +5,7 @@ All logs, secrets and damaged documents here are made up for the tests.
 
 import json
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -227,7 +228,52 @@ def test_a_stopped_purge_loses_nothing_and_a_second_one_removes_nothing(spark, r
     outcome = audit.retention_purge(spark, rough_source, folder.path)
     assert_same_rows(outcome, run_sql(library_sql("retention_purge"), rough_source))
     kept = records(outcome.where("kept > 0").withColumn("purged", F.lit(0)))
+    files = set(Path(folder.path).rglob("*.parquet"))
     assert records(audit.archive_purge(spark, folder.path)) == kept
+    assert records(audit.retention_purge(spark, rough_source, folder.path)) == kept
+    assert set(Path(folder.path).rglob("*.parquet")) == files
+
+
+def test_a_stopped_teardown_is_finished_and_takes_only_the_deleted_previews_rows(spark, tmp_path, folder, stored):
+    def source(change_type: str) -> str:
+        update = {"resource_version": 1, "deployment_id": 1, "preview": "pr-1", "change_type": change_type}
+        lines = [{"preview": f"pr-{n}", "pod": str(n), "line_no": 1} for n in range(30)]
+        tables = {"log_lines": lines, "failure_reports": [{"name": "r", "preview": "pr-1"}]}
+        return write_source(tmp_path / change_type, preview_updates=[update | {"observed_at": at()}], **tables)
+
+    previews.preview_teardown_cascade(spark, source("ADDED"), folder.path)
+    with stop_after_write(1, folder / "preview_records/log_lines"), pytest.raises(Stopped):
+        previews.preview_teardown_cascade(spark, source("DELETED"), folder.path)
+    outcome = previews.preview_teardown_cascade(spark, source("DELETED"), folder.path)
+    assert records(outcome.where("rows_kept = 0")) == [("pr-1", at(), 0, 0, 1, 0, 1)]
+    assert stored("preview_records/log_lines").count() == 29
+
+
+def test_a_previews_report_is_that_of_its_latest_failed_deployment(spark, tmp_path, folder, stored):
+    for number in (1, 3, 2, 3):
+        cycle = {"preview": "pr-1", "correlation_id": str(number)}
+        update = cycle | {"resource_version": number, "deployment_id": number}
+        update |= {"observed_at": at(number), "phase": "Failed"}
+        error = cycle | {"event_id": number, "type": "Error", "message": f"{number}: secret=fake"}
+        source = write_source(tmp_path / str(number), preview_updates=[update], reconcile_events=[error])
+        failures.failed_deployment_diagnostics(spark, source, folder.path)
+    report = stored("deployment_reports").select("report_name", "deployment_id", "evidence.message")
+    assert records(report) == [("pr-1-failure", 3, ["3: secret=[REDACTED]"])]
+    commands = records(stored("deployment_diagnostics"), "debug_commands")
+    assert [listed[0] for (listed,) in commands] == ["kubectl get pods -n preview-pr-1"] * 3
+
+
+def test_span_evidence_is_stored_once_and_without_secrets(spark, tmp_path, folder, stored):
+    span = {"span_id": "s", "operation": "GET /?token=fake"}
+    span |= {"start_us": int(at().timestamp()) * 10**6, "duration_us": 10**6}
+    trace = {"trace_id": "t", "spans": [span], "processes": [{"tags": [{"key": "preview.name", "value": "pr-1"}]}]}
+    error = {"event_id": 1, "preview": "pr-1", "type": "Error", "correlation_id": "c", "occurred_at": at(7200)}
+    source = write_source(tmp_path, traces=[trace], reconcile_events=[error])
+    for _ in range(2):
+        failures.trace_evidence_capture(spark, source, folder.path, lookback_seconds=7200, slow_seconds=1)
+    assert records(stored("captured_spans"), "type", "relevance", "redacted", "message") == [
+        ("TraceSpan", "high", True, "slow span GET /?token=[REDACTED] took 1000000 us")
+    ]
 
 
 def test_a_late_update_does_not_revive_a_deleted_environment(spark, folder):
@@ -246,7 +292,19 @@ def test_a_late_update_does_not_revive_a_deleted_environment(spark, folder):
 def test_no_notification_enters_the_outbox_twice(spark, rough_source, folder, stored):
     for _ in range(2):
         due = previews.deployment_notifications(spark, rough_source, folder.path)
-    assert_same_rows(stored("notification_outbox"), due)
+    assert_same_rows(stored("notification_outbox").select(due.columns), due)
+
+
+def test_late_updates_never_make_the_outbox_repeat_itself(spark, tmp_path, folder, stored):
+    phases = {1: "Pending", 2: "Running", 3: "Running", 4: "Running", 5: "Failed"}
+    for load, versions in enumerate([(1, 3), (1, 2, 3), (4, 5), (1, 2, 3, 4, 5)]):
+        updates = [
+            {"resource_version": n, "deployment_id": 1, "observed_at": at(n), "phase": phases[n]} for n in versions
+        ]
+        source = write_source(tmp_path / str(load), preview_updates=updates)
+        previews.deployment_notifications(spark, source, folder.path)
+    sent = records(stored("notification_outbox"), "position", "resource_version", "phase")
+    assert sent == [(1, 1, "Pending"), (2, 3, "Running"), (3, 5, "Failed")]
 
 
 def test_admitted_specs_are_stored_with_defaults_apart_from_refused_ones(spark, tmp_path, folder, stored):
