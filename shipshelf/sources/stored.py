@@ -198,11 +198,16 @@ class StoredTable:
     def _publish(self, staged: Folder) -> None:
         self._overwrite(self._load(staged), "dynamic")
         # A dynamic overwrite passes over the partitions that get no rows, so each of those is overwritten by itself.
-        nothing = no_rows(self.folder.spark, self.schema)
-        emptied = [f"{self._layout[0]}={name.removeprefix(_EMPTIED)}" for (name,) in staged.find(f"{_EMPTIED}*")]
-        run_together(self.folder.spark, [partial(self._overwrite, nothing, "static", name) for name in emptied])
+        emptied = [name.removeprefix(_EMPTIED) for (name,) in staged.find(f"{_EMPTIED}*")]
+        run_together(self.folder.spark, [partial(self._write_empty, partition) for partition in emptied])
         staged.mark(_PUBLISHED)
 
+    def _write_empty(self, partition: str) -> None:
+        """Make a file without rows the whole content of a partition. It still tells other tools the columns."""
+        column, *below = self._layout
+        nothing = no_rows(self.folder.spark, self.schema).drop(column)
+        nothing.write.partitionBy(*below).mode("overwrite").parquet((self.folder / f"{column}={partition}").path)
+
     def _within(self, partitions: Collection) -> Column:
         return F.col(self._layout[0]).isin(list(partitions))
 
@@ -218,10 +223,12 @@ class StoredTable:
         # Appends with the same attempt number share a folder, and one would publish what a killed one has left there.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         self._writer(rows).mode("append").options(**attempt).parquet(folder.path)
+        if self._is_bucketed and folder is self.folder and not folder.find(f"{_BUCKET}*"):
+            self._write_empty("0")
 
-    def _overwrite(self, rows: DataFrame, mode: str, partition: str = "") -> None:
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = self._writer(self._placed(rows.select(self.schema.names)))
-        writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet((self.folder / partition).path)
+        writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.folder.path)
 
     def _writer(self, placed: DataFrame) -> DataFrameWriter:
         if self.sort_by:

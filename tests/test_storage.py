@@ -32,6 +32,11 @@ def test_a_missing_table_is_empty(folder):
     assert records(StoredTable(folder, SCHEMA).read()) == []
 
 
+def test_other_tools_can_read_a_table_that_never_had_a_row(spark, folder, rows):
+    StoredTable(folder, SCHEMA, ["id"]).upsert(rows())
+    assert records(spark.read.parquet(folder.path), "id") == []
+
+
 def test_known_keys_are_not_appended(table, rows):
     table.append_new(rows((1, 9, 1), (4, 9, 3)))
     assert records(table.read()) == [(1, 5, 1), (2, 5, 1), (3, 5, 2), (4, 9, 3)]
@@ -91,7 +96,7 @@ def test_emptying_a_partition_rewrites_no_other(spark, folder, rows):
     files = set(Path(folder.path, "part=3").glob("*.parquet"))
     table.delete(F.col("id") == 1)
     table.delete_matching(rows((2, 0, 0)).select("id"))
-    assert set(Path(folder.path).rglob("*.parquet")) == files
+    assert set(Path(folder.path, "part=3").glob("*.parquet")) == files
     assert records(spark.read.parquet(folder.path)) == [(3, 1, 3)]
 
 
