@@ -6,6 +6,7 @@ from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from shipshelf.operators.joins import broadcast_if_few
 from shipshelf.operators.ranking import last_per_group
@@ -30,8 +31,10 @@ Keeper = Callable[[DataFrame], DataFrame]
 
 
 def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read a table that has at least the columns of ``CORPUS_SCHEMAS``. Further columns are kept."""
-    return spark.read.parquet(f"{source}/{name}.parquet")
+    """Read a table with all its columns. Text columns are made strings, since one of nulls alone may have no type."""
+    rows = spark.read.parquet(f"{source}/{name}.parquet")
+    texts = [field.name for field in StructType.fromDDL(CORPUS_SCHEMAS[name]) if field.dataType == StringType()]
+    return rows.withColumns({column: F.col(column).cast("string") for column in texts if column in rows.columns})
 
 
 def use_small_batches(spark: SparkSession) -> None:
