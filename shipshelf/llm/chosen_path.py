@@ -3,38 +3,34 @@
 1. Copies are folded into one representative, which is reduced to MinHash tokens and a bit sketch.
 2. A run starts with all texts in one bucket. A bucket is split by sampling a few token positions: the texts that share
    the token at a sampled position form a child. Two texts stay together in a child as often as their similarity says.
-3. Splitting recurs until a bucket is small, and is then compared by brute force on its sketches. A large bucket of
-   texts that mostly resemble each other would not shrink, and goes to the exact comparison as it is.
+3. Splitting recurs until a bucket is small, and is then compared by brute force on its sketches. If most texts of a
+   large bucket resemble each other it would not shrink, so these leave it for the exact comparison.
 4. Independent runs are repeated until a pair at the threshold is found with the target recall. They share their
    shuffles.
-5. The candidates that hang together form a neighbourhood, in which the shingle sets are compared exactly, block by
-   block. Both comparisons return one row per text, never one per pair.
+5. The candidates that hang together form a neighbourhood, in which the shingle sets are compared exactly.
+   Both comparisons return one row per text, never one per pair.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipshelf.llm import shingles
 from shipshelf.llm.arrays import unnest
+from shipshelf.llm.neighbourhoods import BLOCK_WORDS, exact_links, least_connected
 from shipshelf.llm.shingles import SKETCH_BITS, SKETCH_LONGS, TOKENS
 from shipshelf.llm.tables import Keeper, one_per_id, scratch_tables, use_small_batches
 from shipshelf.llm.words import text_function
 from shipshelf.operators.components import component_roots
-from shipshelf.operators.joins import broadcast_if_few, lookup, stack
-from shipshelf.operators.ordered import scan, sum_before
+from shipshelf.operators.joins import KeyFilter, broadcast_if_few, lookup, stack
 from shipshelf.sources.folders import materialize
 
 # A bucket of at most so many texts is compared by brute force.
 SMALL_BUCKET = 1000
-# A block of the exact comparison has about so many words, and at most ``BLOCK_TEXTS`` texts.
-BLOCK_WORDS = 1 << 18
-BLOCK_TEXTS = 512
 
 
 def similarity_classes(
@@ -68,8 +64,8 @@ def similarity_classes(
         originals = keep(by_words.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *shared))
 
         candidates = _candidate_edges(originals, threshold, recall, small_bucket, keep)
-        members = _neighbourhoods(component_roots(candidates), originals, block_words, keep)
-        compared = keep(_compare_exactly(members, texts, threshold, shingle_words))
+        members = _members(component_roots(candidates), originals, texts, keep)
+        compared = keep(exact_links(members, threshold, shingle_words, block_words, keep))
 
         classes = component_roots(compared.select("doc_id", "least")).toDF("doc_id", "root")
         links = compared.groupBy("doc_id").agg(F.sum("links").alias("links"))
@@ -114,7 +110,7 @@ def _candidate_edges(originals: DataFrame, threshold: float, recall: float, smal
     """Edges that connect, directly or not, the texts which some path has shown to be probably similar."""
     runs = F.explode(F.sequence(F.lit(0), F.lit(runs_needed(threshold, recall) - 1)))
     unsplit = originals.select("doc_id", "tokens", "sketch", runs.alias("path"))
-    leaves, edges = [], []
+    least_estimate, leaves, edges = _least_estimate(threshold, recall), [], []
     for depth in range(1, TOKENS + 1):
         children = _split(unsplit, branching(threshold))
         large = keep(children.groupBy("path").count().where(F.col("count") > small).select("path"))
@@ -126,11 +122,13 @@ def _candidate_edges(originals: DataFrame, threshold: float, recall: float, smal
         # Once there have been as many splits as tokens, whatever is still large is compared exactly.
         alike_from = 1 / branching(threshold) if depth < TOKENS else -1.0
         judged = keep(_with_density(children.join(large, "path", "left_semi"), alike_from, keep))
-        edges.append(judged.where("dense").select("doc_id", F.col("pivot").alias("least")))
-        unsplit = judged.where(~F.col("dense"))
+        # Whatever could be the candidate of a text that leaves has to join its neighbourhood, but also stays.
+        nearby = judged.where(F.col("dense") & (F.col("likeness") >= alike_from - (1 - least_estimate)))
+        edges.append(nearby.select("doc_id", F.col("pivot").alias("least")))
+        unsplit = judged.where(~F.col("dense") | (F.col("likeness") < alike_from))
     buckets = stack(leaves).select("path", F.struct("doc_id", "sketch").alias("text")).repartition("path")
     buckets = buckets.groupBy("path").agg(F.collect_list("text").alias("texts")).where(F.size("texts") > 1)
-    brute_force = partial(_compare_sketches, least_estimate=_least_estimate(threshold, recall))
+    brute_force = partial(_compare_sketches, least_estimate=least_estimate)
     return stack([buckets.mapInArrow(brute_force, "doc_id bigint, least bigint"), *edges])
 
 
@@ -142,14 +140,14 @@ def _split(buckets: DataFrame, children: int) -> DataFrame:
 
 
 def _with_density(rows: DataFrame, alike_from: float, keep: Keeper) -> DataFrame:
-    """Add a random member of the bucket as ``pivot``, and as ``dense`` whether most of the bucket resembles it."""
+    """Add a random member of the bucket as ``pivot``, the ``likeness`` to it, and as ``dense`` if most are alike."""
     pivot = F.min_by(F.struct("doc_id", "sketch"), F.xxhash64("doc_id", "path")).alias("pivot")
     with_pivot = rows.join(broadcast_if_few(keep(rows.groupBy("path").agg(pivot))), "path")
     own, central = F.col("sketch"), F.col("pivot.sketch")
     differing = sum(F.bit_count(own[at].bitwiseXOR(central[at])) for at in range(SKETCH_LONGS))
-    dense = 2 * F.count_if(1 - 2 * differing / SKETCH_BITS >= alike_from) > F.count("*")
-    verdicts = with_pivot.groupBy("path").agg(F.min("pivot.doc_id").alias("pivot"), dense.alias("dense"))
-    return rows.join(broadcast_if_few(keep(verdicts)), "path")
+    measured = with_pivot.withColumns({"likeness": 1 - 2 * differing / SKETCH_BITS, "pivot": F.col("pivot.doc_id")})
+    dense = 2 * F.count_if(F.col("likeness") >= alike_from) > F.count("*")
+    return measured.join(broadcast_if_few(keep(measured.groupBy("path").agg(dense.alias("dense")))), "path")
 
 
 def _least_estimate(threshold: float, recall: float) -> float:
@@ -166,38 +164,12 @@ def _compare_sketches(batches: Iterator[pa.RecordBatch], least_estimate: float)
         least = ids.copy()
         for bucket in map(slice, bounds[:-1], bounds[1:]):
             linked = shingles.estimated_similarities(sketches[bucket]) >= least_estimate
-            least[bucket] = _least_connected(ids[bucket], linked)
+            least[bucket] = least_connected(ids[bucket], linked)
         yield pa.record_batch({"doc_id": ids, "least": least}).filter(least != ids)
 
 
-def _neighbourhoods(roots: DataFrame, originals: DataFrame, block_words: int, keep: Keeper) -> DataFrame:
-    """The texts that have a candidate, each with its neighbourhood's ``root``, its ``block`` and the ``last_block``."""
+def _members(roots: DataFrame, originals: DataFrame, texts: DataFrame, keep: Keeper) -> DataFrame:
+    """The texts that have a candidate, each with the ``root`` of its neighbourhood."""
     members = roots.toDF("doc_id", "root").union(roots.select("root", "root").distinct())
-    load = F.greatest("n_words", F.lit(block_words // BLOCK_TEXTS)).alias("load")
-    members = keep(members.join(originals.select("doc_id", "copies", load), "doc_id"))
-    placed = scan(members, ["root"], ["doc_id"], ahead=sum_before(F.col("load")))
-    placed = placed.select("doc_id", "root", "copies", F.floor(F.col("ahead") / block_words).alias("block"))
-    return keep(lookup(placed, placed.groupBy("root").agg(F.max("block").alias("last_block")), ["root"]))
-
-
-def _compare_exactly(members: DataFrame, texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """For each text and block of its neighbourhood: its ``links`` there, and the ``least`` id that they lead to."""
-
-    def compare(key: tuple, tile: pa.Table) -> pa.Table:
-        ids, blocks, copies = (tile[name].to_numpy() for name in ("doc_id", "block", "copies"))
-        linked = shingles.exact_similarities(tile["text"].combine_chunks(), shingle_words) >= threshold
-        _, low, high = key
-        counted = ids[:, None] != ids if low == high else blocks[:, None] != blocks
-        return pa.table({"doc_id": ids, "least": _least_connected(ids, linked), "links": (linked & counted) @ copies})
-
-    needed = texts.join(broadcast_if_few(members.select("doc_id")), "doc_id", "left_semi")
-    visits = members.join(needed, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), "last_block")))
-    tiles = visits.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return tiles.groupBy("root", "low", "high").applyInArrow(compare, "doc_id bigint, least bigint, links bigint")
-
-
-def _least_connected(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    """The least of the ``ids`` in each one's component of a symmetric matrix with a true diagonal."""
-    while not np.array_equal(least := np.where(linked, ids, ids.max()).min(axis=1), ids):
-        ids = least
-    return ids
+    members = keep(members.join(originals.select("doc_id", "copies", "n_words"), "doc_id"))
+    return members.join(KeyFilter(members, ["doc_id"]).narrow(texts), "doc_id")

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shipshelf.llm.arrays import expand, group_bounds, mix, nest, opens_group
+from shipshelf.llm.arrays import distinct, expand, group_bounds, mix, nest, opens_group
 from shipshelf.llm.words import Words
 
 # A text has so many MinHash values. Its sketch keeps one bit of each, and its tokens are 32 bits of a few.
@@ -73,6 +73,29 @@ def exact_similarities(texts: pa.Array, size: int) -> np.ndarray:
     return shared / (sizes[:, None] + sizes - shared)
 
 
+def majority_shingles(groups: pa.Array, size: int) -> pa.Array:
+    """For each list of texts, the ascending hashes of the shingles that more than half of them have."""
+    majorities = []
+    for texts in groups:
+        hashes, holders = np.unique(np.concatenate(_shingle_sets(texts.values, size)), return_counts=True)
+        majorities.append(hashes[2 * holders > len(texts)])
+    return pa.array(majorities, pa.list_(pa.int64()))
+
+
+def similarities_to(texts: pa.Array, others: pa.Array, size: int) -> pa.Array:
+    """The Jaccard similarity of each text, which has words, to its entry of ``others``, a list of distinct hashes."""
+    similarities = []
+    for own, other in zip(_shingle_sets(texts, size), others):
+        shared = len(np.intersect1d(own, other.values.to_numpy(), assume_unique=True))
+        similarities.append(shared / (len(own) + len(other) - shared))
+    return pa.array(similarities, pa.float64())
+
+
+def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
+    owners, hashes = shingle_hashes(Words(pc.utf8_lower(texts)), size)
+    return [distinct(hashes[start:end].view(np.int64)) for start, end in pairwise(group_bounds(owners))]
+
+
 def _minima(owners: np.ndarray, hashes: np.ndarray, texts: int, orders: np.ndarray) -> np.ndarray:
     """One-permutation hashing: the least hash in each bin. An empty bin borrows from the first filled one it probes."""
     cells = owners * SKETCH_BITS + (hashes % SKETCH_BITS).astype(np.int64)

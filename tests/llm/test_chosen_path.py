@@ -55,6 +55,22 @@ def test_links_and_classes_are_those_of_brute_force(spark, threshold, options):
     assert records(found) == classes_by_brute_force(texts, threshold)
 
 
+def test_a_flood_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    exact_similarities = shingles.exact_similarities
+
+    def only_a_few(texts: pa.Array, size: int) -> np.ndarray:
+        if len(texts) > 2:
+            raise RuntimeError("the flood, or what shares a bucket with it, has been compared")
+        return exact_similarities(texts, size)
+
+    monkeypatch.setattr(shingles, "exact_similarities", only_a_few)
+    page = prose(0, 200)
+    flood = [f"{page} visitor {number}" for number in range(3000)]
+    quoting = [f"{page[number : number + 50]} {prose(number, 30, 10**9)}" for number in range(1, 600)]
+    found = records(similarity_classes(documents(spark, list(enumerate(flood + quoting)))))
+    assert found == [(at, 0, 2999) if at < 3000 else (at, at, 0) for at in range(3599)]
+
+
 def test_pairs_exactly_at_the_threshold_reach_the_target_recall(spark):
     texts = [prose(seed, 54, 10**12).split() for seed in range(1500)]
     # Of 50, 40 and 31 shingles, the first two are 0.8 alike and the last two 0.775.
