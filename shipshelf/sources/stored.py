@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shipshelf.functions.documents import LOSSLESS_JSON
 from shipshelf.operators.concurrent import run_together
 from shipshelf.operators.joins import lookup, stack
 from shipshelf.operators.ranking import last_per_group
@@ -128,8 +129,8 @@ class StoredTable:
     def replace_keys(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
         """Delete the rows whose keys occur in ``rows`` or in ``outdated``, and add ``rows``.
 
-        ``outdated`` needs the key columns and the first partition column. If none of the keys is stored, as when
-        new records are loaded, no file is rewritten.
+        ``outdated`` needs the key columns and the first partition column. No file is rewritten for a key that is new,
+        or whose rows are loaded again unchanged.
         """
         self._merge(rows, outdated, self._replaced)
 
@@ -164,26 +165,42 @@ class StoredTable:
         return self.read(self.partitions_of(rows)).join(rows.select(self.keys).distinct(), self.keys, "left_semi")
 
     def _replaced(self, stored: DataFrame, incoming: DataFrame, changed: DataFrame) -> DataFrame:
-        return lookup(stored, changed.select(self.keys).distinct(), self.keys, "left_anti").unionByName(incoming)
+        return lookup(stored, changed, self.keys, "left_anti").unionByName(incoming)
 
     def _merge(self, rows: DataFrame, outdated: DataFrame | None, combine: Callable[..., DataFrame]) -> None:
-        """Rewrite the partitions that hold a changed key as ``combine(stored, incoming, changed)``; append the rest."""
+        """Rewrite the partitions that hold a changed key as ``combine(stored, incoming, keys)``; append the rest."""
         if self.exists():
             rows = materialize(rows.select(self.schema.names))
-            changed = rows.select(*dict.fromkeys(self.keys + self._partition_by[:1]))
-            if outdated is not None:
-                changed = materialize(changed.unionByName(outdated.select(changed.columns)))
-            if touched := self.partitions_of(self._matching(changed)):
-                receiving = self.partitions_of(rows)
+            changes = materialize(self._changes(rows, outdated))
+            holds_one = dict(self._placed(changes).groupBy(self._layout[0]).agg(F.bool_or("_stored")).collect())
+            touched = {partition for partition, holds in holds_one.items() if holds}
+            if touched and not self._is_bucketed:
                 # A record may move from one day to another, so days change all at once. Buckets are independent.
-                touched |= set() if self._is_bucketed else receiving
-                incoming = self._placed(rows).where(self._within(touched)).select(self.schema.names)
-                self._rewrite(touched, lambda stored: combine(stored, incoming, changed))
-                if receiving <= touched:
-                    return
-                rows = self._placed(rows).where(~self._within(touched))
+                touched = set(holds_one)
+            keys = changes.select(self.keys)
+            rows = self._placed(lookup(rows, keys, self.keys, "left_semi"))
+            incoming = rows.where(self._within(touched)).select(self.schema.names)
+            self._rewrite(touched, lambda stored: combine(stored, incoming, keys))
+            if touched == holds_one.keys():
+                return
+            rows = rows.where(~self._within(touched))
         self._append(rows, self.folder)
 
+    def _changes(self, rows: DataFrame, outdated: DataFrame | None) -> DataFrame:
+        """The keys whose rows are not stored just so already, and whether any of each is ``_stored``.
+
+        A key's incoming rows count with their hashes and its stored ones against them, so equal rows cancel out.
+        """
+        place = list(dict.fromkeys(self.keys + self._partition_by[:1]))
+        named = stack(part.select(place) for part in (rows, outdated) if part is not None)
+        digest = F.xxhash64(F.to_json(F.struct(*self.schema.names), LOSSLESS_JSON)).cast("decimal(20,0)")
+        entries = stack(
+            part.select(*place, F.lit(stored).alias("_stored"), (-digest if stored else digest).alias("_digest"))
+            for part, stored in ((rows, False), (self._matching(named), True))
+        )
+        balances = entries.groupBy(place).agg(F.bool_or("_stored").alias("_stored"), F.sum("_digest").alias("_balance"))
+        return balances.where(F.col("_balance") != 0)
+
     def _rewrite(self, partitions: set, edit: Callable[[DataFrame], DataFrame]) -> None:
         if not partitions:
             return

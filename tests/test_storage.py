@@ -81,11 +81,11 @@ def test_untouched_partitions_are_not_rewritten(folder, rows):
 
 
 @pytest.mark.parametrize("version", [[], ["version"]])
-def test_changing_one_key_among_many_new_ones_rewrites_only_its_bucket(spark, folder, rows, version):
+def test_changing_one_key_among_unchanged_and_new_ones_rewrites_only_its_bucket(spark, folder, rows, version):
     with settings(spark, {BUCKETS_SETTING: "5"}):
         StoredTable(folder, SCHEMA, ["id"]).upsert(rows(*[(key, 1, 0) for key in range(50)]), version)
     files, table = set(Path(folder.path).rglob("*.parquet")), StoredTable(folder, SCHEMA, ["id"])
-    table.upsert(rows(*[(key, 2, 0) for key in range(49, 99)]), version)
+    table.upsert(rows(*[(key, 1 + (key >= 49), 0) for key in range(99)]), version)
     assert len(files) == 5 and len(files - set(Path(folder.path).rglob("*.parquet"))) == 1
     assert records(table.read()) == [(key, 1 + (key >= 49), 0) for key in range(99)]
 
