@@ -179,8 +179,9 @@ class RecentEvents(LiveView):
         return feed.withColumn("day", utc_day(F.col("occurred_at"))).select(self._events.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        now = batch.unionByName(self._events.read()).agg(F.unix_micros(F.max("occurred_at"))).first()[0]
-        if now is not None:
+        if days := self._events.partitions_of(batch):
+            newest = stack([batch, self._events.read()]).where(F.col("day") >= max(days))
+            now = newest.agg(F.unix_micros(F.max("occurred_at"))).first()[0]
             expired = has_expired("occurred_at", now, self._retention)
             self._events.delete(expired)
             self._events.append_new(batch.where(~expired).distinct())

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipshelf.functions.times import utc_day
-from shipshelf.operators.joins import lookup
+from shipshelf.operators.joins import lookup, stack
 from shipshelf.previews.lifecycle import heading_for_timeout
 from shipshelf.previews.updates import is_deletion, is_provisioning
-from shipshelf.sources.folders import Folder
+from shipshelf.sources.folders import Folder, materialize
 from shipshelf.sources.stored import StoredTable
 from shipshelf.streaming.runner import LiveView, remember
 
@@ -17,8 +17,8 @@ _ALERT = "deployment_id bigint, preview string, deadline timestamp, timed_out_at
 class ProvisioningTimeouts(LiveView):
     """One alert for each deployment that was provisioning at some time after its deadline.
 
-    ``watched`` holds the deployments that have timed out or will unless more is heard of them. Such a deployment
-    gets its alert as soon as any update shows that the deadline has passed. Recovering later doesn't withdraw an
+    ``watched`` holds the few deployments that will time out unless more is heard of them. Such a deployment moves
+    to ``alerts`` as soon as any update shows that the deadline has passed. Recovering later doesn't withdraw an
     alert, but a late update does if it proves that the deployment was ready in time.
     """
 
@@ -32,7 +32,7 @@ class ProvisioningTimeouts(LiveView):
             ["day"],
         )
         self._watched = StoredTable(folder / "watched", _ALERT, ["deployment_id"])
-        self._alerts = StoredTable(folder / "alerts", _ALERT)
+        self._alerts = StoredTable(folder / "alerts", _ALERT, ["deployment_id"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         flags = {"provisioning": is_provisioning(), "deleted": is_deletion(), "day": utc_day(F.col("observed_at"))}
@@ -46,9 +46,12 @@ class ProvisioningTimeouts(LiveView):
         # Ids grow with time, so their range lets the scan skip the files of older deployments.
         id_range = F.col("deployment_id").between(*touched.agg(F.min("deployment_id"), F.max("deployment_id")).first())
         histories = lookup(seen.where(id_range), touched, ["deployment_id"], "left_semi")
-        self._watched.replace_keys(heading_for_timeout(histories), outdated=touched)
+        silent = self._watched.read().join(touched, "deployment_id", "left_anti")
         now = seen.where(F.col("day") >= max(days)).agg(F.max("observed_at")).scalar()
-        self._alerts.overwrite(self._watched.read().where(F.col("deadline") < now))
+        heading = stack([heading_for_timeout(histories), silent])
+        heading = materialize(heading.withColumn("due", F.col("deadline") < now))
+        self._alerts.replace_keys(heading.where("due"), outdated=touched)
+        self._watched.replace_keys(heading.where(~F.col("due")), outdated=stack([touched, heading]))
 
     def read(self) -> DataFrame:
         return self._alerts.read()
