@@ -149,9 +149,12 @@ class StoredTable:
         """The partition columns of the table's folders."""
         if not self._is_bucketed:
             return self._partition_by
-        spark, stored = self.folder.spark, self.folder.find(f"{_BUCKET}*")
-        buckets = spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism))
-        return [stored[0][0].partition("=")[0] if stored else f"{_BUCKET}{buckets}"]
+        if stored := self.folder.find(f"{_BUCKET}*") or self._staging.find(f"*/{_BUCKET}*"):
+            return [stored[0][-1].partition("=")[0]]
+        if self.folder.find("*.parquet"):
+            raise ValueError(f"{self.folder.path} holds a table without buckets; choose a new output folder")
+        spark = self.folder.spark
+        return [_BUCKET + spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism))]
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         if not self._is_bucketed:

@@ -37,6 +37,12 @@ def test_other_tools_can_read_a_table_that_never_had_a_row(spark, folder, rows):
     assert records(spark.read.parquet(folder.path), "id") == []
 
 
+def test_a_folder_with_another_layout_is_refused(folder, rows):
+    rows((1, 1, 1)).write.parquet(folder.path)
+    with pytest.raises(ValueError, match="without buckets"):
+        StoredTable(folder, SCHEMA, ["id"]).upsert(rows((1, 2, 1)))
+
+
 def test_known_keys_are_not_appended(table, rows):
     table.append_new(rows((1, 9, 1), (4, 9, 3)))
     assert records(table.read()) == [(1, 5, 1), (2, 5, 1), (3, 5, 2), (4, 9, 3)]
