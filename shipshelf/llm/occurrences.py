@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipshelf.llm.arrays import group_bounds, mix
+from shipshelf.llm.arrays import bounds_of, group_bounds, mix
 
 PACKED = "partition int, records binary"
 RECORD = np.dtype([("key", "u8"), ("check", "u8"), ("doc", "i8"), ("start", "i4"), ("size", "i4"), ("state", "u1")])
@@ -29,10 +29,10 @@ def pack(partitions: int, **fields: np.ndarray) -> pa.RecordBatch:
     records = np.zeros(len(fields["key"]), RECORD)
     for name, values in fields.items():
         records[name] = values
-    _compare(records)
-    repeats = records["state"] == REPEAT
-    targets = mix(np.where(repeats, records["doc"].astype(np.uint64), records["key"])) % partitions
-    records["key"][repeats] = records["check"][repeats] = 0
+    is_repeat = _compare(records)["state"] == REPEAT
+    firsts, repeats = records[~is_repeat], _joined(records[is_repeat])
+    records = np.concatenate([firsts, repeats])
+    targets = np.concatenate([mix(firsts["key"]), mix(repeats["doc"])]) % partitions
     order = np.argsort(targets, kind="stable")
     bounds = group_bounds(targets[order])
     buffers = [None, pa.py_buffer((bounds * RECORD.itemsize).astype(np.int32)), pa.py_buffer(records.take(order))]
@@ -75,6 +75,14 @@ def _compare(records: np.ndarray) -> np.ndarray:
     return records
 
 
+def _joined(repeats: np.ndarray) -> np.ndarray:
+    """One record for each run of repeats that follow each other in their text without a gap. They need no keys now."""
+    bounds = group_bounds(repeats["doc"], repeats["start"] - bounds_of(repeats["size"])[:-1])[:-1]
+    joined = repeats.take(bounds)
+    joined["size"], joined["key"], joined["check"] = np.add.reduceat(repeats["size"], bounds), 0, 0
+    return joined
+
+
 def _stretches(records: np.ndarray) -> pa.RecordBatch:
     records = records.take(np.argsort(records["doc"]))
     return pa.record_batch([records[name].copy() for name in ("doc", "start", "size")], ["doc_id", "start", "size"])

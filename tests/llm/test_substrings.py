@@ -97,3 +97,9 @@ def test_neighbouring_windows_share_their_anchors():
 def test_a_batch_sends_a_frequent_key_to_its_partition_only_once():
     packed = occurrences.pack(16, key=np.full(1600, 7), check=0, doc=np.arange(1600), start=0, size=1)
     assert max(map(len, packed["records"].to_pylist())) < 150 * occurrences.RECORD.itemsize
+
+
+def test_the_windows_of_one_endless_run_cross_the_shuffle_as_two_records():
+    packed = occurrences.pack(16, key=np.full(100_000, 7), check=0, doc=1, start=np.arange(100_000), size=1)
+    sent = np.frombuffer(b"".join(packed["records"].to_pylist()), occurrences.RECORD)
+    assert sorted(sent[["start", "size"]].tolist()) == [(0, 1), (1, 99_999)]
