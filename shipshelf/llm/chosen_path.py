@@ -12,11 +12,12 @@
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import product
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshelf.llm import shingles
@@ -108,11 +109,9 @@ def runs_needed(threshold: float, recall: float) -> int:
 
 def _candidate_edges(originals: DataFrame, threshold: float, recall: float, small: int, keep: Keeper) -> DataFrame:
     """Edges that connect, directly or not, the texts which some path has shown to be probably similar."""
-    runs = F.explode(F.sequence(F.lit(0), F.lit(runs_needed(threshold, recall) - 1)))
-    unsplit = originals.select("doc_id", "tokens", "sketch", runs.alias("path"))
+    children = _split(originals, [F.lit(run) for run in range(runs_needed(threshold, recall))], branching(threshold))
     least_estimate, leaves, edges = _least_estimate(threshold, recall), [], []
     for depth in range(1, TOKENS + 1):
-        children = _split(unsplit, branching(threshold))
         large = keep(children.groupBy("path").count().where(F.col("count") > small).select("path"))
         if not large.count():
             leaves.append(children)
@@ -121,22 +120,25 @@ def _candidate_edges(originals: DataFrame, threshold: float, recall: float, smal
         leaves.append(children.join(large, "path", "left_anti"))
         # Once there have been as many splits as tokens, whatever is still large is compared exactly.
         alike_from = 1 / branching(threshold) if depth < TOKENS else -1.0
-        judged = keep(_with_density(children.join(large, "path", "left_semi"), alike_from, keep))
+        judged = keep(_with_density(keep(children.join(large, "path", "left_semi")), alike_from, keep))
         # Whatever could be the candidate of a text that leaves has to join its neighbourhood, but also stays.
         nearby = judged.where(F.col("dense") & (F.col("likeness") >= alike_from - (1 - least_estimate)))
         edges.append(nearby.select("doc_id", F.col("pivot").alias("least")))
-        unsplit = judged.where(~F.col("dense") | (F.col("likeness") < alike_from))
+        staying = judged.where(~F.col("dense") | (F.col("likeness") < alike_from))
+        children = _split(staying, [F.col("path")], branching(threshold))
     buckets = stack(leaves).select("path", F.struct("doc_id", "sketch").alias("text")).repartition("path")
     buckets = buckets.groupBy("path").agg(F.collect_list("text").alias("texts")).where(F.size("texts") > 1)
     brute_force = partial(_compare_sketches, least_estimate=least_estimate)
     return stack([buckets.mapInArrow(brute_force, "doc_id bigint, least bigint"), *edges])
 
 
-def _split(buckets: DataFrame, children: int) -> DataFrame:
-    """Send each text on to one child of its bucket for each sampled position. The bucket's path is the seed."""
-    positions = [((F.pmod("path", F.lit(TOKENS)) * children + child) % TOKENS).cast("int") for child in range(children)]
-    paths = [F.xxhash64("path", position, F.col("tokens")[position]) for position in positions]
-    return buckets.select("doc_id", "tokens", "sketch", F.explode(F.array(*paths)).alias("path"))
+def _split(texts: DataFrame, buckets: Sequence[Column], children: int) -> DataFrame:
+    """Send a text from each of its ``buckets`` to one child for each sampled position. A bucket's path is the seed."""
+    paths = []
+    for path, child in product(buckets, range(children)):
+        position = ((F.pmod(path, F.lit(TOKENS)) * children + child) % TOKENS).cast("int")
+        paths.append(F.xxhash64(path, position, F.col("tokens")[position]))
+    return texts.select("doc_id", "tokens", "sketch", F.explode(F.array(*paths)).alias("path"))
 
 
 def _with_density(rows: DataFrame, alike_from: float, keep: Keeper) -> DataFrame:
