@@ -31,7 +31,7 @@ _TAG = re.compile(rf"<[/!?]?[A-Za-z]{_TAG_REST}")
 _TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.I)
 _LANGUAGE = re.compile(r"""<html\b[^<>]*?\slang\s*=\s*["']?([\w-]+)""", re.I)
 _LINK = re.compile(r"""<a(?=\s)[^<>]*?\shref\s*=\s*(?:"([^<"]*)"|'([^<']*)'|([^\s<>]+))""", re.I)
-_CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.I)
+_CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""")
 _CHUNK = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]+)(?:[ \t;][^\r\n]*)?\r?\n")
 # Browsers look for a page's own declaration of its character set in so many bytes.
 _DECLARATION_BYTES = 1024
@@ -66,14 +66,19 @@ def _content(body: bytes | None, content_type: str, codings: str) -> dict:
     title, language = _TITLE.search(visible), _LANGUAGE.search(visible)
     lines = unescape(_TAG.sub("", _BLOCK_TAG.sub("\0", visible))).split("\0")
     return {
-        "text": "\n".join(filter(None, (" ".join(line.split()) for line in lines))),
-        "title": title and " ".join(unescape(title[1]).split()),
+        "text": "\n".join(filter(None, map(_single_spaced, filter(None, lines)))),
+        "title": title and _single_spaced(unescape(title[1])),
         "language": language and language[1],
         "charset": charset,
         "links": [unescape("".join(forms)) for forms in _LINK.findall(visible)],
     }
 
 
+def _single_spaced(line: str) -> str:
+    """The space is the only printable white space, so most lines needn't be taken apart."""
+    return line.strip() if line.isprintable() and "  " not in line else " ".join(line.split())
+
+
 def _decoded(body: bytes, codings: list[str]) -> bytes:
     for coding in reversed(codings):
         if coding == "chunked":
@@ -101,7 +106,7 @@ def _joined_chunks(body: bytes) -> bytes:
 
 def _characters(body: bytes, content_type: str) -> tuple[str, str]:
     """The character set that the header or else the page declares, by default UTF-8, and the text in it."""
-    for name in _CHARSET.findall(f"{content_type} {body[:_DECLARATION_BYTES].decode('latin-1')}"):
+    for name in _CHARSET.findall(f"{content_type.lower()} {body[:_DECLARATION_BYTES].lower().decode('latin-1')}"):
         try:
             text = body.decode(name, "replace").encode(errors="replace").decode("utf-8-sig")
         except (LookupError, UnicodeError):
