@@ -1,11 +1,13 @@
 """Results worked out by hand, on both sides of each limit and tie that a job has. The secrets here are made up."""
 
+import json
 from collections.abc import Callable
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from shipshelf.catalog.requests import CREATE_CATEGORY, CREATE_REVIEW
 from shipshelf.cli import available_jobs
 from tests.support.tables import at, records, write_source
 
@@ -53,6 +55,15 @@ def trace(name: str, *spans: dict) -> dict:
     return {"trace_id": name, "spans": list(spans), "processes": processes}
 
 
+def request(number: int, route: str, body: object, product: int | None = None) -> dict:
+    sent = {"route": route, "product_id": product, "body": json.dumps(body)}
+    return {"request_id": number, "received_at": at(number), **sent}
+
+
+def report(name: str, *evidence: dict, **columns) -> dict:
+    return {"name": name, "preview": "pr", "detected_at": at(), "evidence": list(evidence), **columns}
+
+
 def suites(*names: str) -> list[dict]:
     return [{"suite": name} for name in names]
 
@@ -325,6 +336,196 @@ def response_contract_check():
     return tables, "schema_name id violations", expected
 
 
+@case
+def category_product_counts():
+    categories = [{"id": n, "name": name, "slug": str(n)} for n, name in enumerate(["a", "Z", "a"], 1)]
+    products = [{"id": n, "category_id": category, "stock": 0} for n, category in enumerate([3, 3, 9, None])]
+    expected = [(1, 0, 2), (2, 0, 1), (3, 2, 3)]
+    return {"categories": categories, "products": products}, "id product_count position", expected
+
+
+@case
+def discounted_products():
+    offers = [(1, "5"), (1, "100"), (1, "0"), (1, "5"), (0, "5"), (1, "-0.01"), (1, None)]
+    products = [
+        {"id": n, "name": "p", "price": Decimal("10.10"), "stock": stock, "discount_pct": share and Decimal(share)}
+        for n, (stock, share) in enumerate(offers)
+    ]
+    reduced, full = Decimal("9.60"), Decimal("10.10")
+    expected = [(0, 2, reduced, reduced), (1, 1, Decimal(0), full), (2, 4, full, full), (3, 3, reduced, reduced)]
+    return {"products": products}, "id position discounted_price published_price", expected
+
+
+@case
+def category_intake():
+    sent = [(" ", "new"), ("a", " new\u00a0"), ("a", "new"), ("a", "old"), ("a", "OLD")]
+    requests = [request(n, CREATE_CATEGORY, {"name": name, "slug": slug}) for n, (name, slug) in enumerate(sent)]
+    tables = {"write_requests": requests * 2, "categories": [{"id": 7, "name": "a", "slug": "old"}]}
+    expected = [(0, 400, None), (1, 201, 8), (2, 500, None), (3, 500, None), (4, 201, 9)]
+    return tables, "request_id status new_id", expected
+
+
+@case
+def review_intake():
+    sent = [(0.9, 1), ("1", 1), (5.9, 1), (6, 1), (None, 1), (6, 9), (3, 9), (3, None)]
+    requests = [request(n, CREATE_REVIEW, {"rating": rating}, product) for n, (rating, product) in enumerate(sent)]
+    answers = [(400, 0), (201, 1), (201, 5), (400, 6), (500, None), (400, 6), (404, 3), (404, 3)]
+    tables = {"write_requests": requests, "products": [{"id": 1, "stock": 0}]}
+    return tables, "request_id status rating", [(n, *answer) for n, answer in enumerate(answers)]
+
+
+@case
+def skipped_suite_savings():
+    timed = [{"suite": "e2e", "status": status, "duration_seconds": 30} for status in ("Failed", "Failed", "Skipped")]
+    resources = [
+        plan("sure", confidence=70, can_skip=suites("e2e", "e2e", "smoke", "contract"), should_run=suites("contract")),
+        plan("unsure", confidence=69, can_skip=suites("e2e")),
+        plan("torn", confidence=99, can_skip=suites("e2e", "smoke"), must_run=suites("smoke")),
+        run("timed", results=timed),
+        run("untimed", "Succeeded"),
+    ]
+    expected = [("sure", "e2e", 1, 30.0), ("sure", "smoke", 1, None)]
+    return {"test_resources": resources}, "preview suite skips saved_seconds", expected
+
+
+@case
+def pattern_recent_failures():
+    seen = {"three/": "a- b+ c+ d+", "two/": "a- a+ b+", "failing/": "a+ b- c+ d+"}
+    events = [
+        event(10 * row + n, 0, "Succeeded" if sign == "+" else None, preview=preview, file_patterns=[pattern] * 2)
+        for row, (pattern, marks) in enumerate(seen.items())
+        for n, (preview, sign) in enumerate(marks.split())
+    ]
+    expected = [("failing/", 3, 1, -10), ("three/", 3, 0, 5), ("two/", 2, 0, 0)]
+    return {"reconcile_events": events}, "pattern recent_previews failed_previews confidence_delta", expected
+
+
+@case
+def status_mismatch_tally():
+    counted = ["FAIL: expected 200 got 500, expected 201 got 404", "\t FAIL x expected 200 got 500"]
+    ignored = ["FAILED expected 200 got 500", "FAIL Expected 200 got 500", "FAIL expected 200 got 5000", None]
+    lines = [line("a", n, text, n) for n, text in enumerate(counted + ignored, 1)]
+    tables = {"log_lines": [*lines, lines[0], line("b", 1, counted[0], job="backend")]}
+    return tables, "suite expected actual failures last_seen_at", [("e2e", 200, 500, 2, at(2))]
+
+
+@case
+def job_log_tails():
+    lines = [*(line("long", n, str(n)) for n in range(101, 0, -1)), line("gaps", 5, " x "), line("gaps", 2, None)]
+    expected = [("gaps", 2, 2, 2, "\n x "), ("long", 101, 0, 2, "\n".join(map(str, range(2, 102))))]
+    return {"log_lines": lines * 2}, "pod line_count missing_lines first_line_no tail", expected
+
+
+@case
+def failed_tests_tally():
+    runs = [run("a", "Failed", "Failed"), run("b", "Failed", created_at=at(1)), run("c", "failed", created_at=at(2))]
+    runs.append(run("d", results=[{"status": "Failed"}]))
+    expected = [(": ", 1, 1, 1, at()), ("e2e: t", 3, 2, 1, at(1))]
+    return {"test_resources": runs}, "label failures runs previews last_failed_at", expected
+
+
+@case
+def suite_pass_rates():
+    runs = [run("a", "Succeeded", "Skipped"), run("b", "Running", "succeeded"), run("c")]
+    expected = [("all", None, 4, 25.0), ("run", "a", 2, 50.0), ("run", "b", 2, 0.0), ("suite", None, 4, 25.0)]
+    return {"test_resources": runs}, "scope run_name total pass_rate", expected
+
+
+@case
+def suite_flakiness():
+    # The first of the 21 events of a preview is too old to count.
+    events = [
+        event(100 * failures + n, 0, None if n <= failures else "Succeeded", preview=f"pr{failures}")
+        | ({"type": "Ready"} if n > 10 else {})
+        for failures in (3, 4)
+        for n in range(21)
+    ]
+    return {"reconcile_events": events * 2}, "preview passed failed flaky", [("pr3", 7, 3, False), ("pr4", 6, 4, True)]
+
+
+@case
+def preview_error_counts():
+    errors = [(9, 0, None, "a"), (1, 5, "Unknown", "a"), (2, 5, None, None), (3, 0, "unknown", None)]
+    events = [event(n, seconds, outcome, type="Error", correlation_id=cycle) for n, seconds, outcome, cycle in errors]
+    tables = {"reconcile_events": [*events, events[0], event(4, 9, None)]}
+    return tables, "outcome errors cycles last_event_id", [("Unknown", 3, 1, 2), ("unknown", 1, 0, 3)]
+
+
+@case
+def suite_durations():
+    marks = [("Finished", 0), ("Started", 0), ("Started", 5), ("Finished", 8), ("Finished", 9), ("Started", 9)]
+    events = [event(n, seconds, type=f"Test{kind}", correlation_id="a") for n, (kind, seconds) in enumerate(marks)]
+    tables = {"reconcile_events": [*events, events[2], event(9, 10, correlation_id="b")]}
+    return tables, "start_event_id duration_seconds", [(1, None), (2, 3), (5, None)]
+
+
+@case
+def cycle_correlation():
+    own = {"correlation_id": "a"}
+    tables = {
+        "test_resources": [plan("p", **own), plan("q", **own), run("r", "Failed", "Failed", **own), run("s")],
+        "reconcile_events": [event(1, 1, type="Error", **own), event(2, 2, **own)] * 2,
+        "failure_reports": [report("x", **own), report("y", correlation_id="b")],
+    }
+    expected = [("a", 2, 1, 2, 2, 1, 1, at(100)), ("b", 0, 0, 0, 0, 0, 1, at())]
+    return tables, "correlation_id plans runs failed_tests events errors reports last_at", expected
+
+
+@case
+def preview_expiry():
+    updates = [
+        update(1, 0, "Provisioning", spec={"ttl": "15m"}),
+        update(2, -1, "Provisioning", spec={"ttl": "15m"}, created_at=at(-1)),
+        update(3, 0, "Provisioning", spec={"ttl": "2d"}),
+        update(4, 0.5, "Provisioning"),
+        update(5, 900, "Terminating", "DELETED"),
+    ]
+    expected = [(1, False, 0, False), (2, True, 0, True), (3, False, None, False), (4, False, 48 * 3600 - 900, False)]
+    return {"preview_updates": updates}, "deployment_id expired remaining_seconds stuck", expected
+
+
+@case
+def trace_service_directory():
+    spans = [span("a", 1, process_id="web")] * 2 + [span("b", 0, process_id="gone"), span("c", 0)]
+    expected = [("db", 2, 0, None), ("web", 2, 2, spans[0]["start_us"])]
+    return {"traces": [trace("x", *spans), trace("y")]}, "service traces spans first_start_us", expected
+
+
+@case
+def evidence_by_level():
+    items = [{"id": kind, "type": kind} for kind in ("PodLog", "PodLog", "KubernetesEvent", "TestResult", "Metric")]
+    reports = [report(name, *items, level=level) for name, level in (("a", ""), ("b", "c2"), ("c", " C2"))]
+    expected = [("a", f"C{n}", min(n, 4), n == 5) for n in range(1, 6)]
+    expected += [("b", "C1", 1, False), ("b", "C2", 2, False), ("c", "invalid", 0, False)]
+    return {"failure_reports": reports}, "report_name level item_count has_graph", expected
+
+
+@case
+def diagnosis_grounding():
+    cited = [(None, ["own", "other"]), ("freeform", ["own", "other"]), ("grounded", ["own", None, "own"]), (None, None)]
+    diagnoses = [{"mode": mode, "evidence_refs": refs} for mode, refs in cited]
+    reports = [report("a", {"id": "own"}, diagnoses=diagnoses), report("b", {"id": "other"})]
+    expected = [(1, ["own"], False), (2, ["other", "own"], False), (3, ["own"], True), (4, [], False)]
+    return {"failure_reports": reports}, "position kept_refs grounded", expected
+
+
+@case
+def failure_pattern_cube():
+    diagnoses = [{"component": "db", "severity": "critical"}, {"category": "unknown", "component": "db"}]
+    expected = [(category, component, 2, 1, 1) for category in (None, "unknown") for component in (None, "db")]
+    tables = {"failure_reports": [report("a", diagnoses=diagnoses), report("b")]}
+    return tables, "category component diagnoses critical reports", expected
+
+
+@case
+def failure_clusters():
+    held = {"a": ["x"], "b": ["y"], "c": ["x", "y", None], "d": [None]}
+    reports = [report(name, *({"id": item, "relevance": "high"} for item in items)) for name, items in held.items()]
+    reports.append(report("e", {"id": "x", "relevance": "medium"}))
+    expected = [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1), ("e", "e", 1)]
+    return {"failure_reports": reports}, "report_name cluster_name cluster_reports", expected
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("job", CASES)
 def test_job_gives_the_rows_worked_out_by_hand(spark, tmp_path, job):
