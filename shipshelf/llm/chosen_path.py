@@ -66,7 +66,7 @@ def similarity_classes(
 
         candidates = _candidate_edges(originals, threshold, recall, small_bucket, keep)
         members = _members(component_roots(candidates), originals, texts, keep)
-        compared = keep(exact_links(members, threshold, shingle_words, block_words, keep))
+        compared = exact_links(members, threshold, shingle_words, block_words, keep)
 
         classes = component_roots(compared.select("doc_id", "least")).toDF("doc_id", "root")
         links = compared.groupBy("doc_id").agg(F.sum("links").alias("links"))

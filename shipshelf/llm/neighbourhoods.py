@@ -1,8 +1,11 @@
 """Exact links within groups of texts that are probably similar, without a row for any pair.
 
 A group is cut into blocks, and each pair of blocks is one matrix product in a task of its own. That would be quadratic
-for a flood of near copies. But the Jaccard distance is a metric: the texts within half the allowed distance of the
-group's centre are all linked to each other. This core is merely counted, and compared only with the texts outside it.
+for a flood of near copies, so a group of several blocks is first thinned out in two exact ways:
+
+- Of texts that differ only in shingles which no other has, one stands for all its twins.
+- The Jaccard distance is a metric: the texts within half the allowed distance of the group's centre are all linked to
+  each other. This core is merely counted, and compared only with the texts outside it.
 """
 
 from functools import partial
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shipshelf.llm import shingles
 from shipshelf.llm.tables import Keeper
+from shipshelf.llm.twins import Twins
 from shipshelf.llm.words import text_function
 from shipshelf.operators.joins import broadcast_if_few, stack
 from shipshelf.operators.ordered import scan_in_slices, sum_before
@@ -30,8 +34,8 @@ _VOTERS = 15
 def exact_links(members: DataFrame, threshold: float, shingle_words: int, block_words: int, keep: Keeper) -> DataFrame:
     """Compare ``members``, which have ``doc_id``, ``text``, ``n_words``, ``copies`` and their group's ``root``.
 
-    Returns one or more rows for each: a number of ``links`` to other members and their copies, and the ``least`` id
-    that these lead to.
+    Returns stored rows, at least one for each linked member: a number of ``links`` to other members and their copies,
+    and the ``least`` id that these lead to.
     """
 
     def compare(key: tuple, tile: pa.Table) -> pa.Table:
@@ -41,18 +45,22 @@ def exact_links(members: DataFrame, threshold: float, shingle_words: int, block_
         counted = ids[:, None] != ids if low == high else blocks[:, None] != blocks
         return pa.table({"doc_id": ids, "least": least_connected(ids, linked), "links": (linked & counted) @ copies})
 
+    def compared(visits: DataFrame) -> DataFrame:
+        tiles = visits.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        tiles = tiles.select("root", "low", "high", "block", "doc_id", "copies", "text").groupBy("root", "low", "high")
+        return tiles.applyInArrow(compare, "doc_id bigint, least bigint, links bigint")
+
     members = keep(members.withColumn("load", F.greatest("n_words", F.lit(block_words // BLOCK_TEXTS))))
     crowded = keep(members.groupBy("root").agg(F.sum("load").alias("load")).where(F.col("load") > block_words))
     crowded = broadcast_if_few(crowded.select("root"))
-    visits = [members.join(crowded, "root", "left_anti").withColumns({"block": F.lit(0), "other": F.lit(0)})]
-    cores = []
-    if not crowded.isEmpty():
-        crowds = _with_core(members.join(crowded, "root", "left_semi"), threshold, shingle_words, keep)
-        cores.append(_core_links(crowds.where("core"), keep))
-        visits.append(_block_visits(crowds, block_words, keep))
-    tiles = stack(visits).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    tiles = tiles.select("root", "low", "high", "block", "doc_id", "copies", "text").groupBy("root", "low", "high")
-    return stack([tiles.applyInArrow(compare, "doc_id bigint, least bigint, links bigint"), *cores])
+    single_blocks = members.join(crowded, "root", "left_anti").withColumns({"block": F.lit(0), "other": F.lit(0)})
+    if crowded.isEmpty():
+        return keep(compared(single_blocks))
+    twins = Twins(_with_core(members.join(crowded, "root", "left_semi"), threshold, shingle_words, keep), keep)
+    crowds = keep(twins.representatives())
+    visits = stack([single_blocks, _block_visits(crowds, block_words, keep)])
+    found = keep(stack([compared(visits), _core_links(crowds.where("core"), keep)]))
+    return stack([found, keep(twins.further_links(found, threshold))])
 
 
 def least_connected(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
@@ -63,16 +71,19 @@ def least_connected(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
 
 
 def _with_core(crowds: DataFrame, threshold: float, shingle_words: int, keep: Keeper) -> DataFrame:
+    """Add each text's ``n_shingles``, its ``edits`` of its group's centre, and whether it lies in the ``core``."""
+
     @F.arrow_udf("array<bigint>")
     def centre(texts: pa.Array) -> pa.Array:
         return shingles.majority_shingles(texts, shingle_words)
 
     voters = top_per_group(crowds, ["root"], [F.xxhash64("doc_id")], _VOTERS)
     centres = keep(voters.groupBy("root").agg(centre(F.collect_list("text")).alias("centre")))
-    similarity = text_function(partial(shingles.similarities_to, size=shingle_words), "double")("text", "centre")
+    difference = text_function(partial(shingles.differences_from, size=shingle_words), shingles.DIFFERENCE)
+    measured = crowds.join(centres, "root").withColumn("difference", difference("text", "centre"))
     # A text on the very edge is left to the comparison, so that floating-point error can make no false link.
-    is_core = similarity > (1 + threshold) / 2 + 1e-12
-    return keep(crowds.join(centres, "root").withColumn("core", is_core).drop("centre"))
+    is_core = F.col("difference.similarity") > (1 + threshold) / 2 + 1e-12
+    return keep(measured.select(*crowds.columns, "difference.n_shingles", "difference.edits", is_core.alias("core")))
 
 
 def _core_links(core: DataFrame, keep: Keeper) -> DataFrame:

@@ -15,6 +15,7 @@ SKETCH_BITS = 512
 SKETCH_LONGS = SKETCH_BITS // 64
 TOKENS = 64
 SIGNATURE = "struct<digest binary, n_words bigint, tokens array<int>, sketch array<bigint>>"
+DIFFERENCE = "struct<n_shingles bigint, edits array<bigint>, similarity double>"
 
 _SHINGLES_AT_ONCE = 2048
 
@@ -82,13 +83,19 @@ def majority_shingles(groups: pa.Array, size: int) -> pa.Array:
     return pa.array(majorities, pa.list_(pa.int64()))
 
 
-def similarities_to(texts: pa.Array, others: pa.Array, size: int) -> pa.Array:
-    """The Jaccard similarity of each text, which has words, to its entry of ``others``, a list of distinct hashes."""
-    similarities = []
-    for own, other in zip(_shingle_sets(texts, size), others):
-        shared = len(np.intersect1d(own, other.values.to_numpy(), assume_unique=True))
-        similarities.append(shared / (len(own) + len(other) - shared))
-    return pa.array(similarities, pa.float64())
+def differences_from(texts: pa.Array, centres: pa.Array, size: int) -> pa.StructArray:
+    """A ``DIFFERENCE`` for each text, which has words, and its entry of ``centres``, a list of distinct hashes.
+
+    The ``edits`` are the ascending hashes that only one of the two has, and ``similarity`` is their Jaccard similarity.
+    """
+    sizes, edits, similarities = [], [], []
+    for own, centre in zip(_shingle_sets(texts, size), centres):
+        sizes.append(len(own))
+        edits.append(np.setxor1d(own, centre.values.to_numpy(), assume_unique=True))
+        both = len(own) + len(centre)
+        similarities.append((both - len(edits[-1])) / (both + len(edits[-1])))
+    fields = pa.array(sizes, pa.int64()), pa.array(edits, pa.list_(pa.int64())), pa.array(similarities, pa.float64())
+    return pa.StructArray.from_arrays(fields, ["n_shingles", "edits", "similarity"])
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:

@@ -71,6 +71,30 @@ def test_a_flood_of_near_copies_is_counted_without_comparing_its_pairs(spark, mo
     assert found == [(at, 0, 2999) if at < 3000 else (at, at, 0) for at in range(3599)]
 
 
+def filled_in(form: str, blanks: tuple[int, ...], name: str) -> str:
+    return " ".join(name if place in blanks else word for place, word in enumerate(form.split()))
+
+
+def test_twins_are_compared_once_and_still_get_the_links_of_brute_force(spark, monkeypatch):
+    exact_similarities = shingles.exact_similarities
+
+    def only_a_few(texts: pa.Array, size: int) -> np.ndarray:
+        if len(texts) > 12:
+            raise RuntimeError("twins have been compared one by one")
+        return exact_similarities(texts, size)
+
+    monkeypatch.setattr(shingles, "exact_similarities", only_a_few)
+    form = prose(0, 104, 10**12)
+    # Twins with two blanks are linked to each other, those with three are not.
+    layouts = [(20,), (50,), (20, 50), (22, 80), (20, 50, 80), (10, 35, 65)]
+    texts = [filled_in(form, blanks, f"name-{at}-{n}") for n in range(40) for at, blanks in enumerate(layouts)]
+    # These twins are linked only through the bare form, and the next two share an edit.
+    texts += [f"{form} {prose(seed, 20, 10**12)}" for seed in range(1, 30)]
+    texts += [filled_in(form, (20, 50, 80), "same"), filled_in(form, (20, 50), "same"), form, *texts[:9]]
+    found = similarity_classes(documents(spark, list(enumerate(texts))), block_words=8000)
+    assert records(found) == classes_by_brute_force(texts, 0.8)
+
+
 def test_pairs_exactly_at_the_threshold_reach_the_target_recall(spark):
     texts = [prose(seed, 54, 10**12).split() for seed in range(1500)]
     # Of 50, 40 and 31 shingles, the first two are 0.8 alike and the last two 0.775.
