@@ -10,12 +10,28 @@ import string
 import unicodedata
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from ipaddress import IPv6Address
 
 # ``shift(tweak, size, number)`` permutes the numbers below ``size``.
 Shift = Callable[[str, int, int], int]
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
-_DATE_LAYOUTS = ("%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%m/%d/%Y")
+# A date is read in the first of these layouts that fits it.
+_DATE_LAYOUTS = ("%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y", "%d %B %Y", "%B %d, %Y")
+_MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
+_NUMERIC_DATE = r"[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4}"
+# A further digit of a phone number, unless it begins a date, an IPv4 address or an amount.
+_PHONE_DIGIT = rf"(?:(?:-| (?!{_NUMERIC_DATE}|[0-9]{{1,3}}\.[0-9]))?[0-9])"
+# The countries whose IBANs end in a full group of four, by their number of groups after the first. Only that number
+# tells the last group from a word such as a currency code.
+_FULL_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_FULL_IBAN = "|".join(rf"(?:{codes})[0-9]{{2}}(?: [A-Z0-9]{{4}}){{{n}}}" for n, codes in _FULL_IBAN_GROUPS.items())
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SOCIAL_SECURITY_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 
@@ -40,11 +56,12 @@ def bank_account(value: str, shift: Shift) -> str | None:
 
 
 def card(value: str, shift: Shift) -> str | None:
-    """A card number keeps its first digit, which tells the network, and gets a new Luhn digit."""
+    """A card number keeps its first digit, or two if one could begin a year, and gets a new Luhn digit."""
     digits = _characters(value)
     if digits[-1] != _luhn_digit(digits[:-1]):
         return None
-    digits = digits[0] + _shift_characters(digits[1:-1], f"card {digits[0]}", shift)
+    network = digits[: 2 if digits[0] in "12" else 1]
+    digits = network + _shift_characters(digits[len(network) : -1], f"card {network}", shift)
     return _laid_out(digits + _luhn_digit(digits), value)
 
 
@@ -57,6 +74,17 @@ def address(value: str, shift: Shift) -> str | None:
     return ".".join(map(str, _shift_parts(octets, choices, f"address {list(map(len, parts))}", shift)))
 
 
+def long_address(value: str, shift: Shift) -> str | None:
+    """An IPv6 address keeps its first group, and the places of its letters and of the zeros that it leaves out."""
+    try:
+        IPv6Address(value)
+    except ValueError:
+        return None
+    first, digits = value[:4], _characters(value[4:])
+    choices = [string.digits if digit.isdigit() else "abcdef" if digit.islower() else "ABCDEF" for digit in digits]
+    return _laid_out(first + "".join(_shift_parts(digits, choices, f"address {first.lower()}", shift)), value)
+
+
 def social_security(value: str, shift: Shift) -> str | None:
     """A number of the United States, in whose parts some values are never issued."""
     parts = list(map(int, value.split("-")))
@@ -66,43 +94,65 @@ def social_security(value: str, shift: Shift) -> str | None:
 
 
 def day(value: str, shift: Shift) -> str | None:
-    """A day of the calendar becomes another one, the same in every layout."""
-    for layout in _DATE_LAYOUTS:
-        try:
-            found = datetime.strptime(value, layout).date()
-        except ValueError:
-            continue
-        if FIRST_DAY <= found <= LAST_DAY:
-            days = shift("day", (LAST_DAY - FIRST_DAY).days + 1, (found - FIRST_DAY).days)
-            return (FIRST_DAY + timedelta(days)).strftime(layout)
-    return None
+    """A day of the calendar becomes another one, the same in every layout but one.
+
+    That is day/month/year, where the days are passed over that would be read as month/day/year.
+    """
+    found, layout = _read_day(value)
+    if found is None or not FIRST_DAY <= found <= LAST_DAY:
+        return None
+    while True:
+        found = FIRST_DAY + timedelta(shift("day", (LAST_DAY - FIRST_DAY).days + 1, (found - FIRST_DAY).days))
+        written = found.strftime(layout.replace("%d", str(found.day)) if "%B" in layout else layout)
+        if _read_day(written) == (found, layout):
+            return written
 
 
 def phone(value: str, shift: Shift) -> str | None:
-    """A number of 8 to 15 digits keeps the one or two that tell its region of the world."""
+    """A number of 8 to 15 digits keeps the one or two that tell its region of the world, and a "(0)"."""
+    value = value.replace("(0)", "()")
     digits = _characters(value)
     if not 8 <= len(digits) <= 15:
         return None
     kept = 0 if not value.startswith("+") else 1 if digits[0] in "17" else 2
-    return _laid_out(digits[:kept] + _shift_characters(digits[kept:], "phone", shift), value)
+    return _laid_out(digits[:kept] + _shift_characters(digits[kept:], "phone", shift), value).replace("()", "(0)")
 
 
 # By kind, in the order in which they are tried: a pattern that Java and Python read alike, and the function.
 FORMATS = {
     "email": (r"[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}", email),
-    "bank_account": (r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)", bank_account),
-    "card": (r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}", card),
+    "bank_account": (
+        rf"(?=[A-Z]{{2}}[0-9]{{2}})(?:{_FULL_IBAN}"
+        r"|[A-Z0-9]{15,34}|[A-Z0-9]{4}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)",
+        bank_account,
+    ),
+    "card": (
+        r"[0-9]{13,19}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
+        r"|(?!(?:19|20)[0-9]{2}(?:[ -][0-9]{4}){4})[0-9]{4}(?:[ -][0-9]{4}){3}",
+        card,
+    ),
     "address": (r"(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.[0-9])", address),
+    "long_address": (r"(?:[23][0-9A-Fa-f]{3}|fe80|FE80)(?:::?[0-9A-Fa-f]{1,4}){1,7}(?!\.[0-9])", long_address),
     "social_security": (r"[0-9]{3}-[0-9]{2}-[0-9]{4}", social_security),
-    "date": (r"[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4}", day),
+    "date": (rf"{_NUMERIC_DATE}|(?:[0-9]{{1,2}} (?:{_MONTHS})|(?=[A-Z])(?:{_MONTHS}) [0-9]{{1,2}},) [0-9]{{4}}", day),
     "phone": (
         r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
-        r"|\+[1-9][0-9]{0,14}(?:[ -][0-9]{1,8}){0,5}",
+        rf"|\+[1-9][0-9]{{0,2}} ?(?:\(0\){_PHONE_DIGIT}{{5,12}}|\([0-9]{{2,4}}\){_PHONE_DIGIT}{{5,8}})"
+        rf"|\+[1-9]{_PHONE_DIGIT}{{7,14}}",
         phone,
     ),
 }
 
 
+def _read_day(value: str) -> tuple[date, str] | tuple[None, None]:
+    for layout in _DATE_LAYOUTS:
+        try:
+            return datetime.strptime(value, layout).date(), layout
+        except ValueError:
+            continue
+    return None, None
+
+
 def _shift_parts(parts: Sequence, choices: Sequence[Sequence], tweak: str, shift: Shift) -> list:
     """Read ``parts``, each one of its ``choices``, as one number of mixed radix, and shift that."""
     number = 0

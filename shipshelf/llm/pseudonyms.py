@@ -25,7 +25,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """All rows and columns, with pseudonyms in ``text`` and their number in ``n_pseudonyms``.
 
     The kinds are those of ``FORMATS``. A candidate that fails its kind's validation, such as a card number with a
-    wrong check digit or the 30th of February, stays. A valid value always changes, and a text keeps its length.
+    wrong check digit or the 30th of February, stays. A valid one always changes, and keeps its length unless it is a
+    date that names its month.
 
     A null or empty text stays as it is and has no pseudonyms. Each row is treated alone and in full, whatever its id.
     A column ``n_pseudonyms`` is replaced, and an empty table gives no rows.
@@ -34,7 +35,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: str) -> DataFrame:
-    """Undo ``pseudonymize`` with the same key."""
+    """Undo ``pseudonymize`` with the same key. A day beside a month's name comes back without a leading zero."""
     return _shift_values(docs, key, -1)
 
 

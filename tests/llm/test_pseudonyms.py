@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms. All personal data here is made up for the tests or a published example."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 from ipaddress import IPv4Address
 
 import pytest
@@ -27,9 +27,16 @@ VALID = [
     "+1 (202) 555-0143",
     "202.555.0143",
     "+44 20 7946 0958",
+    "+44 (0)20 7946 0958",
+    "+55 (11) 5555-0143",
+    "25/12/1984",
+    "2001:db8:85a3::8a2e:370:7334",
+    "2223 0031 2200 3222",
+    "BE68 5390 0754 7034",
     "Zoé.Doe42@example.org",
 ]
 INVALID = "4111111111111112 GB83WEST12345698765432 192.0.2.256 1.2.3.4.5 666-05-1120 2023-02-29 +1-22 4.0".split()
+INVALID += ["31 April 1984", "31/04/1984", "2001::db8::1", "2000:13:55:36"]
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +81,36 @@ def test_one_value_has_one_pseudonym_however_it_is_written(pseudonyms):
     assert re.findall(r"\d\d+", pseudonyms["+1 (202) 555-0143"]) == pseudonyms["202.555.0143"].split(".")
 
 
+def test_a_value_gets_its_own_pseudonym_whatever_stands_beside_it(spark, pseudonyms):
+    phrases = [
+        ("BE68 5390 0754 7034", "EUR 20"),
+        ("GB82 WEST 1234 5698 7654 32", "EUR 20"),
+        ("in 2024", "4111 1111 1111 1111"),
+        ("2223 0031 2200 3222", "2027"),
+        ("+44 20 7946 0958", "12345 Town"),
+        ("+44 20 7946 0958", "29.02.2024"),
+        ("+44 20 7946 0958", "192.0.2.17"),
+        ("+44 20 7946 0958", "4111 1111 1111 1111"),
+    ]
+    docs = documents(spark, list(enumerate(map(" ".join, phrases))))
+    hidden = pseudonymize(docs, KEY)
+    expected = [" ".join(pseudonyms.get(part, part) for part in phrase) for phrase in phrases]
+    assert records(hidden, "doc_id", "text") == list(enumerate(expected))
+    assert records(restore(hidden, KEY), "text") == records(docs, "text")
+    assert pseudonyms["+44 (0)20 7946 0958"].replace("(0)", "") == pseudonyms["+44 20 7946 0958"]
+
+
+def test_every_day_of_a_year_stays_linked_across_layouts_and_comes_back(spark):
+    def spellings(day: date) -> list[str]:
+        return [day.isoformat(), f"{day.day} {day:%B %Y}", f"{day:%B} {day.day}, {day.year}", f"{day:%d/%m/%Y}"]
+
+    texts = ["; ".join(spellings(date(1984, 1, 1) + timedelta(days))) for days in range(366)]
+    hidden = pseudonymize(documents(spark, list(enumerate(texts))), KEY)
+    for text, count in records(hidden, "text", "n_pseudonyms"):
+        assert count == 4 and text.split("; ")[:3] == spellings(date.fromisoformat(text[:10]))[:3]
+    assert records(restore(hidden, KEY), "doc_id", "text") == list(enumerate(texts))
+
+
 def test_only_the_key_restores_the_texts(spark):
     docs = documents(spark, [(1, "; ".join(VALID + INVALID + VALID)), (2, "at 2024-02-29T10:00:00")])
     hidden = pseudonymize(docs, KEY)
