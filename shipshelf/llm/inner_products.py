@@ -132,6 +132,9 @@ def _search_block(
     """For each query, those of its ``k`` best vectors in one block that reach its bar."""
     offered = offered.sort_by("position")
     queries, vectors = (_matrix(table["embedding"].combine_chunks(), len(rotation)) for table in (asked, offered))
+    # Ties go to the smaller id, so no later copy of a vector can be among the best, even if the query is an early one.
+    contenders = _first_copies(vectors, k + 1)
+    offered, vectors = offered.take(contenders), vectors[contenders]
     query_heads, vector_heads = (_heads(matrix @ rotation, head) for matrix in (queries, vectors))
     query_ids, query_norms, bars = (asked[name].to_numpy().copy() for name in ("query_id", "norm", "bar"))
     ids, norms = (offered[name].to_numpy() for name in ("vec_id", "norm"))
@@ -156,6 +159,13 @@ def _search_block(
     return pa.table({"query_id": query_ids[owners], "vec_id": found, "score": scores})
 
 
+def _first_copies(matrix: np.ndarray, count: int) -> np.ndarray:
+    """The ascending numbers of the rows that fewer than ``count`` equal rows precede."""
+    rows = matrix.view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()
+    order = np.argsort(rows, kind="stable")
+    return np.sort(order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < count])
+
+
 def _heads(rotated: np.ndarray, head: int) -> np.ndarray:
     """The leading coordinates, then the length of the rest. The product of two such rows bounds the full product."""
     return np.column_stack([rotated[:, :head], np.linalg.norm(rotated[:, head:], axis=1)])

@@ -63,3 +63,20 @@ def test_odd_rows(spark, tmp_path):
     assert found == [(0, 1, 1, 2048), (0, 2, 4, 2048), (0, 3, 2, 0), (0, 4, 3, -64)]
     assert records(top_inner_products(vectors, vectors.limit(0), 3)) == []
     assert records(top_inner_products(vectors.limit(0), vectors, 3)) == []
+
+
+def test_a_flood_of_one_vector_is_scored_only_as_far_as_it_can_rank(spark, monkeypatch):
+    products = inner_products._products
+
+    def only_a_few(queries: np.ndarray, rows: np.ndarray, vectors: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        assert len(rows) <= 4 * len(queries)
+        return products(queries, rows, vectors, columns)
+
+    flood = table(spark, "vec_id bigint, embedding array<bigint>", [(n, [3, 4] if n else [0, 1]) for n in range(900)])
+    found = records(top_inner_products(flood, flood, 2, skip_own=True), "query_id", "vec_id")
+    assert found == [(query, other) for query in range(900) for other in [n for n in (1, 2, 3) if n != query][:2]]
+
+    monkeypatch.setattr(inner_products, "_products", only_a_few)
+    rows = [dict(query_id=n, vec_id=n, position=n, embedding=[3, 4], norm=5.0, bar=0.0) for n in range(900)]
+    block = pa.Table.from_pylist(rows)
+    assert len(inner_products._search_block(block, block, np.eye(2), 1, 2, True)) == 1800
