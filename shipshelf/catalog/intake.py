@@ -143,11 +143,15 @@ def _unseen(catalog: WorkingCopy, requests: DataFrame, *routes: str) -> DataFram
 
 
 def _with_new_ids(catalog: WorkingCopy, decided: DataFrame, *routes: str) -> DataFrame:
-    """Give the accepted requests ids in ``new_id`` that ascend in order of receipt."""
+    """Give the accepted requests ids in ``new_id`` that ascend in order of receipt.
+
+    Only they are sorted, and without their raw ``body``, which the cleaned values replace. Refused ones keep it.
+    """
     created = F.col("status") == CREATED
     highest = translate(F.col("route"), {route: highest_id(catalog, TABLE_OF_ROUTE[route]) for route in routes})
-    numbered = with_position(decided, [created.desc(), *RECEIPT_ORDER])
-    return numbered.withColumn("new_id", F.when(created, highest + F.col("position"))).drop("position")
+    decided = materialize(decided.withColumn("body", F.when(~created, F.col("body"))))
+    accepted = with_position(decided.where(created), RECEIPT_ORDER).withColumn("new_id", highest + F.col("position"))
+    return stack([accepted.drop("position"), decided.where(~created)])
 
 
 def _new_rows(decided: DataFrame, route: str) -> DataFrame:
