@@ -39,6 +39,12 @@ class Folder:
         files, path = (self / name)._locate()
         files.create(path, False).close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file in this folder a name that no other has."""
+        (files, path), (_, new_path) = ((self / part)._locate() for part in (name, new_name))
+        if files.exists(new_path) or not files.rename(path, new_path):
+            raise OSError(f"can't rename {name} to {new_name} in {self.path}")
+
     @contextmanager
     def temporary_child(self) -> Iterator["Folder"]:
         """Make a new folder below this one. It is removed when the block succeeds and kept when it fails."""
