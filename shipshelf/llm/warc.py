@@ -4,6 +4,7 @@ A record has two columns: ``headers``, the list of its fields' names and values
 content as bytes.
 """
 
+import gzip
 import re
 import uuid
 from collections.abc import Iterator, Mapping
@@ -15,9 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipshelf.llm.tables import use_small_batches
+from shipshelf.sources.folders import Folder
 
 VERSION = "WARC/1.1"
 CRLF = "\r\n"
+# The endings of archive files, by their compression.
+SUFFIXES = {"gzip": ".warc.gz", "none": ".warc"}
 
 _RECORD_START = b"WARC/1."
 _HEAD = re.compile(rb"WARC/1\.\d\r\n(?:[^\r\n]+\r\n)*")
@@ -106,9 +110,23 @@ def response_records(fetches: DataFrame) -> DataFrame:
 
 
 def write_records(records: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Write records to a new folder, one archive for each partition. Spark's committer makes retries safe."""
-    serialized = _message(F.lit(VERSION), F.col("headers"), F.col("block")).cast("string")
-    records.select(serialized).write.text(folder, compression=compression, lineSep=CRLF * 2)
+    """Write records to a new folder, one archive for each partition. Spark's committer makes retries safe.
+
+    With "gzip" every record is a gzip member of its own, so that an index can point to its offset. The folder gets
+    its ``_SUCCESS`` marker once all archives have their names. A row with a null block is no record.
+    """
+    if compression not in SUFFIXES:
+        raise ValueError(f"the compression must be one of {list(SUFFIXES)}")
+    serialized, ending = _message(F.lit(VERSION), F.col("headers"), F.col("block")), CRLF * 2
+    if compression == "gzip":
+        use_small_batches(records.sparkSession)
+        serialized, ending = F.arrow_udf(_open_members, "binary")(serialized), "\0"
+    writer = records.where(F.col("block").isNotNull()).select(serialized.cast("string")).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").text(folder, "none", ending)
+    archives = Folder(records.sparkSession, folder)
+    for (name,) in archives.find("part-*.txt"):
+        archives.rename(name, name.removesuffix(".txt") + SUFFIXES[compression])
+    archives.mark("_SUCCESS")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -132,6 +150,16 @@ def _message(first_line: Column, headers: Column, content: Column) -> Column:
     return F.concat(F.concat_ws(CRLF, first_line, lines, F.lit(CRLF)).cast("binary"), content)
 
 
+def _open_members(messages: pa.Array) -> pa.Array:
+    """Each record gzipped, but for a last zero byte, which is left to the line separator that Spark insists on.
+
+    A member ends in the highest byte of its size. Where that isn't zero, from 16 MiB on, an empty member follows.
+    """
+    members = [gzip.compress(message + b"\r\n\r\n", 6, mtime=0) for message in messages.to_pylist()]
+    empty = gzip.compress(b"", mtime=0)
+    return pa.array([(member + empty if member[-1] else member)[:-1] for member in members], pa.binary())
+
+
 def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = (row for batch in batches for row in zip(batch["split"].to_pylist(), batch["value"].to_pylist()))
     records, size = [], 0

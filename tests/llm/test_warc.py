@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shipshelf.llm import jobs, warc
 from shipshelf.llm.derivatives import derive_records
 from shipshelf.llm.payloads import page_content
-from tests.llm.support import table
+from tests.llm.support import prose, table
 from tests.support.tables import at, records
 
 RECORDS = "headers array<struct<name string, value string>>, block binary, page string, head string"
@@ -100,6 +100,28 @@ def test_records_survive_their_files_byte_for_byte(spark, spread_out, tmp_path,
     assert records(read.select(warc.header("WARC-Date")).distinct()) == [(None,), ("2026-03-01T00:00:00Z",)]
 
 
+def test_each_gzipped_record_can_be_read_alone_from_its_offset(spark, tmp_path):
+    bodies = [prose(number, number).encode() for number in range(600)] + [b"x" * (1 << 24), b"after the long one"]
+    fetches = table(spark, FETCHES, [(number, None, at(), 200, None, body) for number, body in enumerate(bodies)])
+    warc.write_records(warc.response_records(fetches.coalesce(1)), str(tmp_path / "archives"))
+    (archive,) = (tmp_path / "archives").glob("part-*.warc.gz")
+    rest, members = archive.read_bytes(), []
+    while rest:
+        member = zlib.decompressobj(wbits=31)
+        members.append(member.decompress(rest))
+        rest = member.unused_data
+        assert member.eof
+    assert members.pop(-2) == b"" and all(member.startswith(b"WARC/1.1\r\n") for member in members)
+    assert [member.split(b"\r\n\r\n")[2:] for member in members] == [[body, b""] for body in bodies]
+    assert warc.read_records(spark, str(archive.parent)).where("complete").count() == len(bodies)
+
+
+def test_a_table_without_records_gives_a_finished_folder_without_any(spark, tmp_path):
+    warc.write_records(table(spark, RECORDS, [([], None)]), str(tmp_path / "archives"))
+    assert (tmp_path / "archives" / "_SUCCESS").exists()
+    assert records(warc.read_records(spark, str(tmp_path / "archives"))) == []
+
+
 def test_the_job_reads_a_crawlers_archive_and_writes_two_of_its_own(spark, tmp_path):
     cut_off = raw_record(HTTP + b"cut off", name="2")[:-8]
     members = [raw_record(b"software: x", "warcinfo"), raw_record(HTTP + PAGE), b"noise", cut_off]
