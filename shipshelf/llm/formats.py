@@ -9,19 +9,17 @@ import re
 import string
 import unicodedata
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from ipaddress import IPv6Address
 
+from shipshelf.llm import dates
+
 # ``shift(tweak, size, number)`` permutes the numbers below ``size``.
 Shift = Callable[[str, int, int], int]
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
-# A date is read in the first of these layouts that fits it.
-_DATE_LAYOUTS = ("%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y", "%d %B %Y", "%B %d, %Y")
-_MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
-_NUMERIC_DATE = r"[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4}"
 # A further digit of a phone number, unless it begins a date, an IPv4 address or an amount.
-_PHONE_DIGIT = rf"(?:(?:-| (?!{_NUMERIC_DATE}|[0-9]{{1,3}}\.[0-9]))?[0-9])"
+_PHONE_DIGIT = rf"(?:(?:-| (?!{dates.PATTERN}|[0-9]{{1,3}}\.[0-9]))?[0-9])"
 # The countries whose IBANs end in a full group of four, by their number of groups after the first. Only that number
 # tells the last group from a word such as a currency code.
 _FULL_IBAN_GROUPS = {
@@ -94,18 +92,18 @@ def social_security(value: str, shift: Shift) -> str | None:
 
 
 def day(value: str, shift: Shift) -> str | None:
-    """A day of the calendar becomes another one, the same in every layout but one.
+    """A day of the calendar becomes another one, the same in every language and nearly every layout.
 
-    That is day/month/year, where the days are passed over that would be read as month/day/year.
+    The exceptions are day/month/year and day-month-year, which pass over the days that would be read month first.
     """
-    found, layout = _read_day(value)
-    if found is None or not FIRST_DAY <= found <= LAST_DAY:
+    written = dates.read_date(value)
+    if written is None or not FIRST_DAY <= written.day <= LAST_DAY:
         return None
     while True:
-        found = FIRST_DAY + timedelta(shift("day", (LAST_DAY - FIRST_DAY).days + 1, (found - FIRST_DAY).days))
-        written = found.strftime(layout.replace("%d", str(found.day)) if "%B" in layout else layout)
-        if _read_day(written) == (found, layout):
-            return written
+        number = shift("day", (LAST_DAY - FIRST_DAY).days + 1, (written.day - FIRST_DAY).days)
+        written = written._replace(day=FIRST_DAY + timedelta(number))
+        if dates.read_date(str(written)).layout.template == written.layout.template:
+            return str(written)
 
 
 def phone(value: str, shift: Shift) -> str | None:
@@ -134,7 +132,7 @@ FORMATS = {
     "address": (r"(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.[0-9])", address),
     "long_address": (r"(?:[23][0-9A-Fa-f]{3}|fe80|FE80)(?:::?[0-9A-Fa-f]{1,4}){1,7}(?!\.[0-9])", long_address),
     "social_security": (r"[0-9]{3}-[0-9]{2}-[0-9]{4}", social_security),
-    "date": (rf"{_NUMERIC_DATE}|(?:[0-9]{{1,2}} (?:{_MONTHS})|(?=[A-Z])(?:{_MONTHS}) [0-9]{{1,2}},) [0-9]{{4}}", day),
+    "date": (dates.PATTERN, day),
     "phone": (
         r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
         rf"|\+[1-9][0-9]{{0,2}} ?(?:\(0\){_PHONE_DIGIT}{{5,12}}|\([0-9]{{2,4}}\){_PHONE_DIGIT}{{5,8}})"
@@ -144,15 +142,6 @@ FORMATS = {
 }
 
 
-def _read_day(value: str) -> tuple[date, str] | tuple[None, None]:
-    for layout in _DATE_LAYOUTS:
-        try:
-            return datetime.strptime(value, layout).date(), layout
-        except ValueError:
-            continue
-    return None, None
-
-
 def _shift_parts(parts: Sequence, choices: Sequence[Sequence], tweak: str, shift: Shift) -> list:
     """Read ``parts``, each one of its ``choices``, as one number of mixed radix, and shift that."""
     number = 0

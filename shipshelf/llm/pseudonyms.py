@@ -26,7 +26,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
     The kinds are those of ``FORMATS``. A candidate that fails its kind's validation, such as a card number with a
     wrong check digit or the 30th of February, stays. A valid one always changes, and keeps its length unless it is a
-    date that names its month.
+    date that names its month or has no leading zeros.
 
     A null or empty text stays as it is and has no pseudonyms. Each row is treated alone and in full, whatever its id.
     A column ``n_pseudonyms`` is replaced, and an empty table gives no rows.
@@ -35,7 +35,11 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: str) -> DataFrame:
-    """Undo ``pseudonymize`` with the same key. A day beside a month's name comes back without a leading zero."""
+    """Undo ``pseudonymize`` with the same key.
+
+    A date comes back as the same day. It is spelled as before unless its pseudonym couldn't show how: 12.11.1987
+    doesn't tell whether there were leading zeros, nor May whether the month was abbreviated.
+    """
     return _shift_values(docs, key, -1)
 
 

@@ -6,7 +6,7 @@ from ipaddress import IPv4Address
 
 import pytest
 
-from shipshelf.llm import jobs
+from shipshelf.llm import dates, jobs
 from shipshelf.llm.feistel import Permutation
 from shipshelf.llm.pseudonyms import pseudonymize, restore
 from shipshelf.llm.tables import read_corpus_table
@@ -30,13 +30,14 @@ VALID = [
     "+44 (0)20 7946 0958",
     "+55 (11) 5555-0143",
     "25/12/1984",
+    "25-12-1984",
     "2001:db8:85a3::8a2e:370:7334",
     "2223 0031 2200 3222",
     "BE68 5390 0754 7034",
     "Zoé.Doe42@example.org",
 ]
 INVALID = "4111111111111112 GB83WEST12345698765432 192.0.2.256 1.2.3.4.5 666-05-1120 2023-02-29 +1-22 4.0".split()
-INVALID += ["31 April 1984", "31/04/1984", "2001::db8::1", "2000:13:55:36"]
+INVALID += ["31 April 1984", "31/04/1984", "2001::db8::1", "2000:13:55:36", "30 février 2024", "10.1.2.2024"]
 
 
 @pytest.fixture(scope="module")
@@ -111,6 +112,36 @@ def test_every_day_of_a_year_stays_linked_across_layouts_and_comes_back(spark):
     assert records(restore(hidden, KEY), "doc_id", "text") == list(enumerate(texts))
 
 
+def test_a_day_stays_linked_across_languages_and_without_leading_zeros(spark):
+    def spellings(day: date, digits: int = 1, name: str = "%b") -> list[str]:
+        german, french, spanish = (names[day.month - 1] for names in (dates.GERMAN, dates.FRENCH, dates.SPANISH))
+        months = [f" {day:{name}} ", f". {german} ", f" {french} ", f" de {spanish} de "]
+        named = [f"{day:{name}} {day.day}, ", *(f"{day.day}{month}" for month in months)]
+        numeric = [f"{day.month:0{digits}}/{day.day:0{digits}}/", f"{day.day:0{digits}}.{day.month:0{digits}}."]
+        return [day.isoformat(), *(f"{start}{day.year}" for start in named + numeric)]
+
+    days = [date(1984, 1, 1) + timedelta(number) for number in range(366)]
+    hidden = pseudonymize(documents(spark, [(at, "; ".join(spellings(day))) for at, day in enumerate(days)]), KEY)
+    for at, text, count in records(hidden, "doc_id", "text", "n_pseudonyms"):
+        # 10/10 doesn't show that it would lack leading zeros, nor May that it is abbreviated.
+        digits, name = len(str(min(days[at].day, days[at].month))), "%B" if days[at].month == 5 else "%b"
+        assert count == 8 and text.split("; ") == spellings(date.fromisoformat(text[:10]), digits, name)
+    for at, text in records(restore(hidden, KEY), "doc_id", "text"):
+        assert {dates.read_date(part).day for part in text.split("; ")} == {days[at]}
+
+
+@pytest.mark.parametrize("text", ["3.07.2024", "03 July 2024", "3. Juli 2024", "3 juillet 2024", "3 de julio de 2024"])
+def test_a_date_is_written_as_it_was_read(text):
+    written = dates.read_date(text)
+    assert (written.day, str(written)) == (date(2024, 7, 3), text)
+
+
+def test_a_phone_number_does_not_swallow_the_day_of_a_date(spark, pseudonyms):
+    phone, day = "+44 20 7946 0958", date.fromisoformat(pseudonyms["2024-02-29"])
+    hidden = pseudonymize(documents(spark, [(1, f"{phone} 29 February 2024")]), KEY)
+    assert records(hidden, "text") == [(f"{pseudonyms[phone]} {day.day} {day:%B %Y}",)]
+
+
 def test_only_the_key_restores_the_texts(spark):
     docs = documents(spark, [(1, "; ".join(VALID + INVALID + VALID)), (2, "at 2024-02-29T10:00:00")])
     hidden = pseudonymize(docs, KEY)
