@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from shipshelf.catalog.requests import CREATE_CATEGORY, CREATE_REVIEW
+from shipshelf.catalog.requests import CREATE_CATEGORY, CREATE_PRODUCT, CREATE_REVIEW, DELETE_PRODUCT
 from shipshelf.cli import available_jobs
 from tests.support.tables import at, records, write_source
 
@@ -526,6 +526,175 @@ def failure_clusters():
     return {"failure_reports": reports}, "report_name cluster_name cluster_reports", expected
 
 
+@case
+def product_listing():
+    created = {1: None, **dict.fromkeys(range(2, 52), at()), 52: at(1)}
+    products = [{"id": number, "created_at": moment} for number, moment in created.items()]
+    reviews = [{"id": number, "product_id": 1, "rating": 1 + (number == 0)} for number in range(8)]
+    expected = [(1, 1, 0, Decimal("1.13"), 8), (2, 52, 0, None, 0)]
+    expected += [(number + 1, number, 0, None, 0) for number in range(2, 50)]
+    return {"products": products, "reviews": reviews}, "position id discount_pct avg_rating review_count", expected
+
+
+@case
+def latest_orders():
+    orders = [{"id": number, "product_id": number, "created_at": at()} for number in range(1, 51)] + [{"id": 51}]
+    expected = [(1, 51, None), (2, 1, "lamp"), *((number + 1, number, None) for number in range(2, 50))]
+    return {"shop_orders": orders, "products": [{"id": 1, "name": "lamp"}]}, "position id product_name", expected
+
+
+@case
+def stock_alerts():
+    products = [{"id": number, "stock": stock} for number, stock in enumerate([-1, 0, 1, 4, 5, None])]
+    return {"products": products}, "stock alert", [(0, "out_of_stock"), (1, "low_stock"), (4, "low_stock")]
+
+
+@case
+def catalog_coverage():
+    products = [{"id": number, "category_id": number % 4} for number in range(10)]
+    reviews = [{"id": number, "product_id": number // 2, "rating": 1 + number % 2} for number in range(20)]
+    reviews.append({"id": 20, "product_id": 99, "rating": 5})
+    tables = {"products": products, "reviews": reviews, "categories": [{"id": number} for number in range(1, 5)]}
+    columns = "products categories_used products_under_two_reviews distinct_ratings sufficient"
+    return tables, columns, [(10, 3, 0, 2, True)]
+
+
+@case
+def product_intake():
+    changes = [{"price": "1.005", "stock": -2.9}, {"name": " "}, {"price": None}, {"stock": None}, {"category_id": 9}]
+    changes += [{"price": "99999999.994"}, {"price": "99999999.995"}]
+    sent = [request(number, CREATE_PRODUCT, {"name": "lamp", "price": 1, **own}) for number, own in enumerate(changes)]
+    expected = [(0, 201, Decimal("1.01"), -2), (1, 400, None, None), (2, 400, None, None), (3, 500, None, None)]
+    expected += [(4, 500, None, None), (5, 201, Decimal("99999999.99"), 0), (6, 500, None, None)]
+    return {"write_requests": sent}, "request_id status price stock", expected
+
+
+@case
+def product_delete_cascade():
+    asked = [1, 1, 2, 2, 3, None]
+    tables = {
+        "write_requests": [request(number, DELETE_PRODUCT, {}, key) for number, key in enumerate(asked)],
+        "products": [{"id": 1}, {"id": 2}],
+        "reviews": [{"id": number, "product_id": key, "rating": 3} for number, key in enumerate([1, 1, 2])],
+        "shop_orders": [{"id": 1, "product_id": 2, "status": "cancelled"}],
+    }
+    expected = [(0, 204, 2), (1, 404, 0), (2, 500, 0), (3, 500, 0), (4, 404, 0), (5, 404, 0)]
+    return tables, "request_id status reviews_deleted", expected
+
+
+@case
+def diff_route_changes():
+    routes = ["+@app.route('/a')", '-\t@app.route("/a")', "+ @app.route('/b')", "-@app.route('/c')"]
+    others = ["+# @app.route('/d')", "+@app.route('/e", " @app.route('/f')", "+@app.route('')", "+@App.route('/g')"]
+    push = {"deployment_id": 1, "numstat": "1\t1\tapi/OpenAPI.yaml", "diff_text": "\n".join(routes + others)}
+    expected = [("/a", 1, 1, "edited", True), ("/b", 1, 0, "added", True), ("/c", 0, 1, "removed", True)]
+    return {"pr_pushes": [push]}, "route added_lines removed_lines change spec_touched", expected
+
+
+@case
+def selection_backtest():
+    files = {1: "1\t1\tapp.py", 2: "1\t1\tstatic/site.css"}
+    pushes = [{"deployment_id": key, "head_sha": "c", "pushed_at": at(), "numstat": files[key]} for key in files]
+    outcomes = [("e2e", "Failed", 5), ("e2e", "Succeeded", 2), ("regression", "Succeeded", None), ("smoke", "Skipped")]
+    results = [dict(zip(("suite", "status", "duration_seconds"), outcome)) for outcome in outcomes]
+    runs = [run("a", commit_sha="c", results=results), run("unpaired", "Failed", commit_sha="d")]
+    expected = [("e2e", False, 1, 1, 7), ("regression", True, 1, 0, 0)]
+    return {"pr_pushes": pushes, "test_resources": runs}, "suite selected runs failed_runs seconds", expected
+
+
+@case
+def plan_compliance():
+    plans = [
+        plan("a", confidence=70, must_run=suites("e2e")),
+        plan("b", confidence=69, must_run=suites("e2e")),
+        plan("c", confidence=70, can_skip=suites("e2e")),
+    ]
+    runs = [run(f"run-{name}", "Failed", plan_name=name, finished_at=at(1)) for name in "abcd"]
+    runs += [run("run-e", "Skipped", plan_name="a", finished_at=at(1)), run("unfinished", "Failed", plan_name="a")]
+    expected = [
+        ("run-a", [], [], "followed"),
+        ("run-b", ["contract", "migration", "regression", "smoke"], [], "incomplete"),
+        ("run-c", [], ["e2e"], "exceeded"),
+        ("run-d", None, None, "no_plan"),
+        ("run-e", ["e2e"], [], "incomplete"),
+    ]
+    return {"test_resources": plans + runs}, "run_name missing surplus verdict", expected
+
+
+@case
+def frequent_error_signatures():
+    texts = [f"ERROR code {number}" for number in range(993)] + [" FAIL: a1b22\t"] * 5 + ["Traceback"] * 2
+    lines = [line("pod", number, text) for number, text in enumerate([*texts, "FAILED", "error", None])]
+    expected = [("ERROR code #", 993, 1000), ("FAIL: a#b#", 5, 1000)]
+    return {"log_lines": lines + lines[-9:]}, "signature estimated_lines total_lines", expected
+
+
+@case
+def contract_operation_failures():
+    steps = [{"success": True}, {"success": False, "message": "a"}, {"message": "B"}]
+    cases = [{"operationName": "GET /a", "testStepResults": steps}, {"testStepResults": [{}]}]
+    states = {"a": False, "b": False, "c": True}
+    runs = [run(key, contract_json=json.dumps({"inProgress": states[key], "testCaseResults": cases})) for key in states]
+    expected = [("?", 2, 2, 2, "schema violation"), ("GET /a", 6, 4, 2, "B")]
+    return {"test_resources": runs}, "operation steps failed_steps failed_runs top_message", expected
+
+
+@case
+def results_by_status():
+    runs = [run("a", "Succeeded", "Failed", "failed", "Failed"), run("b")]
+    return {"test_resources": runs}, "run_name position label", [("a", 2, "e2e: t"), ("a", 4, "e2e: t")]
+
+
+@case
+def recent_preview_events():
+    events = [event(0, 1), *(event(number, 0) for number in range(1, 22)), event(21, 0)]
+    expected = list(enumerate([0, *range(21, 2, -1)], 1))
+    return {"reconcile_events": events}, "position event_id", expected
+
+
+@case
+def previews_touching_path():
+    path = "db/migrations/"
+    touched = [[path, path], ["docs/", path], [path + "1.sql"], ["db/"], None]
+    events = [event(number, number, file_patterns=paths) for number, paths in enumerate(touched)]
+    events += [event(5, -1, type="Error", file_patterns=[path])] * 2
+    return {"reconcile_events": events}, "events errors first_at last_at", [(3, 1, at(-1), at(1))]
+
+
+@case
+def spec_generations():
+    updates = [update(1, number, "Running", spec={"ttl": ttl}) for number, ttl in enumerate(["1h", "1h", "2h", "1h"])]
+    expected = [(1, at(0), "1h", []), (2, at(2), "2h", ["ttl"]), (3, at(3), "1h", ["ttl"])]
+    return {"preview_updates": updates * 2}, "generation observed_at ttl changed", expected
+
+
+@case
+def tier_usage():
+    specs = [{"resource_tier": "small", "replicas": 3}, {"resource_tier": "huge"}, None, {"resource_tier": "large"}]
+    updates = [update(number, 1, "Running", spec=spec) for number, spec in enumerate(specs)]
+    updates += [update(0, 0, "Running", spec=specs[3]), update(3, 2, "Running", "DELETED", spec=specs[3])]
+    expected = [("medium", 2, 400, 1024), ("small", 1, 300, 768)]
+    return {"preview_updates": updates}, "resource_tier deployments request_millicores limit_mib", expected
+
+
+@case
+def push_feedback_times():
+    resources = [
+        run("a", "Failed", correlation_id="1", finished_at=at(5)),
+        run("b", "Succeeded", correlation_id="1", finished_at=at(9.9)),
+        run("c", "Succeeded", correlation_id="2"),
+    ]
+    tables = {
+        "pr_pushes": [{"deployment_id": number, "preview": "pr", "pushed_at": at(0.5)} for number in range(1, 5)],
+        "preview_updates": [update(number, number - 1, "Running", correlation_id=str(number)) for number in (1, 2, 3)],
+        "test_resources": resources,
+        "failure_reports": [report("a", correlation_id="3", detected_at=at(7.5))],
+    }
+    expected = [(1, -1, 9, None, "passed"), (2, 0, None, None, "unfinished"), (3, 1, None, 7, "failed")]
+    expected.append((4, None, None, None, "untested"))
+    return tables, "deployment_id running_seconds tested_seconds report_seconds verdict", expected
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("job", CASES)
 def test_job_gives_the_rows_worked_out_by_hand(spark, tmp_path, job):
