@@ -153,3 +153,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_renaming_a_file_never_replaces_another(folder):
+    folder.mark("a")
+    folder.mark("b")
+    folder.rename("a", "c")
+    with pytest.raises(OSError, match="can't rename b to c"):
+        folder.rename("b", "c")
+    assert folder.find("*") == [("b",), ("c",)]
