@@ -81,7 +81,7 @@ def _example(random: Random, words: list[str]) -> dict:
         if is_secret:
             spans.append({"start": len(text), "end": len(text) + len(piece)})
         text += piece
-    for span in pattern_spans(text):
+    for span in pattern_spans(text, secret_only=True):
         if all(span.end <= known["start"] or known["end"] <= span.start for known in spans):
             spans.append({"start": span.start, "end": span.end})
     return {"text": text, "file_name": "example" + random.choice([extension, ""]), "spans": spans}

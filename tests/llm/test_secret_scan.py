@@ -60,7 +60,7 @@ def test_expectations_are_sums_over_all_paths():
 @pytest.mark.parametrize(
     "text, spans",
     [
-        ("😀é API_KEY': \"abc+/=\"", [("assign", 14, 20)]),
+        ("😀é API_KEY': \"abc+/=\"", [("assign", 3, 20)]),
         ("passwd=abcde", []),
         ("token=token = abcdefgh", []),
         ("secret:\tabcdefgh, toKen=abcdefgh", []),
@@ -104,7 +104,7 @@ def test_the_job_counts_and_digests_the_base_spans_and_leaves_clean_documents_al
     for row in jobs.secret_spans(spark, given_tables("sf0.01")).collect():
         text, spans = texts.pop(row.doc_id), []
         for kind, (pattern, group, least) in kinds.items():
-            own = [(kind, *match.span(group)) for match in re.finditer(pattern, text) if len(match[group]) >= least]
+            own = [(kind, *match.span()) for match in re.finditer(pattern, text) if len(match[group]) >= least]
             assert row[f"n_{kind}"] == len(own)
             spans += own
         base = ["{}:{}:{}".format(*span) for span in sorted(spans, key=lambda span: span[1])]
@@ -113,6 +113,18 @@ def test_the_job_counts_and_digests_the_base_spans_and_leaves_clean_documents_al
     assert not texts
 
 
+def test_an_assignment_is_reported_from_its_name_on_but_only_its_value_is_masked(spark, tagger, tmp_path):
+    digits, key = "0123456789abcdef" * 2, "AKIA" + "MADEUP23" * 2
+    docs = documents(spark, [(1, f"😀 Token = '{digits}'"), (2, f"{digits} secret:{key}"), (3, "passwd=abc"), (4, None)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.secret_spans(spark, str(tmp_path), examples=50)
+    rows = records(found, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256")
+    assert [row[:4] for row in rows] == [(1, 1, 0, 1), (2, 1, 1, 1), (3, 0, 0, 0), (4, 0, 0, 0)]
+    base = ["assign:2:43,hex:11:43", "hex:0:32,assign:33:60,access:40:60", "", ""]
+    assert [row[4] for row in rows] == [sha256(spans.encode()).hexdigest() for spans in base]
+    assert records(mask_secrets(docs.where("doc_id = 1"), tagger), "text") == [("😀 Token = '[SECRET]'",)]
+
+
 def test_odd_rows(spark, tagger):
     long, key = prose(0, 300_000), "AKIA" + "MADEUP23" * 2
     docs = documents(spark, [(1, None), (2, ""), (None, key), (3, key), (3, key), (4, f"{long} {key}")])
