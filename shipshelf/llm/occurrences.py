@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipshelf.llm.arrays import bounds_of, group_bounds, mix
+from shipshelf.llm.arrays import bounds_of, group_bounds, mix, opens_group
 
 PACKED = "partition int, records binary"
 RECORD = np.dtype([("key", "u8"), ("check", "u8"), ("doc", "i8"), ("start", "i4"), ("size", "i4"), ("state", "u1")])
@@ -20,19 +20,42 @@ RECORD = np.dtype([("key", "u8"), ("check", "u8"), ("doc", "i8"), ("start", "i4"
 # What is known of a record: no other has its key; others have, but none before it; an earlier one has.
 ALONE, FIRST, REPEAT = 0, 1, 2
 
-# A partition compares its records whenever it has read so many new ones, and keeps only the first of each key.
+# A task packs its records whenever it has made so many. A partition compares its records whenever it has read so many
+# new ones, and keeps only the first of each key.
 _RECORDS_AT_ONCE = 1 << 19
 
 
+def pack_together(partitions: int, parts: Iterator[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Pack the fields of many ``parts`` at once.
+
+    Each packing makes a row for every partition, and the partitions grow in number with the corpus. If each small part
+    were packed alone, the rows would grow with its square.
+    """
+
+    def packed(gathered: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
+        return pack(partitions, **{name: np.concatenate([part[name] for part in gathered]) for name in gathered[0]})
+
+    gathered, count = [], 0
+    for part in parts:
+        gathered.append(dict(zip(part, np.broadcast_arrays(*part.values()))))
+        if (count := count + len(part["key"])) >= _RECORDS_AT_ONCE:
+            yield packed(gathered)
+            gathered, count = [], 0
+    if count:
+        yield packed(gathered)
+
+
 def pack(partitions: int, **fields: np.ndarray) -> pa.RecordBatch:
     """Rows of the form ``PACKED`` for records with these ``fields``. Both ``key`` and ``check`` have to agree."""
     records = np.zeros(len(fields["key"]), RECORD)
     for name, values in fields.items():
         records[name] = values
     is_repeat = _compare(records)["state"] == REPEAT
-    firsts, repeats = records[~is_repeat], _joined(records[is_repeat])
-    records = np.concatenate([firsts, repeats])
+    firsts, repeats = records.compress(~is_repeat), _joined(records.compress(is_repeat))
+    records = _chained([firsts, repeats])
     targets = np.concatenate([mix(firsts["key"]), mix(repeats["doc"])]) % partitions
+    # NumPy sorts narrow integers in linear time.
+    targets = targets.astype(np.min_scalar_type(partitions))
     order = np.argsort(targets, kind="stable")
     bounds = group_bounds(targets[order])
     buffers = [None, pa.py_buffer((bounds * RECORD.itemsize).astype(np.int32)), pa.py_buffer(records.take(order))]
@@ -48,27 +71,38 @@ def stretches_from(packed: DataFrame, partitions: int, least_state: int) -> Data
         for batch in batches:
             unread.append(np.frombuffer(b"".join(batch["records"].to_pylist()), RECORD))
             if sum(map(len, unread)) >= max(len(firsts), _RECORDS_AT_ONCE):
-                records = _compare(np.concatenate([firsts, *unread]))
-                firsts, unread = records[records["state"] != REPEAT], []
-                yield _stretches(records[records["state"] == REPEAT])
-        records = _compare(np.concatenate([firsts, *unread]))
-        yield _stretches(records[records["state"] >= least_state])
+                records = _compare(_chained([firsts, *unread]))
+                firsts, unread = records.compress(records["state"] != REPEAT), []
+                yield _stretches(records.compress(records["state"] == REPEAT))
+        records = _compare(_chained([firsts, *unread])) if unread else firsts
+        yield _stretches(records.compress(records["state"] >= least_state))
 
     settled = packed.repartitionById(partitions, "partition").mapInArrow(settle, "doc_id bigint, start int, size int")
     # A document's stretches are scattered over all partitions, so gathering them before the shuffle would save nothing.
-    by_document = settled.repartition("doc_id").groupBy("doc_id")
+    by_document = settled.repartition(partitions, "doc_id").groupBy("doc_id")
     return by_document.agg(F.collect_list(F.struct("start", "size")).alias("stretches"))
 
 
+def _chained(parts: list[np.ndarray]) -> np.ndarray:
+    """All records of the ``parts``, copied as bytes and not field by field."""
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(RECORD)
+
+
 def _compare(records: np.ndarray) -> np.ndarray:
     """Update, in place, the state of the records that are not yet known to be repeats."""
     pending = np.flatnonzero(records["state"] != REPEAT)
-    pending = pending[np.argsort(records["key"][pending])]
-    sizes = np.diff(group_bounds(records["key"][pending]))
-    rivals = pending[np.repeat(sizes > 1, sizes)]
-    rivals = rivals[np.lexsort([records[name][rivals] for name in ("start", "doc", "check", "key")])]
-    bounds = group_bounds(records["key"][rivals], records["check"][rivals])
-    firsts = rivals[bounds[:-1]]
+    keys = records["key"][pending]
+    order = np.argsort(keys)
+    opens = opens_group(keys[order])
+    rivals = pending[order[~(opens & np.roll(opens, -1))]]
+    own = records.take(rivals)
+    if len(group_bounds(own["key"])) < len(bounds := group_bounds(own["key"], own["check"])):
+        rivals = rivals[np.lexsort([own["check"], own["key"]])]
+        own = records.take(rivals)
+        bounds = group_bounds(own["key"], own["check"])
+    in_first_text = own["doc"] == np.repeat(np.minimum.reduceat(own["doc"], bounds[:-1]), np.diff(bounds))
+    ranks = np.where(in_first_text, own["start"].astype(np.int64) << 32 | rivals, np.iinfo(np.int64).max)
+    firsts = np.minimum.reduceat(ranks, bounds[:-1]) & 0xFFFFFFFF
     states = np.where(np.diff(bounds) > 1, FIRST, records["state"][firsts])
     records["state"][rivals] = REPEAT
     records["state"][firsts] = states

@@ -26,51 +26,55 @@ class Symbols(NamedTuple):
 
     @classmethod
     def of(cls, words: Words) -> "Symbols":
-        return cls(words.hashes, np.arange(len(words) + 1), opens_group(words.owners))
+        opens_text = np.zeros(len(words) + 1, bool)
+        opens_text[words.bounds] = True
+        return cls(words.hashes, np.arange(len(words) + 1), opens_text[:-1])
 
-    def merged(self, firsts: np.ndarray, names: np.ndarray) -> "Symbols":
-        """The sequence in which a new symbol begins at each of the symbols ``firsts``."""
-        return Symbols(names, np.append(self.bounds[firsts], self.bounds[-1]), self.opens_text[firsts])
 
-
-def name_runs(symbols: Symbols) -> tuple[Symbols, np.ndarray]:
-    """Replace each run of one symbol. Also returns which old symbols begin a new one."""
+def name_runs(symbols: Symbols) -> tuple[Symbols, np.ndarray, np.ndarray]:
+    """Replace each run of one symbol. Also returns which old symbols begin a new one, and where the runs now stand."""
     opens = opens_group(symbols.names) | symbols.opens_text
-    firsts = np.flatnonzero(opens)
-    names, sizes = symbols.names[firsts], np.diff(firsts, append=len(opens))
-    runs = np.flatnonzero(sizes > 1)
-    names[runs] = mix(names[runs] ^ mix(sizes[runs]))
-    return symbols.merged(firsts, names), opens
+    absorbed = np.flatnonzero(~opens)
+    if not len(absorbed):
+        return symbols, opens, absorbed
+    places = absorbed - np.arange(1, len(absorbed) + 1)
+    bounds = group_bounds(places)
+    runs, names = places[bounds[:-1]], symbols.names[opens]
+    names[runs] = mix(names[runs] ^ mix(bounds[1:] - bounds[:-1] + 1))
+    return Symbols(names, symbols.bounds[np.append(opens, True)], symbols.opens_text[opens]), opens, runs
+
+
+def left_symbols(symbols: Symbols, level: int) -> np.ndarray:
+    """Whether each symbol is a left one: the top bit of its name times an odd number that the level picks."""
+    return (symbols.names * pow(int(GOLDEN), level, 1 << 64)).view(np.int64) >= 0
 
 
-def name_pairs(symbols: Symbols, level: int) -> tuple[Symbols, np.ndarray, np.ndarray]:
-    """Replace each pair of a left and a right symbol. Also returns which old symbols begin a new one, and are left."""
-    is_left = mix(symbols.names + level) >> 63 == 0
+def name_pairs(symbols: Symbols, is_left: np.ndarray) -> tuple[Symbols, np.ndarray, np.ndarray]:
+    """Replace each pair of a left and a right symbol. The other two results are like those of ``name_runs``."""
     opens = np.ones(len(is_left) + 1, bool)
     opens[1:-1] = ~is_left[:-1] | is_left[1:] | symbols.opens_text[1:]
-    firsts = np.flatnonzero(opens[:-1])
-    names = symbols.names[firsts]
-    pairs = np.flatnonzero(~opens[firsts + 1])
-    names[pairs] = mix(names[pairs] * GOLDEN + symbols.names[firsts[pairs] + 1])
-    return symbols.merged(firsts, names), opens[:-1], is_left
+    firsts, rights = np.flatnonzero(opens), np.flatnonzero(~opens)
+    pairs, names = rights - np.arange(1, len(rights) + 1), symbols.names.take(firsts[:-1])
+    names[pairs] = mix(names.take(pairs) * GOLDEN + symbols.names.take(rights))
+    return Symbols(names, symbols.bounds.take(firsts), symbols.opens_text.take(firsts[:-1])), opens[:-1], pairs
 
 
 def long_symbols(words: Words, least_words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Compress until every text is one symbol. Yields the names, starts and ends of each step's new long symbols."""
 
-    def made(symbols: Symbols, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        long = np.flatnonzero(np.diff(symbols.bounds) >= least_words)
-        if len(long):
-            long = long[np.diff(np.flatnonzero(opens), append=len(opens))[long] > 1]
-        return symbols.names[long], symbols.bounds[long], symbols.bounds[long + 1]
+    def long_ones(symbols: Symbols, made: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        starts, ends = symbols.bounds.take(made), symbols.bounds[1:].take(made)
+        long = np.flatnonzero(ends - starts >= least_words)
+        return symbols.names[made[long]], starts[long], ends[long]
 
     symbols, level = Symbols.of(words), 0
     while not symbols.opens_text.all():
         level += 1
-        symbols, opens = name_runs(symbols)
-        yield made(symbols, opens)
-        symbols, opens, _ = name_pairs(symbols, level)
-        yield made(symbols, opens)
+        symbols, _, runs = name_runs(symbols)
+        if len(runs):
+            yield long_ones(symbols, runs)
+        symbols, _, pairs = name_pairs(symbols, left_symbols(symbols, level))
+        yield long_ones(symbols, pairs)
 
 
 def anchors(words: Words, windows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,19 +86,27 @@ def anchors(words: Words, windows: np.ndarray, size: int) -> tuple[np.ndarray, n
     either end; these words go into the key, which makes it rarer. A window without interior is its own anchor.
     """
     symbols, levels = Symbols.of(words), _levels_for(size)
-    alive, first, last = np.arange(len(windows)), windows, windows + size - 1
+    if not len(windows):
+        return words.hashes[:0], windows
+    # An interior that has become empty stays so, even where its ends have left the sequence and are clipped.
+    first, last = windows, windows + (size - 1)
     for level in range(1, levels + 1):
-        symbols, opens = name_runs(symbols)
-        numbers = np.cumsum(opens) - 1
-        alive, first, last = _non_empty(alive, numbers[first] + 1, numbers[last] - 1)
-        symbols, opens, is_left = name_pairs(symbols, level)
-        numbers = np.cumsum(opens) - 1
-        alive, first, last = _non_empty(alive, numbers[first] + ~is_left[first], numbers[last] - is_left[last])
-    chosen = _longest(symbols, first, last)
-    starts, ends, names = windows.copy(), windows + size, np.zeros(len(windows), np.uint64)
+        symbols, opens, _ = name_runs(symbols)
+        counts = np.cumsum(opens)
+        first, last = counts.take(first, mode="clip"), counts.take(last, mode="clip") - 2
+        is_left = left_symbols(symbols, level)
+        symbols, opens, _ = name_pairs(symbols, is_left)
+        counts = np.cumsum(opens) - is_left
+        first, last = counts.take(first, mode="clip"), counts.take(last, mode="clip") - 1
+    chosen, alive = -1 - windows, first <= last
+    chosen[alive] = _longest(symbols, first[alive], last[alive])
+    shared = group_bounds(chosen)
+    chosen, starts = chosen[shared[:-1]], windows[shared[:-1]]
+    ends, names, alive = starts + size, np.zeros(len(starts), np.uint64), chosen >= 0
+    chosen = chosen[alive]
     starts[alive], ends[alive] = symbols.bounds[chosen] - levels, symbols.bounds[chosen + 1] + levels
     names[alive] = symbols.names[chosen]
-    return names ^ words.fingerprints(starts, ends), starts
+    return np.repeat(names ^ words.fingerprints(starts, ends), np.diff(shared)), np.repeat(starts, np.diff(shared))
 
 
 def _levels_for(size: int) -> int:
@@ -105,16 +117,16 @@ def _levels_for(size: int) -> int:
     return levels
 
 
-def _non_empty(alive: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    kept = first <= last
-    return alive[kept], first[kept], last[kept]
-
-
 def _longest(symbols: Symbols, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """The longest symbol from ``first`` to ``last``. Ties go by the name's leading bits, and then to the left."""
     shortness = (255 - np.minimum(np.diff(symbols.bounds), 255)).astype(np.uint64)
     ranks = shortness << 56 | symbols.names >> 40 << 32 | np.arange(len(shortness), dtype=np.uint64)
-    bounds = group_bounds(first, last)
-    ranges = np.column_stack([first[bounds[:-1]], last[bounds[:-1]] + 1]).ravel()
-    best = np.minimum.reduceat(np.append(ranks, np.uint64(0)), ranges)[::2]
-    return np.repeat((best & 0xFFFFFFFF).astype(np.int64), np.diff(bounds))
+    # Row k has the best of the 2 ** k symbols from each place on. Two such stretches cover any range.
+    gaps = last - first
+    rows = np.log2(np.arange(gaps.max(initial=0) + 1) + 1).astype(np.int64)
+    best = np.tile(ranks, (rows[-1] + 1, 1))
+    for row in range(rows[-1]):
+        np.minimum(best[row, : -(1 << row)], best[row, 1 << row :], out=best[row + 1, : -(1 << row)])
+    heads = rows * len(ranks)
+    tails = heads + 1 - (1 << rows)
+    return np.minimum(best.take(first + heads[gaps]), best.take(last + tails[gaps])).view(np.int64) & 0xFFFFFFFF

@@ -13,25 +13,29 @@ A repeat is accepted when two independent 64-bit hashes of its words agree.
 """
 
 from collections.abc import Callable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipshelf.llm import recompression
 from shipshelf.llm.arrays import bounds_of, covered, group_bounds, unnest
-from shipshelf.llm.occurrences import FIRST, PACKED, REPEAT, pack, stretches_from
+from shipshelf.llm.occurrences import FIRST, PACKED, REPEAT, pack_together, stretches_from
 from shipshelf.llm.tables import one_per_id, use_small_batches
-from shipshelf.llm.words import Words, sliced
+from shipshelf.llm.words import Words, sliced, text_function
 
-# The records of so many bytes of text are compared in one task.
-PARTITION_BYTES = 16 << 20
+# One task takes about so many bytes of text, or their records. A shuffle has a block for every two tasks, so smaller
+# tasks would spend a large corpus's time on millions of tiny blocks.
+PARTITION_BYTES = 48 << 20
 
 # The base of the second hash of a window; any odd number will do.
 _SECOND_BASE = 0xD6E8FEB86659FD93
 
+_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+
 # Given words and their open windows, returns the key, check, first window and number of windows of some stretches.
 Keying = Callable[[Words, np.ndarray, int], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
@@ -53,18 +57,20 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     use_small_batches(spark)
     texts = one_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // PARTITION_BYTES)
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores * (size // (cores * PARTITION_BYTES) + 1)
 
     def compare(marked: DataFrame, keying: Keying, least_state: int, name: str) -> DataFrame:
         def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_records(batch, keying, window, partitions) for batch in sliced(batches))
+            return pack_together(partitions, (_fields(batch, keying, window) for batch in sliced(batches)))
 
         found = stretches_from(marked.mapInArrow(records, PACKED), partitions, least_state)
         # As sort-merge joins, all joins with the texts read the same single shuffle of them.
         return found.withColumnRenamed("stretches", name).hint("merge")
 
-    marked = texts.join(compare(texts, _long_symbols, REPEAT, "copied"), "doc_id", "left")
-    suspects = texts.join(compare(marked, _anchors, FIRST, "suspect"), "doc_id")
+    by_id = texts.repartition(partitions, "doc_id")
+    marked = by_id.join(compare(texts, _long_symbols, REPEAT, "copied"), "doc_id", "left")
+    suspects = by_id.join(compare(marked, _anchors, FIRST, "suspect"), "doc_id")
     marked = marked.join(compare(suspects, _single_windows, REPEAT, "repeated"), "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +79,22 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     return marked.mapInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, text string")
 
 
-def _records(batch: pa.RecordBatch, keying: Keying, window: int, partitions: int) -> pa.RecordBatch:
+def words_digest(text: Column | str) -> Column:
+    """The SHA-256, in hexadecimal digits, of a text's words joined by single spaces. A null text has no words."""
+
+    def digest(data: bytes) -> str:
+        data = data.translate(_TO_SPACES).strip()
+        while len(shorter := data.replace(b"  ", b" ")) < len(data):
+            data = shorter
+        return sha256(data).hexdigest()
+
+    def digests(texts: pa.Array) -> pa.Array:
+        return pa.array([digest(data or b"") for data in texts.cast(pa.large_binary()).to_pylist()], pa.string())
+
+    return text_function(digests, "string")(text)
+
+
+def _fields(batch: pa.RecordBatch, keying: Keying, window: int) -> dict[str, np.ndarray]:
     words = Words(batch["text"])
     windows = words.windows(window)
     if "copied" in batch.schema.names:
@@ -83,7 +104,7 @@ def _records(batch: pa.RecordBatch, keying: Keying, window: int, partitions: int
     keys, checks, starts, sizes = keying(words, windows, window)
     owners = words.owners[starts]
     ids = batch["doc_id"].to_numpy()[owners]
-    return pack(partitions, key=keys, check=checks, doc=ids, start=starts - words.bounds[owners], size=sizes)
+    return {"key": keys, "check": checks, "doc": ids, "start": starts - words.bounds[owners], "size": sizes}
 
 
 def _long_symbols(words: Words, windows: np.ndarray, window: int):

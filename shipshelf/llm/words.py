@@ -39,9 +39,12 @@ class Words:
         self.data = (spaced.buffers()[2][: self.offsets[-1]].to_pybytes() if len(texts) else b"") + b" " * 8
         role = np.frombuffer(bytes([GAP]) + self.data.translate(roles), np.uint8)
         before, after = role[:-1], role[1:]
-        apart = (before != LETTER) | (after != LETTER)
-        self.starts = np.flatnonzero(apart & (after != GAP))
-        self.ends = np.flatnonzero(apart & (before != GAP))
+        if MARK in roles:
+            apart = (before != LETTER) | (after != LETTER)
+            self.starts = np.flatnonzero(apart & (after != GAP))
+            self.ends = np.flatnonzero(apart & (before != GAP))
+        else:
+            self.starts, self.ends = np.flatnonzero(before != after).reshape(-1, 2).T.copy()
         self.bounds = np.searchsorted(self.starts, self.offsets)
 
     @classmethod

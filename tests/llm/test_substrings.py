@@ -1,12 +1,13 @@
 """Removing repeated passages."""
 
+from hashlib import sha256
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shipshelf.llm import jobs, occurrences, recompression
+from shipshelf.llm import jobs, occurrences, recompression, substrings
 from shipshelf.llm.substrings import remove_repeats
 from shipshelf.llm.words import Words
 from tests.llm.support import corpus_sql, documents, prose
@@ -103,3 +104,43 @@ def test_the_windows_of_one_endless_run_cross_the_shuffle_as_two_records():
     packed = occurrences.pack(16, key=np.full(100_000, 7), check=0, doc=1, start=np.arange(100_000), size=1)
     sent = np.frombuffer(b"".join(packed["records"].to_pylist()), occurrences.RECORD)
     assert sorted(sent[["start", "size"]].tolist()) == [(0, 1), (1, 99_999)]
+
+
+def test_a_task_sends_one_row_to_each_partition_and_the_texts_decide_how_many_there_are(spark, monkeypatch):
+    session, shuffles = spark.newSession(), []
+    session.conf.set("spark.sql.shuffle.partitions", "600")
+
+    def noted(packed, partitions, least_state):
+        shuffles.append((packed, partitions))
+        return occurrences.stretches_from(packed, partitions, least_state)
+
+    monkeypatch.setattr(substrings, "stretches_from", noted)
+    remove_repeats(documents(session, [(seed, prose(seed, 100_000)) for seed in range(4)]).coalesce(1))
+    packed, partitions = shuffles[0]
+    assert packed.count() == partitions == spark.sparkContext.defaultParallelism
+
+
+def test_the_earliest_record_of_each_key_and_check_keeps_its_key():
+    random = np.random.default_rng(0)
+    key, check, doc = random.integers(1, 200, 1000), random.integers(0, 3, 1000), random.integers(-5, 5, 1000)
+    start = 2 * random.permutation(1000)
+    packed = occurrences.pack(300, key=key, check=check, doc=doc, start=start, size=1)
+    sent = np.frombuffer(b"".join(packed["records"].to_pylist()), occurrences.RECORD)
+    earliest = {record[:2]: record for record in sorted(zip(key, check, doc, start), reverse=True)}
+    firsts = sent[sent["state"] != occurrences.REPEAT]
+    assert len(sent) == 1000 and sorted(firsts[["key", "check", "doc", "start"]].tolist()) == sorted(earliest.values())
+
+
+@pytest.mark.parametrize("window", [1, 11, 20, 50, 200])
+def test_equal_windows_have_equal_anchors_at_the_ends_of_a_batch_too(window):
+    known = {}
+    for text in ["a " * 300, "a b " * 150, "b " + "a " * 300 + "b", *(text for _, text in patchwork(window))]:
+        words, split = Words(pa.array([text])), text.split()
+        for start, key in enumerate(recompression.anchors(words, words.windows(window), window)[0].tolist()):
+            assert known.setdefault(tuple(split[start : start + window]), key) == key
+
+
+def test_the_digest_joins_words_by_single_spaces(spark):
+    joined = {None: "", " \n": "", "\t a \r\n\v\f     b\n": "a b", "\x1cé\xa0\x85 \x00": "\x1cé\xa0\x85 \x00"}
+    digests = documents(spark, list(enumerate(joined))).select("doc_id", substrings.words_digest("text").alias("sha"))
+    assert records(digests) == [(at, sha256(words.encode()).hexdigest()) for at, words in enumerate(joined.values())]
